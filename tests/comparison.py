@@ -1,11 +1,13 @@
-"""Comparing a Spark result with the result of plain SQL in DuckDB."""
+"""Helpers for looking at Spark results and comparing them with plain SQL in DuckDB."""
 
 import math
 from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.schemas import SCHEMAS
 
@@ -35,6 +37,32 @@ def bag(result: DataFrame) -> Counter:
     return Counter(rows_of(result))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def assert_same_tables(found: Mapping[str, DataFrame], expected: Mapping[str, DataFrame]) -> None:
+    """Both sides must hold the same tables, with the same types and rows."""
+    assert set(found) == set(expected)
+    for name, rows in expected.items():
+        assert found[name].dtypes == rows.dtypes, name
+        assert bag(found[name]) == bag(rows), name
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
     """Names, types and rows must all agree; floats only up to rounding."""
     columns, expected = run_sql(sql, data_dir)

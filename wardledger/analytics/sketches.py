@@ -40,21 +40,28 @@ def estimate_patients(sketches: DataFrame) -> DataFrame:
 def visit_cost_quantiles(order_entries: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per month: the spread of what one patient is billed on one day.
 
-    Each quantile is the cost of a real visit whose rank is off by at most ``1 / accuracy``.
+    Each quantile is the cost of a real visit whose rank is off by at most ``1 / accuracy``. The sketch
+    works in floating point, so the exact amounts are looked up afterwards.
     """
     costs = (
         order_entries.where(is_live())
         .dropna(subset=["patient_id", "order_date", "full_price"])
         .groupBy("patient_id", day_of("order_date").alias("day"))
         .agg(money_sum("full_price").alias("cost"))
+        .select(period_start("day", "month").alias("month_start"), "cost")
     )
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("cost", [percent / 100 for percent in percents], accuracy)
-    return costs.groupBy(period_start("day", "month").alias("month_start")).agg(
-        F.count("*").alias("visits"),
-        F.min("cost").alias("min_cost"),
-        *[quantiles[index].alias(f"p{percent}_cost") for index, percent in enumerate(percents)],
-        F.max("cost").alias("max_cost"),
+    percents, rough_cost = (50, 90, 99), F.col("cost").cast("double")
+    marks = F.percentile_approx(rough_cost, [percent / 100 for percent in percents], accuracy)
+    # One row per calendar month, whatever the size of the data.
+    monthly_marks = F.broadcast(costs.groupBy("month_start").agg(marks.alias("marks")))
+    quantiles = [
+        F.min(F.when(rough_cost >= F.col("marks")[index], F.col("cost"))).alias(f"p{percent}_cost")
+        for index, percent in enumerate(percents)
+    ]
+    return (
+        costs.join(monthly_marks, "month_start")
+        .groupBy("month_start")
+        .agg(F.count("*").alias("visits"), F.min("cost").alias("min_cost"), *quantiles, F.max("cost").alias("max_cost"))
     )
 
 

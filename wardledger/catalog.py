@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("reports", "plans", "sources", "dumps", "audits", "analytics", "models", "streaming")
+PACKAGES = ("reports", "plans", "sources", "dumps", "audits", "analytics", "models", "streaming", "drilldowns")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -1,0 +1 @@
+SELECT * FROM order_entries WHERE cashier IN ('1', '8', '9')

@@ -1,0 +1 @@
+SELECT * FROM order_entries WHERE voided = 0

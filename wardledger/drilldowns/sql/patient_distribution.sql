@@ -1,0 +1 @@
+SELECT band || ' (' || coalesce(gender, 'None') || ')' AS distribution, patients FROM ${patients_by_child_or_adult}

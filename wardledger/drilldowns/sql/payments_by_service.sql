@@ -1,0 +1,2 @@
+SELECT * FROM ${usage_per_service}
+ORDER BY amount_paid DESC NULLS LAST, service_id NULLS FIRST

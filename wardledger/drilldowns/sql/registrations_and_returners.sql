@@ -1,0 +1 @@
+SELECT * FROM ${registrations_per_day} LEFT JOIN ${returners_per_day} USING (day)

@@ -1,11 +1,15 @@
 """Reading real backup folders, laid out as ``<root>/<site_id>/<file>``, into tables."""
 
+from collections.abc import Mapping
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.periods import utc_wall_clock
-
-DUMP_FILES = "*.{sql,sql.gz}"
+from wardledger.sources.datasets import Dataset, write_dataset
+from wardledger.sources.files import modified_millis
 
 
 def list_backup_files(spark: SparkSession, root: str) -> DataFrame:
@@ -14,26 +18,42 @@ def list_backup_files(spark: SparkSession, root: str) -> DataFrame:
     ``modified_at`` is on the UTC clock. Files that are not in a folder named by a number are ignored.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(root))
-    uri = F.col("_metadata.file_path")
-    listed = files.select(
-        _file_id().alias("file_id"),
-        F.regexp_extract(uri, r"/([0-9]+)/[^/]+\z", 1).try_cast("long").alias("site_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        utc_wall_clock("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
+    scanned = files.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    listed = scanned.unionByName(_files_without_bytes(files.inputFiles(), scanned)).select(
+        _file_id("file_path", "file_modification_time"),
+        F.regexp_extract("file_path", r"/([0-9]+)/[^/]+\z", 1).try_cast("long").alias("site_id"),
+        name.alias("file_name"),
+        utc_wall_clock("file_modification_time").alias("modified_at"),
+        F.col("file_size").alias("size_bytes"),
     )
     return listed.where(F.col("site_id").isNotNull())
 
 
-def read_dump_lines(spark: SparkSession, root: str, name_pattern: str = DUMP_FILES) -> DataFrame:
+def _files_without_bytes(indexed: list[str], scanned: DataFrame) -> DataFrame:
+    """The files that Spark has indexed but leaves out of every scan. A full disk leaves such dumps."""
+    spark = scanned.sparkSession
+    uris = pa.array([uri.replace(":///", ":/", 1) for uri in indexed], pa.string())
+    known = spark.createDataFrame(pa.table({"file_path": uris}))
+    skipped = [row.file_path for row in known.join(scanned, "file_path", "anti").collect()]
+    stamps = spark.createDataFrame([(uri, modified_millis(spark, uri)) for uri in skipped], "file_path string, at long")
+    return stamps.select("file_path", F.timestamp_millis("at").alias("file_modification_time"), F.lit(0).alias("file_size"))
+
+
+def read_dump_lines(
+    spark: SparkSession, root: str, name_pattern: str = "*.{sql,sql.gz}", stop_at_damage: bool = False
+) -> DataFrame:
     """The ``dump_lines`` table, plus each line's ``file_path``, for the matching files below ``root``.
 
     Gzip is unpacked on the fly, one task per file, while a plain file is read in parallel splits.
     A first pass counts the lines of every split; the second numbers them without sorting any text.
+    A file that cannot be read to its end fails the job, or with ``stop_at_damage`` just ends there.
     """
-    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=name_pattern, lineSep="\n")
+    reader = spark.read.options(
+        recursiveFileLookup="true", pathGlobFilter=name_pattern, lineSep="\n", ignoreCorruptFiles=stop_at_damage
+    )
     lines = reader.text(str(root)).select(
-        _file_id().alias("file_id"),
+        _file_id("_metadata.file_path", "_metadata.file_modification_time"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         # Taken straight from the scan, this counts up by one within a split, on every attempt alike.
@@ -50,6 +70,19 @@ def read_dump_lines(spark: SparkSession, root: str, name_pattern: str = DUMP_FIL
     return lines.join(shifts, ["file_id", "split"]).select("file_id", line_no, "line_text", "file_path")
 
 
-def _file_id() -> Column:
+def land_backup_folders(
+    spark: SparkSession, root: str, folder: str, properties: Mapping[str, Any] | None = None
+) -> Dataset:
+    """Store ``backup_files`` and ``dump_lines`` as Parquet, which later jobs can read in parallel.
+
+    A broken gzip file does not fail the other sites. It loses its closing line with the rest of its
+    tail, and so shows as a dump that is not complete.
+    """
+    packed = read_dump_lines(spark, root, "*.sql.gz", stop_at_damage=True)
+    lines = packed.unionByName(read_dump_lines(spark, root, "*.sql")).drop("file_path")
+    return write_dataset({"backup_files": list_backup_files(spark, root), "dump_lines": lines}, folder, properties)
+
+
+def _file_id(path: str, modified: str) -> Column:
     """An id for a file as last written, so that a weekday slot gets a new one every week."""
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+    return F.xxhash64(path, modified).alias("file_id")

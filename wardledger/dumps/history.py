@@ -24,11 +24,14 @@ def identified_rows(dump_lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     schemas = {table: _with_row_id(table) for table in tables}
     row_id = F.coalesce(*[F.when(F.col("table_name") == table, F.col(ROW_IDS[table])) for table in tables])
     declared = dict.fromkeys(name for table in tables for name in BILLING_SCHEMAS[table].names)
+    # A plain filter on the id would be pushed into the parsing and have every tuple decoded twice.
+    place_if_identified = F.when(F.col("row_id").isNotNull(), F.struct("line_no", "tuple_no"))
     return (
         restored_rows(dump_lines, schemas)
-        .groupBy("file_id", "table_name", row_id.alias("row_id"))
-        .agg(F.max_by(F.struct(*declared), F.struct("line_no", "tuple_no")).alias("content"))
-        .where(F.col("row_id").isNotNull())
+        .withColumn("row_id", row_id)
+        .groupBy("file_id", "table_name", "row_id")
+        .agg(F.max_by(F.struct(*declared), place_if_identified).alias("content"))
+        .where(F.col("content").isNotNull())
     )
 
 

@@ -1,6 +1,6 @@
 """The text of a MySQL-style dump, as patterns and column expressions for reading and writing it.
 
-All repetition is possessive, so matching takes linear time and constant stack on lines of any size.
+Repeated groups are possessive, so matching takes linear time and constant stack on lines of any size.
 """
 
 from pyspark.sql import Column
@@ -14,20 +14,19 @@ DUMP_SUFFIX = ".sql.gz"
 COMPLETION_MARK = "-- Dump completed"
 DATA_PREFIX = "INSERT INTO "
 
-_NAME = r"`[^`]++`"
-_STRING = r"'(?:[^'\\]++|\\.)*+'"
-_VALUE = rf"(?:-?[0-9]++(?:\.[0-9]++)?+|{_STRING}|NULL)"
-_TUPLE = rf"\({_VALUE}(?:,{_VALUE})*+\)"
+_NAMES = r"`[^`]+`(?:, `[^`]+`)*+"
+_STRING = r"'[^'\\]*(?:\\.[^'\\]*)*+'"
+_FIELD = rf"(?:-?\d+(?:\.\d+)?|{_STRING}|NULL)"
 
-DEFINITION_START = r"\ACREATE TABLE `([^`]++)` \(\z"
-COLUMN_LINE = r"\A  `([^`]++)`(?: ([^ ]*+))?"
-DATA_LINE_HEAD = rf"\AINSERT INTO `([^`]++)` (?:\(({_NAME}(?:, {_NAME})*+)\) )?VALUES "
-WELL_FORMED_DATA_LINE = rf"(?s){DATA_LINE_HEAD}{_TUPLE}(?:,{_TUPLE})*+;\z"
-QUOTED_NAME = r"`([^`]*+)`"
+QUOTED_NAME = r"`([^`]*)`"
+DEFINITION_START = r"\ACREATE TABLE `([^`]+)` \(\z"
+COLUMN_LINE = r"\A  `([^`]+)`(?: ([^ ]*))?"
+COLUMN_LIST = rf"\AINSERT INTO `[^`]+` \(({_NAMES})\) VALUES "
 
-# These two only cut up text that is already known to be well formed.
-TUPLE_CONTENT = rf"(?s)\(((?:[^')]++|{_STRING})++)\)"
-FIELD = rf"(?s)[^',]++|{_STRING}"
+_BEFORE_TUPLE = rf"(?:,|\AINSERT INTO `[^`]+` (?:\({_NAMES}\) )?VALUES )"
+_AFTER_TUPLE = r"(?:(?=,)|;\z)"
+_TUPLE_OR_REST = rf"(?s){_BEFORE_TUPLE}\(({_FIELD}(?:,{_FIELD})*+)\){_AFTER_TUPLE}|.+"
+_FIELD_OF_CHECKED_TUPLE = rf"(?s)[^',]+|{_STRING}"
 
 # What a letter after a backslash stands for. Any other character stands for itself.
 ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "0": "\0", "Z": "\x1a"}
@@ -41,14 +40,16 @@ def captured(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
 
 
 def tuples_of(line: ColumnOrName) -> Column:
-    """The tuples of a well-formed data line, each without its parentheses."""
-    head = F.regexp_extract(line, DATA_LINE_HEAD, 0)
-    return F.regexp_extract_all(F.substr(line, F.length(head) + 1), F.lit(TUPLE_CONTENT), 1)
+    """The tuples of a data line, each without its parentheses.
+
+    The same pass checks the line: where it stops being well formed, the rest gives an empty text.
+    """
+    return F.regexp_extract_all(line, F.lit(_TUPLE_OR_REST), 1)
 
 
 def fields_of(tuple_content: ColumnOrName) -> Column:
     """The fields of a tuple as written, quotes included."""
-    return F.regexp_extract_all(tuple_content, F.lit(FIELD), 0)
+    return F.regexp_extract_all(tuple_content, F.lit(_FIELD_OF_CHECKED_TUPLE), 0)
 
 
 def field_text(field: Column) -> Column:

@@ -28,7 +28,7 @@ def data_lines(dump_lines: DataFrame, tables: Iterable[str] | None = None) -> Da
     )
     applies = [F.col(f"line.{key}") == F.col(f"definition.{key}") for key in place]
     applies.append(F.col("line_no").between(F.col("defined_at"), F.col("holds_until")))
-    own_names = F.regexp_extract_all(syntax.captured(text, syntax.DATA_LINE_HEAD, 2), F.lit(syntax.QUOTED_NAME))
+    own_names = F.regexp_extract_all(syntax.captured(text, syntax.COLUMN_LIST), F.lit(syntax.QUOTED_NAME))
     return (
         lines.alias("line")
         .join(definitions_by_block(dump_lines).alias("definition"), applies, "left")
@@ -43,29 +43,30 @@ def data_lines(dump_lines: DataFrame, tables: Iterable[str] | None = None) -> Da
 
 
 def split_tuples(lines: DataFrame) -> DataFrame:
-    """One row per tuple of `data_lines`, and one row with ``tuple_no`` 0 per line that is not well formed.
+    """One row per tuple of `data_lines`, with its ``tuple_no``, and its ``content`` and ``fields`` as written.
 
-    ``fields`` holds the tuple's fields as written. ``fault`` is null for a tuple that can be
-    restored, and otherwise ``malformed_line``, ``no_columns`` or ``field_count``. ``line_text`` is
-    kept only on the first row of a line that is rejected as a whole.
+    ``fault`` is null for a tuple that can be restored, and ``field_count`` for one of the wrong
+    length. A line with the fault ``malformed_line`` or ``no_columns`` stays one row, with
+    ``tuple_no`` 0. Only such a row keeps ``line_text``; ``line_tuples`` counts a line's tuples.
     """
-    text, names = F.col("line_text"), F.col("column_names")
-    tuples = F.when(text.rlike(syntax.WELL_FORMED_DATA_LINE), F.transform(syntax.tuples_of(text), syntax.fields_of))
-    # The line's text rides inside the array, so that it is not copied to each of its many tuples.
-    parts = F.coalesce(
-        F.transform(
-            tuples,
-            lambda fields, index: F.struct(
-                (index + 1).alias("tuple_no"),
-                fields.alias("fields"),
-                F.when((index == 0) & names.isNull(), text).alias("line_text"),
-            ),
-        ),
-        F.array(F.struct(F.lit(0).alias("tuple_no"), F.lit(None).alias("fields"), text)),
+    line_fault = F.when(F.array_contains("_tuples", ""), "malformed_line").when(
+        F.col("column_names").isNull(), "no_columns"
     )
-    fault = (
-        F.when(F.col("tuple_no") == 0, "malformed_line")
-        .when(names.isNull(), "no_columns")
-        .when(F.size("fields") != F.size(names), "field_count")
+    is_rejected = F.col("fault").isNotNull()
+    checked = (
+        lines.withColumn("_tuples", syntax.tuples_of("line_text"))
+        .withColumns({"fault": line_fault, "line_tuples": F.size("_tuples"), "_width": F.size("column_names")})
+        .withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    )
+    return (
+        checked.select("*", F.posexplode_outer(F.when(~is_rejected, F.col("_tuples"))).alias("_index", "content"))
+        # As the output of a generator, the fields are not cut again for each later filter on them.
+        .withColumn("fields", F.explode(F.array(syntax.fields_of("content"))))
+        .withColumns(
+            {
+                "tuple_no": F.coalesce(F.col("_index") + 1, F.lit(0)),
+                "fault": F.coalesce("fault", F.when(F.size("fields") != F.col("_width"), "field_count")),
+            }
+        )
+        .drop("_tuples", "_width", "_index")
     )
-    return lines.select("file_id", "line_no", "table_name", names, F.inline(parts)).withColumn("fault", fault)

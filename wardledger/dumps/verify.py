@@ -22,12 +22,13 @@ def verify_dumps(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
         .agg(F.size(F.collect_set("table_name")).alias("tables_defined"))
     )
     fault = F.col("fault")
+    lost_tuples = F.when(fault == "field_count", 1).when(fault == "no_columns", F.col("line_tuples"))
     contents = (
         split_tuples(data_lines(dump_lines))
         .groupBy("file_id")
         .agg(
             F.count_if(fault.isNull()).alias("good_tuples"),
-            F.count_if(fault != "malformed_line").alias("bad_tuples"),
+            F.sum(lost_tuples).alias("bad_tuples"),
             F.count_if(fault == "malformed_line").alias("bad_lines"),
         )
     )

@@ -1,10 +1,13 @@
 """Finding dominant keys, and joining rows that cannot be aggregated first without choking on them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PIECES_PER_TASK = 16
+
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The non-null values whose estimated share of the rows is above ``min_share``.
@@ -24,7 +27,7 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot_share: float = 0.002
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot_share: float = 0.005
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, spreading hot keys over all tasks.
 
@@ -38,12 +41,14 @@ def lookup(
         raise ValueError(f"a lookup cannot do a {how!r} join")
     key_types = [rows.schema[key].dataType for key in keys]
     key_hash = F.xxhash64(*[F.col(key).cast(key_type) for key, key_type in zip(keys, key_types)])
-    hot = [found.value for found in frequent_values(rows, key_hash, hot_share).collect()]
-    if not hot:
+    shares = {found.value: found.estimate / found.total for found in frequent_values(rows, key_hash, hot_share).collect()}
+    if not shares:
         return rows.join(table, list(keys), how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(key_hash.isin(hot), tasks).otherwise(1)
+    # Pieces much smaller than a task's fair share even out, although hashing puts several in one task.
+    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spreads = F.map_from_arrays(F.lit(list(shares)), F.lit([math.ceil(share * pieces) for share in shares.values()]))
+    spread = F.when(key_hash.isin(*shares), spreads[key_hash]).otherwise(1)
     # No random numbers: a task that is run again must send every row where it sent it before.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), spread)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))

@@ -1,6 +1,6 @@
 """Who pays, and how much comes in by age group and by day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.ages import LIFE_STAGES, AgeBands
@@ -63,6 +63,11 @@ def revenue_by_age_service(
     )
 
 
+def by_listed_cashier(settings: ReportSettings) -> Column:
+    """Whether a line's cashier is spelled exactly like one in the settings; ``08`` is not ``8``."""
+    return F.col("cashier").isin(*settings.cashiers)
+
+
 def billed_per_day(order_entries: DataFrame, settings: ReportSettings, *keys: str) -> DataFrame:
     """Per day of entry: the listed cashiers' ``order_lines``, voided ones too, and what these bill.
 
@@ -70,7 +75,7 @@ def billed_per_day(order_entries: DataFrame, settings: ReportSettings, *keys: st
     a stream as well as on a table.
     """
     return (
-        order_entries.where(F.col("cashier").isin(*settings.cashiers) & F.col("created_at").isNotNull())
+        order_entries.where(by_listed_cashier(settings) & F.col("created_at").isNotNull())
         .groupBy(*keys, day_of("created_at").alias("transaction_date"))
         .agg(F.count("*").alias("order_lines"), money_sum("full_price").alias("total_collected"))
     )

@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A restore feeds seven tables from one pass; an open file for each saves sorting the rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Parsing a dump takes far longer per byte than reading it, so even small shuffles stay parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -5,6 +5,7 @@ Table data never passes through here; Spark's own readers and writers move it.
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,6 +39,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def modified_millis(spark: SparkSession, uri: str) -> int:
+    """When the file at a percent-encoded URI was last written, in milliseconds since 1970."""
+    file_system, location = locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Store a small JSON record. Dates and times are stored as ISO text."""
     file_system, location = locate(spark, path)

@@ -17,16 +17,16 @@ class UpsertTable:
 
     A step stores only the rows that changed and is then entered in a ledger. Readers take the
     latest row of each key from the steps in the ledger, so a step that was cut short is never seen
-    and is simply written again. Every ``STEPS_PER_COPY``-th step stores the whole table instead,
+    and is simply written again. Every ``steps_per_copy``-th step stores the whole table instead,
     which bounds the work of a read. Steps take turns in a fixed set of folders, so the table never
-    occupies more than two such generations. One job writes a table at a time.
+    occupies more than two such generations. A table keeps its ``steps_per_copy`` for life and has
+    one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
-
-    STEPS_PER_COPY = 16
+    steps_per_copy: int = 16
 
     def applied(self) -> list[str]:
         """The labels of all finished steps, oldest first."""
@@ -59,7 +59,7 @@ class UpsertTable:
         step = len(applied)
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
         rows = changes.withColumn("_deleted", deleted)
-        if step % self.STEPS_PER_COPY == 0:
+        if step % self.steps_per_copy == 0:
             rows = self._latest([*self._generation(step), rows])
         rows.write.mode("overwrite").parquet(self._step_folder(step))
         entry = join_path(self.folder, "_ledger", f"{step:012d}-{quote(label, safe='')}")
@@ -67,13 +67,13 @@ class UpsertTable:
         return True
 
     def _step_folder(self, step: int) -> str:
-        return join_path(self.folder, f"step-{step % (2 * self.STEPS_PER_COPY):02d}")
+        return join_path(self.folder, f"step-{step % (2 * self.steps_per_copy):02d}")
 
     def _generation(self, finished: int) -> list[DataFrame]:
         """The last whole copy among the first ``finished`` steps, then the changes made after it."""
         if not finished:
             return []
-        first = (finished - 1) // self.STEPS_PER_COPY * self.STEPS_PER_COPY
+        first = (finished - 1) // self.steps_per_copy * self.steps_per_copy
         whole = self.spark.read.parquet(self._step_folder(first))
         reader = self.spark.read.schema(whole.schema)
         return [whole, *[reader.parquet(self._step_folder(step)) for step in range(first + 1, finished)]]

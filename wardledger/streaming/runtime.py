@@ -1,5 +1,6 @@
 """Reading tables as streams, and running a stream into a stored table."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ STATE_STORE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = 32 * 1024**3) -> DataFrame:
@@ -49,7 +51,7 @@ class StreamJob:
         """Start one query of the job."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoints", name))
-        with _state_on_disk(spark):
+        with _STARTING, _state_on_disk(spark):
             return writer.trigger(**trigger).start()
 
     def for_each_change(self, changes: DataFrame, apply: Callable[[DataFrame, str], bool]) -> StreamingQuery:
