@@ -172,7 +172,9 @@ def test_an_upsert_that_fails_changes_nothing(spark, tmp_path):
     table.upsert(spark.range(2).withColumn("value", F.lit(Decimal(1))), "first")
     with pytest.raises(PySparkException):
         table.upsert(spark.range(4).withColumn("value", 1 / (F.col("id") - 3)), "second")
-    assert table.applied() == ["first"] and sorted(rows_of(table.read())) == [(0, 1), (1, 1)]
+    assert table.step_count() == 1
+    assert table.has_applied("first") and not table.has_applied("second")
+    assert sorted(rows_of(table.read())) == [(0, 1), (1, 1)]
 
 
 def test_a_temporary_folder_lies_in_the_shared_folder_and_goes_away(spark):

@@ -20,12 +20,21 @@ def patient_summary(tables: BillingTables, settings: ReportSettings) -> DataFram
         "total_billed": money_total("full_price"),
         "total_paid": money_total("amount_paid"),
     }
-    billing = tables["order_entries"].where(is_live()).groupBy("patient_id")
-    payments = tables["receipts"].groupBy("patient_id")
+    billing = (
+        tables["order_entries"]
+        .where(is_live())
+        .groupBy("patient_id")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+    )
+    payments = (
+        tables["receipts"]
+        .groupBy("patient_id")
+        .agg(F.count("*").alias("receipt_rows"), F.max("payment_stamp").alias("last_payment"))
+    )
     return (
         patient_demographics(tables, settings.today, "left")
-        .join(billing.agg(*[figure.alias(name) for name, figure in figures.items()]), "patient_id", "left")
-        .join(payments.agg(F.count("*").alias("rows"), F.max("payment_stamp").alias("last")), "patient_id", "left")
+        .join(billing, "patient_id", "left")
+        .join(payments, "patient_id", "left")
         .select(
             "patient_id",
             "gender",
@@ -33,9 +42,8 @@ def patient_summary(tables: BillingTables, settings: ReportSettings) -> DataFram
             FIVE_YEAR_BANDS.label("age").alias("five_year_band"),
             LIFE_STAGES.label("age").alias("life_stage"),
             CHILD_OR_ADULT.label("age").alias("age_category"),
-            *[zero_if_null(name).alias(name) for name in figures],
-            zero_if_null("rows").alias("receipt_rows"),
-            F.col("last").alias("last_payment"),
+            *[zero_if_null(name).alias(name) for name in [*figures, "receipt_rows"]],
+            "last_payment",
         )
     )
 
@@ -86,21 +94,22 @@ def top_debtors(tables: BillingTables, per_service: int = 10) -> DataFrame:
         debts.withColumn("debtor_rank", F.row_number().over(largest_first))
         .where(F.col("debtor_rank") <= per_service)
         .join(with_service(service_debts, tables), "service_id")
-        .select("service_id", "debtor_rank", "service_name", "patient_id", "amount_owed", share.alias("share_of_service"))
+        .withColumn("share_of_service", share)
+        .select("service_id", "debtor_rank", "service_name", "patient_id", "amount_owed", "share_of_service")
     )
 
 
 def running_balance(order_entries: DataFrame) -> DataFrame:
     """An account statement: per patient and billing time, the amounts and the ``balance`` after them."""
-    entries = (
+    lines = (
         order_entries.where(is_live())
         .dropna(subset=["patient_id", "order_date"])
-        .groupBy("patient_id", "order_date")
-        .agg(
-            F.count("*").alias("order_lines"),
-            money_total("full_price").alias("billed"),
-            money_total("amount_paid").alias("paid"),
-        )
+        .withColumns({"billed": zero_if_null("full_price"), "paid": zero_if_null("amount_paid")})
+    )
+    entries = lines.groupBy("patient_id", "order_date").agg(
+        F.count("*").alias("order_lines"),
+        money_total("billed").alias("billed"),
+        money_total("paid").alias("paid"),
     )
-    change = F.col("billed") - F.col("paid")
-    return running_total(entries, ["patient_id"], "order_date", day_of("order_date"), change, "balance")
+    day, change = day_of("order_date"), F.col("billed") - F.col("paid")
+    return running_total(entries, ["patient_id"], "order_date", day, change, "balance", summed_from=lines)

@@ -27,15 +27,17 @@ def frequent_service_bundles(
         .agg(F.collect_set("service_id").alias("items"))
     )
     baskets = materialize(baskets.select("items"), "baskets")
-    all_visits = baskets.count()
+    is_bundle = F.size("items") > 1
+    all_visits, mixed_visits = baskets.agg(F.count("*"), F.count_if(is_bundle)).first()
     needed = max(math.ceil(min_support * all_visits), min_visits)
 
-    if needed > all_visits:
+    if needed > mixed_visits:
         item_sets = baskets.withColumn("freq", F.lit(0).cast("long")).limit(0)
     else:
         # Half a visit below the bar, so that floating point cannot move the count that results.
-        item_sets = FPGrowth(minSupport=(needed - 0.5) / all_visits).fit(baskets).freqItemsets
-    return item_sets.where(F.size("items") > 1).select(
+        miner = FPGrowth(minSupport=(needed - 0.5) / mixed_visits)
+        item_sets = miner.fit(baskets.where(is_bundle)).freqItemsets
+    return item_sets.where(is_bundle).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("service_ids"),
         F.size("items").alias("bundle_size"),
         F.col("freq").alias("visits"),

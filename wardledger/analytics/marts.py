@@ -6,44 +6,50 @@ from pyspark.sql import functions as F
 from wardledger.functions.ages import LIFE_STAGES
 from wardledger.functions.billing import is_live, line_balance, money_total, payment_flags
 from wardledger.functions.periods import day_of, period_start, weekday_name
-from wardledger.operators.joins import patient_demographics, with_demographics, with_service
+from wardledger.operators.joins import patient_demographics, service_names, with_demographics
 from wardledger.operators.skew import lookup
 from wardledger.schemas import MONEY_TOTAL
 from wardledger.settings import ReportSettings
 from wardledger.sources.datasets import write_dataset
+from wardledger.sources.scratch import materialize, temporary_folder
 from wardledger.sources.tables import BillingTables
 
 FACTS = "billing_facts"
 
 
-def billing_facts(tables: BillingTables, settings: ReportSettings) -> DataFrame:
+def billing_facts(tables: BillingTables, settings: ReportSettings, scratch: str | None = None) -> DataFrame:
     """Every live line with its service, demographics, calendar fields and payment flags.
 
-    No line is lost for a missing match.
+    No line is lost for a missing match. The lines come arranged for writing by month: a small month
+    lies in one task and a large one is spread over many. They are widened only after that shuffle.
     """
     kept = ["patient_id", "service_id", "order_date", "quantity", "full_price", "amount_paid"]
     lines = tables["order_entries"].where(is_live()).select(kept)
+    named = lookup(lines, service_names(tables), ["service_id"])
     patients = patient_demographics(tables, settings.today).select("patient_id", "gender", "age")
-    return with_service(lookup(lines, patients, ["patient_id"]), tables, "left").select(
-        *kept,
-        "service_name",
-        "gender",
-        LIFE_STAGES.label("age").alias("age_group"),
-        period_start("order_date", "month").alias("month_start"),
-        period_start("order_date", "week").alias("week_start"),
-        weekday_name("order_date").alias("weekday_name"),
-        *[flag.alias(name) for name, flag in payment_flags(settings.paying_threshold).items()],
-        line_balance().cast(MONEY_TOTAL).alias("balance"),
+    return (
+        lookup(named, materialize(patients, "patients", scratch), ["patient_id"])
+        .withColumn("month_start", period_start("order_date", "month"))
+        .hint("rebalance", "month_start")
+        .select(
+            *kept,
+            "service_name",
+            "gender",
+            LIFE_STAGES.label("age").alias("age_group"),
+            "month_start",
+            period_start("order_date", "week").alias("week_start"),
+            weekday_name("order_date").alias("weekday_name"),
+            *[flag.alias(name) for name, flag in payment_flags(settings.paying_threshold).items()],
+            line_balance().cast(MONEY_TOTAL).alias("balance"),
+        )
     )
 
 
 def write_billing_facts(tables: BillingTables, settings: ReportSettings, folder: str) -> DataFrame:
-    """Store `billing_facts` with a folder per order month, in place of an earlier table, and return it.
-
-    The rebalance gives a small month one file and spreads a large one over many tasks.
-    """
-    facts = billing_facts(tables, settings).hint("rebalance", "month_start")
-    stored = write_dataset({FACTS: facts}, folder, {"as_of": settings.as_of}, partition_by={FACTS: ["month_start"]})
+    """Store `billing_facts` with a folder per order month, in place of an earlier table, and return it."""
+    with temporary_folder(tables["order_entries"].sparkSession, "facts") as scratch:
+        facts = {FACTS: billing_facts(tables, settings, scratch)}
+        stored = write_dataset(facts, folder, {"as_of": settings.as_of}, partition_by={FACTS: ["month_start"]})
     return stored.table(FACTS)
 
 
@@ -62,7 +68,8 @@ def revenue_cube(tables: BillingTables, settings: ReportSettings) -> DataFrame:
         .groupBy("patient_id", "service_id", F.year(day_of("order_date")).alias("order_year"))
         .agg(*sums)
     )
-    described = with_demographics(with_service(per_patient, tables), tables, settings.today)
+    named = lookup(per_patient, service_names(tables), ["service_id"], "inner")
+    described = with_demographics(named, tables, settings.today)
     patient = ["patient_id", "age_group", "gender"]
     subsets = [["order_year", "service_name"], ["order_year"], ["service_name"], []]
     cell = ["rolled_up", "order_year", "service_name"]

@@ -39,5 +39,6 @@ def orphan_audit(tables: BillingTables) -> DataFrame:
         "order_entries_live_tariff": (tables["order_entries"], live_tariffs(tables), "service_id"),
     }
     return union_all(
-        orphan_counts(*sides).select(F.lit(relation).alias("relation"), "*") for relation, sides in relations.items()
+        orphan_counts(*sides).select(F.lit(relation).alias("relation"), "*")
+        for relation, sides in relations.items()
     )

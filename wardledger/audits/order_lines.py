@@ -13,6 +13,7 @@ from wardledger.operators.skew import lookup
 from wardledger.schemas import MONEY_TOTAL
 from wardledger.settings import ReportSettings
 from wardledger.sources.datasets import Dataset, write_routed_dataset
+from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import BillingTables
 
 
@@ -20,9 +21,9 @@ def _rules(settings: ReportSettings) -> dict[str, Column]:
     """When a line breaks each rule, in the order in which reasons are listed."""
     amounts, times = ("quantity", "full_price", "amount_paid"), ("order_date", "created_at")
     return {
-        "unknown_patient": F.col("_has_patient").isNull(),
-        "unknown_service": F.col("_has_service").isNull(),
-        "no_live_tariff": F.col("_has_service") & F.col("_has_tariff").isNull(),
+        "unknown_patient": F.col("patient_id").isNull() | F.col("_is_stranger"),
+        "unknown_service": F.col("_live_tariffs").isNull(),
+        "no_live_tariff": F.col("_live_tariffs") == 0,
         "missing_value": F.greatest(*[F.col(name).isNull() for name in (*amounts, *times)]),
         "negative_value": F.least(*amounts) < 0,
         "future_date": F.greatest(*times) >= wall_clock(settings.today + timedelta(days=1)),
@@ -31,18 +32,21 @@ def _rules(settings: ReportSettings) -> dict[str, Column]:
 
 
 def validate_order_lines(tables: BillingTables, settings: ReportSettings) -> DataFrame:
-    """Every order line, voided ones too, with the ``reasons`` against it; null if it breaks no rule."""
+    """Every order line, voided ones too, with the ``reasons`` against it; null if it breaks no rule.
+
+    Lines are checked against the unknown patient ids rather than against all known ones. These come
+    from a pass over a single column and are normally few, so the lines themselves need no shuffle.
+    """
     lines = tables["order_entries"]
-    services = tables["services"].select("service_id", F.lit(True).alias("_has_service"))
-    priced = live_tariffs(tables).select("service_id", F.lit(True).alias("_has_tariff")).distinct()
-    patients = tables["patient"].select("patient_id", F.lit(True).alias("_has_patient"))
+    strangers = lines.select("patient_id").distinct().join(tables["patient"], "patient_id", "anti")
+    strangers = materialize(strangers.withColumn("_is_stranger", F.lit(True)), "strangers")
+    tariff_counts = live_tariffs(tables).groupBy("service_id").agg(F.count("*").alias("_live_tariffs"))
+    services = tables["services"].select("service_id").join(tariff_counts, "service_id", "left")
+    services = materialize(services.fillna({"_live_tariffs": 0}), "services")
+
+    checked = lookup(lookup(lines, services, ["service_id"]), strangers, ["patient_id"])
     reasons = F.concat_ws(",", *[F.when(broken, rule) for rule, broken in _rules(settings).items()])
-    return (
-        lookup(lines, patients, ["patient_id"])
-        .join(services, "service_id", "left")
-        .join(priced, "service_id", "left")
-        .select(*lines.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
-    )
+    return checked.select(*lines.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
 
 
 def quarantine_order_lines(tables: BillingTables, settings: ReportSettings, folder: str) -> Dataset:
@@ -127,13 +131,11 @@ def late_entry_profile(order_entries: DataFrame) -> DataFrame:
     group = ["month_start", "cashier"]
     order_month = period_start("order_date", "month")
     lag = F.datediff(day_of("created_at"), day_of("order_date"))
+    in_other_month = period_start("created_at", "month") != order_month
     histogram = (
         order_entries.dropna(subset=["order_date", "created_at"])
         .groupBy(order_month.alias("month_start"), "cashier", lag.alias("lag"))
-        .agg(
-            F.count("*").alias("lines"),
-            money_total("full_price", where=period_start("created_at", "month") != order_month).alias("shifted"),
-        )
+        .agg(F.count("*").alias("lines"), money_total("full_price", where=in_other_month).alias("shifted"))
     )
     return (
         with_cumulative_counts(histogram, group, "lag", "lines")

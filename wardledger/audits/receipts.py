@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wardledger.functions.billing import clean_receipt_number
 from wardledger.operators.components import connected_components
 from wardledger.operators.ordered import missing_runs
-from wardledger.operators.skew import join_summary
+from wardledger.operators.skew import lookup
+from wardledger.sources.scratch import materialize
 
 BOOK_AND_SERIAL = r"\A[A-Z]++-[0-9]{1,18}\z"
 
@@ -15,13 +16,17 @@ def receipt_number_conflicts(receipts: DataFrame) -> DataFrame:
     """Numbers on several receipt rows, which inflate the visit counts.
 
     ``conflict_kind`` is ``reused`` at different times, else ``shared`` by patients, else ``repeated``.
+    A plain count finds these few numbers first, since two distinct counts triple the rows they shuffle.
     """
+    numbered = receipts.withColumn("receipt_number", clean_receipt_number())
+    repeated = numbered.groupBy("receipt_number").count().where(F.col("count") > 1).drop("count")
     kind = (
-        F.when(F.col("payment_times") > 1, "reused").when(F.col("patients") > 1, "shared").otherwise("repeated")
+        F.when(F.col("payment_times") > 1, "reused")
+        .when(F.col("patients") > 1, "shared")
+        .otherwise("repeated")
     )
     return (
-        receipts.withColumn("receipt_number", clean_receipt_number())
-        .dropna(subset="receipt_number")
+        lookup(numbered, materialize(repeated, "repeated-numbers"), ["receipt_number"], "semi")
         .groupBy("receipt_number")
         .agg(
             F.count("*").alias("receipt_rows"),
@@ -30,7 +35,6 @@ def receipt_number_conflicts(receipts: DataFrame) -> DataFrame:
             F.min("payment_stamp").alias("first_stamp"),
             F.max("payment_stamp").alias("last_stamp"),
         )
-        .where(F.col("receipt_rows") > 1)
         .withColumn("conflict_kind", kind)
     )
 
@@ -56,19 +60,25 @@ def linked_patient_accounts(receipts: DataFrame) -> DataFrame:
     smallest holder, so a number on a million accounts gives a million links and no pairs.
     """
     paying = receipts.dropna(subset="patient_id")
-    holders = paying.select(clean_receipt_number().alias("number"), "patient_id").dropna()
+    holders = paying.select(clean_receipt_number().alias("number"), "patient_id")
     shared = (
         holders.groupBy("number")
         .agg(F.min("patient_id").alias("first_holder"), F.max("patient_id").alias("last_holder"))
         .where(F.col("first_holder") < F.col("last_holder"))
     )
-    roots = connected_components(join_summary(holders, shared, "number"), "patient_id", "first_holder")
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    accounts = (
+    links = lookup(holders, materialize(shared, "shared-numbers"), ["number"], "inner")
+    roots = connected_components(links, "patient_id", "first_holder")
+    members = roots.toDF("patient_id", "group_id")
+    groups = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    founders = groups.withColumn("patient_id", F.col("group_id"))
+    linked = lookup(members, groups, ["group_id"]).unionByName(founders)
+    return (
         paying.select("patient_id")
         .distinct()
-        .join(roots, F.col("patient_id") == F.col("node"), "left")
-        .select("patient_id", F.coalesce("root", "patient_id").alias("group_id"))
+        .join(linked, "patient_id", "left")
+        .select(
+            "patient_id",
+            F.coalesce("group_id", "patient_id").alias("group_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        )
     )
-    sized = join_summary(accounts, sizes, "group_id", "left").fillna({"group_size": 1})
-    return sized.select("patient_id", "group_id", "group_size")

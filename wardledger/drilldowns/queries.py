@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.functions import ages, billing, display, periods
 from wardledger.operators import joins
 from wardledger.operators.reshape import union_all, with_display_headers
-from wardledger.operators.skew import join_summary, lookup
+from wardledger.operators.skew import lookup
 from wardledger.operators.totals import column_totals
 from wardledger.reports import revenue, services, visits
 from wardledger.schemas import MONEY_TOTAL
@@ -51,7 +51,7 @@ def listed_cashier_lines(spark: SparkSession, data_dir: str, settings: ReportSet
 def receipts_of_returners(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The window's receipts of the identified patients who have more than one."""
     recent = window_receipts(spark, data_dir, settings)
-    return join_summary(recent, visits.repeat_visitors(recent), "patient_id", "semi")
+    return lookup(recent, visits.repeat_visitors(recent), ["patient_id"], "semi")
 
 
 def patient_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +76,13 @@ def flagged_order_lines(spark: SparkSession, data_dir: str, settings: ReportSett
 def lines_with_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines of known services, with the service's name."""
     tables = read_billing_tables(spark, data_dir)
-    return joins.with_service(tables["order_entries"], tables)
+    return lookup(tables["order_entries"], joins.service_names(tables), ["service_id"], "inner")
 
 
 def lines_with_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live line once per live tariff of its service, which is how the reconciliation counts it."""
     lines = live_order_lines(spark, data_dir).select("service_id", "patient_id", "quantity", "amount_paid")
-    return joins.with_live_tariffs(lines, read_billing_tables(spark, data_dir))
+    return lookup(lines, joins.live_tariffs(read_billing_tables(spark, data_dir)), ["service_id"], "inner")
 
 
 def expected_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

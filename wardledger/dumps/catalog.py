@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.dumps.syntax import COMPLETION_MARK, DUMP_SUFFIX, captured
 from wardledger.functions.periods import WEEKDAY_NAMES, day_of
+from wardledger.operators.skew import lookup
 
 PICK_RULES = ("name", "time", "time_complete")
 
@@ -97,6 +98,11 @@ def usable_dumps(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
     return dumps.select("site_id", "file_id", "file_name", "modified_at")
 
 
+def lines_of(dumps: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """The lines of the given dumps, each with its dump's columns. One dump may hold most of them."""
+    return lookup(dump_lines, dumps, ["file_id"], "inner", spread_by=["line_no"])
+
+
 def in_sequence(dumps: DataFrame) -> DataFrame:
     """Number each site's dumps in time order and link every one to its neighbours."""
     in_time = Window.partitionBy("site_id").orderBy(recency())

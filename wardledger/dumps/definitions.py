@@ -1,10 +1,12 @@
 """Table definitions in dumps, and how they change from one dump to the next."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.dumps.catalog import in_sequence, usable_dumps
-from wardledger.dumps.syntax import COLUMN_LINE, DEFINITION_START, captured
+from wardledger.dumps.syntax import COLUMN_LINE, DEFINITION_START
 
 LINES_PER_BLOCK = 256
 
@@ -20,29 +22,36 @@ def table_definitions(dump_lines: DataFrame) -> DataFrame:
     A definition runs from its CREATE TABLE line, ``defined_at``, to the next line that starts with
     a closing parenthesis. Each of its columns has a ``name`` and a ``type``.
     """
-    text = F.col("line_text")
-    outline = dump_lines.where(text.startswith("CREATE TABLE `") | text.startswith("  `") | text.startswith(")"))
-    outline = outline.select(
-        "file_id",
-        "line_no",
-        line_block().alias("block"),
-        captured(text, DEFINITION_START).alias("table_name"),
-        captured(text, COLUMN_LINE).alias("name"),
-        F.regexp_extract(text, COLUMN_LINE, 2).alias("type"),
-        F.when(text.startswith(")"), F.col("line_no")).alias("closed_at"),
-    )
-    start = F.when(F.col("table_name").isNotNull(), F.struct("table_name", F.col("line_no").alias("defined_at")))
-    column = F.when(F.col("name").isNotNull(), F.struct("line_no", "name", "type"))
+    start = F.struct("table_name", F.col("line_no").alias("defined_at"))
+    column = F.struct("line_no", "name", "type")
     return (
-        _with_next_closing_line(outline)
+        _with_next_closing_line(_outline(dump_lines))
         .where(F.col("closed_at").isNotNull())
         .groupBy("file_id", "lane", "closed_at")
-        .agg(F.collect_list(start).alias("starts"), F.array_sort(F.collect_list(column)).alias("columns"))
+        .agg(
+            F.collect_list(F.when(F.col("table_name") != "", start)).alias("starts"),
+            F.sort_array(F.collect_list(F.when(F.col("name") != "", column))).alias("columns"),
+        )
         .select("file_id", F.inline("starts"), "columns")
         .withColumn("columns", F.filter("columns", lambda found: found.line_no > F.col("defined_at")))
     )
 
 
+def _outline(dump_lines: DataFrame) -> DataFrame:
+    """The lines that open a definition, declare a column or close one, with what they say."""
+    text = F.col("line_text")
+    opens, declares, closes = (text.startswith(prefix) for prefix in ("CREATE TABLE `", "  `", ")"))
+    return dump_lines.where(opens | declares | closes).select(
+        "file_id",
+        "line_no",
+        line_block().alias("block"),
+        F.when(opens, F.regexp_extract(text, DEFINITION_START, 1)).alias("table_name"),
+        F.when(declares, F.regexp_extract(text, COLUMN_LINE, 1)).alias("name"),
+        F.when(declares, F.regexp_extract(text, COLUMN_LINE, 2)).alias("type"),
+        F.when(closes, F.col("line_no")).alias("closed_at"),
+    )
+
+
 def _with_next_closing_line(outline: DataFrame) -> DataFrame:
     """Fill ``closed_at`` backwards, and put all lines of a definition into one ``lane`` of their file.
 
@@ -63,17 +72,19 @@ def _with_next_closing_line(outline: DataFrame) -> DataFrame:
     )
 
 
-def definitions_by_block(dump_lines: DataFrame) -> DataFrame:
+def definitions_by_block(dump_lines: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
     """Each definition's ``column_names``, repeated for every ``block`` in which it is the table's latest.
 
     It holds from ``defined_at`` to ``holds_until``. Data lines find theirs by an equi-join on file,
     table and block, whose keys stay evenly filled whatever the size of a file.
     """
-    redefined_at = F.lead("defined_at").over(Window.partitionBy("file_id", "table_name").orderBy("defined_at"))
+    definitions = table_definitions(dump_lines)
+    if tables is not None:
+        definitions = definitions.where(F.col("table_name").isin(list(tables)))
+    of_one_table = Window.partitionBy("file_id", "table_name").orderBy("defined_at")
     last_lines = dump_lines.groupBy("file_id").agg(F.max("line_no").alias("last_line"))
     return (
-        table_definitions(dump_lines)
-        .withColumn("redefined_at", redefined_at)
+        definitions.withColumn("redefined_at", F.lead("defined_at").over(of_one_table))
         .join(last_lines, "file_id")
         .withColumn("holds_until", F.coalesce("redefined_at", "last_line"))
         .select(

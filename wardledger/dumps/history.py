@@ -1,14 +1,18 @@
-"""What a site's successive dumps tell about how its data changed."""
+"""What a site's successive dumps tell about how its data changed.
+
+Each job follows single rows through the dumps by their id. Dumps are never compared pair by pair,
+so every one is parsed once, and the largest site spreads over the cluster like any other.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wardledger.dumps.catalog import in_sequence, picked_dump, usable_dumps
+from wardledger.dumps.catalog import in_sequence, lines_of, picked_dump, usable_dumps
 from wardledger.dumps.restore import restored_rows
-from wardledger.functions.billing import money_total
+from wardledger.functions.billing import money_total, zero_if_null
 from wardledger.functions.periods import calendar_window
 from wardledger.reports.revenue import billed_per_day
 from wardledger.schemas import BILLING_SCHEMAS, ROW_IDS
@@ -16,10 +20,16 @@ from wardledger.settings import ReportSettings
 from wardledger.sources.scratch import materialize
 
 
-def identified_rows(dump_lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """One row per ``file_id``, ``table_name`` and ``row_id``, with its declared columns in ``content``.
+def dump_sequence(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """The usable dumps `in_sequence`, worked out once and stored."""
+    return materialize(in_sequence(usable_dumps(backup_files, dump_lines)), "dumps")
+
+
+def identified_rows(dumps: DataFrame, dump_lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """One row per dump, ``table_name`` and ``row_id``, with the table's declared columns in ``content``.
 
-    Rows without an id are ignored. Where a dump repeats an id, its last row counts.
+    Each row also has the columns of its dump. Rows without an id are ignored, and where a dump
+    repeats an id, its last row counts.
     """
     schemas = {table: _with_row_id(table) for table in tables}
     row_id = F.coalesce(*[F.when(F.col("table_name") == table, F.col(ROW_IDS[table])) for table in tables])
@@ -27,9 +37,9 @@ def identified_rows(dump_lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     # A plain filter on the id would be pushed into the parsing and have every tuple decoded twice.
     place_if_identified = F.when(F.col("row_id").isNotNull(), F.struct("line_no", "tuple_no"))
     return (
-        restored_rows(dump_lines, schemas)
+        restored_rows(lines_of(dumps, dump_lines), schemas, keep=dumps.drop("file_id").columns)
         .withColumn("row_id", row_id)
-        .groupBy("file_id", "table_name", "row_id")
+        .groupBy("row_id", "table_name", *dumps.columns)
         .agg(F.max_by(F.struct(*declared), place_if_identified).alias("content"))
         .where(F.col("content").isNotNull())
     )
@@ -42,20 +52,26 @@ def _with_row_id(table: str) -> StructType:
     return StructType([*schema, StructField(ROW_IDS[table], LongType())])
 
 
+def _appearances() -> WindowSpec:
+    """One row's appearances in its site's dumps, in time order."""
+    return Window.partitionBy("site_id", "table_name", "row_id").orderBy("dump_no")
+
+
+def _content_in(dumps_later: int) -> Column:
+    """A row's content in the next (1) or the previous (-1) dump, null if that one lacks the row."""
+    is_adjacent = F.lead("dump_no", dumps_later).over(_appearances()) == F.col("dump_no") + dumps_later
+    return F.when(is_adjacent, F.lead("content", dumps_later).over(_appearances()))
+
+
 def snapshot_diff(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
     """Per usable dump and billing table: the rows inserted, deleted, changed and unchanged since the last.
 
-    Every dump is parsed and shuffled once, although it takes part in two comparisons. A row only
-    looks at its own previous appearance, and deletions follow from the size of the previous dump.
+    A row only looks at its previous appearance. Deletions follow from the size of the previous dump.
     """
-    dumps = materialize(in_sequence(usable_dumps(backup_files, dump_lines)), "dumps")
-    appearances = Window.partitionBy("site_id", "table_name", "row_id").orderBy("dump_no")
-    is_kept = F.lag("dump_no").over(appearances) == F.col("dump_no") - 1
-    is_same = F.when(is_kept, F.lag("content").over(appearances).eqNullSafe(F.col("content")))
+    dumps = dump_sequence(backup_files, dump_lines)
     counts = (
-        identified_rows(dump_lines, list(BILLING_SCHEMAS))
-        .join(dumps, "file_id")
-        .withColumn("is_same", is_same)
+        identified_rows(dumps.select("file_id", "site_id", "dump_no"), dump_lines, list(BILLING_SCHEMAS))
+        .withColumn("is_same", _content_in(-1) == F.col("content"))
         .groupBy("file_id", "table_name")
         .agg(
             F.count("*").alias("rows"),
@@ -89,31 +105,59 @@ def tariff_history(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
     A version lasts while consecutive usable dumps hold the tariff unchanged. One that disappears
     and comes back, or returns to an earlier price, starts a new version.
     """
-    dumps = in_sequence(usable_dumps(backup_files, dump_lines))
-    appearances = Window.partitionBy("site_id", "price_id").orderBy("dump_no")
-    goes_on = (F.lag("dump_no").over(appearances) == F.col("dump_no") - 1) & (
-        F.lag("content").over(appearances).eqNullSafe(F.col("content"))
-    )
+    dumps = dump_sequence(backup_files, dump_lines).drop("file_name", "previous_file_id")
+    version_no = F.sum("opens_version").over(_appearances()).cast("int")
     return (
-        identified_rows(dump_lines, ["service_prices"])
-        .withColumnRenamed("row_id", "price_id")
-        .join(dumps, "file_id")
-        .withColumn("opens", F.when(goes_on, 0).otherwise(1))
-        .select("*", "content.*", F.sum("opens").over(appearances).cast("int").alias("version_no"))
+        identified_rows(dumps, dump_lines, ["service_prices"])
+        .withColumn("opens_version", F.when(_content_in(-1) == F.col("content"), 0).otherwise(1))
+        .select("*", "content.*", F.col("row_id").alias("price_id"), version_no.alias("version_no"))
         .groupBy("site_id", "price_id", "version_no", *BILLING_SCHEMAS["service_prices"].names)
-        .agg(F.min("modified_at").alias("valid_from"), F.max_by("next_modified_at", "dump_no").alias("valid_to"))
+        .agg(
+            F.min("modified_at").alias("valid_from"),
+            F.max_by("next_modified_at", "dump_no").alias("valid_to"),
+        )
     )
 
 
-def stale_dump_revenue_gap(backup_files: DataFrame, dump_lines: DataFrame, settings: ReportSettings) -> DataFrame:
-    """Per site and day: the daily revenue in the usable dump picked by name and in the newest one."""
-    picks = usable_dumps(backup_files, dump_lines).groupBy("site_id")
-    picks = picks.agg(*[picked_dump(rule).file_id.alias(rule) for rule in ("name", "time")])
+def withdrawn_payments(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """Per site, cashier and ``change_kind``: payments that one dump shows and the next takes back.
+
+    A paid live line may later be ``deleted``, ``voided`` or have its payment ``lowered``. The
+    database keeps no trace of the money, so only its backups can show it. ``cashier`` is the one who
+    took the payment, and ``last_noticed_at`` the time of the latest dump with such a change.
+    """
+    dumps = dump_sequence(backup_files, dump_lines).select("file_id", "site_id", "dump_no", "next_modified_at")
+    before, after = F.col("content"), F.col("next_content")
+    still_paid = zero_if_null(F.when(after.voided == 0, after.amount_paid))
+    change_kind = F.when(after.isNull(), "deleted").when(after.voided == 0, "lowered").otherwise("voided")
+    return (
+        identified_rows(dumps, dump_lines, ["order_entries"])
+        .withColumn("next_content", _content_in(1))
+        .where(F.col("next_modified_at").isNotNull())
+        .where((before.voided == 0) & (before.amount_paid > 0) & (before.amount_paid > still_paid))
+        .groupBy("site_id", before.cashier.alias("cashier"), change_kind.alias("change_kind"))
+        .agg(
+            F.count("*").alias("changes"),
+            money_total(before.amount_paid - still_paid).alias("amount_withdrawn"),
+            F.max("next_modified_at").alias("last_noticed_at"),
+        )
+    )
+
+
+def stale_dump_revenue_gap(
+    backup_files: DataFrame, dump_lines: DataFrame, settings: ReportSettings
+) -> DataFrame:
+    """Per site and day: the daily revenue in the usable dump picked by name and in the newest one.
+
+    Only those two dumps of a site are parsed, and only the three columns that the figure needs.
+    """
+    picked = [picked_dump(rule).file_id.alias(rule) for rule in ("name", "time")]
+    picks = usable_dumps(backup_files, dump_lines).groupBy("site_id").agg(*picked)
     picks = materialize(picks.unpivot("site_id", ["name", "time"], "rule", "file_id"), "picks")
 
     orders = BILLING_SCHEMAS["order_entries"]
     needed = {"order_entries": StructType([orders[name] for name in ("cashier", "created_at", "full_price")])}
-    lines = restored_rows(dump_lines.join(picks, "file_id", "semi"), needed)
+    lines = restored_rows(lines_of(picks.select("file_id").distinct(), dump_lines), needed)
     return (
         billed_per_day(lines.where(calendar_window("created_at", settings)), settings, "file_id")
         .join(picks, "file_id")

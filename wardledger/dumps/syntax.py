@@ -5,7 +5,15 @@ Repeated groups are possessive, so matching takes linear time and constant stack
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, NumericType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+)
 
 from wardledger.functions import ColumnOrName, as_column
 from wardledger.functions.display import as_text
@@ -17,12 +25,13 @@ DATA_PREFIX = "INSERT INTO "
 _NAMES = r"`[^`]+`(?:, `[^`]+`)*+"
 _STRING = r"'[^'\\]*(?:\\.[^'\\]*)*+'"
 _FIELD = rf"(?:-?\d+(?:\.\d+)?|{_STRING}|NULL)"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 QUOTED_NAME = r"`([^`]*)`"
 DEFINITION_START = r"\ACREATE TABLE `([^`]+)` \(\z"
 COLUMN_LINE = r"\A  `([^`]+)`(?: ([^ ]*))?"
-COLUMN_LIST = rf"\AINSERT INTO `[^`]+` \(({_NAMES})\) VALUES "
 
+_COLUMN_LIST = rf"\AINSERT INTO `[^`]+` \(({_NAMES})\) VALUES "
 _BEFORE_TUPLE = rf"(?:,|\AINSERT INTO `[^`]+` (?:\({_NAMES}\) )?VALUES )"
 _AFTER_TUPLE = r"(?:(?=,)|;\z)"
 _TUPLE_OR_REST = rf"(?s){_BEFORE_TUPLE}\(({_FIELD}(?:,{_FIELD})*+)\){_AFTER_TUPLE}|.+"
@@ -39,6 +48,16 @@ def captured(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
+def table_of(line: ColumnOrName) -> Column:
+    """The table that a data line is for, or null if it names none."""
+    return captured(line, QUOTED_NAME)
+
+
+def listed_columns(line: ColumnOrName) -> Column:
+    """The names in a data line's own column list, or null if it has none."""
+    return F.regexp_extract_all(captured(line, _COLUMN_LIST), F.lit(QUOTED_NAME))
+
+
 def tuples_of(line: ColumnOrName) -> Column:
     """The tuples of a data line, each without its parentheses.
 
@@ -52,45 +71,50 @@ def fields_of(tuple_content: ColumnOrName) -> Column:
     return F.regexp_extract_all(tuple_content, F.lit(_FIELD_OF_CHECKED_TUPLE), 0)
 
 
-def field_text(field: Column) -> Column:
-    """What a field says: null for a bare NULL, a number as written, a string unquoted and unescaped."""
+def unescaped(field: Column) -> Column:
+    """A field with each escape replaced by what it stands for. A string keeps its outer quotes."""
 
-    def unescaped(piece: Column) -> Column:
+    def replace_escapes(piece: Column) -> Column:
         for letter, character in ESCAPES.items():
             piece = F.replace(piece, F.lit(f"\\{letter}"), F.lit(character))
         return F.replace(piece, F.lit("\\"))
 
-    content = F.substr(field, F.lit(2), F.length(field) - 2)
     # Cutting at escaped backslashes first leaves pieces in which every backslash begins an escape.
-    decoded = F.array_join(F.transform(F.split(content, r"\\\\"), unescaped), "\\")
-    return (
-        F.when(~field.startswith("'"), F.when(field != "NULL", field))
-        .when(field.contains("\\"), decoded)
-        .otherwise(content)
-    )
+    pieces = F.transform(F.split(field, r"\\\\"), replace_escapes)
+    return F.when(field.contains("\\"), F.array_join(pieces, "\\")).otherwise(field)
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """A field's text in a declared type, or null where it does not fit, as with a zero date.
+def field_text(field: Column) -> Column:
+    """What an `unescaped` field says: null for a bare NULL, a number as written, a string unquoted."""
+    unquoted = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith("'"), unquoted).when(field != "NULL", field)
+
+
+def typed_value(field: Column, data_type: DataType) -> Column:
+    """An `unescaped` field in a declared type; null for a bare NULL and for a value that does not fit.
 
     Spark's cast is lenient (it trims, drops digits and completes dates), so the shape is checked first.
     """
     if isinstance(data_type, StringType):
-        return text
-    day = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+        return field_text(field)
+    has_shape = field.rlike(rf"\A'?{_shape(data_type)}'?\z")
+    return F.when(has_shape, F.replace(field, F.lit("'")).try_cast(data_type))
+
+
+def _shape(data_type: DataType) -> str:
     if isinstance(data_type, IntegralType):
-        shape = r"-?[0-9]+"
-    elif isinstance(data_type, DecimalType):
-        shape = rf"-?[0-9]+(?:\.[0-9]{{1,{data_type.scale}}})?"
-    elif isinstance(data_type, DateType):
-        shape = day
-    else:
-        shape = day + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-    return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(data_type))
+        return r"-?\d+"
+    if isinstance(data_type, DecimalType):
+        return rf"-?\d+(?:\.\d{{1,{data_type.scale}}})?" if data_type.scale else r"-?\d+"
+    if isinstance(data_type, DateType):
+        return _DATE
+    if isinstance(data_type, TimestampNTZType):
+        return rf"{_DATE} \d\d:\d\d:\d\d(?:\.\d{{1,6}})?"
+    raise ValueError(f"a dumped value cannot be restored as {data_type.simpleString()}")
 
 
 def written_field(value: ColumnOrName, data_type: DataType) -> Column:
-    """A value as a field of a tuple; `field_text` and `typed_value` turn it back."""
+    """A value as a field of a tuple; `unescaped` and `typed_value` turn it back."""
     text = as_text(as_column(value), data_type)
     if isinstance(data_type, StringType):
         for character, letter in WRITTEN_ESCAPES.items():

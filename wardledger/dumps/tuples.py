@@ -1,6 +1,6 @@
 """Cutting the data lines of dumps into tuples and fields."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
@@ -11,34 +11,29 @@ from wardledger.dumps import syntax
 from wardledger.dumps.definitions import definitions_by_block, line_block
 
 
-def data_lines(dump_lines: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
+def data_lines(dump_lines: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
     """The INSERT lines, of all tables or the given ones, with ``table_name`` and ``column_names``.
 
     A line's columns are its own list, else those of its table's latest earlier definition in the
-    file, else null. This is the only shuffle of the lines' text. It also spreads the lines of a
+    file, else null. Finding them shuffles the lines' text once. That also spreads the lines of a
     gzip file, which a single task has to read, over the cluster before they are parsed.
     """
     text = F.col("line_text")
-    prefixes = [syntax.DATA_PREFIX] if tables is None else [f"{syntax.DATA_PREFIX}`{name}` " for name in tables]
+    targets = [""] if tables is None else [f"`{name}` " for name in tables]
+    is_wanted = reduce(or_, [text.startswith(syntax.DATA_PREFIX + target) for target in targets])
     place = ["file_id", "table_name", "block"]
     lines = (
-        dump_lines.where(reduce(or_, [text.startswith(prefix) for prefix in prefixes]))
-        .withColumns({"table_name": syntax.captured(text, syntax.QUOTED_NAME), "block": line_block()})
+        dump_lines.where(is_wanted)
+        .withColumns({"table_name": syntax.table_of(text), "block": line_block()})
         .repartition(*place)
     )
     applies = [F.col(f"line.{key}") == F.col(f"definition.{key}") for key in place]
     applies.append(F.col("line_no").between(F.col("defined_at"), F.col("holds_until")))
-    own_names = F.regexp_extract_all(syntax.captured(text, syntax.COLUMN_LIST), F.lit(syntax.QUOTED_NAME))
     return (
         lines.alias("line")
-        .join(definitions_by_block(dump_lines).alias("definition"), applies, "left")
-        .select(
-            "line.file_id",
-            "line_no",
-            "line.table_name",
-            F.coalesce(own_names, "column_names").alias("column_names"),
-            "line_text",
-        )
+        .join(definitions_by_block(dump_lines, tables).alias("definition"), applies, "left")
+        .select("line.*", F.coalesce(syntax.listed_columns(text), "column_names").alias("column_names"))
+        .drop("block")
     )
 
 
@@ -58,8 +53,9 @@ def split_tuples(lines: DataFrame) -> DataFrame:
         .withColumns({"fault": line_fault, "line_tuples": F.size("_tuples"), "_width": F.size("column_names")})
         .withColumn("line_text", F.when(is_rejected, F.col("line_text")))
     )
+    accepted_tuples = F.when(~is_rejected, F.col("_tuples"))
     return (
-        checked.select("*", F.posexplode_outer(F.when(~is_rejected, F.col("_tuples"))).alias("_index", "content"))
+        checked.select("*", F.posexplode_outer(accepted_tuples).alias("_index", "content"))
         # As the output of a generator, the fields are not cut again for each later filter on them.
         .withColumn("fields", F.explode(F.array(syntax.fields_of("content"))))
         .withColumns(

@@ -60,7 +60,9 @@ def payer_segment(threshold: Decimal) -> Column:
 def clean_receipt_number() -> Column:
     """A receipt's number without outer spaces and with ASCII letters in upper case; null if empty."""
     trimmed = F.nullif(F.trim("receipt_number"), F.lit(""))
-    return F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
+    # Unlike upper, translate leaves other letters alone. It is slow, but few numbers need it.
+    in_upper_case = F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(F.col("receipt_number").rlike("[a-z]"), in_upper_case).otherwise(trimmed)
 
 
 def zero_if_null(value: ColumnOrName) -> Column:

@@ -5,6 +5,9 @@ charge compares with the nearest tariff, and how much of it was paid. A trait is
 it is rare, in bits: quantity and charge among the lines of the same service, payment among those
 of the same cashier. Counts are exact and cannot be dragged along by the outliers themselves, as
 means and variances can.
+
+Most lines repeat the same few amounts, so learning and scoring work on distinct billing patterns.
+Single lines are looked at again only for the patterns that make the list.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +16,13 @@ from pyspark.sql import functions as F
 from wardledger.audits.order_lines import with_tariff_gap
 from wardledger.functions.billing import is_live, line_balance
 from wardledger.operators.joins import with_service
-from wardledger.operators.skew import join_summary
 from wardledger.schemas import MONEY_TOTAL
-from wardledger.sources.scratch import materialize
+from wardledger.sources.datasets import Dataset, write_dataset
+from wardledger.sources.scratch import materialize, temporary_folder
 from wardledger.sources.tables import BillingTables
 
+# Lines that agree in these columns get the same score.
+PATTERN = ("service_id", "cashier", "quantity", "full_price", "amount_paid")
 # The lines among which each trait is judged.
 PEER_GROUPS = {"quantity": "service_id", "charge": "service_id", "payment": "cashier"}
 # A trait is named as a reason if about one peer in 64 or fewer shares it.
@@ -28,8 +33,12 @@ def _traits() -> dict[str, Column]:
     """Each trait as a short label, on a doubling scale so that there are few of them."""
 
     def magnitude(value: Column) -> Column:
-        power = F.format_string("2^%d", F.floor(F.log2(value) + 0.5))
-        return F.when(value > 0, power).when(value == 0, "zero").when(value < 0, "negative").otherwise("missing")
+        return (
+            F.when(value > 0, F.concat(F.lit("2^"), F.floor(F.log2(value) + 0.5).cast("string")))
+            .when(value == 0, "zero")
+            .when(value < 0, "negative")
+            .otherwise("missing")
+        )
 
     billed, paid, gap = F.col("full_price"), F.col("amount_paid"), F.col("tariff_gap")
     # Without a tariff there is no expected charge, and the price per unit stands in for the ratio.
@@ -44,63 +53,79 @@ def _traits() -> dict[str, Column]:
 
 
 def _peers(trait: str) -> Column:
-    """A line's peer group as a join key under which null is a group like any other."""
+    """A pattern's peer group as a join key under which null is a group like any other."""
     return F.array(F.col(PEER_GROUPS[trait]).cast("string"))
 
 
-def with_traits(tables: BillingTables) -> DataFrame:
-    """The live order lines with their ``tariff_gap`` and a ``<trait>_label`` for each trait."""
-    lines = with_tariff_gap(tables["order_entries"].where(is_live()).drop("voided"), tables, "left")
-    return lines.withColumns({f"{trait}_label": label for trait, label in _traits().items()})
+def billing_patterns(tables: BillingTables) -> DataFrame:
+    """Each pattern's live ``lines``, its ``tariff_gap`` and a ``<trait>_label`` for each trait."""
+    patterns = tables["order_entries"].where(is_live()).groupBy(*PATTERN).agg(F.count("*").alias("lines"))
+    labels = {f"{trait}_label": label for trait, label in _traits().items()}
+    return with_tariff_gap(patterns, tables, "left").withColumns(labels)
 
 
-def learn_norms(lines: DataFrame) -> DataFrame:
+def learn_norms(patterns: DataFrame) -> DataFrame:
     """Per ``trait``, group of ``peers`` and ``label``: how many ``lines`` have it, and its ``surprise``."""
     traits = [
-        F.struct(F.lit(trait).alias("trait"), _peers(trait).alias("peers"), F.col(f"{trait}_label").alias("label"))
-        for trait in PEER_GROUPS
+        F.struct(F.lit(name).alias("trait"), _peers(name).alias("peers"), F.col(f"{name}_label").alias("label"))
+        for name in PEER_GROUPS
     ]
     peer_lines = F.sum("lines").over(Window.partitionBy("trait", "peers"))
     return (
-        lines.select(F.inline(F.array(*traits)))
+        patterns.select(F.inline(F.array(*traits)), "lines")
         .groupBy("trait", "peers", "label")
-        .agg(F.count("*").alias("lines"))
+        .agg(F.sum("lines").alias("lines"))
         .withColumn("surprise", F.log2(peer_lines / F.col("lines")))
     )
 
 
-def score_lines(lines: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add each line's ``surprise``, the ``reasons`` for it, the ``amount_at_stake`` and their ``score``.
+def score_patterns(patterns: DataFrame, norms: DataFrame) -> DataFrame:
+    """Each pattern's ``surprise``, the ``reasons`` for it, the ``amount_at_stake`` and their ``score``.
 
     The score is the surprise times the number of digits at stake, so that of two equally odd lines
     the one about more money comes first.
     """
-    scored = lines
     for trait in PEER_GROUPS:
         norm = norms.where(F.col("trait") == trait).select(
             "peers", F.col("label").alias(f"{trait}_label"), F.col("surprise").alias(f"{trait}_bits")
         )
-        scored = join_summary(scored.withColumn("peers", _peers(trait)), norm, ["peers", f"{trait}_label"])
+        patterns = patterns.withColumn("peers", _peers(trait)).join(norm, ["peers", f"{trait}_label"])
     bits = {trait: F.col(f"{trait}_bits") for trait in PEER_GROUPS}
     reasons = [F.when(surprise >= REASON_BITS, f"unusual_{trait}") for trait, surprise in bits.items()]
     odd_quantity_bill = F.when(bits["quantity"] >= REASON_BITS, F.abs("full_price"))
     at_stake = F.greatest(F.abs("tariff_gap"), F.abs(line_balance()), odd_quantity_bill, F.lit(0))
     surprise = sum(bits.values())
-    return scored.select(
-        *lines.columns,
-        surprise.alias("surprise"),
-        F.concat_ws(",", *reasons).alias("reasons"),
+    return patterns.select(
+        F.struct(*PATTERN).alias("pattern"),
+        "tariff_gap",
         at_stake.cast(MONEY_TOTAL).alias("amount_at_stake"),
+        surprise.alias("surprise"),
         (surprise * F.log10(at_stake + 10)).alias("score"),
+        F.concat_ws(",", *reasons).alias("reasons"),
+    )
+
+
+def worklist(tables: BillingTables, scores: DataFrame, top: int) -> DataFrame:
+    """The ``top`` live lines by `score_patterns` among those with a reason, numbered by ``audit_rank``."""
+    lines = tables["order_entries"].where(is_live()).drop("voided")
+    best_first = [F.desc("score"), "pattern"]
+    # Every pattern has a line, so the first lines all belong to as many patterns at most.
+    leading = scores.where(F.col("reasons") != "").orderBy(best_first).limit(top)
+    listed = (
+        lines.withColumn("pattern", F.struct(*PATTERN))
+        .join(F.broadcast(leading), "pattern")
+        .orderBy(*best_first, *lines.columns)
+        .limit(top)
+        .withColumn("audit_rank", F.row_number().over(Window.orderBy(*best_first, *lines.columns)))
     )
+    findings = scores.drop("pattern").columns
+    return with_service(listed, tables, "left").select("audit_rank", *lines.columns, "service_name", *findings)
 
 
-def unusual_lines(tables: BillingTables, top: int = 1000) -> DataFrame:
-    """Score all live lines, and list the ``top`` among those with a reason by ``audit_rank``."""
-    lines = with_traits(tables)
-    own_columns = tables["order_entries"].drop("voided").columns
-    scored = score_lines(lines, materialize(learn_norms(lines), "norms")).where(F.col("reasons") != "")
-    order = [F.desc("score"), *own_columns]
-    worklist = scored.orderBy(order).limit(top).withColumn("audit_rank", F.row_number().over(Window.orderBy(order)))
-    findings = ["service_name", "tariff_gap", "amount_at_stake", "surprise", "score", "reasons"]
-    return with_service(worklist, tables, "left").select("audit_rank", *own_columns, *findings).orderBy("audit_rank")
+def audit_billing(tables: BillingTables, folder: str, top: int = 1000) -> Dataset:
+    """Score all live lines, and store the learned ``norms`` and the auditor's ``worklist``."""
+    with temporary_folder(tables["order_entries"].sparkSession, "audit") as scratch:
+        patterns = materialize(billing_patterns(tables), "patterns", scratch)
+        norms = materialize(learn_norms(patterns), "norms", scratch)
+        listed = worklist(tables, score_patterns(patterns, norms), top)
+        return write_dataset({"norms": norms, "worklist": listed}, folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.models.demand import forecast_demand
-from wardledger.models.outliers import unusual_lines
+from wardledger.models.outliers import audit_billing
 from wardledger.models.return_visits import predict_returns
 from wardledger.models.segments import cluster_patients
 from wardledger.models.underpayment import predict_underpayment
@@ -47,6 +47,7 @@ def patient_usage_clusters(spark: SparkSession, data_dir: str, output_dir: str |
     return cluster_patients(read_table(spark, data_dir, "order_entries"), folder).table("patients")
 
 
-def unusual_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An auditor's worklist: the thousand lines that depart most from their service's and cashier's habits."""
-    return unusual_lines(read_billing_tables(spark, data_dir))
+def unusual_billing_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """An auditor's worklist: the thousand lines furthest from their service's and cashier's habits."""
+    folder = output_dir or new_folder(spark, "worklist")
+    return audit_billing(read_billing_tables(spark, data_dir), folder).table("worklist").orderBy("audit_rank")

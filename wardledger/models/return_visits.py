@@ -50,7 +50,7 @@ def return_features() -> dict[str, Column]:
         **{f"log_{name}": F.log1p(name) for name in counts},
         "is_under_five": F.when(F.col("age") < 5, 1.0).otherwise(0.0),
         "is_over_fifty": F.when(F.col("age") > 50, 1.0).otherwise(0.0),
-        "is_female": F.when(F.col("gender").ilike("f%"), 1.0).otherwise(0.0),
+        "is_female": F.when(F.col("gender").rlike("^[Ff]"), 1.0).otherwise(0.0),
     }
 
 
@@ -66,5 +66,6 @@ def predict_returns(tables: BillingTables, settings: ReportSettings, folder: str
 
     present = visit_histories(tables, settings.window_start, horizon_days)
     predictions = present.withColumn("return_probability", model.probability(return_features()))
-    stored = classifier.store_run(model, predictions, "returned", "return_probability", -F.col("seconds_away"), folder)
+    by_recency = -F.col("seconds_away")
+    stored = classifier.store_run(model, predictions, "returned", "return_probability", by_recency, folder)
     return stored.select("patient_id", "returned", "return_probability")

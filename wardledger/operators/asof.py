@@ -7,34 +7,40 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.periods import time_slot
 from wardledger.operators.reshape import union_all
-from wardledger.operators.skew import lookup
+from wardledger.operators.skew import SALT, plan_salting
 
 
-def join_next(rows: DataFrame, events: DataFrame, key: str, time: str, event_time: str, within: timedelta) -> DataFrame:
+def join_next(
+    rows: DataFrame, events: DataFrame, key: str, time: str, event_time: str, within: timedelta
+) -> DataFrame:
     """Add to each row the first event of its ``key`` from its ``time`` to ``within`` later, or nulls.
 
     ``events`` has one row per key and ``event_time``. Time is cut into slots as long as ``within``,
-    and an event is offered to its own slot and the one before. A task therefore sorts the distinct
-    times of one key in one slot, and never a key's whole history.
+    and an event is offered to its own slot and the one before. Walking a slot backwards, each row
+    takes the event seen last. So ``rows`` are shuffled once, no task sorts a key's whole history,
+    and a slot that is hot all the same is salted.
     """
     details = [name for name in events.columns if name != key]
     own_slot = time_slot(event_time, within)
-    offers = events.dropna(subset=[key, event_time]).select(
+    offers = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).select(
         key,
         F.col(event_time).alias(time),
         F.explode(F.array(own_slot - 1, own_slot)).alias("_slot"),
         F.struct(*details).alias("_event"),
     )
-    questions = rows.select(key, time).dropna().distinct().withColumn("_slot", time_slot(time, within))
+    slotted = rows.withColumn("_slot", time_slot(time, within))
+    salting = plan_salting(slotted, [key, "_slot"])
+
+    is_row = F.col("_event").isNull()
     backwards = (
-        Window.partitionBy(key, "_slot")
-        .orderBy(F.desc(time), F.col("_event").isNull())
+        Window.partitionBy(key, "_slot", SALT)
+        .orderBy(F.desc(time), is_row)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
-        union_all([questions, offers])
+    is_in_reach = F.col("_next")[event_time] - F.col(time) <= F.lit(within)
+    return (
+        union_all([salting.spread(slotted), salting.copy(offers)])
         .withColumn("_next", F.last("_event", ignorenulls=True).over(backwards))
-        .where(F.col("_event").isNull() & (F.col("_next")[event_time] - F.col(time) <= F.lit(within)))
-        .select(key, time, "_next.*")
+        .where(is_row)
+        .select(*rows.columns, *[F.when(is_in_reach, F.col("_next")[name]).alias(name) for name in details])
     )
-    return lookup(rows, answers, [key, time])

@@ -1,26 +1,30 @@
 """Connected components by alternating large-star and small-star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The edge list
-never grows, and the number of passes depends on the logarithm of a chain's length.
+never grows, and the number of steps depends on the logarithm of a chain's length.
 """
 
-from itertools import count
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.skew import join_summary
+from wardledger.operators.skew import lookup
 from wardledger.sources.scratch import materialize, temporary_folder
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """``node`` and ``root``, the smallest node of its component, for each linked node but the roots."""
+    """``node`` and ``root``, the smallest node of its component, for each linked node but the roots.
+
+    Every step is written to the shared folder, so a lost executor costs part of one step at most.
+    """
+    steps = enumerate(cycle([_large_star, _small_star]), start=1)
     with temporary_folder(links.sparkSession, "components") as folder:
         edges = materialize(_edges(links, left, right), "edges-0", folder)
-        for number in count(1):
-            if _is_star_forest(edges):
-                return materialize(edges.withColumnRenamed("smaller", "root"), "components")
-            edges = materialize(_small_star(_large_star(edges)), f"edges-{number}", folder)
+        while not _is_star_forest(edges):
+            number, step = next(steps)
+            edges = materialize(step(edges), f"edges-{number}", folder)
+        return materialize(edges.withColumnRenamed("smaller", "root"), "components")
 
 
 def _edges(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -32,7 +36,7 @@ def _edges(pairs: DataFrame, left: str, right: str) -> DataFrame:
 def _with_least_neighbour(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``least``: the smallest of ``node`` and its neighbours. A hub's rows stay spread over tasks."""
     least = edges.groupBy("node").agg(F.min("smaller").alias("least"))
-    return join_summary(rows, least, "node", "left").withColumn("least", F.coalesce("least", "node"))
+    return lookup(rows, least, ["node"]).withColumn("least", F.coalesce("least", "node"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """The relationships between the billing tables.
 
 None of these joins carries a broadcast hint: Spark broadcasts a side only when its size allows it,
-and shuffles otherwise. Callers reduce order lines and receipts to one row per key first, so a
-shared walk-in account or a dominant service reaches a join as a handful of rows.
+and shuffles otherwise. The ``with_`` functions are for rows that were aggregated first, so that a
+shared walk-in account or a dominant service arrives as a handful of rows. Single order lines are
+joined with `wardledger.operators.skew.lookup` instead.
 """
 
 from datetime import date
@@ -15,10 +16,14 @@ from wardledger.functions.billing import is_live
 from wardledger.sources.tables import BillingTables
 
 
+def service_names(tables: BillingTables) -> DataFrame:
+    """The catalogue as ``service_id`` and ``service_name``."""
+    return tables["services"].select(*tables.by("service_id"), F.col("name").alias("service_name"))
+
+
 def with_service(rows: DataFrame, tables: BillingTables, how: str = "inner") -> DataFrame:
     """Add ``service_name`` by ``service_id``. By default, rows of unknown services drop out."""
-    services = tables["services"].select(*tables.by("service_id"), F.col("name").alias("service_name"))
-    return rows.join(services, tables.by("service_id"), how)
+    return rows.join(service_names(tables), tables.by("service_id"), how)
 
 
 def live_tariffs(tables: BillingTables, price_type: str | None = None) -> DataFrame:
@@ -29,11 +34,6 @@ def live_tariffs(tables: BillingTables, price_type: str | None = None) -> DataFr
     return tariffs.select(*tables.by("service_id", "price", "price_type"))
 
 
-def with_live_tariffs(rows: DataFrame, tables: BillingTables, price_type: str | None = None) -> DataFrame:
-    """Repeat each row for every live tariff of its service; rows without one drop out."""
-    return rows.join(live_tariffs(tables, price_type), tables.by("service_id"))
-
-
 def people(tables: BillingTables, on: date) -> DataFrame:
     """Every person's ``gender`` and ``age`` on a date, under the ``patient_id`` that they would have."""
     return tables["person"].select(

@@ -11,18 +11,27 @@ from wardledger.operators.reshape import union_all
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, amount: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    amount: Column,
+    name: str,
+    summed_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over a key's rows up to and including each one.
 
     ``order`` is not null and unique within a key. ``block`` cuts that order into consecutive
     stretches, such as days. Each block is summed by a task of its own, starting from an opening row
-    that carries the total of the key's earlier blocks.
+    that carries the total of the key's earlier blocks. If ``rows`` are sums themselves, pass what
+    they were ``summed_from``, and the blocks' totals are found without summing them a second time.
     """
-    blocked = rows.withColumns({"_block": block, name: amount})
+    added = {"_block": block, name: amount}
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        blocked.groupBy(*keys, "_block")
+        (rows if summed_from is None else summed_from)
+        .withColumns(added)
+        .groupBy(*keys, "_block")
         .agg(F.sum(name).alias(name))
         .withColumn(name, F.sum(name).over(earlier_blocks))
         .where(F.col(name) != 0)
@@ -32,7 +41,7 @@ def running_total(
         .orderBy(F.asc_nulls_first(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = union_all([blocked, openings]).withColumn(name, F.sum(name).over(so_far))
+    summed = union_all([rows.withColumns(added), openings]).withColumn(name, F.sum(name).over(so_far))
     return summed.where(F.col(order).isNotNull()).drop("_block")
 
 
@@ -83,7 +92,8 @@ def missing_runs(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFrame
     for bits in (21, 42, 63):
         blocked = covered.withColumn("_block", F.shiftright("low", bits))
         previous = F.lag("high").over(Window.partitionBy(*keys, "_block").orderBy("low"))
-        gaps.append(blocked.select(*keys, (previous + 1).alias("gap_start"), (F.col("low") - 1).alias("gap_end")))
+        between = [(previous + 1).alias("gap_start"), (F.col("low") - 1).alias("gap_end")]
+        gaps.append(blocked.select(*keys, *between))
         covered = blocked.groupBy(*keys, "_block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return union_all(gaps).where(F.col("gap_start") <= F.col("gap_end"))
 

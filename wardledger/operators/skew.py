@@ -1,12 +1,24 @@
-"""Finding dominant keys, and joining rows that cannot be aggregated first without choking on them."""
+"""Finding dominant keys, and keeping them from overloading one task.
+
+Most jobs aggregate before they join, which removes skew by itself. This module serves those that
+must keep every order line or dump line.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALT = "_salt"
+# A key with more than this share of the rows is hot, so there are at most about 200 hot keys.
+HOT_SHARE = 0.005
+# Pieces much smaller than a task's fair share even out, although hashing puts several in one task.
 PIECES_PER_TASK = 16
+# Sketches are merged in this many groups first, since a large scan makes too many for one task.
+SKETCH_GROUPS = 512
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
@@ -16,49 +28,96 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     row is shuffled. An estimate is off by less than ``min_share / 4`` of the rows, in any row order.
     Returns ``value``, ``estimate`` and the exact number of non-null values, ``total``.
     """
-    most = int(2 / min_share)
-    sketch = F.call_function("approx_top_k", value, F.lit(most), F.lit(8 * most))
+    reported = int(2 / min_share)
+    tracked = F.lit(8 * reported)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         rows.where(value.isNotNull())
-        .agg(sketch.alias("top"), F.count("*").alias("total"))
+        .withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(
+            F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch"),
+            F.count("*").alias("total"),
+        )
+        # Without a grouping, Spark would try to merge no sketches at all for empty input, and fail.
+        .groupBy(F.lit(True))
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias("top"),
+            F.sum("total").alias("total"),
+        )
         .select(F.inline("top").alias("value", "estimate"), "total")
         .where(F.col("estimate") > F.col("total") * min_share)
     )
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Cuts each hot key's rows into pieces, to be grouped or joined by the key and `SALT`.
+
+    Attributes:
+        pieces: How many pieces a row's key is cut into; 1 unless the key is hot.
+    """
+
+    pieces: Column
+
+    def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Assign every row to one piece. ``by`` names columns that tell a key's rows apart, if any do."""
+        # No random numbers: a task that is run again must send every row where it sent it before.
+        row_hash = F.hash(*by) if by else F.hash(*rows.columns, F.spark_partition_id())
+        return rows.withColumn(SALT, F.pmod(row_hash, self.pieces))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat every row for each piece of its key."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.pieces - 1)))
+
+
+def plan_salting(rows: DataFrame, keys: Sequence[str]) -> Salting:
+    """Find the hot keys of ``rows``, null among them, in one pass over the key columns."""
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    hot_keys = frequent_values(rows, key_hash, HOT_SHARE).collect()
+    if not hot_keys:
+        return Salting(F.lit(1))
+    all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = [key.value for key in hot_keys]
+    pieces = [math.ceil(all_pieces * key.estimate / key.total) for key in hot_keys]
+    pieces_by_hash = F.map_from_arrays(F.lit(hashes), F.lit(pieces))
+    return Salting(F.when(key_hash.isin(hashes), pieces_by_hash[key_hash]).otherwise(1))
+
+
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot_share: float = 0.005
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key, spreading hot keys over all tasks.
+    """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
 
-    The result equals a plain ``left``, ``inner``, ``semi`` or ``anti`` join. A first pass over the
-    key columns finds the keys, null among them, that hold over ``hot_share`` of the rows; there
-    can be at most about ``1 / hot_share``. Their rows are salted, and only their entries in
-    ``table`` are copied. Spark's own skew handling does not cover this case, since it leaves a
-    join alone when ``table`` is itself the output of a join or aggregation on the same keys.
+    The result equals a plain ``left``, ``inner``, ``semi`` or ``anti`` join. A table that is small
+    enough is broadcast, and ``rows`` stay where they are. Otherwise the rows of hot keys are
+    salted, and only their entries in ``table`` are copied. Adaptive execution cannot be left to do
+    that, since it splits no join whose ``table`` comes from a join or aggregation on the same keys.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot do a {how!r} join")
-    key_types = [rows.schema[key].dataType for key in keys]
-    key_hash = F.xxhash64(*[F.col(key).cast(key_type) for key, key_type in zip(keys, key_types)])
-    shares = {found.value: found.estimate / found.total for found in frequent_values(rows, key_hash, hot_share).collect()}
-    if not shares:
+    if is_broadcastable(table):
         return rows.join(table, list(keys), how)
+    salting = plan_salting(rows, keys)
+    return salting.spread(rows, spread_by).join(salting.copy(table), [*keys, SALT], how).drop(SALT)
 
-    # Pieces much smaller than a task's fair share even out, although hashing puts several in one task.
-    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spreads = F.map_from_arrays(F.lit(list(shares)), F.lit([math.ceil(share * pieces) for share in shares.values()]))
-    spread = F.when(key_hash.isin(*shares), spreads[key_hash]).otherwise(1)
-    # No random numbers: a task that is run again must send every row where it sent it before.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), spread)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however far apart its copies arrive.
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``summary`` that was just aggregated by ``keys``, leaving hot keys to Spark.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    the rebalance sees to. Unlike `lookup`, this needs no pass over ``rows`` beforehand.
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task. Copies that are read
+    together are therefore merged beforehand, which no built-in operator does without state.
     """
-    return rows.join(summary.hint("rebalance"), keys, how)
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates()

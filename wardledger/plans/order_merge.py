@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from wardledger.dumps.catalog import in_sequence, recency, usable_dumps
 from wardledger.dumps.history import identified_rows
-from wardledger.operators.reshape import union_all
+from wardledger.operators.skew import lookup
 from wardledger.plans.runlog import logged_run
 from wardledger.schemas import BILLING_SCHEMAS
 from wardledger.sources.files import join_path
 from wardledger.sources.upserts import UpsertTable
 
+log = logging.getLogger(__name__)
+
 ORDER_KEY = ("site_id", "order_entry_id")
 
 
@@ -29,70 +31,81 @@ def merge_dumps(backup_files: DataFrame, dump_lines: DataFrame, folder: str) ->
     ledger = UpsertTable(spark, join_path(folder, "merged_dumps"), ["site_id", "file_id", "modified_at"])
     orders = UpsertTable(spark, join_path(folder, "orders"), ORDER_KEY)
 
-    with logged_run(logging.getLogger(__name__), "order merge"):
-        merge_no = len(ledger.applied())
-        if merge_no:
+    with logged_run(log, "order merge"):
+        this_merge = ledger.step_count()
+        if this_merge:
             backup_files = _newer_than_merged(backup_files, ledger.read())
-        ledger.upsert(usable_dumps(backup_files, dump_lines).withColumn("merge_no", F.lit(merge_no)), str(merge_no))
-
-        for unfinished in range(len(orders.applied()), merge_no + 1):
-            dumps = ledger.read().where(F.col("merge_no") == unfinished)
-            stored = orders.read(matching=dumps.select("site_id")) if unfinished else None
-            orders.upsert(_changed_orders(stored, dumps, dump_lines), str(unfinished))
+        new_dumps = in_sequence(usable_dumps(backup_files, dump_lines))
+        ledger.upsert(new_dumps.withColumn("merge_no", F.lit(this_merge)), f"merge-{this_merge}")
+
+        for merge_no in range(orders.step_count(), this_merge + 1):
+            dumps = ledger.read().where(F.col("merge_no") == merge_no)
+            appearances = _dumped_appearances(dumps, dump_lines)
+            if merge_no:
+                stored = orders.read(matching=dumps.select("site_id"))
+                appearances = appearances.unionByName(_stored_appearances(stored))
+            orders.upsert(_changed_orders(appearances), f"merge-{merge_no}")
     return orders.read()
 
 
 def _newer_than_merged(backup_files: DataFrame, merged: DataFrame) -> DataFrame:
     latest = merged.groupBy("site_id").agg(F.max(recency()).alias("latest"))
     is_newer = F.col("latest").isNull() | (recency() > F.col("latest"))
-    return backup_files.join(latest, "site_id", "left").where(is_newer).drop("latest")
-
+    return lookup(backup_files, latest, ["site_id"]).where(is_newer).drop("latest")
+
+
+def _dumped_appearances(dumps: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """Every order line once for each of the dumps that holds it."""
+    return identified_rows(
+        dumps.select("file_id", "site_id", "dump_no", "modified_at", "next_modified_at"),
+        dump_lines,
+        ["order_entries"],
+    ).select(
+        "site_id",
+        F.col("row_id").alias("order_entry_id"),
+        "dump_no",
+        "content",
+        F.col("modified_at").alias("first_seen_at"),
+        F.col("next_modified_at").isNull().alias("in_newest"),
+        F.lit(0).alias("revisions"),
+        F.lit(None).cast("boolean").alias("was_deleted"),
+    )
 
-def _changed_orders(stored: DataFrame | None, dumps: DataFrame, dump_lines: DataFrame) -> DataFrame:
-    """The order lines that ``dumps`` insert, revise, delete or bring back.
 
-    A backlog of dumps is merged in one shuffle rather than one by one: each line's appearances are
-    put in order, after its stored state as appearance 0, and folded.
-    """
-    appearances = (
-        identified_rows(dump_lines.join(dumps, "file_id", "semi"), ["order_entries"])
-        .join(in_sequence(dumps), "file_id")
-        .select(
-            "site_id",
-            F.col("row_id").alias("order_entry_id"),
-            "dump_no",
-            "content",
-            F.col("modified_at").alias("first_seen_at"),
-            F.col("next_modified_at").isNull().alias("in_newest"),
-            F.lit(0).alias("revisions"),
-            F.lit(None).cast("boolean").alias("was_deleted"),
-        )
+def _stored_appearances(stored: DataFrame) -> DataFrame:
+    """The stored lines, as an appearance that comes before those in the new dumps."""
+    return stored.select(
+        *ORDER_KEY,
+        F.lit(0).alias("dump_no"),
+        F.struct(*BILLING_SCHEMAS["order_entries"].names).alias("content"),
+        "first_seen_at",
+        F.lit(False).alias("in_newest"),
+        "revisions",
+        F.col("is_deleted").alias("was_deleted"),
     )
-    if stored is not None:
-        before = stored.select(
-            *ORDER_KEY,
-            F.lit(0).alias("dump_no"),
-            F.struct(*BILLING_SCHEMAS["order_entries"].names).alias("content"),
-            "first_seen_at",
-            F.lit(False).alias("in_newest"),
-            "revisions",
-            F.col("is_deleted").alias("was_deleted"),
-        )
-        appearances = union_all([before, appearances])
 
-    previous = F.lag("content").over(Window.partitionBy(*ORDER_KEY).orderBy("dump_no"))
-    folded = (
-        appearances.withColumn("is_revised", previous.isNotNull() & ~previous.eqNullSafe(F.col("content")))
+
+def _changed_orders(appearances: DataFrame) -> DataFrame:
+    """The order lines that were inserted, revised, deleted or brought back.
+
+    A backlog of dumps is merged in one shuffle rather than one by one, by putting each line's
+    appearances in order and folding them.
+    """
+    previous_content = F.lag("content").over(Window.partitionBy(*ORDER_KEY).orderBy("dump_no"))
+    # A new line has no earlier flag, so it always counts as changed.
+    has_changed = (F.col("new_revisions") > 0) | ~F.col("is_deleted").eqNullSafe(F.col("was_deleted"))
+    return (
+        appearances.withColumn("is_revised", previous_content != F.col("content"))
         .groupBy(*ORDER_KEY)
         .agg(
             F.max_by("content", "dump_no").alias("content"),
             F.min("first_seen_at").alias("first_seen_at"),
-            (F.max("revisions") + F.count_if("is_revised")).cast("int").alias("revisions"),
+            F.max("revisions").alias("earlier_revisions"),
+            F.count_if("is_revised").cast("int").alias("new_revisions"),
             (~F.bool_or("in_newest")).alias("is_deleted"),
-            F.bool_or("is_revised").alias("is_revised"),
             F.bool_or("was_deleted").alias("was_deleted"),
         )
+        .where(has_changed)
+        .withColumn("revisions", F.col("earlier_revisions") + F.col("new_revisions"))
+        .select(*ORDER_KEY, "content.*", "first_seen_at", "revisions", "is_deleted")
     )
-    # A new line has no earlier flag, so it always differs.
-    has_changed = F.col("is_revised") | ~F.col("is_deleted").eqNullSafe(F.col("was_deleted"))
-    return folded.where(has_changed).select(*ORDER_KEY, "content.*", "first_seen_at", "revisions", "is_deleted")

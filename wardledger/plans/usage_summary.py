@@ -27,8 +27,7 @@ def merge_load(order_entries: DataFrame, load_no: int, folder: str) -> bool:
     """
     spark = order_entries.sparkSession
     summary, label = usage_summary(spark, folder), f"load-{load_no}"
-    applied = summary.applied()
-    if label in applied:
+    if summary.has_applied(label):
         log.info("%s is already in the summary", label)
         return False
 
@@ -40,7 +39,7 @@ def merge_load(order_entries: DataFrame, load_no: int, folder: str) -> bool:
         F.col("amount_paid").alias("total_amount_paid"),
         F.lit(load_no).alias("last_load"),
     )
-    if not applied:
+    if summary.step_count() == 0:
         return summary.upsert(_summed(lines), label)
     with temporary_folder(spark, "load") as scratch:
         increase = materialize(_summed(lines), "increase", scratch)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.ages import LIFE_STAGES, AgeBands
 from wardledger.functions.billing import is_live, money_sum, payer_segment
 from wardledger.functions.periods import calendar_window, day_of
-from wardledger.operators.joins import with_demographics, with_service
+from wardledger.reports.weights import weighted, weighted_patients, weighted_services
 from wardledger.settings import ReportSettings
 from wardledger.sources.tables import BillingTables
 
@@ -31,11 +31,17 @@ def payer_segments(tables: BillingTables, settings: ReportSettings) -> DataFrame
         .groupBy(tables.by("patient_id"))
         .agg(payer_segment(settings.paying_threshold).alias("segment"))
     )
-    segments = {"exclusively_paying": "paying", "exclusively_non_paying": "non_paying", "both_categories": "both"}
+
+    def patients_in(segment: str) -> Column:
+        """A sum rather than a count, since the report leaves it blank when there are no patients."""
+        return F.sum((F.col("segment") == segment).cast("long"))
+
     return tables.per_site(
         patients,
         F.count("segment").alias("total_patients"),
-        *[F.sum((F.col("segment") == segment).cast("long")).alias(name) for name, segment in segments.items()],
+        patients_in("paying").alias("exclusively_paying"),
+        patients_in("non_paying").alias("exclusively_non_paying"),
+        patients_in("both").alias("both_categories"),
     )
 
 
@@ -49,17 +55,19 @@ def revenue_by_age_service(
     tables: BillingTables, settings: ReportSettings, bands: AgeBands = LIFE_STAGES
 ) -> DataFrame:
     """All-time payments on live lines by service name and the patient's age on the report date."""
-    paid = F.sum("amount_paid").alias("amount_paid")
-    per_patient = tables["order_entries"].where(is_live()).groupBy(tables.by("patient_id", "service_id")).agg(paid)
-    per_band = (
-        with_demographics(per_patient, tables, settings.today)
-        .groupBy(tables.by(bands.label("age").alias("age_group"), "service_id"))
-        .agg(paid)
-    )
+    age_group = bands.label("age").alias("age_group")
+    patients = weighted_patients(tables["patient"], tables, settings.today, age_group)
     return (
-        with_service(per_band, tables)
+        tables["order_entries"]
+        .where(is_live())
+        .groupBy(tables.by("patient_id", "service_id"))
+        .agg(F.sum("amount_paid").alias("amount_paid"))
+        .join(patients, tables.by("patient_id"))
+        .groupBy(tables.by("age_group", "service_id"))
+        .agg(F.sum(weighted("amount_paid")).alias("amount_paid"))
+        .join(weighted_services(tables), tables.by("service_id"))
         .groupBy(tables.by("age_group", "service_name"))
-        .agg(money_sum("amount_paid").alias("total_amount_paid"))
+        .agg(money_sum(weighted("amount_paid")).alias("total_amount_paid"))
     )
 
 

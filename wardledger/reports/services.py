@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.billing import debtor_id, is_live, money_sum
 from wardledger.functions.periods import month_name, period_start
-from wardledger.operators.joins import live_tariffs, with_live_tariffs, with_service
 from wardledger.operators.totals import with_total_row
+from wardledger.reports.weights import WEIGHT, weighted, weighted_services, weighted_tariffs
 from wardledger.sources.tables import BillingTables
 
 TOTALLED_COLUMNS = (
@@ -39,6 +39,13 @@ def service_usage(tables: BillingTables, *more: Column) -> DataFrame:
     )
 
 
+def _usage_totals() -> list[Column]:
+    return [
+        F.sum(weighted("quantity")).alias("total_quantity"),
+        money_sum(weighted("amount_paid")).alias("total_amount_paid"),
+    ]
+
+
 def reconcile(
     usage: DataFrame, tables: BillingTables, keys: Sequence[str], price_type: str | None = None
 ) -> DataFrame:
@@ -47,13 +54,12 @@ def reconcile(
     The overdue amount is what today's tariffs expect less what was paid, and can be negative.
     """
     return (
-        with_live_tariffs(with_service(usage, tables), tables, price_type)
+        usage.join(weighted_tariffs(tables, price_type), tables.by("service_id"))
         .groupBy(tables.by(*keys))
         .agg(
-            F.count("*").alias("live_tariffs"),
-            F.sum("quantity").alias("total_quantity"),
-            money_sum("amount_paid").alias("total_amount_paid"),
-            money_sum(F.col("quantity") * F.col("price")).alias("expected_total_amount_paid"),
+            F.sum(WEIGHT).alias("live_tariffs"),
+            *_usage_totals(),
+            money_sum(weighted("quantity") * F.col("price")).alias("expected_total_amount_paid"),
             F.max("debtors").alias("patients_with_balance"),
         )
         .withColumn("total_amount_overdue", F.col("expected_total_amount_paid") - F.col("total_amount_paid"))
@@ -85,26 +91,26 @@ def reconciliation_by_price_type(tables: BillingTables) -> DataFrame:
 
 def popular_services(tables: BillingTables) -> DataFrame:
     """Quantity and amount paid per service name, shown under each of its live tariffs."""
+    shown = ["service_name", "total_quantity", "total_amount_paid", "service_price", "price_type"]
     return (
-        with_live_tariffs(with_service(service_usage(tables), tables), tables)
+        service_usage(tables)
+        .join(weighted_tariffs(tables), tables.by("service_id"))
         .groupBy(tables.by("service_name", F.col("price").alias("service_price"), "price_type"))
-        .agg(F.sum("quantity").alias("total_quantity"), money_sum("amount_paid").alias("total_amount_paid"))
-        .select(tables.by("service_name", "total_quantity", "total_amount_paid", "service_price", "price_type"))
+        .agg(*_usage_totals())
+        .select(tables.by(*shown))
     )
 
 
 def monthly_lines(tables: BillingTables) -> DataFrame:
     """Live ``order_lines`` per ``service_name`` and ``month_start``, which is null for undated lines."""
-    per_service = (
+    return (
         tables["order_entries"]
         .where(is_live())
         .groupBy(tables.by("service_id", period_start("order_date", "month").alias("month_start")))
         .count()
-    )
-    return (
-        with_service(per_service, tables)
+        .join(weighted_services(tables), tables.by("service_id"))
         .groupBy(tables.by("service_name", "month_start"))
-        .agg(F.sum("count").alias("order_lines"))
+        .agg(F.sum(weighted("count")).alias("order_lines"))
     )
 
 
@@ -121,14 +127,14 @@ def monthly_service_usage(tables: BillingTables) -> DataFrame:
 def service_usage_ignoring_case(tables: BillingTables, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """Use per service name, merging spellings that differ only in case or accents under the smallest."""
     return (
-        with_service(service_usage(tables), tables)
+        service_usage(tables)
+        .join(weighted_services(tables), tables.by("service_id"))
         .groupBy(tables.by(F.collate("service_name", collation).alias("_name")))
         .agg(
             F.min("service_name").alias("service_name"),
             F.count_distinct("service_name").alias("spellings"),
-            F.sum("order_lines").alias("order_lines"),
-            F.sum("quantity").alias("total_quantity"),
-            money_sum("amount_paid").alias("total_amount_paid"),
+            F.sum(weighted("order_lines")).alias("order_lines"),
+            *_usage_totals(),
         )
         .drop("_name")
     )

@@ -7,8 +7,8 @@ from wardledger.functions.ages import CHILD_OR_ADULT, AgeBands
 from wardledger.functions.billing import zero_if_null
 from wardledger.functions.display import compose_label
 from wardledger.functions.periods import calendar_window, day_of
-from wardledger.operators.joins import with_demographics
 from wardledger.operators.totals import with_total_row
+from wardledger.reports.weights import weighted_patients
 from wardledger.settings import ReportSettings
 from wardledger.sources.tables import BillingTables
 
@@ -23,12 +23,14 @@ def repeat_visitors(receipts: DataFrame, *keys: Column | str, counted: str = "*"
 
     A visit is a row, or a row in which the column ``counted`` is not null.
     """
-    return receipts.groupBy(*keys, "patient_id").agg(F.count(counted).alias("visits")).where(F.col("visits") > 1)
+    per_patient = receipts.groupBy(*keys, "patient_id").agg(F.count(counted).alias("visits"))
+    return per_patient.where(F.col("visits") > 1)
 
 
 def returning_patient_count(tables: BillingTables, settings: ReportSettings) -> DataFrame:
     """Patients with several numbered receipts in the window. Receipts without a patient form one."""
-    returning = repeat_visitors(recent_receipts(tables, settings), *tables.site_keys, counted="receipt_number")
+    recent = recent_receipts(tables, settings)
+    returning = repeat_visitors(recent, *tables.site_keys, counted="receipt_number")
     return tables.per_site(returning, F.count("visits").alias("returning_patients"))
 
 
@@ -36,11 +38,12 @@ def returning_by_age_gender(
     tables: BillingTables, settings: ReportSettings, bands: AgeBands = CHILD_OR_ADULT
 ) -> DataFrame:
     """Known patients with several receipts in the window, numbered or not, by age band and gender."""
-    returning = repeat_visitors(recent_receipts(tables, settings), *tables.site_keys)
+    age_category = bands.label("age").alias("age_category")
+    patients = weighted_patients(tables["patient"], tables, settings.today, age_category, "gender")
     return (
-        with_demographics(returning, tables, settings.today)
-        .groupBy(tables.by(bands.label("age").alias("age_category"), "gender"))
-        # A restored dump can hold a patient or a person twice.
+        repeat_visitors(recent_receipts(tables, settings), *tables.site_keys)
+        .join(patients, tables.by("patient_id"))
+        .groupBy(tables.by("age_category", "gender"))
         .agg(F.count_distinct("patient_id").alias("returning_patient_count"))
     )
 

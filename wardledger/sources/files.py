@@ -24,6 +24,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where they are missing."""
     file_system, location = locate(spark, folder)

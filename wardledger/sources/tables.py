@@ -20,15 +20,22 @@ class SchemaError(ValueError):
 class BillingTables(Mapping[str, DataFrame]):
     """The six billing tables by name, each opened when it is first used.
 
-    The tables hold one hospital, or many sites side by side. In the second case ``sites`` has one
-    row per site, and every table carries its columns. Reports add those columns to each grouping
-    and join, so all sites are computed in one plan and never mix, although their ids overlap.
+    Args:
+        open_table: Gives the table of a name, with its declared columns.
+        sites: For many sites side by side, one row per site; every table then carries its columns.
+            Reports add those columns to each grouping and join, so all sites are computed in one
+            plan and never mix, although their ids overlap.
+        unique_ids: Whether patient, person and services hold each id once, as a database makes
+            sure and a dump does not. This decides how reports join, never what they return.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], sites: DataFrame | None = None):
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], sites: DataFrame | None = None, unique_ids: bool = True
+    ):
         self._open_table = cache(open_table)
         self.sites = sites
         self.site_keys = [] if sites is None else sites.columns
+        self.unique_ids = unique_ids
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in BILLING_SCHEMAS:

@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardledger.operators.reshape import union_all
-from wardledger.sources.files import join_path, list_names, write_record
+from wardledger.sources.files import exists, join_path, read_record, write_record
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table in ``folder`` that is changed in labelled steps, each of which counts once.
 
-    A step stores only the rows that changed and is then entered in a ledger. Readers take the
-    latest row of each key from the steps in the ledger, so a step that was cut short is never seen
-    and is simply written again. Every ``steps_per_copy``-th step stores the whole table instead,
+    A step stores only the rows that changed, and is finished by entering its label in a ledger.
+    Readers take each key's latest row from the finished steps, so a step that was cut short is never
+    seen and is simply written again. Every ``steps_per_copy``-th step stores the whole table instead,
     which bounds the work of a read. Steps take turns in a fixed set of folders, so the table never
     occupies more than two such generations. A table keeps its ``steps_per_copy`` for life and has
     one writer at a time.
@@ -28,10 +30,14 @@ class UpsertTable:
     keys: Sequence[str]
     steps_per_copy: int = 16
 
-    def applied(self) -> list[str]:
-        """The labels of all finished steps, oldest first."""
-        entries = list_names(self.spark, join_path(self.folder, "_ledger"))
-        return [unquote(entry.partition("-")[2]) for entry in entries]
+    def has_applied(self, label: str) -> bool:
+        """Whether a step with this label has finished."""
+        return exists(self.spark, self._ledger_entry(label))
+
+    def step_count(self) -> int:
+        """How many steps have finished."""
+        last = self._last_step()
+        return last["step"] + 1 if last else 0
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
@@ -39,50 +45,61 @@ class UpsertTable:
         ``matching`` holds values of some or all key columns. Only rows with one of them are then
         returned, and the others are discarded before the steps are reconciled.
         """
-        finished = len(self.applied())
-        if not finished:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder} yet")
-        return self._latest(self._generation(finished), matching).drop("_deleted")
+        return self._latest_rows(self._generation(), matching).drop("_deleted")
 
     def last_written(self) -> DataFrame:
         """The rows stored by the latest step, which include all that it inserted or updated."""
-        return self.spark.read.parquet(self._step_folder(len(self.applied()) - 1)).drop("_deleted")
+        return self._generation()[-1].drop("_deleted")
 
     def upsert(self, changes: DataFrame, label: str, delete_where: Column | None = None) -> bool:
         """Store ``changes``, which has one row per key, and delete the keys that pass ``delete_where``.
 
         Returns False, without computing anything, if a step with this label is already applied.
         """
-        applied = self.applied()
-        if label in applied:
+        if self.has_applied(label):
             return False
-        step = len(applied)
+        step = self.step_count()
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
         rows = changes.withColumn("_deleted", deleted)
         if step % self.steps_per_copy == 0:
-            rows = self._latest([*self._generation(step), rows])
+            rows = self._latest_rows([*self._generation(), rows] if step else [rows])
+
+        record = {"step": step, "label": label, "schema": rows.schema.jsonValue()}
+        write_record(self.spark, self._step_record(step), record)
         rows.write.mode("overwrite").parquet(self._step_folder(step))
-        entry = join_path(self.folder, "_ledger", f"{step:012d}-{quote(label, safe='')}")
-        write_record(self.spark, entry, {"label": label, "folder": self._step_folder(step)})
+        write_record(self.spark, self._ledger_entry(label), {"step": step})
         return True
 
     def _step_folder(self, step: int) -> str:
         return join_path(self.folder, f"step-{step % (2 * self.steps_per_copy):02d}")
 
-    def _generation(self, finished: int) -> list[DataFrame]:
-        """The last whole copy among the first ``finished`` steps, then the changes made after it."""
-        if not finished:
-            return []
-        first = (finished - 1) // self.steps_per_copy * self.steps_per_copy
-        whole = self.spark.read.parquet(self._step_folder(first))
-        reader = self.spark.read.schema(whole.schema)
-        return [whole, *[reader.parquet(self._step_folder(step)) for step in range(first + 1, finished)]]
+    def _step_record(self, step: int) -> str:
+        """Two records take turns, so beginning a step never destroys that of the last finished one."""
+        return join_path(self.folder, f"_begun-{step % 2}.json")
+
+    def _ledger_entry(self, label: str) -> str:
+        return join_path(self.folder, "_ledger", f"{quote(label, safe='')}.json")
+
+    def _last_step(self) -> dict[str, Any] | None:
+        begun = [read_record(self.spark, self._step_record(step)) for step in (0, 1)]
+        finished = [record for record in begun if record and self.has_applied(record["label"])]
+        return max(finished, key=lambda record: record["step"], default=None)
+
+    def _generation(self) -> list[DataFrame]:
+        """The last whole copy, then the changes made after it."""
+        last = self._last_step()
+        if last is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder} yet")
+        reader = self.spark.read.schema(StructType.fromJson(last["schema"]))
+        whole_copy = last["step"] - last["step"] % self.steps_per_copy
+        return [reader.parquet(self._step_folder(step)) for step in range(whole_copy, last["step"] + 1)]
 
-    def _latest(self, steps: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
+    def _latest_rows(self, steps: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         rows = union_all(step.withColumn("_step", F.lit(number)) for number, step in enumerate(steps))
         if matching is not None:
             wanted = matching.select([F.col(key).alias(f"_{key}") for key in matching.columns])
-            rows = rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in matching.columns], "semi")
+            is_wanted = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in matching.columns]
+            rows = rows.join(wanted, is_wanted, "semi")
         if len(steps) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_step"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.billing import is_live, is_underpaid, money_total, payer_segment, zero_if_null
 from wardledger.operators.ordered import merge_spans, time_spans
 from wardledger.operators.reshape import union_all
+from wardledger.operators.skew import distinct_stream
 from wardledger.reports.revenue import billed_per_day
 from wardledger.reports.services import reconcile
 from wardledger.schemas import MONEY_TOTAL
@@ -43,7 +44,7 @@ def service_reconciliation(order_entries: DataFrame, catalogue: BillingTables, j
     is let through a second time as a debtor mark, and the marks are counted.
     """
     live = order_entries.where(is_live() & F.col("service_id").isNotNull())
-    debtor_marks = live.where(is_underpaid()).select("service_id", "patient_id").dropna().dropDuplicates()
+    debtor_marks = distinct_stream(live.where(is_underpaid()).select("service_id", "patient_id").dropna())
     usage = (
         union_all([live.select("service_id", "quantity", "amount_paid"), debtor_marks])
         .groupBy("service_id")
@@ -56,7 +57,8 @@ def service_reconciliation(order_entries: DataFrame, catalogue: BillingTables, j
     table = job.table(order_entries.sparkSession, "service_reconciliation", ["service_id"])
 
     def apply(changed: DataFrame, label: str) -> bool:
-        return table.upsert(reconcile(changed, catalogue, ["service_id", "service_name"]).drop("live_tariffs"), label)
+        reconciled = reconcile(changed, catalogue, ["service_id", "service_name"])
+        return table.upsert(reconciled.drop("live_tariffs"), label)
 
     return LiveTable([job.for_each_change(usage, apply)], table.read)
 
@@ -70,7 +72,11 @@ def cashier_shifts(order_entries: DataFrame, job: StreamJob, gap: timedelta = ti
     """
     keys = ["cashier", "started_at"]
     table = job.table(order_entries.sparkSession, "cashier_shifts", keys)
-    amounts = {"order_lines": F.lit(1), "billed": zero_if_null("full_price"), "paid": zero_if_null("amount_paid")}
+    amounts = {
+        "order_lines": F.lit(1),
+        "billed": zero_if_null("full_price"),
+        "paid": zero_if_null("amount_paid"),
+    }
 
     def shifts(spans: DataFrame) -> DataFrame:
         merged = merge_spans(spans, ["cashier"], gap, list(amounts)).drop("session_no")
@@ -78,7 +84,7 @@ def cashier_shifts(order_entries: DataFrame, job: StreamJob, gap: timedelta = ti
 
     def apply(lines: DataFrame, label: str) -> bool:
         spans = time_spans(lines, ["cashier"], "created_at", gap, amounts)
-        if not table.applied():
+        if table.step_count() == 0:
             return table.upsert(shifts(spans), label)
         before = table.read(matching=lines.select("cashier").distinct())
         after = shifts(before.unionByName(spans))
@@ -87,5 +93,6 @@ def cashier_shifts(order_entries: DataFrame, job: StreamJob, gap: timedelta = ti
         changes = compared.where(~F.col("order_lines").eqNullSafe(F.col("lines_before"))).drop("lines_before")
         return table.upsert(changes, label, delete_where=F.col("order_lines").isNull())
 
-    attributed = order_entries.select("cashier", "created_at", "full_price", "amount_paid")
-    return LiveTable([job.for_each_change(attributed.dropna(subset=["cashier", "created_at"]), apply)], table.read)
+    attributed = order_entries.dropna(subset=["cashier", "created_at"])
+    takings = attributed.select("cashier", "created_at", "full_price", "amount_paid")
+    return LiveTable([job.for_each_change(takings, apply)], table.read)

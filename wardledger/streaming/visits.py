@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.billing import is_live, money_total
 from wardledger.functions.periods import day_of
 from wardledger.operators.reshape import union_all
+from wardledger.operators.skew import distinct_stream
 from wardledger.sources.files import join_path
 from wardledger.streaming.runtime import LiveTable, StreamJob
 
@@ -17,7 +18,7 @@ def ingest_receipts(receipts: DataFrame, job: StreamJob) -> LiveTable:
     """
     spark = receipts.sparkSession
     is_dated = F.col("payment_stamp").isNotNull()
-    fresh = receipts.where(is_dated).dropDuplicates().withColumn("payment_date", day_of("payment_stamp"))
+    fresh = distinct_stream(receipts.where(is_dated)).withColumn("payment_date", day_of("payment_stamp"))
     queries = [
         job.start(spark, rows.writeStream.format("parquet").option("path", join_path(job.folder, name)), name)
         for name, rows in {"receipts": fresh, "quarantine": receipts.where(~is_dated)}.items()
@@ -40,7 +41,8 @@ def daily_visits(patient: DataFrame, receipts: DataFrame, job: StreamJob) -> Liv
         ]
     )
     is_registration = F.col("patient_id").isNull()
-    counts = events.groupBy("registration_date", "patient_id").count().where(is_registration | (F.col("count") > 1))
+    adds_to_day = is_registration | (F.col("count") > 1)
+    counts = events.groupBy("registration_date", "patient_id").count().where(adds_to_day)
     parts = job.table(spark, "daily_visit_parts", ["registration_date", "patient_id"])
     days = job.table(spark, "daily_visits", ["registration_date"])
 
@@ -72,8 +74,8 @@ def unreceipted_visits(order_entries: DataFrame, receipts: DataFrame, job: Strea
     charges = order_entries.where(is_live() & (F.col("full_price") > 0))
     events = union_all(
         [
-            charges.select("patient_id", day_of("order_date").alias("visit_date"), "full_price", "amount_paid"),
-            receipts.select("patient_id", day_of("payment_stamp").alias("visit_date")),
+            charges.withColumn("visit_date", day_of("order_date")).select(*keys, "full_price", "amount_paid"),
+            receipts.withColumn("visit_date", day_of("payment_stamp")).select(keys),
         ]
     )
     visits = (
