@@ -76,7 +76,11 @@ def test_writing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
 def test_routed_tables_keep_their_own_columns_even_when_empty(spark, tmp_path):
     rows = spark.range(5).withColumns({"kind": F.lit("some"), "twice": F.col("id") * 2})
     columns = {"some": ["id"], "none": ["twice"]}
-    stored = write_routed_dataset(rows, "kind", columns, tmp_path, counts={"large": F.col("id") > 2})
+
+    def count_large(dataset):
+        return {"counts": {"large": dataset.table("some").where(F.col("id") > 2).count()}}
+
+    stored = write_routed_dataset(rows, "kind", columns, tmp_path, summarise=count_large)
     assert (stored.row_counts, stored.properties["counts"]) == ({"some": 5, "none": 0}, {"large": 2})
     assert {name: (table.columns, table.count()) for name, table in stored.tables().items()} == {
         "some": (["id"], 5),

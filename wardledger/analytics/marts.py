@@ -1,4 +1,4 @@
-"""Billing data laid out for further analysis: a fact table, a cube and the cashiers' day books."""
+"""Billing data laid out for further analysis: a fact table, a cube and the work of the tills."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,3 +110,23 @@ def cashier_daily_takings(order_entries: DataFrame) -> DataFrame:
             money_total("full_price", where=~live).alias("voided_billed"),
         )
     )
+
+
+def hourly_workload(order_entries: DataFrame) -> DataFrame:
+    """How busy the tills are per weekday and hour of entry, on the days with any line in that hour.
+
+    Voided lines count, since entering them took just as long.
+    """
+    return (
+        order_entries.where(F.col("created_at").isNotNull())
+        .groupBy(day_of("created_at").alias("day"), F.hour("created_at").alias("hour"))
+        .agg(F.count("*").alias("lines"), F.count_distinct("cashier").alias("cashiers"))
+        .groupBy(weekday_name("day").alias("weekday"), "hour")
+        .agg(
+            F.count("*").alias("days_open"),
+            F.avg("lines").alias("mean_lines"),
+            F.max("lines").alias("peak_lines"),
+            F.avg("cashiers").alias("mean_cashiers"),
+            F.try_divide(F.sum("lines"), F.sum("cashiers")).alias("lines_per_cashier"),
+        )
+    )

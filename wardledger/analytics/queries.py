@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.analytics import accounts, bundles, marts, sketches, trends, visits
 from wardledger.settings import DEFAULT_SETTINGS, ReportSettings
-from wardledger.sources.datasets import write_dataset
+from wardledger.sources.datasets import store_table
 from wardledger.sources.scratch import new_folder
 from wardledger.sources.tables import read_billing_tables, read_table
 
@@ -124,11 +124,18 @@ def cashier_daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.cashier_daily_takings(read_table(spark, data_dir, "order_entries"))
 
 
-def approx_patients_per_service(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hourly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and cashiers at work per weekday and hour, for planning shifts."""
+    return marts.hourly_workload(read_table(spark, data_dir, "order_entries"))
+
+
+def approx_patients_per_service(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store patient sketches per service and month, and estimate patients and debtors from them."""
     summaries = sketches.patient_sketches(read_table(spark, data_dir, "order_entries"))
-    stored = write_dataset({"patient_sketches": summaries}, output_dir or new_folder(spark, "sketches"))
-    return sketches.estimate_patients(stored.table("patient_sketches"))
+    stored = store_table(summaries, "patient_sketches", output_dir or new_folder(spark, "sketches"))
+    return sketches.estimate_patients(stored)
 
 
 def approx_visit_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

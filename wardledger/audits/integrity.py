@@ -1,4 +1,4 @@
-"""Rows that drop out of the reports' inner joins because their parent row is missing."""
+"""Rows that the reports' joins lose for want of a parent row, or count several times."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from wardledger.functions.billing import zero_if_null
 from wardledger.operators.joins import live_tariffs
 from wardledger.operators.reshape import union_all
+from wardledger.reports.services import service_usage
+from wardledger.reports.weights import WEIGHT, weighted_tariffs
+from wardledger.schemas import MONEY_TOTAL
 from wardledger.sources.tables import BillingTables
 
 
@@ -42,3 +45,25 @@ def orphan_audit(tables: BillingTables) -> DataFrame:
         orphan_counts(*sides).select(F.lit(relation).alias("relation"), "*")
         for relation, sides in relations.items()
     )
+
+
+def reconciliation_distortion(tables: BillingTables) -> DataFrame:
+    """The service ids whose live lines the reconciliation does not count exactly once, and the effect.
+
+    A line is counted once per live tariff, so not at all for a service that is unknown or has none.
+    ``overstated_by`` sums to the reconciliation's total paid less what was really paid.
+    """
+    counted = weighted_tariffs(tables).groupBy("service_id").agg(F.sum(WEIGHT).alias("times_counted"))
+    times, paid = zero_if_null("times_counted"), zero_if_null("amount_paid").cast(MONEY_TOTAL)
+    return (
+        service_usage(tables)
+        .join(counted, "service_id", "left")
+        .where(times != 1)
+        .select(
+            "service_id",
+            "order_lines",
+            times.alias("times_counted"),
+            paid.alias("really_paid"),
+            (paid * (times - 1)).alias("overstated_by"),
+        )
+    )

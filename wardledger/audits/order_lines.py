@@ -1,4 +1,4 @@
-"""Order lines that are invalid, entered twice, billed off tariff or entered late."""
+"""Order lines that are invalid, entered twice, reversed without cause, off tariff or entered late."""
 
 from datetime import timedelta
 
@@ -56,13 +56,19 @@ def quarantine_order_lines(tables: BillingTables, settings: ReportSettings, fold
     """
     columns = tables["order_entries"].columns
     verdict = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantined")
+
+    def count_rules(stored: Dataset) -> dict[str, dict[str, int]]:
+        reasons = F.split("reasons", ",")
+        counts = [F.count_if(F.array_contains(reasons, rule)).alias(rule) for rule in _rules(settings)]
+        return {"counts": stored.table("quarantined").agg(*counts).first().asDict()}
+
     return write_routed_dataset(
         validate_order_lines(tables, settings).withColumn("verdict", verdict),
         "verdict",
         {"accepted": columns, "quarantined": [*columns, "reasons"]},
         folder,
         {"as_of": settings.as_of},
-        counts={rule: F.find_in_set(F.lit(rule), "reasons") > 0 for rule in _rules(settings)},
+        summarise=count_rules,
     )
 
 
@@ -83,6 +89,31 @@ def repeated_order_lines(order_entries: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_reversals(order_entries: DataFrame) -> DataFrame:
+    """Refunds for what was never billed: where a patient's live reversals outnumber their charges.
+
+    A reversal is a line with a negative price. It cancels a charge of the same patient, service and
+    size, whenever that was. Reversals are few, so they are counted first and charges looked up by them.
+    """
+    same_item = ["patient_id", "service_id", "amount"]
+    lines = order_entries.where(is_live()).withColumn("amount", F.abs("full_price")).dropna(subset=same_item)
+    reversals = (
+        lines.where(F.col("full_price") < 0)
+        .groupBy(same_item)
+        .agg(F.count("*").alias("reversals"), F.max("created_at").alias("last_reversed_at"))
+    )
+    reversals = materialize(reversals, "reversals")
+    charged = lookup(lines.where(F.col("full_price") > 0).select(same_item), reversals, same_item, "semi")
+    charges = charged.groupBy(same_item).agg(F.count("*").alias("charges"))
+    excess = F.col("reversals") - F.col("charges")
+    return (
+        reversals.join(charges, same_item, "left")
+        .fillna({"charges": 0})
+        .where(excess > 0)
+        .withColumn("excess_reversed", (F.col("amount") * excess).cast(MONEY_TOTAL))
+    )
+
+
 def with_tariff_gap(charges: DataFrame, tables: BillingTables, how: str = "inner") -> DataFrame:
     """Add ``tariff_gap``: ``full_price`` less the nearest charge for ``quantity`` at a live tariff.
 

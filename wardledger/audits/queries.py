@@ -25,6 +25,11 @@ def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_lines.repeated_order_lines(read_table(spark, data_dir, "order_entries"))
 
 
+def unmatched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts that were reversed for a patient and service more often than they were billed."""
+    return order_lines.unmatched_reversals(read_table(spark, data_dir, "order_entries"))
+
+
 def off_tariff_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service: the lines billed at none of its live tariffs, and the money involved."""
     return order_lines.off_tariff_billing(read_billing_tables(spark, data_dir))
@@ -40,6 +45,11 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_audit(read_billing_tables(spark, data_dir))
 
 
+def reconciliation_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services whose payments the reconciliation multiplies or leaves out, and by how much."""
+    return integrity.reconciliation_distortion(read_billing_tables(spark, data_dir))
+
+
 def receipt_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt numbers that were repeated, shared or given out again."""
     return receipts.receipt_number_conflicts(read_table(spark, data_dir, "receipts"))

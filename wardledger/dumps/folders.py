@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.periods import utc_wall_clock
+from wardledger.operators.skew import lookup
 from wardledger.sources.datasets import Dataset, write_dataset
 from wardledger.sources.files import modified_millis
+from wardledger.sources.scratch import materialize, temporary_folder
 
 
 def list_backup_files(spark: SparkSession, root: str) -> DataFrame:
@@ -19,6 +21,7 @@ def list_backup_files(spark: SparkSession, root: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(root))
     scanned = files.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    # Paths are percent-encoded, but unlike in a web form, a plus sign stands for itself.
     name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
     listed = scanned.unionByName(_files_without_bytes(files.inputFiles(), scanned)).select(
         _file_id("file_path", "file_modification_time"),
@@ -34,25 +37,30 @@ def _files_without_bytes(indexed: list[str], scanned: DataFrame) -> DataFrame:
     """The files that Spark has indexed but leaves out of every scan. A full disk leaves such dumps."""
     spark = scanned.sparkSession
     uris = pa.array([uri.replace(":///", ":/", 1) for uri in indexed], pa.string())
-    known = spark.createDataFrame(pa.table({"file_path": uris}))
-    skipped = [row.file_path for row in known.join(scanned, "file_path", "anti").collect()]
-    stamps = spark.createDataFrame([(uri, modified_millis(spark, uri)) for uri in skipped], "file_path string, at long")
-    return stamps.select("file_path", F.timestamp_millis("at").alias("file_modification_time"), F.lit(0).alias("file_size"))
+    skipped = spark.createDataFrame(pa.table({"file_path": uris})).join(scanned, "file_path", "anti")
+    stamps = [(uri, modified_millis(spark, uri)) for (uri,) in skipped.collect()]
+    return spark.createDataFrame(stamps, "file_path string, millis long").select(
+        "file_path", F.timestamp_millis("millis").alias("file_modification_time"), F.lit(0).alias("file_size")
+    )
 
 
 def read_dump_lines(
-    spark: SparkSession, root: str, name_pattern: str = "*.{sql,sql.gz}", stop_at_damage: bool = False
+    spark: SparkSession,
+    root: str,
+    name_pattern: str = "*.{sql,sql.gz}",
+    scratch: str | None = None,
+    stop_at_damage: bool = False,
 ) -> DataFrame:
     """The ``dump_lines`` table, plus each line's ``file_path``, for the matching files below ``root``.
 
-    Gzip is unpacked on the fly, one task per file, while a plain file is read in parallel splits.
-    A first pass counts the lines of every split; the second numbers them without sorting any text.
-    A file that cannot be read to its end fails the job, or with ``stop_at_damage`` just ends there.
+    A gzip file has to be read by one task, while a plain one is read in parallel splits. Either is
+    read only once, into a compressed table in ``scratch``. The lines are then numbered from the
+    sizes of the splits, without sorting any text. A file that cannot be read to its end fails the
+    job, or with ``stop_at_damage`` just ends there.
     """
-    reader = spark.read.options(
-        recursiveFileLookup="true", pathGlobFilter=name_pattern, lineSep="\n", ignoreCorruptFiles=stop_at_damage
-    )
-    lines = reader.text(str(root)).select(
+    reader = spark.read.option("ignoreCorruptFiles", stop_at_damage)
+    text = reader.text(str(root), lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    unnumbered = text.select(
         _file_id("_metadata.file_path", "_metadata.file_modification_time"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -60,14 +68,18 @@ def read_dump_lines(
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(unnumbered, "lines", scratch)
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
     shifts = (
         lines.groupBy("file_id", "split")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select("file_id", "split", (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, ["file_id", "split"]).select("file_id", line_no, "line_text", "file_path")
+    return (
+        lookup(lines, materialize(shifts, "shifts", scratch), ["file_id", "split"], spread_by=["serial"])
+        .withColumn("line_no", F.col("serial") + F.col("shift"))
+        .select("file_id", "line_no", "line_text", "file_path")
+    )
 
 
 def land_backup_folders(
@@ -78,9 +90,14 @@ def land_backup_folders(
     A broken gzip file does not fail the other sites. It loses its closing line with the rest of its
     tail, and so shows as a dump that is not complete.
     """
-    packed = read_dump_lines(spark, root, "*.sql.gz", stop_at_damage=True)
-    lines = packed.unionByName(read_dump_lines(spark, root, "*.sql")).drop("file_path")
-    return write_dataset({"backup_files": list_backup_files(spark, root), "dump_lines": lines}, folder, properties)
+    with temporary_folder(spark, "landing") as scratch:
+        packed = read_dump_lines(spark, root, "*.sql.gz", scratch, stop_at_damage=True)
+        plain = read_dump_lines(spark, root, "*.sql", scratch)
+        tables = {
+            "backup_files": list_backup_files(spark, root),
+            "dump_lines": packed.unionByName(plain).drop("file_path"),
+        }
+        return write_dataset(tables, folder, properties)
 
 
 def _file_id(path: str, modified: str) -> Column:

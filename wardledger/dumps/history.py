@@ -15,7 +15,7 @@ from wardledger.dumps.restore import restored_rows
 from wardledger.functions.billing import money_total, zero_if_null
 from wardledger.functions.periods import calendar_window
 from wardledger.reports.revenue import billed_per_day
-from wardledger.schemas import BILLING_SCHEMAS, ROW_IDS
+from wardledger.schemas import BILLING_SCHEMAS, ROW_IDS, some_columns
 from wardledger.settings import ReportSettings
 from wardledger.sources.scratch import materialize
 
@@ -34,12 +34,13 @@ def identified_rows(dumps: DataFrame, dump_lines: DataFrame, tables: Sequence[st
     schemas = {table: _with_row_id(table) for table in tables}
     row_id = F.coalesce(*[F.when(F.col("table_name") == table, F.col(ROW_IDS[table])) for table in tables])
     declared = dict.fromkeys(name for table in tables for name in BILLING_SCHEMAS[table].names)
+    about_dump = dumps.drop("file_id").columns
     # A plain filter on the id would be pushed into the parsing and have every tuple decoded twice.
     place_if_identified = F.when(F.col("row_id").isNotNull(), F.struct("line_no", "tuple_no"))
     return (
-        restored_rows(lines_of(dumps, dump_lines), schemas, keep=dumps.drop("file_id").columns)
+        restored_rows(lines_of(dumps, dump_lines), schemas, keep=about_dump)
         .withColumn("row_id", row_id)
-        .groupBy("row_id", "table_name", *dumps.columns)
+        .groupBy("file_id", "table_name", "row_id", *about_dump)
         .agg(F.max_by(F.struct(*declared), place_if_identified).alias("content"))
         .where(F.col("content").isNotNull())
     )
@@ -126,7 +127,7 @@ def withdrawn_payments(backup_files: DataFrame, dump_lines: DataFrame) -> DataFr
     database keeps no trace of the money, so only its backups can show it. ``cashier`` is the one who
     took the payment, and ``last_noticed_at`` the time of the latest dump with such a change.
     """
-    dumps = dump_sequence(backup_files, dump_lines).select("file_id", "site_id", "dump_no", "next_modified_at")
+    dumps = dump_sequence(backup_files, dump_lines).drop("file_name", "modified_at", "previous_file_id")
     before, after = F.col("content"), F.col("next_content")
     still_paid = zero_if_null(F.when(after.voided == 0, after.amount_paid))
     change_kind = F.when(after.isNull(), "deleted").when(after.voided == 0, "lowered").otherwise("voided")
@@ -155,8 +156,7 @@ def stale_dump_revenue_gap(
     picks = usable_dumps(backup_files, dump_lines).groupBy("site_id").agg(*picked)
     picks = materialize(picks.unpivot("site_id", ["name", "time"], "rule", "file_id"), "picks")
 
-    orders = BILLING_SCHEMAS["order_entries"]
-    needed = {"order_entries": StructType([orders[name] for name in ("cashier", "created_at", "full_price")])}
+    needed = some_columns("order_entries", "cashier", "created_at", "full_price")
     lines = restored_rows(lines_of(picks.select("file_id").distinct(), dump_lines), needed)
     return (
         billed_per_day(lines.where(calendar_window("created_at", settings)), settings, "file_id")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.dumps import catalog, definitions, export, history, restore, verify
+from wardledger.dumps import catalog, definitions, export, history, restore, sites, verify
 from wardledger.operators.reshape import union_all
 from wardledger.schemas import BILLING_SCHEMAS
 from wardledger.settings import DEFAULT_SETTINGS, ReportSettings
-from wardledger.sources.datasets import write_dataset
+from wardledger.sources.datasets import store_table
 from wardledger.sources.scratch import new_folder
 from wardledger.sources.tables import read_backup_tables, read_billing_tables, read_table
 
@@ -46,8 +46,8 @@ def restore_undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine what a restore rejects or turns into null, and return each finding's place and reason."""
     findings = restore.restore_findings(read_table(spark, data_dir, "dump_lines"))
-    stored = write_dataset({restore.REJECTS: findings}, output_dir or new_folder(spark, "rejects"))
-    return stored.table(restore.REJECTS).drop("table_name", "rejected_text")
+    stored = store_table(findings, restore.REJECTS, output_dir or new_folder(spark, "rejects"))
+    return stored.drop("table_name", "rejected_text")
 
 
 def dump_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,24 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and store every site's price history from its dumps."""
     versions = history.tariff_history(*read_backup_tables(spark, data_dir))
-    stored = write_dataset({"tariff_history": versions}, output_dir or new_folder(spark, "tariffs"))
-    return stored.table("tariff_history")
+    return store_table(versions, "tariff_history", output_dir or new_folder(spark, "tariffs"))
+
+
+def withdrawn_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and cashier: payments that were deleted, voided or lowered after a dump had shown them."""
+    return history.withdrawn_payments(*read_backup_tables(spark, data_dir))
+
+
+def backup_coverage(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each site's missed nights of the past week, and the hours of billing that a crash would lose."""
+    return sites.backup_coverage(*read_backup_tables(spark, data_dir), settings)
+
+
+def site_collection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites compared, from their newest dumps, by what they bill, collect, waive and void."""
+    return sites.site_collection_rates(*read_backup_tables(spark, data_dir))
 
 
 def stale_dump_revenue_gap(

@@ -1,27 +1,33 @@
 """Splitting dumps into SQL statements."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.dumps.definitions import line_block
+from wardledger.dumps.folders import read_dump_lines
 from wardledger.dumps.syntax import QUOTED_NAME, captured
 from wardledger.operators.ordered import running_total
+from wardledger.sources.datasets import store_table
+from wardledger.sources.scratch import temporary_folder
 
 
-def split_statements(dump_lines: DataFrame) -> DataFrame:
+def split_statements(dump_lines: DataFrame, file_column: str = "file_id") -> DataFrame:
     """Per file and ``statement_no``: the ``statement`` without its last semicolon.
 
     Empty lines and ``--`` comments are skipped, and only a semicolon at the end of a line ends a
     statement. What is left at the end of a file is a statement that is not ``terminated``.
     """
     text = F.col("line_text")
-    ends = text.endswith(";").cast("long")
-    code = dump_lines.select("file_id", "line_no", "line_text").where((text != "") & ~text.startswith("--"))
-    counted = running_total(code, ["file_id"], "line_no", line_block(), ends, "ended")
-    piece = F.struct("line_no", F.left(text, (F.length(text) - ends).cast("int")).alias("text"))
-    return counted.groupBy("file_id", (F.col("ended") - ends + 1).alias("statement_no")).agg(
-        F.array_join(F.sort_array(F.collect_list(piece)).text, "\n").alias("statement"),
-        (F.max(ends) == 1).alias("terminated"),
+    ends = text.endswith(";").cast("int")
+    code = dump_lines.select(file_column, "line_no", "line_text").where((text != "") & ~text.startswith("--"))
+    piece = F.struct("line_no", F.left(text, F.length(text) - ends).alias("text"))
+    return (
+        running_total(code, [file_column], "line_no", line_block(), ends, "ended")
+        .groupBy(file_column, (F.col("ended") - ends + 1).alias("statement_no"))
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(piece)).text, "\n").alias("statement"),
+            (F.max(ends) == 1).alias("terminated"),
+        )
     )
 
 
@@ -29,11 +35,22 @@ def describe_statements(statements: DataFrame) -> DataFrame:
     """Each statement's verb, table, length and SHA-256 in place of its text."""
     text = F.col("statement")
     return statements.select(
-        "file_id",
-        "statement_no",
+        *statements.drop("statement", "terminated").columns,
         captured(text, r"\A([A-Za-z]++)").alias("verb"),
         F.when(text.rlike(QUOTED_NAME), F.regexp_extract(text, QUOTED_NAME, 1)).alias("table_name"),
         F.length(text).cast("long").alias("char_count"),
         F.sha2(text, 256).alias("sha256"),
         "terminated",
     )
+
+
+def index_statements(
+    spark: SparkSession, root: str, folder: str, name_pattern: str = "*.{sql,sql.gz}"
+) -> DataFrame:
+    """Store and return `describe_statements`, by ``file_path``, for the dump files below ``root``.
+
+    It shows what a dump would do to a database without running it. No copy of the text is left behind.
+    """
+    with temporary_folder(spark, "statements") as scratch:
+        statements = split_statements(read_dump_lines(spark, root, name_pattern, scratch), "file_path")
+        return store_table(describe_statements(statements), "statements", folder)

@@ -36,6 +36,7 @@ _BEFORE_TUPLE = rf"(?:,|\AINSERT INTO `[^`]+` (?:\({_NAMES}\) )?VALUES )"
 _AFTER_TUPLE = r"(?:(?=,)|;\z)"
 _TUPLE_OR_REST = rf"(?s){_BEFORE_TUPLE}\(({_FIELD}(?:,{_FIELD})*+)\){_AFTER_TUPLE}|.+"
 _FIELD_OF_CHECKED_TUPLE = rf"(?s)[^',]+|{_STRING}"
+_ESCAPE_IN_NUMBER = r"\\([1-9 .:-])"
 
 # What a letter after a backslash stands for. Any other character stands for itself.
 ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "0": "\0", "Z": "\x1a"}
@@ -71,34 +72,34 @@ def fields_of(tuple_content: ColumnOrName) -> Column:
     return F.regexp_extract_all(tuple_content, F.lit(_FIELD_OF_CHECKED_TUPLE), 0)
 
 
-def unescaped(field: Column) -> Column:
-    """A field with each escape replaced by what it stands for. A string keeps its outer quotes."""
+def field_text(field: Column) -> Column:
+    """What a field says: null for a bare NULL, a number as written, a string unquoted and unescaped."""
 
     def replace_escapes(piece: Column) -> Column:
         for letter, character in ESCAPES.items():
             piece = F.replace(piece, F.lit(f"\\{letter}"), F.lit(character))
         return F.replace(piece, F.lit("\\"))
 
+    content = F.substr(field, F.lit(2), F.length(field) - 2)
     # Cutting at escaped backslashes first leaves pieces in which every backslash begins an escape.
-    pieces = F.transform(F.split(field, r"\\\\"), replace_escapes)
-    return F.when(field.contains("\\"), F.array_join(pieces, "\\")).otherwise(field)
-
-
-def field_text(field: Column) -> Column:
-    """What an `unescaped` field says: null for a bare NULL, a number as written, a string unquoted."""
-    unquoted = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith("'"), unquoted).when(field != "NULL", field)
+    pieces = F.transform(F.split(content, r"\\\\"), replace_escapes)
+    return (
+        F.when(field.contains("\\"), F.array_join(pieces, "\\"))
+        .when(field.startswith("'"), content)
+        .when(field != "NULL", field)
+    )
 
 
 def typed_value(field: Column, data_type: DataType) -> Column:
-    """An `unescaped` field in a declared type; null for a bare NULL and for a value that does not fit.
+    """A field in a declared type; null for a bare NULL and for a value that does not fit.
 
     Spark's cast is lenient (it trims, drops digits and completes dates), so the shape is checked first.
     """
     if isinstance(data_type, StringType):
         return field_text(field)
-    has_shape = field.rlike(rf"\A'?{_shape(data_type)}'?\z")
-    return F.when(has_shape, F.replace(field, F.lit("'")).try_cast(data_type))
+    plain = F.when(field.contains("\\"), F.regexp_replace(field, _ESCAPE_IN_NUMBER, "$1")).otherwise(field)
+    has_shape = plain.rlike(rf"\A'?{_shape(data_type)}'?\z")
+    return F.when(has_shape, F.replace(plain, F.lit("'")).try_cast(data_type))
 
 
 def _shape(data_type: DataType) -> str:
@@ -114,7 +115,7 @@ def _shape(data_type: DataType) -> str:
 
 
 def written_field(value: ColumnOrName, data_type: DataType) -> Column:
-    """A value as a field of a tuple; `unescaped` and `typed_value` turn it back."""
+    """A value as a field of a tuple; `typed_value` turns it back."""
     text = as_text(as_column(value), data_type)
     if isinstance(data_type, StringType):
         for character, letter in WRITTEN_ESCAPES.items():

@@ -18,12 +18,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Every step is written to the shared folder, so a lost executor costs part of one step at most.
     """
-    steps = enumerate(cycle([_large_star, _small_star]), start=1)
+    steps = cycle([_large_star, _small_star])
     with temporary_folder(links.sparkSession, "components") as folder:
-        edges = materialize(_edges(links, left, right), "edges-0", folder)
+        edges = materialize(_edges(links, left, right), "edges", folder)
         while not _is_star_forest(edges):
-            number, step = next(steps)
-            edges = materialize(step(edges), f"edges-{number}", folder)
+            step = next(steps)
+            edges = materialize(step(edges), "edges", folder)
         return materialize(edges.withColumnRenamed("smaller", "root"), "components")
 
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.functions.billing import zero_if_null
 from wardledger.functions.periods import time_slot
 from wardledger.operators.reshape import union_all
 
@@ -21,28 +22,27 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over a key's rows up to and including each one.
 
-    ``order`` is not null and unique within a key. ``block`` cuts that order into consecutive
-    stretches, such as days. Each block is summed by a task of its own, starting from an opening row
-    that carries the total of the key's earlier blocks. If ``rows`` are sums themselves, pass what
-    they were ``summed_from``, and the blocks' totals are found without summing them a second time.
+    Keys are not null, and ``order`` is not null and unique within a key. ``block`` cuts that order
+    into consecutive stretches, such as days. Each block is summed by itself, and the total of the
+    key's earlier blocks is added on. If ``rows`` are sums themselves, pass what they were
+    ``summed_from``, and the blocks' totals are found without computing ``rows`` a second time.
     """
-    added = {"_block": block, name: amount}
+    place = [*keys, "_block"]
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         (rows if summed_from is None else summed_from)
-        .withColumns(added)
-        .groupBy(*keys, "_block")
-        .agg(F.sum(name).alias(name))
-        .withColumn(name, F.sum(name).over(earlier_blocks))
-        .where(F.col(name) != 0)
+        .groupBy(*keys, block.alias("_block"))
+        .agg(F.sum(amount).alias("_amount"))
+        .select(*place, F.sum("_amount").over(earlier_blocks).alias("_opening"))
+        .where(F.col("_opening") != 0)
     )
-    so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(F.asc_nulls_first(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*place).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn("_block", block)
+        .withColumn(name, F.sum(amount).over(so_far))
+        .join(openings, place, "left")
+        .select(*rows.columns, (F.col(name) + zero_if_null("_opening")).alias(name))
     )
-    summed = union_all([rows.withColumns(added), openings]).withColumn(name, F.sum(name).over(so_far))
-    return summed.where(F.col(order).isNotNull()).drop("_block")
 
 
 def time_spans(

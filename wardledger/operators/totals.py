@@ -2,22 +2,35 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.billing import zero_if_null
-from wardledger.operators.reshape import union_all
 from wardledger.sources.tables import BillingTables
 
 
 def column_totals(rows: DataFrame, tables: BillingTables, totals: Mapping[str, str]) -> DataFrame:
     """One row per site with each total by name: the sum of the column it maps to, 0 without values."""
-    return tables.per_site(rows, *[zero_if_null(F.sum(source)).alias(name) for name, source in totals.items()])
+    return tables.per_site(rows, *_sums(totals))
 
 
 def with_total_row(rows: DataFrame, tables: BillingTables, totals: Mapping[str, str]) -> DataFrame:
-    """``rows`` and their `column_totals`; the other columns of a total row are null.
+    """``rows``, which are all different, and their `column_totals` with nulls in the other columns.
 
     Unlike a rollup, this adds up distinct counts as they are printed, and is there for no rows too.
+    Unlike a union with the totals, it computes ``rows`` once: each goes to its own group and the total's.
     """
-    return union_all([rows, column_totals(rows, tables, totals)])
+    own_columns = rows.drop(*tables.site_keys).columns
+    twice = rows.withColumn("_own", F.explode(F.array(F.struct(own_columns), F.lit(None))))
+    summed = tables.padded(twice).groupBy(tables.by("_own")).agg(*_sums(totals))
+
+    def shown(name: str) -> Column:
+        total = F.col(name) if name in totals else None
+        own_value = F.col("_own")[name] if name in own_columns else None
+        return F.when(F.col("_own").isNull(), total).otherwise(own_value).alias(name)
+
+    return summed.select(tables.by(*map(shown, dict.fromkeys([*own_columns, *totals]))))
+
+
+def _sums(totals: Mapping[str, str]) -> list[Column]:
+    return [zero_if_null(F.sum(source)).alias(name) for name, source in totals.items()]

@@ -66,3 +66,8 @@ ROW_IDS = {
     "order_entries": "order_entry_id",
     "receipts": "receipt_id",
 }
+
+
+def some_columns(table: str, *columns: str) -> dict[str, StructType]:
+    """Schemas that declare only these columns of one table, for a restore that needs no more."""
+    return {table: StructType([SCHEMAS[table][name] for name in columns])}

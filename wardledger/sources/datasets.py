@@ -1,32 +1,26 @@
 """Data sets: a folder of named tables that counts as written only once its manifest says so.
 
-Backups, working tables, reports and their copies are all data sets. A writer first marks the
-manifest as ``writing``, then stores the tables, and sets it to ``complete`` last. Readers go by
-the manifest alone, so they see neither a half-written data set nor a table of an earlier one.
+Backups, working tables, reports and their copies are all data sets. Writing one replaces the
+folder's earlier tables of the same names and deletes nothing else.
 """
 
-import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.concurrency import run_together
-from wardledger.sources.files import join_path, list_names, read_record, write_record
-from wardledger.sources.tables import table_path
+from wardledger.sources.files import join_path, list_names
+from wardledger.sources.manifests import manifest_last, read_manifest
 
 log = logging.getLogger(__name__)
 
-MANIFEST = "_manifest.json"
-
 # With these CSV options, quotes, commas, line breaks and outer spaces read back unchanged.
 FORMAT_OPTIONS = {
     "parquet": {"compression": "zstd"},
@@ -107,8 +101,8 @@ class Dataset:
 
 def find_dataset(spark: SparkSession, folder: str) -> Dataset | None:
     """The data set in a folder, or None unless it is complete."""
-    manifest = read_record(spark, join_path(folder, MANIFEST))
-    return Dataset(spark, str(folder), manifest) if manifest and manifest["state"] == "complete" else None
+    manifest = read_manifest(spark, folder)
+    return Dataset(spark, str(folder), manifest) if manifest else None
 
 
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:
@@ -154,88 +148,66 @@ def write_dataset(
         raise ValueError(f"file_format must be one of {sorted(FORMAT_OPTIONS)}, got {file_format!r}")
     if not tables:
         raise ValueError("a data set needs at least one table")
-    for name in tables:
-        _check_table_name(name)
     spark = next(iter(tables.values())).sparkSession
+    paths = {name: f"{_checked_name(name)}.{file_format}" for name in tables}
 
     def store(name: str) -> dict[str, Any]:
         folder_columns = list((partition_by or {}).get(name, ()))
         written = Observation()
         counted = tables[name].observe(written, F.count("*").alias("rows"))
-        _save(counted, table_path(folder, name, file_format), file_format, folder_columns)
+        _save(counted, join_path(folder, paths[name]), file_format, folder_columns)
         row_count = written.get["rows"]
         if expected_rows and row_count != expected_rows[name]:
             raise OSError(f"{name} has {row_count} rows instead of {expected_rows[name]}")
         log.info("stored %d rows of %s in %s", row_count, name, folder)
         control.on_stored(name)
-        return _entry(f"{name}.{file_format}", tables[name], row_count, folder_columns)
+        return _entry(paths[name], tables[name], row_count, folder_columns)
 
-    with _manifest_last(spark, folder, file_format, properties) as manifest:
-        manifest["tables"] = run_together(store, tables, control.concurrency)
+    with manifest_last(spark, folder, paths.values(), properties) as manifest:
+        manifest.update(format=file_format, tables=run_together(store, tables, control.concurrency))
     return open_dataset(spark, folder)
 
 
+def store_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write a data set of a single table, and return that table as it was stored."""
+    return write_dataset({name: rows}, folder).table(name)
+
+
 def write_routed_dataset(
     rows: DataFrame,
     route: str,
     columns: Mapping[str, Sequence[str]],
     folder: str,
     properties: Mapping[str, Any] | None = None,
-    counts: Mapping[str, Column] | None = None,
+    summarise: Callable[[Dataset], Mapping[str, Any]] | None = None,
 ) -> Dataset:
     """Store several tables in one pass over ``rows``, for input that is too costly to compute twice.
 
     The column ``route`` names each row's table, and ``columns`` gives every table's own columns.
-    The rows that pass each condition in ``counts`` are counted on the way, into that property.
+    ``summarise`` can read the stored tables and return further properties for the manifest.
     """
-    spark = rows.sparkSession
-    per_table = {name: F.col(route) == name for name in columns}
-    written = Observation()
-    counted = rows.observe(written, _count_each(per_table).alias("rows"), _count_each(counts or {}).alias("counts"))
-    with _manifest_last(spark, folder, "parquet", properties) as manifest:
-        _save(counted, join_path(folder, "tables"), "parquet", [route])
-        for name, row_count in json.loads(written.get["rows"]).items():
-            path, no_rows = f"tables/{route}={name}", rows.select(*columns[name]).limit(0)
-            if row_count == 0:
+    spark, root = rows.sparkSession, join_path(folder, "tables")
+    paths = {name: f"tables/{route}={_checked_name(name)}" for name in columns}
+    with manifest_last(spark, folder, ["tables"], properties) as manifest:
+        _save(rows, root, "parquet", [route])
+        # One row per table, counted from the files' footers.
+        row_counts = dict(spark.read.schema(rows.schema).parquet(root).groupBy(route).count().collect())
+        manifest.update(format="parquet", tables={})
+        for name, path in paths.items():
+            no_rows = rows.select(*columns[name]).limit(0)
+            if name not in row_counts:
                 _save(no_rows, join_path(folder, path), "parquet", [])
-            manifest["tables"][name] = _entry(path, no_rows, row_count, [])
-        if counts:
-            manifest["properties"]["counts"] = json.loads(written.get["counts"])
+            manifest["tables"][name] = _entry(path, no_rows, row_counts.get(name, 0), [])
+        if summarise:
+            manifest["properties"].update(summarise(Dataset(spark, str(folder), manifest)))
     return open_dataset(spark, folder)
 
 
-def _count_each(conditions: Mapping[str, Column]) -> Column:
-    return F.to_json(F.struct([F.count_if(condition).alias(name) for name, condition in conditions.items()]))
-
-
-@contextmanager
-def _manifest_last(
-    spark: SparkSession, folder: str, file_format: str, properties: Mapping[str, Any] | None
-) -> Iterator[dict[str, Any]]:
-    """Withdraw the folder's manifest, let the block fill in a new one, and record how that ended."""
-    path = join_path(folder, MANIFEST)
-    manifest = {"format": file_format, "properties": dict(properties or {}), "tables": {}}
-    write_record(spark, path, {"state": "writing", **manifest})
-    try:
-        yield manifest
-    except Exception as error:
-        # If the storage itself failed, "writing" stays and keeps readers away just as well.
-        with suppress(Py4JError):
-            write_record(spark, path, {"state": "failed", "error": describe_error(error), **manifest})
-        raise
-    write_record(spark, path, {"state": "complete", **manifest})
-
-
-def describe_error(error: Exception) -> str:
-    """An error's message for a manifest or log, without any Java stack trace."""
-    message, _, _ = str(error).partition("\n\tat ")
-    return f"{type(error).__name__}: {' '.join(message.split())}"
-
-
-def _check_table_name(name: str) -> None:
+def _checked_name(name: str) -> str:
     """Names can come from a database's catalogue, and must never lead outside the data set's folder."""
     if not name or name.startswith(".") or any(character in name for character in "/\\:*?[]{}"):
         raise ValueError(f"{name!r} cannot be used as the name of a table folder")
+    return name
 
 
 def _save(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str]) -> None:

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder that no other run uses."""
-    folder = join_path(shared_folder(spark), f"wardledger-{purpose}-{uuid.uuid4().hex}")
+    folder = _unused_path(shared_folder(spark), purpose)
     make_folder(spark, folder)
     return folder
 
@@ -47,9 +47,13 @@ def materialize(rows: DataFrame, name: str, folder: str | None = None) -> DataFr
     """Compute ``rows`` once into a written table and go on from there, with the lineage cut.
 
     Unlike a checkpoint, the table has a known size and can be read by column, which lets Spark
-    plan the steps after it well. It goes to ``folder``, or else to a new one.
+    plan the steps after it well. It goes into ``folder``, or else stays in the shared folder.
     """
     spark = rows.sparkSession
-    path = join_path(folder or new_folder(spark, name), name)
+    path = _unused_path(folder or shared_folder(spark), name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _unused_path(parent: str, purpose: str) -> str:
+    return join_path(parent, f"wardledger-{purpose}-{uuid.uuid4().hex}")

@@ -52,14 +52,16 @@ class BillingTables(Mapping[str, DataFrame]):
         """``keys`` preceded by the columns that tell sites apart."""
         return [*self.site_keys, *keys]
 
-    def per_site(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Exactly one row of aggregates per site, also for a site that has no rows.
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` and one more row of nulls per site, so that no site is missing from a grouping."""
+        sites = rows.sparkSession.range(1, numPartitions=1).select() if self.sites is None else self.sites
+        return rows.unionByName(sites, allowMissingColumns=True)
 
-        Each site is padded with an all-null row, so the aggregates must be ones that skip nulls.
-        """
-        if self.sites is not None:
-            rows = rows.unionByName(self.sites, allowMissingColumns=True)
-        return rows.groupBy(*self.site_keys).agg(*aggregates)
+    def per_site(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Exactly one row per site, with or without ``rows``, of aggregates that skip nulls."""
+        if self.sites is None:
+            return rows.agg(*aggregates)
+        return self.padded(rows).groupBy(self.site_keys).agg(*aggregates)
 
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
@@ -120,5 +122,7 @@ def _converted(rows: DataFrame, table: str, declared: StructField, stored_type:
         rows.select(value)
     except AnalysisException as error:
         raise SchemaError(problem) from error
-    fits = value.try_cast(stored_type) == stored if isinstance(stored_type, NumericType) else value.isNotNull()
+    # A cast between numbers drops digits without complaint, so a number must survive the way back too.
+    is_number = isinstance(stored_type, NumericType)
+    fits = value.try_cast(stored_type) == stored if is_number else value.isNotNull()
     return F.when(stored.isNull() | fits, value).otherwise(F.raise_error(problem))
