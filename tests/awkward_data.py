@@ -39,15 +39,21 @@ EDGE_TIMES = [
         "2025-01-01 00:00:00",
     )
 ]
-EDGE_PAUSES = [timedelta(hours=hours, microseconds=extra) for hours in (0, 2, 6, 24, 720, 744) for extra in (0, 0, 1)]
+EDGE_PAUSES = [
+    timedelta(hours=hours, microseconds=extra) for hours in (0, 2, 6, 24, 720, 744) for extra in (0, 0, 1)
+]
 TEXTS = [
     *["Lab", "Lab", "LAB", "Lab ", " Lab", "Sérum", "Se\u0301rum", "serum", "", " ", "NULL", None],
     *["a),(b", "O'N, \"x\"", "two\nlines", "cr\r\nlf\r", "tab\there", "back\\slash\\n", "\\", "nul\0\x1a"],
     *["通訳 🩺", "\uffee", "VALUES (1);", "-- Dump completed", "#first", "\\N", "line\u2028break"],
 ]
-AMOUNTS = [None, *map(Decimal, ["0", "0", "0.01", "-0.50", "500", "999.99", "1000", "1000", "1500", "-1234.50"])]
+AMOUNTS = [
+    None, *map(Decimal, ["0", "0", "0.01", "-0.50", "500", "999.99", "1000", "1000", "1500", "-1234.50"])
+]
 LARGEST_AMOUNT = Decimal("9999999999999999.99")
-RECEIPT_NUMBERS = [None, "", "  ", "é-1", "É-1", "RA-7 paid late", "RA-1\n", "Z-0", "Z-" + "9" * 18, "Z-" + "9" * 19]
+RECEIPT_NUMBERS = [
+    None, "", "  ", "é-1", "É-1", "RA-7 paid late", "RA-1\n", "Z-0", "Z-" + "9" * 18, "Z-" + "9" * 19
+]
 
 
 def billing_tables(seed: int = 1, lines: int = 700) -> dict[str, list[tuple]]:
@@ -57,7 +63,8 @@ def billing_tables(seed: int = 1, lines: int = 700) -> dict[str, list[tuple]]:
 
     def moment() -> datetime | None:
         anywhere = datetime(2024, 2, 16) - timedelta(minutes=rng.randrange(pick([3, 45, 500]) * 24 * 60))
-        return rng.choices([None, pick(EDGE_TIMES), pick(EDGE_TIMES) + pick(EDGE_PAUSES), anywhere], [1, 5, 7, 9])[0]
+        kinds = [None, pick(EDGE_TIMES), pick(EDGE_TIMES) + pick(EDGE_PAUSES), anywhere]
+        return rng.choices(kinds, weights=[1, 5, 7, 9])[0]
 
     def key(greatest: int) -> int | None:
         return rng.choices([None, 1, rng.randint(-1, greatest)], [1, 8, 15])[0]
@@ -67,12 +74,16 @@ def billing_tables(seed: int = 1, lines: int = 700) -> dict[str, list[tuple]]:
 
     def receipt_number() -> str | None:
         serial = pick([rng.randrange(900), 2**21 + rng.randrange(-2, 3), 2**42 + rng.randrange(-200, 200)])
-        return rng.choices([pick(RECEIPT_NUMBERS), f"RA-{serial:07d}", f" r{pick('abcdefg')}-{serial} "], [1, 2, 9])[0]
+        kinds = [pick(RECEIPT_NUMBERS), f"RA-{serial:07d}", f" r{pick('abcdefg')}-{serial} "]
+        return rng.choices(kinds, weights=[1, 2, 9])[0]
 
     patients, services = max(lines // 12, 6), min(len(TEXTS), max(lines // 8, 4))
-    birthdays = [date(2024 - age, 2, day) for age in (0, 5, 6, 10, 13, 15, 18, 20, 25, 36, 51) for day in (14, 15)]
+    birthdays = [
+        date(2024 - age, 2, day) for age in (0, 5, 6, 10, 13, 15, 18, 20, 25, 36, 51) for day in (14, 15)
+    ]
     birthdays += [None, date(2020, 2, 29), date(1900, 1, 1), date(2031, 5, 9)]
-    genders, cashiers = ["F", "F", "M", "M", "f", "F ", "", "None", None], ["1", "1", "8", "9", "08", "9 ", "2", "", None]
+    genders = ["F", "F", "M", "M", "f", "F ", "", "None", None]
+    cashiers = ["1", "1", "8", "9", "08", "9 ", "2", "", None]
     price_types = ["standard", "standard", "Standard", "private", "", None]
     orders = [
         (
@@ -131,10 +142,14 @@ DAMAGED_LINES = [
     "INSERT INTO patient VALUES (1);",
     "INSERT INTO ",
     "insert into `patient` (`patient_id`) values (1);",
-    "INSERT INTO `patient` (`voided`, `patient_id`, `voided`, `name`) VALUES (0,'9\\1','x','n'),(1),('y',92,0,NULL);",
-    "INSERT INTO `patient` (`patient_id`, `voided`) VALUES (1.0,2147483648),(9223372036854775808,' 1'),(007,'');",
-    "INSERT INTO `person` (`person_id`, `birthdate`) VALUES (1,'0000-00-00'),(2,'2023-02-29'),(3,'2024-2-3');",
-    "INSERT INTO `receipts` (`payment_stamp`) VALUES ('2024-01-20'),('2024-01-20 24:00:00'),('2024-01-20T10:00:00');",
+    "INSERT INTO `patient` (`voided`, `patient_id`, `voided`, `name`) VALUES "
+    "(0,'9\\1','x','n'),(1),('y',92,0,NULL);",
+    "INSERT INTO `patient` (`patient_id`, `voided`) VALUES "
+    "(1.0,2147483648),(9223372036854775808,' 1'),(007,'');",
+    "INSERT INTO `person` (`person_id`, `birthdate`) VALUES "
+    "(1,'0000-00-00'),(2,'2023-02-29'),(3,'2024-2-3');",
+    "INSERT INTO `receipts` (`payment_stamp`) VALUES "
+    "('2024-01-20'),('2024-01-20 24:00:00'),('2024-01-20T10:00:00');",
     "INSERT INTO `service_prices` (`price_id`, `price`) VALUES (1,1.005),(1,10000000000000000),('x','-7.5');",
     "  `stray` int,",
     ")",
@@ -154,13 +169,18 @@ def _dump(rng: random.Random, tables: dict[str, list[tuple]]) -> list[str]:
         names = BILLING_SCHEMAS[table].names
         records = [{ROW_IDS[table]: number, **dict(zip(names, row))} for number, row in enumerate(rows)]
         records = [record for record in records if rng.random() < 0.9]
-        records += [{**rng.choice(records), names[-1]: rng.choice(rows)[-1]}, {**records[0], ROW_IDS[table]: None}]
+        records += [
+            {**rng.choice(records), names[-1]: rng.choice(rows)[-1]}, {**records[0], ROW_IDS[table]: None}
+        ]
         columns = [*records[0], *(["note"] if rng.random() < 0.7 else [])]
         if rng.random() < 0.3:
             rng.shuffle(columns)
         lines += definition(table, columns, rng.choice(["text"] * 5 + ["varchar(9)"]))
         own_list = f"({', '.join(f'`{name}`' for name in columns)}) " if rng.random() < 0.3 else ""
-        tuples = [f"({','.join(written(record.get(name, rng.choice(TEXTS))) for name in columns)})" for record in records]
+        tuples = [
+            f"({','.join(written(record.get(name, rng.choice(TEXTS))) for name in columns)})"
+            for record in records
+        ]
         for start in range(0, len(tuples), 25):
             lines.append(f"INSERT INTO `{table}` {own_list}VALUES {','.join(tuples[start : start + 25])};")
     return lines + (DAMAGED_LINES if rng.random() < 0.2 else []) + ["-- Dump completed on some day"]

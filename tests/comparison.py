@@ -23,7 +23,9 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
         rows = connection.execute(sql).fetchall()
-        columns = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in connection.description]
+        columns = [
+            (name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in connection.description
+        ]
     return columns, rows
 
 
@@ -75,7 +77,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
 
     found_keys, expected_keys = Counter(map(exact_part, found)), Counter(map(exact_part, expected))
     surplus, missing = list(found_keys - expected_keys), list(expected_keys - found_keys)
-    assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
+    difference = f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
+    assert not surplus and not missing, difference
     if ordered:
         assert list(map(exact_part, found)) == list(map(exact_part, expected))
     wanted = {exact_part(row): row for row in expected} if floats else {}

@@ -11,9 +11,14 @@ from wardledger import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight-saving gaps at midnight, so that any dependence on the zone shows.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Sao_Paulo"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight-saving gaps at midnight, so that any dependence on the zone shows.
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -2,6 +2,8 @@
 
 import gzip
 
+import pytest
+
 from tests.comparison import rows_of
 from wardledger.cli import main
 from wardledger.sources.datasets import newest_dataset, open_dataset
@@ -21,11 +23,13 @@ def test_list_describes_every_query(capsys):
 def test_a_report_can_be_run_on_a_backup_slot(spark, awkward_dir, tmp_path):
     assert run("backup", awkward_dir, tmp_path / "here", tmp_path / "there") == 0
     slot = newest_dataset(spark, tmp_path / "there").folder
-    assert run("report", slot, tmp_path / "report", tmp_path / "sent", "--format", "csv", "--collation", "UNICODE_CI_AI") == 0
+    options = ["--format", "csv", "--collation", "UNICODE_CI_AI"]
+    assert run("report", slot, tmp_path / "report", tmp_path / "sent", *options) == 0
     assert len(open_dataset(spark, tmp_path / "sent").row_counts) == 11
 
 
-def test_dump_files_become_published_site_reports(spark, tmp_path):
+@pytest.mark.parametrize("landed_first", [True, False])
+def test_dump_files_become_published_site_reports(spark, tmp_path, landed_first):
     # A dump made up for the test.
     text = (
         "INSERT INTO `patient` (`patient_id`, `voided`, `date_created`) VALUES (1,0,'2024-02-13 09:00:00');\n"
@@ -33,14 +37,32 @@ def test_dump_files_become_published_site_reports(spark, tmp_path):
     )
     (tmp_path / "folders" / "7").mkdir(parents=True)
     (tmp_path / "folders" / "7" / "db_backup_Tuesday.sql.gz").write_bytes(gzip.compress(text.encode()))
-    assert run("land-dumps", tmp_path / "folders", tmp_path / "tables") == 0
-    assert run("site-reports", tmp_path / "tables", tmp_path / "work", tmp_path / "sent") == 0
+    if landed_first:
+        assert run("land-dumps", tmp_path / "folders", tmp_path / "tables") == 0
+    dumps = [tmp_path / "tables"] if landed_first else ["--from-folders", tmp_path / "folders"]
+    assert run("site-reports", *dumps, tmp_path / "work", tmp_path / "sent") == 0
     counts = open_dataset(spark, tmp_path / "sent").table("registration_counts").orderBy("row_no")
-    assert [row.Count for row in counts.collect()] == [1, 1, 1, 0]
+    assert [(row.site_id, row.Count) for row in counts.collect()] == [(7, 1), (7, 1), (7, 1), (7, 0)]
+
+
+def test_the_daily_run_replicates_its_backup_and_its_report_can_be_sent_on(spark, empty_dir, tmp_path):
+    places = [tmp_path / name for name in ("backups", "work", "published")]
+    assert run("daily", empty_dir, *places, "--backup-replica", tmp_path / "off-site") == 0
+    assert newest_dataset(spark, tmp_path / "off-site").properties["slot"] == "Wednesday"
+    assert run("publish", newest_dataset(spark, tmp_path / "published").folder, tmp_path / "sent") == 0
+    assert len(open_dataset(spark, tmp_path / "sent").row_counts) == 11
+
+
+def test_a_database_is_exported_as_a_dump(spark, awkward_dir, tmp_path):
+    assert run("export-dump", awkward_dir, tmp_path) == 0
+    text = b"".join(gzip.decompress(path.read_bytes()) for path in sorted(tmp_path.glob("*/part-*")))
+    assert text.startswith(b"DROP TABLE IF EXISTS `patient`;")
+    assert text.endswith(b"-- Dump completed on 2024-02-14 12:00:00\n")
 
 
 def test_a_query_takes_its_settings_from_the_arguments(spark, awkward_dir, tmp_path):
-    assert run("query", "listed_cashier_lines", awkward_dir, "--cashiers", "08", "--save", tmp_path / "lines") == 0
+    options = ["--cashiers", "08", "--save", tmp_path / "lines"]
+    assert run("query", "listed_cashier_lines", awkward_dir, *options) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "lines")).select("cashier").distinct()) == [("08",)]
 
 

@@ -29,7 +29,13 @@ SERVICES = definition("services", ["service_id", "name"])
 
 
 def dump(spark, lines):
-    return spark.createDataFrame([(1, number, text) for number, text in enumerate(lines, start=1)], SCHEMAS["dump_lines"])
+    numbered = [(1, number, text) for number, text in enumerate(lines, start=1)]
+    return spark.createDataFrame(numbered, SCHEMAS["dump_lines"])
+
+
+def insert_line(services):
+    tuples = ",".join(f"({key},{written(name)})" for key, name in services)
+    return f"INSERT INTO `services` VALUES {tuples};"
 
 
 def restored_services(spark, lines):
@@ -37,21 +43,27 @@ def restored_services(spark, lines):
 
 
 def test_only_a_bare_null_is_null_and_strings_may_hold_anything(spark):
-    line = r"INSERT INTO `services` VALUES (1,'a),(b'),(2,'O\'N, x'),(3,NULL),(4,'NULL'),(5,''),(6,-1.50),(7,'\\n\n\%\Z');"
+    line = (
+        r"INSERT INTO `services` VALUES (1,'a),(b'),(2,'O\'N, x'),(3,NULL),(4,'NULL'),"
+        r"(5,''),(6,-1.50),(7,'\\n\n\%\Z');"
+    )
     expected = [(1, "a),(b"), (2, "O'N, x"), (3, None), (4, "NULL"), (5, ""), (6, "-1.50"), (7, "\\n\n%\x1a")]
     assert restored_services(spark, [*SERVICES, line]) == expected
 
 
 def test_any_mix_of_special_characters_survives(spark):
     rng = random.Random(11)
-    services = [(number, "".join(rng.choices("\\\\''\"nrtZ0(),; \n\r\t\0\x1aé🩺", k=rng.randrange(12)))) for number in range(3000)]
-    line = "INSERT INTO `services` VALUES " + ",".join(f"({key},{written(name)})" for key, name in services) + ";"
+    services = [
+        (number, "".join(rng.choices("\\\\''\"nrtZ0(),; \n\r\t\0\x1aé🩺", k=rng.randrange(12))))
+        for number in range(3000)
+    ]
+    line = insert_line(services)
     assert restored_services(spark, [*SERVICES, line]) == services
 
 
 def test_very_long_lines_and_strings_are_read_whole(spark):
     services = [(0, "it's\\" * 200_000), *[(number, "x") for number in range(1, 40_000)]]
-    line = "INSERT INTO `services` VALUES " + ",".join(f"({key},{written(name)})" for key, name in services) + ";"
+    line = insert_line(services)
     assert restored_services(spark, [*SERVICES, line, line[:-500_000]]) == services
 
 
@@ -69,7 +81,9 @@ def test_rejects_are_stored_with_their_text_beside_the_tables(spark, tmp_path):
         "INSERT INTO `person` (`person_id`) VALUES (4),(5",
     ]
     restored = restore_dumps(dump(spark, lines), tmp_path)
-    assert sorted(rows_of(restored.table("person"))) == [(1, 2, 1, 1, None, None), (1, 2, 3, 3, date(2000, 2, 29), None)]
+    assert sorted(rows_of(restored.table("person"))) == [
+        (1, 2, 1, 1, None, None), (1, 2, 3, 3, date(2000, 2, 29), None)
+    ]
     assert sorted(rows_of(restored.table(REJECTS).drop("file_id", "table_name"))) == [
         (1, 0, None, "no_columns", None, lines[0]),
         (2, 1, "birthdate", "bad_value", "'0000-00-00'", "(1,'0000-00-00')"),
@@ -97,7 +111,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "plain.sql").write_bytes(text)
     (tmp_path / "packed.sql.gz").write_bytes(gzip.compress(text))
     (tmp_path / "nightly.log").write_text("not a dump")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, tiny_splits):
         found = bag(read_dump_lines(spark, tmp_path).select("line_no", "line_text"))
     assert found == Counter(list(enumerate(lines, start=1)) * 2)
 
@@ -107,8 +122,14 @@ def test_backup_folders_are_landed_checked_and_picked_from(spark, tmp_path):
     whole = gzip.compress("\n".join([*SERVICES, *padding, "-- Dump completed"]).encode())
     site = tmp_path / "folders" / "12"
     site.mkdir(parents=True)
-    files = {"db_backup_Wednesday.sql.gz": whole, "A copy (1%).sql.gz": whole, "db_backup_Friday.sql.gz": whole[:-900]}
-    for day, (name, content) in enumerate({**files, "db_backup_Saturday.sql.gz": b"", "nightly.log": b"ok"}.items(), start=7):
+    files = {
+        "db_backup_Wednesday.sql.gz": whole,
+        "A copy (1%).sql.gz": whole,
+        "db_backup_Friday.sql.gz": whole[:-900],
+        "db_backup_Saturday.sql.gz": b"",
+        "nightly.log": b"ok",
+    }
+    for day, (name, content) in enumerate(files.items(), start=7):
         (site / name).write_bytes(content)
         os.utime(site / name, (0, datetime(2024, 2, day, 20, tzinfo=timezone.utc).timestamp()))
 
@@ -148,4 +169,6 @@ def test_a_failed_export_is_not_marked_complete(spark, tmp_path):
         export_dump({"numbers": spark.range(3).where(F.raise_error("disk gone").isNull())}, tmp_path, NOON)
     with pytest.raises(IncompleteDataset):
         exported_parts(spark, tmp_path)
-    assert not any(b"Dump completed" in gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*/part-*"))
+    assert not any(
+        b"Dump completed" in gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*/part-*")
+    )

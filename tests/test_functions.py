@@ -16,9 +16,12 @@ def evaluate(spark, expression, values, data_type):
     return [row[0] for row in rows.select(expression).collect()]
 
 
-@pytest.mark.parametrize(("on", "expected"), [(date(2025, 2, 28), [4, 0, None]), (date(2025, 3, 1), [5, 0, None])])
+@pytest.mark.parametrize(
+    ("on", "expected"), [(date(2025, 2, 28), [4, 0, None]), (date(2025, 3, 1), [5, 0, None])]
+)
 def test_age_of_leap_day_future_and_missing_birthdates(spark, on, expected):
-    assert evaluate(spark, ages.age_years("value", on), [date(2020, 2, 29), date(2031, 1, 1), None], "date") == expected
+    birthdates = [date(2020, 2, 29), date(2031, 1, 1), None]
+    assert evaluate(spark, ages.age_years("value", on), birthdates, "date") == expected
 
 
 @pytest.mark.parametrize(
@@ -34,16 +37,29 @@ def test_age_bands(spark, bands, expected):
 
 
 def test_the_two_report_windows(spark):
-    texts = ["01-14 23:59:59.9", "01-15 00:00:00", "01-15 12:00:00", "02-14 12:00:00", "02-14 23:59:59", "02-14 23:59:59.5"]
+    texts = [
+        "01-14 23:59:59.9",
+        "01-15 00:00:00",
+        "01-15 12:00:00",
+        "02-14 12:00:00",
+        "02-14 23:59:59",
+        "02-14 23:59:59.5",
+    ]
     moment = F.concat(F.lit("2024-"), "value").cast("timestamp_ntz")
-    inside = F.array(periods.calendar_window(moment, DEFAULT_SETTINGS), periods.rolling_window(moment, DEFAULT_SETTINGS))
+    inside = F.array(
+        periods.calendar_window(moment, DEFAULT_SETTINGS), periods.rolling_window(moment, DEFAULT_SETTINGS)
+    )
     in_calendar, in_rolling = zip(*evaluate(spark, inside, texts, "string"))
     assert in_calendar == (False, True, True, True, True, False)
     assert in_rolling == (False, False, True, True, False, False)
 
 
 def test_a_time_that_the_session_zone_skips_is_left_alone(spark):
-    parts = [display.as_text("value", TimestampNTZType()), periods.weekday_name("value"), periods.month_name("value")]
+    parts = [
+        display.as_text("value", TimestampNTZType()),
+        periods.weekday_name("value"),
+        periods.month_name("value"),
+    ]
     moments = [datetime(2017, 10, 15, 0, 30, 0, 250000), None]
     assert evaluate(spark, F.array(*parts), moments, "timestamp_ntz") == [
         ["2017-10-15 00:30:00.250000", "Sunday", "October"],
@@ -63,7 +79,8 @@ def test_money_is_written_out_exactly(spark):
 
 def test_display_headers():
     names = ["number_of_visits", "service_id", "patients_with_balance"]
-    assert list(map(display.display_header, names)) == ["Number of Visits", "Service ID", "Patients With Outstanding Balance"]
+    headers = [display.display_header(name) for name in names]
+    assert headers == ["Number of Visits", "Service ID", "Patients With Outstanding Balance"]
 
 
 @pytest.mark.parametrize("length", [timedelta(0), timedelta(seconds=1.5)])

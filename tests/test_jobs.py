@@ -17,8 +17,8 @@ from wardledger.analytics.marts import write_billing_facts
 from wardledger.audits.order_lines import quarantine_order_lines
 from wardledger.catalog import plain_sql
 from wardledger.plans.backup import run_nightly_backup
+from wardledger.plans.daily import DailyLocations, run_daily_chain
 from wardledger.plans.order_merge import merge_dumps
-from wardledger.plans.report import DailyLocations, run_daily_chain
 from wardledger.plans.site_reports import run_site_reports, site_report_cells
 from wardledger.plans.usage_summary import merge_load, usage_summary
 from wardledger.reports.bundle import report_cells
@@ -45,7 +45,8 @@ def test_nightly_backup_stores_two_equal_copies_and_logs_its_run(spark, awkward_
     for stored in copies:
         assert stored.folder.endswith("/Wednesday") and stored.as_of == NOON
         assert_same_tables(stored.tables(), tables)
-    assert [word for word in ("started", "succeeded", "failed", "ended") if word in caplog.text] == ["started", "succeeded", "ended"]
+    logged = [word for word in ("started", "succeeded", "failed", "ended") if word in caplog.text]
+    assert logged == ["started", "succeeded", "ended"]
     assert not list(tmp_path.rglob("_temporary"))
 
 
@@ -54,13 +55,17 @@ def test_nightly_backup_checks_source_and_folders_before_it_touches_the_slot(spa
     run_nightly_backup({"numbers": spark.range(3)}, tmp_path / "here", tmp_path / "there", last_week)
     (tmp_path / "file").touch()
     with pytest.raises(AnalysisException):
-        run_nightly_backup(read_billing_tables(spark, tmp_path / "nowhere"), tmp_path / "here", tmp_path / "there", NOON)
+        run_nightly_backup(
+            read_billing_tables(spark, tmp_path / "nowhere"), tmp_path / "here", tmp_path / "there", NOON
+        )
     with pytest.raises(Py4JJavaError):
         run_nightly_backup({"numbers": spark.range(1)}, tmp_path / "here", tmp_path / "file" / "below", NOON)
     assert newest_dataset(spark, tmp_path / "here").as_of == last_week
 
 
-def test_daily_chain_keeps_the_old_report_and_resumes_after_the_last_finished_stage(spark, awkward_dir, empty_dir, tmp_path):
+def test_daily_chain_keeps_the_old_report_and_resumes_after_the_last_finished_stage(
+    spark, awkward_dir, empty_dir, tmp_path
+):
     places = DailyLocations(tmp_path / "backups", tmp_path / "work", tmp_path / "published", "daily_chain")
     yesterday = replace(DEFAULT_SETTINGS, as_of=datetime(2024, 2, 13, 12))
     nothing = read_billing_tables(spark, empty_dir)
@@ -68,14 +73,17 @@ def test_daily_chain_keeps_the_old_report_and_resumes_after_the_last_finished_st
 
     stop = WriteControl(concurrency=1, on_stored=cut_power)
     with pytest.raises(PowerCut):
-        run_daily_chain(read_billing_tables(spark, awkward_dir), places, DEFAULT_SETTINGS, report_control=stop)
+        run_daily_chain(
+            read_billing_tables(spark, awkward_dir), places, DEFAULT_SETTINGS, report_control=stop
+        )
     record = tmp_path / "work" / "runs" / "2024-02-14T120000.json"
     assert json.loads(record.read_text())["finished"] == ["backup", "restore"]
     assert bag(report_cells(newest_dataset(spark, places.published))) == earlier
 
     # The source has changed meanwhile; the run must go on from the backup that it already took.
     run_daily_chain(nothing, places, DEFAULT_SETTINGS)
-    assert_matches_sql(report_cells(newest_dataset(spark, places.published)), plain_sql("consolidated_report"), awkward_dir)
+    published = report_cells(newest_dataset(spark, places.published))
+    assert_matches_sql(published, plain_sql("consolidated_report"), awkward_dir)
     assert json.loads(record.read_text())["finished"] == ["backup", "restore", "report", "publish"]
 
 
@@ -116,10 +124,15 @@ def test_merging_night_by_night_with_a_stop_equals_merging_at_once(spark, awkwar
 def test_loads_add_up_to_a_single_load_and_count_once(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "order_entries")
     load_no = F.pmod(F.hash("created_at"), 3)
-    merged = [merge_load(lines.where(load_no == number), number, tmp_path / "stepwise") for number in (0, 2, 2, 1, 0)]
+    merged = [
+        merge_load(lines.where(load_no == number), number, tmp_path / "stepwise")
+        for number in (0, 2, 2, 1, 0)
+    ]
     assert merged == [True, True, False, True, False]
     merge_load(lines, 0, tmp_path / "at_once")
-    stepwise, at_once = (usage_summary(spark, tmp_path / name).read().drop("last_load") for name in ("stepwise", "at_once"))
+    stepwise, at_once = (
+        usage_summary(spark, tmp_path / name).read().drop("last_load") for name in ("stepwise", "at_once")
+    )
     assert bag(stepwise) == bag(at_once)
 
 
@@ -132,7 +145,9 @@ def test_quarantine_loses_no_line_and_counts_each_rule(spark, awkward_dir, tmp_p
     assert stored.properties["counts"] == broken and len(broken) == 7
 
 
-def test_the_fact_table_has_a_folder_per_month_and_a_rerun_replaces_it(spark, awkward_dir, empty_dir, tmp_path):
+def test_the_fact_table_has_a_folder_per_month_and_a_rerun_replaces_it(
+    spark, awkward_dir, empty_dir, tmp_path
+):
     facts = write_billing_facts(read_billing_tables(spark, awkward_dir), DEFAULT_SETTINGS, tmp_path)
     months = {row.month_start for row in facts.collect()}
     assert None in months and len(list(tmp_path.rglob("month_start=*"))) == len(months)

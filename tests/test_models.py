@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import write_rows, write_tables
 from tests.comparison import assert_matches_sql, run_sql
 from wardledger import read_billing_tables
+from wardledger.catalog import expand_sql, plain_sql
 from wardledger.models import queries
 from wardledger.models.classifier import load_model
 from wardledger.models.return_visits import return_features, visit_histories
@@ -20,29 +21,12 @@ from wardledger.models.segments import FEATURES
 from wardledger.sources.datasets import open_dataset
 
 CUT_OFF = datetime(2024, 1, 15)
-KNOWN_PATIENTS = """
-    SELECT patient_id, bool_or(payment_stamp::DATE BETWEEN '2024-01-15' AND '2024-02-14') AS returned,
-           epoch(max(payment_stamp) FILTER (payment_stamp < '2024-01-15')) AS last_seen
-    FROM receipts WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING last_seen IS NOT NULL
-"""
-WINDOW_VISITS = """
-    SELECT patient_id, order_date::DATE AS visit_date, sum(full_price) AS billed,
-           bool_or((amount_paid < full_price) IS TRUE) AS underpaid
-    FROM order_entries
-    WHERE voided = 0 AND full_price > 0 AND patient_id IS NOT NULL AND visit_date BETWEEN '2024-01-15' AND '2024-02-14'
-    GROUP BY ALL
-"""
-USAGE_FEATURES = """
-    SELECT patient_id, ln(1 + count(DISTINCT order_date::DATE)) AS log_visits,
-           ln(1 + sum(greatest(full_price, 0)) / 1000) AS log_billed,
-           ln(1 + sum(greatest(full_price::DECIMAL(38, 2) - amount_paid, 0)) / 1000) AS log_owed
-    FROM order_entries WHERE voided = 0 AND patient_id IS NOT NULL GROUP BY ALL
-"""
 
 
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.astype(float).rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    rank_sum = scores.astype(float).rank()[outcomes].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def stored_rows(data_dir, table):
@@ -72,7 +56,8 @@ def assert_beats_baselines(folder, probabilities, outcomes, baseline):
 @pytest.fixture(scope="module")
 def returns(spark, medium_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("returns")
-    return folder, queries.return_visit_model(spark, medium_dir, output_dir=str(folder)).toPandas().set_index("patient_id")
+    found = queries.return_visit_model(spark, medium_dir, output_dir=str(folder))
+    return folder, found.toPandas().set_index("patient_id")
 
 
 @pytest.fixture(scope="module")
@@ -84,14 +69,18 @@ def risks(spark, medium_dir, tmp_path_factory):
 
 def test_return_model_beats_recency_and_a_constant(returns, medium_dir):
     folder, found = returns
-    last_seen = pd.Series({patient_id: seen for patient_id, _, seen in run_sql(KNOWN_PATIENTS, medium_dir)[1]})
+    _, outcomes = run_sql(plain_sql("return_outcomes"), medium_dir)
+    last_seen = pd.Series({patient_id: seen for patient_id, _, seen in outcomes})
     assert_beats_baselines(folder, found.return_probability, found.returned, last_seen[found.index])
 
 
 def test_later_receipts_do_not_move_a_return_probability(spark, returns, medium_dir, tmp_path):
     earlier = [row for row in stored_rows(medium_dir, "receipts") if row[2] and row[2] < CUT_OFF]
-    blind = queries.return_visit_model(spark, with_table(medium_dir, tmp_path, "receipts", earlier, ["person"]))
-    assert {row.patient_id: row.return_probability for row in blind.collect()} == returns[1].return_probability.to_dict()
+    blind = queries.return_visit_model(
+        spark, with_table(medium_dir, tmp_path, "receipts", earlier, ["person"])
+    )
+    probabilities = {row.patient_id: row.return_probability for row in blind.collect()}
+    assert probabilities == returns[1].return_probability.to_dict()
 
 
 def test_the_stored_model_gives_the_stored_predictions(spark, returns, medium_dir):
@@ -108,9 +97,12 @@ def test_risk_model_beats_the_bill_and_a_constant(risks):
 
 def test_payments_in_the_window_do_not_move_a_risk(spark, risks, medium_dir, tmp_path):
     unpaid = [
-        (*row[:4], 0, *row[5:]) if row[5] and row[5] >= CUT_OFF else row for row in stored_rows(medium_dir, "order_entries")
+        (*row[:4], 0, *row[5:]) if row[5] and row[5] >= CUT_OFF else row
+        for row in stored_rows(medium_dir, "order_entries")
     ]
-    blind = queries.underpayment_risk_model(spark, with_table(medium_dir, tmp_path, "order_entries", unpaid, ["person"]))
+    blind = queries.underpayment_risk_model(
+        spark, with_table(medium_dir, tmp_path, "order_entries", unpaid, ["person"])
+    )
     assert {(row.patient_id, row.visit_date): row.risk for row in blind.collect()} == risks[1].risk.to_dict()
 
 
@@ -118,16 +110,21 @@ def test_payments_in_the_window_do_not_move_a_risk(spark, risks, medium_dir, tmp
 @pytest.mark.parametrize(
     ("query", "learned", "greatest", "facts"),
     [
-        (queries.return_visit_model, "return_probability", 1, f"SELECT patient_id, returned FROM ({KNOWN_PATIENTS})"),
-        (queries.underpayment_risk_model, "risk", 1, WINDOW_VISITS),
-        (queries.patient_usage_clusters, "cluster", 4, USAGE_FEATURES),
+        (
+            queries.return_visit_model,
+            "return_probability",
+            1,
+            "SELECT patient_id, returned FROM ${return_outcomes}",
+        ),
+        (queries.underpayment_risk_model, "risk", 1, "${underpayment_outcomes}"),
+        (queries.patient_usage_clusters, "cluster", 4, "${usage_features}"),
     ],
     ids=["returns", "risks", "clusters"],
 )
 def test_every_case_gets_an_answer_beside_exact_facts(spark, request, data, query, learned, greatest, facts):
     data_dir = request.getfixturevalue(data)
     found = query(spark, data_dir)
-    assert_matches_sql(found.drop(learned), facts, data_dir)
+    assert_matches_sql(found.drop(learned), expand_sql(facts), data_dir)
     assert found.where(F.col(learned).between(0, greatest)).count() == found.count()
 
 
@@ -142,6 +139,7 @@ def test_clusters_are_settled_and_tighter_than_billing_quintiles(spark, medium_d
     means = points.groupby(found.cluster).mean()
     nearest = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
     assert list(means.index) == [0, 1, 2, 3, 4] and (nearest == found.cluster).mean() >= 0.95
+    assert means.log_billed.is_monotonic_increasing
     assert spread(found.cluster) <= spread(found.index * 5 // len(found))
     centres = open_dataset(spark, tmp_path).table("centres").toPandas().set_index("cluster").sort_index()
     assert np.allclose(centres[list(FEATURES)], means) and centres.patients.sum() == len(found)
@@ -153,7 +151,9 @@ def test_a_pure_trend_with_a_weekly_rhythm_is_forecast_exactly(spark, tmp_path):
 
     history = [datetime(2023, 2, 15, 9) + timedelta(days=number) for number in range(364)]
     lines = [(1, 1, 1, billed(moment.date()), 0, moment, moment, "1", 0) for moment in history]
-    forecast = queries.service_demand_forecast(spark, write_tables(tmp_path, {"order_entries": lines, "services": [(1, "Lab")]}))
+    forecast = queries.service_demand_forecast(
+        spark, write_tables(tmp_path, {"order_entries": lines, "services": [(1, "Lab")]})
+    )
     assert forecast.count() == 30
     for row in forecast.collect():
         assert (row.forecast_lines, row.forecast_billed) == pytest.approx((1, billed(row.forecast_date)))
@@ -179,7 +179,8 @@ def test_planted_mistakes_come_near_the_top_of_the_worklist(spark, medium_dir, t
     assert [row.audit_rank for row in worklist] == list(range(1, len(worklist) + 1))
     assert [row.score for row in worklist] == sorted((row.score for row in worklist), reverse=True)
     leading = {row.patient_id: row.reasons for row in worklist[:20]}
-    assert {reason: leading.get(mistake[0]) for reason, mistake in planted.items()} == {reason: reason for reason in planted}
+    for reason, (patient_id, *_) in planted.items():
+        assert leading.get(patient_id) == reason
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])

@@ -29,12 +29,15 @@ def minute(number):
 @few_examples
 @given(st.dictionaries(keyed_minutes, st.integers(-3, 3), min_size=30))
 def test_running_total_carries_over_blocks(spark, amounts):
-    rows = spark.createDataFrame([(*place, amount) for place, amount in amounts.items()], "key int, at int, amount long")
-    found = running_total(rows, ["key"], "at", F.floor(F.col("at") / 7), F.col("amount"), "total")
-    assert bag(found) == Counter(
-        (key, at, amount, sum(other for (same, before), other in amounts.items() if same == key and before <= at))
-        for (key, at), amount in amounts.items()
+    rows = spark.createDataFrame(
+        [(*place, amount) for place, amount in amounts.items()], "key int, at int, amount long"
     )
+    found = running_total(rows, ["key"], "at", F.floor(F.col("at") / 7), F.col("amount"), "total")
+
+    def total(key, at):
+        return sum(other for (same, before), other in amounts.items() if same == key and before <= at)
+
+    assert bag(found) == Counter((key, at, amount, total(key, at)) for (key, at), amount in amounts.items())
 
 
 @few_examples
@@ -51,7 +54,9 @@ def test_sessions_end_only_after_a_longer_pause(spark, events):
     rows = spark.createDataFrame([(key, minute(at)) for key, at in events], "key int, at timestamp_ntz")
     spans = time_spans(rows, ["key"], "at", TEN_MINUTES, {"events": F.lit(1)})
     found = merge_spans(spans, ["key"], TEN_MINUTES, ["events"]).drop("session_no")
-    assert bag(found) == Counter((key, minute(first), minute(last), count) for key, first, last, count in expected)
+    assert bag(found) == Counter(
+        (key, minute(first), minute(last), count) for key, first, last, count in expected
+    )
 
 
 @few_examples
@@ -63,24 +68,37 @@ def test_join_next_finds_the_first_event_in_reach(spark, questions, events):
         return min((when for when in offered if at <= when <= at + 10), default=None)
 
     rows = spark.createDataFrame([(key, minute(at)) for key, at in questions], "key int, asked timestamp_ntz")
-    offers = spark.createDataFrame([(key, minute(at)) for key, at in events], "key int, happened timestamp_ntz")
+    offers = spark.createDataFrame(
+        [(key, minute(at)) for key, at in events], "key int, happened timestamp_ntz"
+    )
     found = join_next(rows, offers, "key", "asked", "happened", TEN_MINUTES)
     assert bag(found) == Counter((key, minute(at), minute(answer(key, at))) for key, at in questions)
 
 
 def test_missing_runs_across_every_block_boundary(spark):
     rng = random.Random(5)
-    serials = [edge + rng.randint(-4, 4) for edge in (4, 2**21, 2**22, 2**42, 2**43, 2**63 - 5) for _ in range(6)]
-    rows = spark.createDataFrame([("A", serial) for serial in serials] + [("B", 7)], "book string, serial long")
+    serials = [
+        edge + rng.randint(-4, 4) for edge in (4, 2**21, 2**22, 2**42, 2**43, 2**63 - 5) for _ in range(6)
+    ]
+    rows = spark.createDataFrame(
+        [("A", serial) for serial in serials] + [("B", 7)], "book string, serial long"
+    )
     expected = [("A", low + 1, high - 1) for low, high in pairwise(sorted(serials)) if high - low > 1]
     assert bag(missing_runs(rows, ["book"], "serial")) == Counter(expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     chain = random.Random(3).sample(range(-100, 100), 200)
-    links = [*pairwise(chain), *[(5000, spoke) for spoke in range(1000, 1300)], (7001, 7000), (7000, 7001), (8000, 8000)]
+    links = [
+        *pairwise(chain),
+        *[(5000, spoke) for spoke in range(1000, 1300)],
+        (7001, 7000),
+        (7000, 7001),
+        (8000, 8000),
+    ]
     found = connected_components(spark.createDataFrame(links, "one long, other long"), "one", "other")
-    expected = dict.fromkeys(range(-99, 100), -100) | dict.fromkeys([*range(1001, 1300), 5000], 1000) | {7001: 7000}
+    of_chain, of_hub = dict.fromkeys(range(-99, 100), -100), dict.fromkeys([*range(1001, 1300), 5000], 1000)
+    expected = of_chain | of_hub | {7001: 7000}
     assert sorted(rows_of(found)) == sorted(expected.items())
 
 
@@ -99,7 +117,8 @@ def test_lookup_equals_a_plain_join(spark, skewed_rows, how):
 
 def test_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed_rows):
     table = spark.range(8000).select(F.col("id").alias("key"), F.col("id").alias("value"))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+    plain_shuffles = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, plain_shuffles):
         joined = lookup(skewed_rows, table, ["key"]).withColumn("task", F.spark_partition_id())
         per_task = Counter(row.task for row in joined.collect())
     assert max(per_task.values()) < 8000 / 4

@@ -17,7 +17,8 @@ at = datetime.fromisoformat
 
 
 def line(patient_id, service_id, quantity, billed, paid, ordered, entered=None, cashier="1", voided=0):
-    return patient_id, service_id, quantity, billed, paid, at(ordered), at(entered or ordered), cashier, voided
+    times = at(ordered), at(entered or ordered)
+    return patient_id, service_id, quantity, billed, paid, *times, cashier, voided
 
 
 HOSPITAL = {
@@ -85,7 +86,9 @@ EXPECTED = {
     "payer_segments": [(5, 2, 1, 1)],
     "service_reconciliation": RECONCILIATION,
     "reconciliation_totals": [*RECONCILIATION, (None, None, None, 3500, 9500, 2, 6000)],
-    "registrations_by_age_gender": [("Under 5", "M", 1), ("5-9", "F", 1), ("10-14", "F", 1), ("Other", None, 1)],
+    "registrations_by_age_gender": [
+        ("Under 5", "M", 1), ("5-9", "F", 1), ("10-14", "F", 1), ("Other", None, 1)
+    ],
     "revenue_by_age_service": [
         ("Above 50", "Scan", 2000),
         ("Unknown", "Consult", 1000),
@@ -106,7 +109,9 @@ EXPECTED = {
         ("Scan", 2023, "December", 1),
     ],
     "returning_patient_count": [(3,)],
-    "returning_by_age_gender": [("adult", None, 1), ("adult", "F", 1), ("under_five", "M", 1), ("under_thirteen", "F", 1)],
+    "returning_by_age_gender": [
+        ("adult", None, 1), ("adult", "F", 1), ("under_five", "M", 1), ("under_thirteen", "F", 1)
+    ],
     "returning_distribution_total": [
         ("adult (None)", 1, None),
         ("adult (F)", 1, None),
@@ -116,7 +121,9 @@ EXPECTED = {
     ],
     "visit_frequency": [(2, 4), (3, 1)],
     "visit_frequency_total": [(2, 4, None), (3, 1, None), (None, None, 5)],
-    "daily_revenue": [(date(2024, 1, 15), 500), (date(2024, 2, 1), 0), (date(2024, 2, 13), 2000), (date(2024, 2, 14), 2000)],
+    "daily_revenue": [
+        (date(2024, 1, 15), 500), (date(2024, 2, 1), 0), (date(2024, 2, 13), 2000), (date(2024, 2, 14), 2000)
+    ],
     "daily_visits": [
         (date(2024, 1, 15), 1, 0, 1),
         (date(2024, 2, 1), 2, 1, 3),
@@ -162,7 +169,8 @@ def test_settings_decide_window_threshold_and_cashiers(spark, hospital_dir):
 
 
 @pytest.mark.parametrize(
-    "change", [{"window_days": -1}, {"cashiers": (1, 8)}, {"cashiers": "18"}, {"as_of": datetime.now(timezone.utc)}]
+    "change",
+    [{"window_days": -1}, {"cashiers": (1, 8)}, {"cashiers": "18"}, {"as_of": datetime.now(timezone.utc)}],
 )
 def test_unusable_settings_are_refused(change):
     with pytest.raises(ValueError):
@@ -193,7 +201,9 @@ def test_filters_and_columns_reach_the_scan(spark, hospital_dir):
 
 def test_csv_bundle_reads_back_like_parquet(spark, awkward_dir, tmp_path):
     tables = read_billing_tables(spark, awkward_dir)
-    as_parquet, as_csv = (write_report_bundle(tables, DEFAULT_SETTINGS, tmp_path / kind, kind) for kind in ("parquet", "csv"))
+    as_parquet, as_csv = (
+        write_report_bundle(tables, DEFAULT_SETTINGS, tmp_path / kind, kind) for kind in ("parquet", "csv")
+    )
     assert bag(report_cells(as_csv)) == bag(report_cells(as_parquet))
     assert as_csv.properties["window"] == {"first": "2024-01-15", "last": "2024-02-14"}
 

@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import run_sql
 from wardledger.analytics import queries
+from wardledger.catalog import plain_sql
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -15,14 +16,11 @@ def data_dir(request):
 
 
 def test_patient_estimates_are_within_five_percent(spark, data_dir):
-    exact_counts = """
-        SELECT service_id, date_trunc('month', order_date)::DATE AS month_start, count(*), count(DISTINCT patient_id),
-               count(DISTINCT patient_id) FILTER (amount_paid < full_price)
-        FROM order_entries WHERE voided = 0 AND service_id IS NOT NULL AND order_date IS NOT NULL
-        GROUP BY CUBE (service_id, month_start) HAVING count(*) > 0
-    """
-    exact = {row[:2]: row[2:] for row in run_sql(exact_counts, data_dir)[1]}
-    grains = {(False, False): "service_month", (False, True): "service", (True, False): "month", (True, True): "all"}
+    _, exact_rows = run_sql(plain_sql("exact_patients_per_service"), data_dir)
+    exact = {row[:2]: row[2:] for row in exact_rows}
+    grains = {
+        (False, False): "service_month", (False, True): "service", (True, False): "month", (True, True): "all"
+    }
     found = queries.approx_patients_per_service(spark, data_dir).collect()
     assert len(found) == len(exact)
     for grain, service_id, month_start, lines, *estimates in found:
@@ -33,13 +31,7 @@ def test_patient_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_cost_quantiles_are_real_costs_of_nearly_the_right_rank(spark, data_dir):
-    sorted_costs = """
-        SELECT date_trunc('month', day)::DATE, list(cost ORDER BY cost)
-        FROM (SELECT order_date::DATE AS day, sum(full_price) AS cost FROM order_entries
-              WHERE voided = 0 AND patient_id IS NOT NULL GROUP BY patient_id, day)
-        WHERE day IS NOT NULL AND cost IS NOT NULL GROUP BY ALL
-    """
-    months = dict(run_sql(sorted_costs, data_dir)[1])
+    months = dict(run_sql(plain_sql("sorted_visit_costs"), data_dir)[1])
     found = queries.approx_visit_cost_quantiles(spark, data_dir).collect()
     assert len(found) == len(months)
     for month_start, visits, least, *quantiles, greatest in found:

@@ -34,9 +34,14 @@ WEDNESDAY = datetime(2024, 2, 7, 12)
 
 
 def test_conform_converts_types_and_ignores_other_columns(spark):
-    rows = spark.sql("SELECT 1 AS clerk, '7' AS PATIENT_ID, 0Y AS voided, TIMESTAMP '2017-10-15 00:30:00.5Z' AS date_created")
+    rows = spark.sql(
+        "SELECT 1 AS clerk, '7' AS PATIENT_ID, 0Y AS voided, "
+        "TIMESTAMP '2017-10-15 00:30:00.5Z' AS date_created"
+    )
     conformed = conform(rows, "patient")
-    assert conformed.dtypes == [("patient_id", "bigint"), ("voided", "int"), ("date_created", "timestamp_ntz")]
+    assert conformed.dtypes == [
+        ("patient_id", "bigint"), ("voided", "int"), ("date_created", "timestamp_ntz")
+    ]
     assert rows_of(conformed) == [(7, 0, datetime(2017, 10, 15, 0, 30, 0, 500000))]
 
 
@@ -73,6 +78,14 @@ def test_writing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_table_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "numbers.parquet"))
+    with pytest.raises(FileExistsError, match="numbers.parquet"):
+        write_dataset({"numbers": spark.range(1)}, tmp_path)
+    assert spark.read.parquet(str(tmp_path / "numbers.parquet")).count() == 3
+    assert not (tmp_path / "_manifest.json").exists()
+
+
 def test_routed_tables_keep_their_own_columns_even_when_empty(spark, tmp_path):
     rows = spark.range(5).withColumns({"kind": F.lit("some"), "twice": F.col("id") * 2})
     columns = {"some": ["id"], "none": ["twice"]}
@@ -91,7 +104,9 @@ def test_routed_tables_keep_their_own_columns_even_when_empty(spark, tmp_path):
 def test_the_eighth_backup_replaces_the_first(spark, tmp_path):
     for run in range(8):
         rotate_snapshot({"numbers": spark.range(7 - run)}, tmp_path, WEDNESDAY + timedelta(days=run))
-    slots = [(slot.properties["slot"], slot.table("numbers").count()) for slot in list_datasets(spark, tmp_path)]
+    slots = [
+        (slot.properties["slot"], slot.table("numbers").count()) for slot in list_datasets(spark, tmp_path)
+    ]
     assert len(slots) == 7 and slots[0] == ("Thursday", 6) and slots[-1] == ("Wednesday", 0)
 
 
@@ -100,7 +115,9 @@ def test_a_failed_backup_is_recorded_and_never_chosen(spark, tmp_path):
     rotate_snapshot({"numbers": spark.range(2)}, tmp_path, WEDNESDAY + timedelta(days=6))
     unreadable = spark.range(1).where(F.raise_error("connection lost").isNull())
     with pytest.raises(PySparkException):
-        rotate_snapshot({"numbers": spark.range(3), "others": unreadable}, tmp_path, WEDNESDAY + timedelta(days=7))
+        rotate_snapshot(
+            {"numbers": spark.range(3), "others": unreadable}, tmp_path, WEDNESDAY + timedelta(days=7)
+        )
 
     manifest = json.loads((tmp_path / "Wednesday" / "_manifest.json").read_text())
     assert manifest["state"] == "failed" and "connection lost" in manifest["error"]
@@ -119,11 +136,17 @@ def test_a_blocked_destination_does_not_hold_back_another(spark, tmp_path):
     source = write_dataset({"numbers": spark.range(3)}, tmp_path / "source")
     write_dataset({"numbers": spark.range(9), "older": spark.range(1)}, tmp_path / "copy")
     (tmp_path / "file").touch()
-    places = {"blocked": tmp_path / "file" / "below", "itself": tmp_path / "copy" / ".." / "source", "open": tmp_path / "copy"}
+    places = {
+        "blocked": tmp_path / "file" / "below",
+        "itself": tmp_path / "copy" / ".." / "source",
+        "open": tmp_path / "copy",
+    }
     transfers = publish_dataset(spark, source.folder, places)
 
     assert [transfer.status for transfer in transfers.values()] == ["failed", "failed", "sent"]
-    assert_same_tables(open_dataset(spark, tmp_path / "copy").tables(), open_dataset(spark, source.folder).tables())
+    assert_same_tables(
+        open_dataset(spark, tmp_path / "copy").tables(), open_dataset(spark, source.folder).tables()
+    )
     record = json.loads((tmp_path / "source" / "_transfers.json").read_text())
     assert "not a directory" in record["blocked"]["error"] and record["open"]["row_counts"] == {"numbers": 3}
 
@@ -181,6 +204,18 @@ def test_an_upsert_that_fails_changes_nothing(spark, tmp_path):
     assert sorted(rows_of(table.read())) == [(0, 1), (1, 1)]
 
 
+def test_a_step_that_dies_while_it_is_announced_leaves_the_table_readable(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    for number in range(2):
+        table.upsert(spark.range(number, number + 1), f"step-{number}")
+    # Made up for the test: what the third step leaves when it dies halfway through its record.
+    (tmp_path / "._begun-0.json.crc").unlink()
+    (tmp_path / "_begun-0.json").write_text('{"step": 2, "lab')
+    assert table.read().count() == 2
+    assert table.upsert(spark.range(2, 3), "step-2")
+    assert table.read().count() == 3
+
+
 def test_a_temporary_folder_lies_in_the_shared_folder_and_goes_away(spark):
     with temporary_folder(spark, "test") as folder:
         parent, name = folder.rsplit("/", 1)
@@ -190,6 +225,8 @@ def test_a_temporary_folder_lies_in_the_shared_folder_and_goes_away(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(cluster)

@@ -59,7 +59,10 @@ def interrupted_runs(spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(UpsertTable, "upsert", upsert_and_stop_once)
-        return {name: pool.submit(run_in_three_deliveries, spark, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+        return {
+            name: pool.submit(run_in_three_deliveries, spark, name, tmp_path_factory.mktemp(name))
+            for name in STREAMS
+        }
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -87,7 +90,8 @@ def test_a_receipt_clears_its_day_before_or_after_the_lines(spark, tmp_path):
     deliver(tmp_path, "receipts", "first", [(3, None, datetime(2024, 2, 1, 1))])
     assert listed() == [1, 2]
     deliver(tmp_path, "order_entries", "second", [line(9, patient_id=3)])
-    deliver(tmp_path, "receipts", "second", [(1, "A-1", datetime(2024, 2, 1, 23)), (2, "A-2", datetime(2024, 2, 2))])
+    late_receipts = [(1, "A-1", datetime(2024, 2, 1, 23)), (2, "A-2", datetime(2024, 2, 2))]
+    deliver(tmp_path, "receipts", "second", late_receipts)
     assert listed() == [2]
 
 
@@ -97,14 +101,17 @@ def test_a_resent_receipt_is_stored_once_and_an_undated_one_is_quarantined(spark
         deliver(tmp_path, "receipts", delivery, [(None, None, paid), (delivery, "A-1", None)])
         stored = queries.stream_receipt_ingest(spark, tmp_path, output_dir=str(tmp_path / "job"))
     assert rows_of(stored) == [(None, None, paid, paid.date())]
-    assert sorted(rows_of(spark.read.parquet(str(tmp_path / "job" / "quarantine")))) == [(0, "A-1", None), (1, "A-1", None)]
+    quarantined = spark.read.parquet(str(tmp_path / "job" / "quarantine"))
+    assert sorted(rows_of(quarantined)) == [(0, "A-1", None), (1, "A-1", None)]
 
 
 def test_a_running_job_takes_in_new_files_in_bounded_batches(spark, tmp_path):
     for name in ("first", "second"):
         deliver(tmp_path, "order_entries", name, [line(8)])
     lines = read_stream(spark, tmp_path, "order_entries", batch_bytes=1)
-    live = billing.daily_revenue(lines, DEFAULT_SETTINGS, StreamJob(str(tmp_path / "job"), interval="100 milliseconds"))
+    live = billing.daily_revenue(
+        lines, DEFAULT_SETTINGS, StreamJob(str(tmp_path / "job"), interval="100 milliseconds")
+    )
     try:
         (query,) = live.queries
         query.processAllAvailable()

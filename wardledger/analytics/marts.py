@@ -49,8 +49,8 @@ def write_billing_facts(tables: BillingTables, settings: ReportSettings, folder:
     """Store `billing_facts` with a folder per order month, in place of an earlier table, and return it."""
     with temporary_folder(tables["order_entries"].sparkSession, "facts") as scratch:
         facts = {FACTS: billing_facts(tables, settings, scratch)}
-        stored = write_dataset(facts, folder, {"as_of": settings.as_of}, partition_by={FACTS: ["month_start"]})
-    return stored.table(FACTS)
+        by_month = {FACTS: ["month_start"]}
+        return write_dataset(facts, folder, {"as_of": settings.as_of}, partition_by=by_month).table(FACTS)
 
 
 def revenue_cube(tables: BillingTables, settings: ReportSettings) -> DataFrame:

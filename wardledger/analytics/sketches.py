@@ -61,7 +61,12 @@ def visit_cost_quantiles(order_entries: DataFrame, accuracy: int = 10_000) -> Da
     return (
         costs.join(monthly_marks, "month_start")
         .groupBy("month_start")
-        .agg(F.count("*").alias("visits"), F.min("cost").alias("min_cost"), *quantiles, F.max("cost").alias("max_cost"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.min("cost").alias("min_cost"),
+            *quantiles,
+            F.max("cost").alias("max_cost"),
+        )
     )
 
 

@@ -37,7 +37,9 @@ def registration_counts_backfill(patient: DataFrame, settings: ReportSettings, d
     shares = daily.withColumn("report_date", F.explode(F.sequence("day", F.date_add("day", 365))))
     starts = {f"this_{unit}": period_start("report_date", unit) for unit in ("year", "month", "week")}
     starts["today"] = F.col("report_date")
-    counts = [_total("total_registrations", F.col("day") >= start).alias(name) for name, start in starts.items()]
+    counts = [
+        _total("total_registrations", F.col("day") >= start).alias(name) for name, start in starts.items()
+    ]
     return _per_date(shares, "report_date", first, last, *counts)
 
 
@@ -50,7 +52,8 @@ def returning_patients_backfill(receipts: DataFrame, settings: ReportSettings, d
     """
     first, last, reach = settings.days_ago(dates - 1), settings.today, settings.window_days
     visits = (
-        receipts.where(F.col("patient_id").isNotNull() & on_dates("payment_stamp", first - timedelta(reach), last))
+        receipts.dropna(subset="patient_id")
+        .where(on_dates("payment_stamp", first - timedelta(days=reach), last))
         .groupBy("patient_id", day_of("payment_stamp").alias("day"))
         .agg(F.count("*").alias("rows"), F.count("receipt_number").alias("numbered"))
     )
@@ -68,10 +71,12 @@ def returning_patients_backfill(receipts: DataFrame, settings: ReportSettings, d
         "returning_by_rows": last_but_one("rows"),
         "returning_by_numbers": last_but_one("numbered"),
     }
+    # The last report date whose window holds each anchor, or null if that has already passed.
+    expiries = {name: F.when(F.datediff(day, name) <= reach, F.date_add(name, reach)) for name in anchors}
     eve_of_next_visit = F.date_sub(F.lead(day).over(in_order), 1)
     stretches = (
         visits.withColumns({**anchors, "until": F.least(eve_of_next_visit, F.date_add(day, reach))})
-        .withColumns({name: F.when(F.datediff(day, name) <= reach, F.date_add(name, reach)) for name in anchors})
+        .withColumns(expiries)
         .groupBy("day", "until", *anchors)
         .agg(F.count("*").alias("patients"))
         .withColumn("report_date", F.explode(F.sequence("day", "until")))
@@ -133,11 +138,12 @@ def payer_segment_transitions(order_entries: DataFrame, settings: ReportSettings
     """How many patients go from each payer segment to each other, or ``absent``, in the very next month."""
     in_order = Window.partitionBy("patient_id").orderBy("month_start")
     comes_next_month = F.lead("month_start").over(in_order) == F.add_months("month_start", 1)
+    next_segment = F.when(comes_next_month, F.lead("segment").over(in_order)).otherwise("absent")
     return (
         order_entries.dropna(subset=["patient_id", "order_date"])
         .groupBy("patient_id", period_start("order_date", "month").alias("month_start"))
         .agg(payer_segment(settings.paying_threshold).alias("segment"))
-        .withColumn("next_segment", F.when(comes_next_month, F.lead("segment").over(in_order)).otherwise("absent"))
+        .withColumn("next_segment", next_segment)
         .groupBy("month_start", "segment", "next_segment")
         .agg(F.count("*").alias("patients"))
     )

@@ -23,11 +23,16 @@ from wardledger.sources.tables import BillingTables
 
 def visit_days(receipts: DataFrame) -> DataFrame:
     """One row per identified patient and ``day`` with a payment, with its ``receipt_rows``."""
-    dated = receipts.where(F.col("patient_id").isNotNull() & F.col("payment_stamp").isNotNull())
-    return dated.groupBy("patient_id", day_of("payment_stamp").alias("day")).agg(F.count("*").alias("receipt_rows"))
+    return (
+        receipts.dropna(subset=["patient_id", "payment_stamp"])
+        .groupBy("patient_id", day_of("payment_stamp").alias("day"))
+        .agg(F.count("*").alias("receipt_rows"))
+    )
 
 
-def visit_sessions(order_entries: DataFrame, receipts: DataFrame, gap: timedelta = timedelta(hours=6)) -> DataFrame:
+def visit_sessions(
+    order_entries: DataFrame, receipts: DataFrame, gap: timedelta = timedelta(hours=6)
+) -> DataFrame:
     """A patient's live lines and receipts grouped into visits, which a pause longer than ``gap`` ends."""
     events = union_all(
         [
@@ -65,7 +70,7 @@ def care_episodes(receipts: DataFrame, days: int = 30) -> DataFrame:
         return F.struct((index + 1).alias("episode_no"), start.alias("start_date"), covered.alias("covered"))
 
     starts = F.aggregate("visits.day", F.array().cast("array<date>"), add_if_opening)
-    receipt_rows = F.aggregate("covered.receipt_rows", F.lit(0).cast("long"), lambda total, rows: total + rows)
+    receipt_rows = F.aggregate("covered.receipt_rows", F.lit(0).cast("long"), lambda seen, rows: seen + rows)
     return (
         visit_days(receipts)
         .groupBy("patient_id")
@@ -85,9 +90,10 @@ def care_episodes(receipts: DataFrame, days: int = 30) -> DataFrame:
 def return_intervals(tables: BillingTables, settings: ReportSettings) -> DataFrame:
     """The days between a known patient's successive visit dates, by child or adult band and gender."""
     in_order = Window.partitionBy("patient_id").orderBy("day")
+    days_since_last = F.datediff("day", F.lag("day").over(in_order))
     gaps = (
         visit_days(tables["receipts"])
-        .withColumns({"gap": F.datediff("day", F.lag("day").over(in_order)), "visit_no": F.row_number().over(in_order)})
+        .withColumns({"gap": days_since_last, "visit_no": F.row_number().over(in_order)})
         .where(F.col("visit_no") > 1)
     )
     group = ["age_category", "gender"]
@@ -129,13 +135,16 @@ def retention_cohorts(patient: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def match_receipts(order_entries: DataFrame, receipts: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
+def match_receipts(
+    order_entries: DataFrame, receipts: DataFrame, within: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """Every live line with the patient's first receipt at or after it, if one comes ``within`` that time.
 
     Between receipts of the same moment the smallest number counts. One receipt can settle many lines.
     """
     lines = order_entries.where(is_live()).select("patient_id", "service_id", "order_date", "full_price")
-    payments = receipts.groupBy("patient_id", "payment_stamp").agg(F.min("receipt_number").alias("receipt_number"))
+    moments = receipts.groupBy("patient_id", "payment_stamp")
+    payments = moments.agg(F.min("receipt_number").alias("receipt_number"))
     return join_next(lines, payments, "patient_id", "order_date", "payment_stamp", within).select(
         *lines.columns,
         "receipt_number",

@@ -13,18 +13,28 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("reports", "plans", "sources", "dumps", "audits", "analytics", "models", "streaming", "drilldowns")
+PACKAGES = (
+    "reports",
+    "plans",
+    "sources",
+    "dumps",
+    "audits",
+    "analytics",
+    "models",
+    "streaming",
+    "drilldowns",
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every named query, package by package."""
-    modules = [import_module(f"wardledger.{package}.queries") for package in PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    queries = {}
+    for package in PACKAGES:
+        module = import_module(f"wardledger.{package}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                queries[name] = function
+    return queries
 
 
 def sql_files() -> dict[str, Path]:

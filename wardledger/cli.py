@@ -1,10 +1,10 @@
 """The command line: one subcommand for each scheduled job, and one to run any named query."""
 
-import argparse
 import inspect
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,17 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.catalog import named_queries
 from wardledger.dumps.catalog import PICK_RULES
+from wardledger.dumps.export import export_dump
 from wardledger.dumps.folders import land_backup_folders
 from wardledger.plans.backup import run_nightly_backup
-from wardledger.plans.report import DailyLocations, run_daily_chain, run_report
-from wardledger.plans.site_reports import run_site_reports
+from wardledger.plans.daily import DailyLocations, run_daily_chain
+from wardledger.plans.report import run_report
+from wardledger.plans.site_reports import run_folder_reports, run_site_reports
 from wardledger.session import build_session
 from wardledger.settings import ReportSettings
 from wardledger.sources.database import Database, read_database
+from wardledger.sources.datasets import FORMAT_OPTIONS, open_dataset
+from wardledger.sources.publishing import replicate
 from wardledger.sources.tables import read_backup_tables, read_billing_tables
 
 log = logging.getLogger(__name__)
 
+SOURCE_HELP = "folder of billing tables, or a jdbc: address"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 0 only if all of it succeeded."""
@@ -36,9 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardledger").setLevel(logging.INFO)
     try:
-        settings = ReportSettings(
-            arguments.as_of, arguments.window_days, arguments.paying_threshold, tuple(arguments.cashiers), arguments.currency
-        )
+        settings = _settings(arguments)
         arguments.run(build_session(arguments.master), arguments, settings)
     except Exception:
         log.exception("%s failed", arguments.command)
@@ -46,42 +50,50 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _source(spark: SparkSession, arguments: argparse.Namespace) -> Mapping[str, DataFrame]:
-    if not arguments.source.startswith("jdbc:"):
-        return read_billing_tables(spark, arguments.source)
-    properties = json.loads(arguments.connection_file.read_text()) if arguments.connection_file else {}
-    return read_database(spark, Database(arguments.source, properties))
-
-
-def _backup(spark: SparkSession, arguments: argparse.Namespace, settings: ReportSettings) -> None:
+def _backup(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
     """Store a database in today's weekday slot and copy the slot to a second location."""
     run_nightly_backup(_source(spark, arguments), arguments.backups, arguments.replica, settings.as_of)
 
 
-def _report(spark: SparkSession, arguments: argparse.Namespace, settings: ReportSettings) -> None:
+def _report(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
     """Write the management report on a folder of billing tables and copy it to a second location."""
     tables = read_billing_tables(spark, arguments.tables, arguments.collation)
     run_report(tables, arguments.output, arguments.replica, settings, arguments.format)
 
 
-def _daily(spark: SparkSession, arguments: argparse.Namespace, settings: ReportSettings) -> None:
+def _daily(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
     """Back up, restore, report and publish. Run it again with the same --as-of to resume."""
-    locations = DailyLocations(arguments.backups, arguments.work, arguments.published)
+    locations = DailyLocations(
+        arguments.backups, arguments.work, arguments.published, backup_replica=arguments.backup_replica
+    )
     run_daily_chain(_source(spark, arguments), locations, settings, arguments.format)
 
 
-def _land_dumps(spark: SparkSession, arguments: argparse.Namespace, settings: ReportSettings) -> None:
-    """Turn backup folders (<folders>/<site_id>/<file>) into the tables backup_files and dump_lines."""
+def _land_dumps(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
+    """Turn the sites' backup folders into the tables backup_files and dump_lines."""
     land_backup_folders(spark, arguments.folders, arguments.tables, {"as_of": settings.as_of})
 
 
-def _site_reports(spark: SparkSession, arguments: argparse.Namespace, settings: ReportSettings) -> None:
-    """Restore one landed dump per site and publish every site's report."""
-    files, lines = read_backup_tables(spark, arguments.tables)
-    run_site_reports(files, lines, arguments.work, arguments.replica, settings, arguments.pick, arguments.format)
+def _site_reports(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
+    """Restore one dump per site and publish every site's report."""
+    job = (arguments.work, arguments.replica, settings, arguments.pick, arguments.format)
+    if arguments.from_folders:
+        run_folder_reports(spark, arguments.dumps, *job)
+    else:
+        run_site_reports(*read_backup_tables(spark, arguments.dumps), *job)
+
+
+def _export_dump(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
+    """Write a database as a gzipped SQL dump."""
+    export_dump(_source(spark, arguments), arguments.output, settings.as_of)
+
+
+def _publish(spark: SparkSession, arguments: Namespace, _: ReportSettings) -> None:
+    """Copy a finished backup or report to another location, say after a transfer has failed."""
+    replicate(open_dataset(spark, arguments.stored), arguments.replica)
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace, settings: ReportSettings) -> None:
+def _query(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
     """Run a named query, and show its first rows or save all of them."""
     query = named_queries()[arguments.name]
     offered = {"settings": settings, "output_dir": arguments.output_dir}
@@ -93,43 +105,73 @@ def _query(spark: SparkSession, arguments: argparse.Namespace, settings: ReportS
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    now = datetime.now().replace(microsecond=0)
-    common.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    common.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="report time (default: now)")
-    common.add_argument("--window-days", type=int, default=ReportSettings.window_days)
-    common.add_argument("--paying-threshold", type=Decimal, default=ReportSettings.paying_threshold)
-    common.add_argument("--cashiers", nargs="+", default=ReportSettings.cashiers)
-    common.add_argument("--currency", default=ReportSettings.currency)
-
-    parser = argparse.ArgumentParser(prog="wardledger", description="Hospital billing jobs on Apache Spark.")
-    subcommands = parser.add_subparsers(dest="command", required=True)
-    subcommands.add_parser("list", help="List the named queries.")
-    jobs = {
-        "backup": (_backup, ["source", "backups", "replica"]),
-        "report": (_report, ["tables", "output", "replica"]),
-        "daily": (_daily, ["source", "backups", "work", "published"]),
-        "land-dumps": (_land_dumps, ["folders", "tables"]),
-        "site-reports": (_site_reports, ["tables", "work", "replica"]),
-        "query": (_query, []),
-    }
-    commands = {}
-    for name, (run, places) in jobs.items():
-        commands[name] = subcommands.add_parser(name, parents=[common], help=run.__doc__, description=run.__doc__)
-        commands[name].set_defaults(run=run)
-        for place in places:
-            meaning = "folder of billing tables, or a jdbc: address" if place == "source" else "folder"
-            commands[name].add_argument(place, help=meaning)
-
-    for name in ("backup", "daily"):
-        commands[name].add_argument("--connection-file", type=Path, help="JSON file with user, password, ...")
-    for name in ("report", "daily", "site-reports"):
-        commands[name].add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    commands["report"].add_argument("--collation", help="such as UNICODE_CI_AI, to ignore case and accents")
-    commands["site-reports"].add_argument("--pick", choices=PICK_RULES, default="time_complete")
-    commands["query"].add_argument("name", choices=named_queries(), metavar="name")
-    commands["query"].add_argument("tables", help="folder")
-    commands["query"].add_argument("--output-dir", help="where a query that stores tables keeps them")
-    commands["query"].add_argument("--save", help="new folder for the result, as Parquet")
+def _source(spark: SparkSession, arguments: Namespace) -> Mapping[str, DataFrame]:
+    if not arguments.source.startswith("jdbc:"):
+        return read_billing_tables(spark, arguments.source)
+    properties = json.loads(arguments.connection_file.read_text()) if arguments.connection_file else {}
+    return read_database(spark, Database(arguments.source, properties, arguments.connections))
+
+
+def _settings(arguments: Namespace) -> ReportSettings:
+    return ReportSettings(
+        as_of=arguments.as_of,
+        window_days=arguments.window_days,
+        paying_threshold=arguments.paying_threshold,
+        cashiers=tuple(arguments.cashiers),
+        currency=arguments.currency,
+    )
+
+
+def _common_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    add, now = options.add_argument, datetime.now().replace(microsecond=0)
+    add("--master", help="Spark master; leave it out under spark-submit")
+    add("--as-of", type=datetime.fromisoformat, default=now, help="time of the run (default: now)")
+    add("--window-days", type=int, default=ReportSettings.window_days, help="how far reports look back")
+    add("--paying-threshold", type=Decimal, default=ReportSettings.paying_threshold, help="least paying bill")
+    add("--cashiers", nargs="+", default=ReportSettings.cashiers, help="cashiers in the daily money trend")
+    add("--currency", default=ReportSettings.currency, help="code printed before amounts")
+    return options
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wardledger", description="Hospital billing jobs on Apache Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the named queries.")
+
+    def command(name: str, run: Callable[..., None], **places: str) -> ArgumentParser:
+        added = commands.add_parser(name, parents=[_common_options()], help=run.__doc__)
+        added.description = run.__doc__
+        added.set_defaults(run=run)
+        for place, meaning in places.items():
+            added.add_argument(place, help=meaning)
+        return added
+
+    slots, work, copy = "folder of the weekday slots", "folder for working tables", "second location"
+    backup = command("backup", _backup, source=SOURCE_HELP, backups=slots, replica=copy)
+    export = command("export-dump", _export_dump, source=SOURCE_HELP, output="folder for the dump")
+    command("publish", _publish, stored="folder of a backup or report", replica=copy)
+    command("land-dumps", _land_dumps, folders="holds <site_id>/<file>", tables="folder for the two tables")
+
+    report = command("report", _report, tables="billing tables", output="folder for the report", replica=copy)
+    report.add_argument("--collation", help="such as UNICODE_CI_AI, to ignore case and accents")
+
+    daily = command("daily", _daily, source=SOURCE_HELP, backups=slots, work=work, published="report folder")
+    daily.add_argument("--backup-replica", help="second location for the backup")
+
+    sites = command("site-reports", _site_reports, dumps="tables from land-dumps", work=work, replica=copy)
+    sites.add_argument("--from-folders", action="store_true", help="dumps holds <site_id>/<file> instead")
+    sites.add_argument("--pick", choices=PICK_RULES, default="time_complete", help="which dump to use")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=named_queries(), metavar="name", help="as shown by the list command")
+    query.add_argument("tables", help="folder of tables")
+    query.add_argument("--output-dir", help="where a query that stores tables keeps them")
+    query.add_argument("--save", help="new folder for the result, as Parquet")
+
+    for reader in (backup, export, daily):
+        reader.add_argument("--connection-file", type=Path, help="JSON file with user, password, ...")
+        reader.add_argument("--connections", type=int, default=Database.slices, help="per database table")
+    for reporter in (report, daily, sites):
+        reporter.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the report")
     return parser

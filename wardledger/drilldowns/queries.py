@@ -21,34 +21,46 @@ def live_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_entries").where(billing.is_live())
 
 
-def window_receipts(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def window_receipts(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The receipts that the visit reports use."""
     return visits.recent_receipts(read_billing_tables(spark, data_dir), settings)
 
 
-def recent_registrations(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def recent_registrations(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The registrations of the rolling window, which the age breakdown uses."""
     return read_table(spark, data_dir, "patient").where(periods.rolling_window("date_created", settings))
 
 
-def registrations_this_month(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def registrations_this_month(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The live registrations that count for this month, those dated in the future included."""
     this_month = periods.since_period_start("date_created", settings, "month")
     return read_table(spark, data_dir, "patient").where(billing.is_live() & this_month)
 
 
-def registrations_today(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def registrations_today(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The live registrations of the report date."""
     today = periods.same_day("date_created", settings)
     return read_table(spark, data_dir, "patient").where(billing.is_live() & today)
 
 
-def listed_cashier_lines(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def listed_cashier_lines(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The order lines of the cashiers who make up the money trend."""
     return read_table(spark, data_dir, "order_entries").where(revenue.by_listed_cashier(settings))
 
 
-def receipts_of_returners(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def receipts_of_returners(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The window's receipts of the identified patients who have more than one."""
     recent = window_receipts(spark, data_dir, settings)
     return lookup(recent, visits.repeat_visitors(recent), ["patient_id"], "semi")
@@ -67,7 +79,9 @@ def patient_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # Rows with what the report adds to them.
 
 
-def flagged_order_lines(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def flagged_order_lines(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every order line with whether it is paying, free and underpaid."""
     flags = billing.payment_flags(settings.paying_threshold)
     return read_table(spark, data_dir, "order_entries").withColumns(flags)
@@ -92,12 +106,16 @@ def expected_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_with_tariffs(spark, data_dir).withColumns(amounts)
 
 
-def patient_demographics(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def patient_demographics(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The patients that have a person, with gender and age."""
     return joins.patient_demographics(read_billing_tables(spark, data_dir), settings.today)
 
 
-def lines_with_demographics(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def lines_with_demographics(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The live lines that reach the revenue by age, with the patient's gender and age."""
     lines = live_order_lines(spark, data_dir).select("patient_id", "service_id", "order_date", "amount_paid")
     patients = patient_demographics(spark, data_dir, settings).drop("date_created")
@@ -106,16 +124,21 @@ def lines_with_demographics(spark: SparkSession, data_dir: str, settings: Report
 
 def person_ages(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every person with their completed years on the report date."""
-    return read_table(spark, data_dir, "person").withColumn("age", ages.age_years("birthdate", settings.today))
+    age = ages.age_years("birthdate", settings.today)
+    return read_table(spark, data_dir, "person").withColumn("age", age)
 
 
 def registration_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registration with the first date of its year, month and week."""
-    starts = {f"{unit}_start": periods.period_start("date_created", unit) for unit in ("year", "month", "week")}
+    starts = {
+        f"{unit}_start": periods.period_start("date_created", unit) for unit in ("year", "month", "week")
+    }
     return read_table(spark, data_dir, "patient").withColumns(starts)
 
 
-def printed_price_list(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def printed_price_list(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The live tariffs with their prices written out as the report writes money."""
     tariffs = joins.live_tariffs(read_billing_tables(spark, data_dir))
     return tariffs.withColumn("printed_price", display.format_money("price", settings.currency))
@@ -124,7 +147,9 @@ def printed_price_list(spark: SparkSession, data_dir: str, settings: ReportSetti
 # Figures per patient, service and day.
 
 
-def line_kind_counts(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def line_kind_counts(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """One row with the number of all, live, paying, free and underpaid order lines."""
     kinds = {
         "all_lines": F.lit(True),
@@ -137,12 +162,17 @@ def line_kind_counts(spark: SparkSession, data_dir: str, settings: ReportSetting
     return read_table(spark, data_dir, "order_entries").agg(*counts)
 
 
-def line_kind_metrics(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def line_kind_metrics(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """`line_kind_counts` as labelled rows."""
-    return with_display_headers(line_kind_counts(spark, data_dir, settings)).unpivot([], None, "metric", "count")
+    counts = line_kind_counts(spark, data_dir, settings)
+    return with_display_headers(counts).unpivot([], None, "metric", "count")
 
 
-def line_kinds_per_patient(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def line_kinds_per_patient(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each patient's paying and free lines, which decide the payer segment."""
     per_patient = read_table(spark, data_dir, "order_entries").groupBy("patient_id")
     return per_patient.agg(
@@ -193,7 +223,8 @@ def usage_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every service with its live lines, 0 for those that no report shows since nobody ordered them."""
-    used = read_table(spark, data_dir, "services").join(usage_per_service(spark, data_dir), "service_id", "left")
+    catalogue = read_table(spark, data_dir, "services")
+    used = catalogue.join(usage_per_service(spark, data_dir), "service_id", "left")
     return used.select("service_id", "name", billing.zero_if_null("order_lines").alias("order_lines"))
 
 
@@ -236,7 +267,9 @@ def billing_per_cashier(spark: SparkSession, data_dir: str) -> DataFrame:
 # Figures on the calendar.
 
 
-def rows_after_report_time(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def rows_after_report_time(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per dated table: the report time, its latest row, and how many rows lie after the report time."""
     tables, now = read_billing_tables(spark, data_dir), periods.wall_clock(settings.as_of)
     times = {"patient": "date_created", "order_entries": "created_at", "receipts": "payment_stamp"}
@@ -251,7 +284,9 @@ def rows_after_report_time(spark: SparkSession, data_dir: str, settings: ReportS
     )
 
 
-def receipts_per_look_back(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def receipts_per_look_back(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The receipts of the 1, 7, 30 and 90 days before the report time, to judge the window's length by."""
     now, paid = periods.wall_clock(settings.as_of), F.col("payment_stamp")
     windows = {days: paid.between(now - F.make_dt_interval(F.lit(days)), now) for days in (1, 7, 30, 90)}
@@ -262,21 +297,28 @@ def receipts_per_look_back(spark: SparkSession, data_dir: str, settings: ReportS
 def registrations_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per year and month number."""
     day = periods.day_of("date_created")
-    months = read_table(spark, data_dir, "patient").groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
-    return months.agg(F.count("*").alias("registrations"))
+    return (
+        read_table(spark, data_dir, "patient")
+        .groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(F.count("*").alias("registrations"))
+    )
 
 
 def lines_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live lines per year and named month, newest first and undated ones last."""
-    months = live_order_lines(spark, data_dir).groupBy(periods.period_start("order_date", "month").alias("start"))
-    newest_first = months.agg(F.count("*").alias("order_lines")).orderBy(F.desc("start"))
-    return newest_first.select(F.year("start").alias("year"), periods.month_name("start").alias("month"), "order_lines")
+    return (
+        live_order_lines(spark, data_dir)
+        .groupBy(periods.period_start("order_date", "month").alias("start"))
+        .agg(F.count("*").alias("order_lines"))
+        .orderBy(F.desc("start"))
+        .select(F.year("start").alias("year"), periods.month_name("start").alias("month"), "order_lines")
+    )
 
 
 def receipts_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts per named month, over all years."""
-    months = read_table(spark, data_dir, "receipts").groupBy(periods.month_name("payment_stamp").alias("month"))
-    return months.agg(F.count("*").alias("receipt_rows"))
+    month = periods.month_name("payment_stamp").alias("month")
+    return read_table(spark, data_dir, "receipts").groupBy(month).agg(F.count("*").alias("receipt_rows"))
 
 
 def receipts_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,33 +335,49 @@ def printed_registration_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # All patients by age, to set the report's recent patients against.
 
 
-def _patients_by_band(spark: SparkSession, data_dir: str, settings: ReportSettings, bands: ages.AgeBands) -> DataFrame:
-    groups = patient_demographics(spark, data_dir, settings).groupBy(bands.label("age").alias("band"), "gender")
-    return groups.agg(F.count("*").alias("patients"))
+def _patients_by_band(
+    spark: SparkSession, data_dir: str, settings: ReportSettings, bands: ages.AgeBands
+) -> DataFrame:
+    return (
+        patient_demographics(spark, data_dir, settings)
+        .groupBy(bands.label("age").alias("band"), "gender")
+        .agg(F.count("*").alias("patients"))
+    )
 
 
-def patients_by_five_year_band(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def patients_by_five_year_band(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """All known patients by gender and the bands of the registration breakdown."""
     return _patients_by_band(spark, data_dir, settings, ages.FIVE_YEAR_BANDS)
 
 
-def patients_by_life_stage(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def patients_by_life_stage(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """All known patients by gender and the bands of the revenue breakdown."""
     return _patients_by_band(spark, data_dir, settings, ages.LIFE_STAGES)
 
 
-def patients_by_child_or_adult(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def patients_by_child_or_adult(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """All known patients by gender and the bands of the returning-patient breakdown."""
     return _patients_by_band(spark, data_dir, settings, ages.CHILD_OR_ADULT)
 
 
-def patient_pyramid(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def patient_pyramid(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """`patients_by_life_stage` from the youngest band to the oldest."""
     youngest_first = display.label_position("band", ages.LIFE_STAGES.labels)
-    return patients_by_life_stage(spark, data_dir, settings).orderBy(youngest_first, F.asc_nulls_last("gender"))
+    patients = patients_by_life_stage(spark, data_dir, settings)
+    return patients.orderBy(youngest_first, F.asc_nulls_last("gender"))
 
 
-def patient_distribution(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def patient_distribution(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """All known patients under the labels of the returning-patient distribution."""
     label = display.compose_label("band", "gender").alias("distribution")
     return patients_by_child_or_adult(spark, data_dir, settings).select(label, "patients")

@@ -38,19 +38,18 @@ def data_lines(dump_lines: DataFrame, tables: Collection[str] | None = None) ->
 
 
 def split_tuples(lines: DataFrame) -> DataFrame:
-    """One row per tuple of `data_lines`, with its ``tuple_no``, and its ``content`` and ``fields`` as written.
+    """One row per tuple of `data_lines`: its ``tuple_no``, and its ``content`` and ``fields`` as written.
 
     ``fault`` is null for a tuple that can be restored, and ``field_count`` for one of the wrong
     length. A line with the fault ``malformed_line`` or ``no_columns`` stays one row, with
     ``tuple_no`` 0. Only such a row keeps ``line_text``; ``line_tuples`` counts a line's tuples.
     """
-    line_fault = F.when(F.array_contains("_tuples", ""), "malformed_line").when(
-        F.col("column_names").isNull(), "no_columns"
-    )
+    is_malformed = F.array_contains("_tuples", "")
+    line_fault = F.when(is_malformed, "malformed_line").when(F.col("column_names").isNull(), "no_columns")
     is_rejected = F.col("fault").isNotNull()
     checked = (
-        lines.withColumn("_tuples", syntax.tuples_of("line_text"))
-        .withColumns({"fault": line_fault, "line_tuples": F.size("_tuples"), "_width": F.size("column_names")})
+        lines.withColumns({"_tuples": syntax.tuples_of("line_text"), "_width": F.size("column_names")})
+        .withColumns({"fault": line_fault, "line_tuples": F.size("_tuples")})
         .withColumn("line_text", F.when(is_rejected, F.col("line_text")))
     )
     accepted_tuples = F.when(~is_rejected, F.col("_tuples"))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,18 +27,56 @@ class LogisticModel:
 
     def probability(self, features: Mapping[str, Column]) -> Column:
         """The probability of the outcome. Six decimals hide the noise of adding floats in varying order."""
-        log_odds = sum((features[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        terms = [features[name] * weight for name, weight in self.weights.items()]
+        log_odds = sum(terms, F.lit(self.intercept))
         return F.round(1 / (1 + F.exp(-log_odds)), 6)
 
 
+@dataclass(frozen=True)
+class Predictions:
+    """A model's answers beside what really happened.
+
+    Attributes:
+        rows: One row per case.
+        outcome: The boolean column that says what happened.
+        probability: The column with the model's answer.
+        baseline: A simple ranking of the cases, which the model has to beat to be worth having.
+    """
+
+    rows: DataFrame
+    outcome: str
+    probability: str
+    baseline: Column
+
+    def quality(self) -> dict[str, float | None]:
+        """How well the probabilities rank and fit the outcomes, beside two baselines.
+
+        The area under the ROC curve is set against that of ``baseline``, and the mean squared error
+        against that of the best constant. A figure that is undefined is None.
+        """
+        label = F.col(self.outcome).cast("double")
+        errors = self.rows.agg(
+            F.count("*").alias("cases"),
+            F.avg((F.col(self.probability) - label) ** 2).alias("mse"),
+            F.var_pop(label).alias("baseline_mse"),
+        ).first()
+        rankings = {"auc": F.col(self.probability), "baseline_auc": self.baseline.cast("double")}
+
+        def area(ranking: str) -> float | None:
+            scores = self.rows.select(rankings[ranking].alias("rawPrediction"), label.alias("label"))
+            return BinaryClassificationEvaluator(numBins=0).evaluate(scores) if errors.baseline_mse else None
+
+        return errors.asDict() | run_together(area, rankings)
+
+
 def train(examples: DataFrame, features: Mapping[str, Column], outcome: str) -> LogisticModel:
     """Fit the boolean ``outcome`` on ``features``, which are never null.
 
     A history too short to hold both outcomes gives a model that says the same for everyone.
     """
-    label = F.col(outcome).cast("double").alias("label")
+    columns = {**features, "label": F.col(outcome).cast("double")}
     with temporary_folder(examples.sparkSession, "training") as scratch:
-        labelled = materialize(examples.withColumns(dict(features)).select(*features, label), "examples", scratch)
+        labelled = materialize(examples.withColumns(columns).select(*columns), "examples", scratch)
         rows, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, rows):
             return LogisticModel(math.log((positives + 1) / (rows - positives + 1)), {})
@@ -48,35 +86,12 @@ def train(examples: DataFrame, features: Mapping[str, Column], outcome: str) ->
     return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
-def quality(predictions: DataFrame, outcome: str, probability: str, baseline: Column) -> dict[str, float | None]:
-    """How well ``probability`` ranks and fits ``outcome``, beside two baselines.
-
-    The area under the ROC curve is set against that of ranking by ``baseline``, and the mean
-    squared error against that of the best constant. A figure that is undefined is None.
-    """
-    label = F.col(outcome).cast("double")
-    errors = predictions.agg(
-        F.count("*").alias("cases"),
-        F.avg((F.col(probability) - label) ** 2).alias("mse"),
-        F.var_pop(label).alias("baseline_mse"),
-    ).first()
-    rankings = {"auc": F.col(probability), "baseline_auc": baseline.cast("double")}
-
-    def area(ranking: str) -> float | None:
-        scores = predictions.select(rankings[ranking].alias("rawPrediction"), label.alias("label"))
-        return BinaryClassificationEvaluator(numBins=0).evaluate(scores) if errors.baseline_mse else None
-
-    return errors.asDict() | run_together(area, rankings)
-
-
-def store_run(
-    model: LogisticModel, predictions: DataFrame, outcome: str, probability: str, baseline: Column, folder: str
-) -> DataFrame:
-    """Store the model, its predictions and their `quality` in ``folder``; return the stored predictions."""
-    stored = write_dataset({"predictions": predictions}, folder, {"model": asdict(model)}).table("predictions")
-    figures = quality(stored, outcome, probability, baseline)
-    write_record(stored.sparkSession, join_path(folder, QUALITY_RECORD), figures)
-    return stored
+def store_run(model: LogisticModel, predictions: Predictions, folder: str) -> DataFrame:
+    """Store the model, its predictions and their quality in ``folder``; return the stored predictions."""
+    run = write_dataset({"predictions": predictions.rows}, folder, {"model": asdict(model)})
+    stored = replace(predictions, rows=run.table("predictions"))
+    write_record(run.spark, join_path(folder, QUALITY_RECORD), stored.quality())
+    return stored.rows
 
 
 def load_model(spark: SparkSession, folder: str) -> LogisticModel:

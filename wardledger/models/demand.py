@@ -9,7 +9,9 @@ from wardledger.settings import ReportSettings
 from wardledger.sources.tables import BillingTables
 
 
-def forecast_demand(tables: BillingTables, settings: ReportSettings, weeks: int = 52, horizon_days: int = 30) -> DataFrame:
+def forecast_demand(
+    tables: BillingTables, settings: ReportSettings, weeks: int = 52, horizon_days: int = 30
+) -> DataFrame:
     """Daily lines and billing per service from the report date on, fitted to the ``weeks`` before it.
 
     The fit is least squares with a level per weekday and one slope, days without lines counting as
@@ -25,13 +27,14 @@ def forecast_demand(tables: BillingTables, settings: ReportSettings, weeks: int
     def half_weeks_from_middle(day: str) -> Column:
         return 2 * F.floor(F.datediff(day_of(day), F.lit(first)) / 7) - (weeks - 1)
 
+    distance = half_weeks_from_middle("order_date")
     per_weekday = (
         tables["order_entries"]
         .where(is_live() & on_dates("order_date", first, settings.days_ago(1)))
         .groupBy("service_id", F.weekday(day_of("order_date")).alias("weekday"))
         .agg(
             F.struct([F.sum(value).alias(name) for name, value in series.items()]).alias("totals"),
-            *[F.sum(value * half_weeks_from_middle("order_date")).alias(name) for name, value in series.items()],
+            *[F.sum(value * distance).alias(name) for name, value in series.items()],
         )
     )
     fits = per_weekday.groupBy("service_id").agg(

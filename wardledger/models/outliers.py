@@ -66,13 +66,14 @@ def billing_patterns(tables: BillingTables) -> DataFrame:
 
 def learn_norms(patterns: DataFrame) -> DataFrame:
     """Per ``trait``, group of ``peers`` and ``label``: how many ``lines`` have it, and its ``surprise``."""
-    traits = [
-        F.struct(F.lit(name).alias("trait"), _peers(name).alias("peers"), F.col(f"{name}_label").alias("label"))
-        for name in PEER_GROUPS
-    ]
+
+    def described(trait: str) -> Column:
+        label = F.col(f"{trait}_label").alias("label")
+        return F.struct(F.lit(trait).alias("trait"), _peers(trait).alias("peers"), label)
+
     peer_lines = F.sum("lines").over(Window.partitionBy("trait", "peers"))
     return (
-        patterns.select(F.inline(F.array(*traits)), "lines")
+        patterns.select(F.inline(F.array(*map(described, PEER_GROUPS))), "lines")
         .groupBy("trait", "peers", "label")
         .agg(F.sum("lines").alias("lines"))
         .withColumn("surprise", F.log2(peer_lines / F.col("lines")))
@@ -119,7 +120,8 @@ def worklist(tables: BillingTables, scores: DataFrame, top: int) -> DataFrame:
         .withColumn("audit_rank", F.row_number().over(Window.orderBy(*best_first, *lines.columns)))
     )
     findings = scores.drop("pattern").columns
-    return with_service(listed, tables, "left").select("audit_rank", *lines.columns, "service_name", *findings)
+    named = with_service(listed, tables, "left")
+    return named.select("audit_rank", *lines.columns, "service_name", *findings)
 
 
 def audit_billing(tables: BillingTables, folder: str, top: int = 1000) -> Dataset:

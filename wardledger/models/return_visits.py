@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.periods import day_of, seconds_between, wall_clock
-from wardledger.models import classifier
+from wardledger.models.classifier import Predictions, store_run, train
 from wardledger.operators.joins import people
 from wardledger.settings import ReportSettings
 from wardledger.sources.tables import BillingTables
@@ -62,10 +62,9 @@ def predict_returns(tables: BillingTables, settings: ReportSettings, folder: str
     """
     horizon_days = settings.window_days + 1
     past = visit_histories(tables, settings.window_start - timedelta(days=horizon_days), horizon_days)
-    model = classifier.train(past, return_features(), "returned")
+    model = train(past, return_features(), "returned")
 
     present = visit_histories(tables, settings.window_start, horizon_days)
-    predictions = present.withColumn("return_probability", model.probability(return_features()))
-    by_recency = -F.col("seconds_away")
-    stored = classifier.store_run(model, predictions, "returned", "return_probability", by_recency, folder)
-    return stored.select("patient_id", "returned", "return_probability")
+    scored = present.withColumn("return_probability", model.probability(return_features()))
+    predictions = Predictions(scored, "returned", "return_probability", baseline=-F.col("seconds_away"))
+    return store_run(model, predictions, folder).select("patient_id", "returned", "return_probability")

@@ -1,5 +1,6 @@
 """Patient segments learned from visits, billing and debt, in place of a fixed price threshold."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -29,16 +30,24 @@ def usage_features(order_entries: DataFrame) -> DataFrame:
 
 
 def cluster_patients(order_entries: DataFrame, folder: str, clusters: int = 5, seed: int = 7) -> Dataset:
-    """Store ``patients`` with their k-means ``cluster``, and ``centres`` with each cluster's mean and size."""
+    """Store ``patients`` with their k-means ``cluster``, and each cluster's mean and size as ``centres``.
+
+    Clusters are numbered from the least billed to the most, so a number means much the same every run.
+    """
     with temporary_folder(order_entries.sparkSession, "clusters") as scratch:
         points = materialize(usage_features(order_entries), "points", scratch)
-        if points.isEmpty():
-            patients = points.withColumn("cluster", F.lit(0))
-        else:
-            vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-            k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster")
-            patients = k_means.fit(vectors).transform(vectors).drop("features")
+        patients = _with_cluster(points, clusters, seed)
         centres = patients.groupBy("cluster").agg(
             *[F.avg(name).alias(name) for name in FEATURES], F.count("*").alias("patients")
         )
         return write_dataset({"patients": patients, "centres": centres}, folder)
+
+
+def _with_cluster(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    if points.isEmpty():
+        return points.withColumn("cluster", F.lit(0))
+    vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(vectors)
+    billed = np.array(model.clusterCenters())[:, FEATURES.index("log_billed")]
+    ranks = F.lit(billed.argsort().argsort().tolist())
+    return model.transform(vectors).select(*points.columns, F.get(ranks, "prediction").alias("cluster"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.billing import is_live, is_underpaid, money_sum, zero_if_null
 from wardledger.functions.periods import day_of, wall_clock
-from wardledger.models import classifier
+from wardledger.models.classifier import Predictions, store_run, train
 from wardledger.operators.joins import people
 from wardledger.settings import ReportSettings
 from wardledger.sources.scratch import materialize, temporary_folder
@@ -20,10 +20,12 @@ def charged_visits(tables: BillingTables, settings: ReportSettings) -> DataFrame
     That record ends where the report window begins, so no payment inside the window feeds into it.
     """
     charged = is_live() & (F.col("full_price") > 0) & F.col("patient_id").isNotNull()
-    earlier = Window.partitionBy("patient_id").orderBy("visit_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("patient_id").orderBy("visit_date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before_window = F.col("visit_date") < settings.window_start
 
     def on_record(count: str) -> Column:
-        return zero_if_null(F.sum(F.when(F.col("visit_date") < settings.window_start, F.col(count))).over(earlier))
+        return zero_if_null(F.sum(F.when(before_window, F.col(count))).over(earlier))
 
     return (
         tables["order_entries"]
@@ -49,7 +51,7 @@ def charged_visits(tables: BillingTables, settings: ReportSettings) -> DataFrame
 
 def risk_features() -> dict[str, Column]:
     """What the model sees of a row of `charged_visits`."""
-    # Five made-up lines, a tenth of them unpaid, keep a short record from looking extreme.
+    # A prior of five lines, a tenth of them unpaid, keeps a short record from looking extreme.
     unpaid_share = (F.col("past_unpaid_lines") + 0.5) / (F.col("past_lines") + 5)
     return {
         "log_billed": F.log1p("billed"),
@@ -71,7 +73,7 @@ def predict_underpayment(tables: BillingTables, settings: ReportSettings, folder
     in_window = F.col("visit_date") >= settings.window_start
     with temporary_folder(visits.sparkSession, "visits") as scratch:
         visits = materialize(visits, "visits", scratch)
-        model = classifier.train(visits.where(~in_window), risk_features(), "underpaid")
-        predictions = visits.where(in_window).withColumn("risk", model.probability(risk_features()))
-        stored = classifier.store_run(model, predictions, "underpaid", "risk", F.col("billed"), folder)
+        model = train(visits.where(~in_window), risk_features(), "underpaid")
+        scored = visits.where(in_window).withColumn("risk", model.probability(risk_features()))
+        stored = store_run(model, Predictions(scored, "underpaid", "risk", baseline=F.col("billed")), folder)
     return stored.select("patient_id", "visit_date", "billed", "underpaid", "risk")

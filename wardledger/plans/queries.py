@@ -25,8 +25,8 @@ def nightly_backup(
 ) -> DataFrame:
     """Back up the billing tables to two locations, and measure each table at both."""
     folder = output_dir or new_folder(spark, "backup")
-    tables = read_billing_tables(spark, data_dir)
-    copies = run_nightly_backup(tables, join_path(folder, "primary"), join_path(folder, "replica"), settings.as_of)
+    primary, replica = join_path(folder, "primary"), join_path(folder, "replica")
+    copies = run_nightly_backup(read_billing_tables(spark, data_dir), primary, replica, settings.as_of)
     return union_all(
         table_profile(stored.tables()).select(
             F.lit(location).alias("location"),

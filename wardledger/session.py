@@ -4,23 +4,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A restore feeds seven tables from one pass; an open file for each saves sorting the rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Parsing a dump takes far longer per byte than reading it, so even small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Recording the Python line of every expression makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("wardledger")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    """Start a session, or join the running one. Leave ``master`` unset under ``spark-submit``.
+
+    A recommended setting gives way to ``overrides`` and to the cluster's own configuration.
+    """
+    builder = SparkSession.builder.appName("wardledger").config(map={**STARTUP_SETTINGS, **(overrides or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_where_unset(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

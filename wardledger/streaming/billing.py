@@ -63,7 +63,9 @@ def service_reconciliation(order_entries: DataFrame, catalogue: BillingTables, j
     return LiveTable([job.for_each_change(usage, apply)], table.read)
 
 
-def cashier_shifts(order_entries: DataFrame, job: StreamJob, gap: timedelta = timedelta(hours=2)) -> LiveTable:
+def cashier_shifts(
+    order_entries: DataFrame, job: StreamJob, gap: timedelta = timedelta(hours=2)
+) -> LiveTable:
     """Each cashier's working spells, which a pause longer than ``gap`` ends, with their takings.
 
     A late line can extend a stored shift or bridge two. Spark's session windows would need a

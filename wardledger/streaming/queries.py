@@ -38,7 +38,9 @@ def stream_patient_accounts(
     return billing.patient_accounts(lines, settings, _job(spark, output_dir)).result()
 
 
-def stream_service_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_service_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each service's expected, paid and overdue amounts and its number of debtors."""
     lines, catalogue = read_stream(spark, data_dir, "order_entries"), read_billing_tables(spark, data_dir)
     return billing.service_reconciliation(lines, catalogue, _job(spark, output_dir)).result()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardledger.schemas import SCHEMAS
+from wardledger.session import set_where_unset
 from wardledger.sources.files import join_path
 from wardledger.sources.upserts import UpsertTable
 
@@ -67,7 +68,8 @@ class StreamJob:
                 # Spark saves a batch's state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-        return self.start(changes.sparkSession, changes.writeStream.outputMode("update").foreachBatch(apply_batch))
+        writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch)
+        return self.start(changes.sparkSession, writer)
 
     def upsert(
         self, changes: DataFrame, name: str, keys: Sequence[str], delete_where: Column | None = None
@@ -106,11 +108,9 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     Without a watermark, state grows with the patients and would not fit on the executors' heaps.
     """
-    unset = [key for key in STATE_STORE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_STORE_SETTINGS[key])
+    borrowed = set_where_unset(spark, STATE_STORE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in borrowed:
             spark.conf.unset(key)

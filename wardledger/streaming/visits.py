@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.functions.billing import is_live, money_total
 from wardledger.functions.periods import day_of
@@ -19,11 +20,15 @@ def ingest_receipts(receipts: DataFrame, job: StreamJob) -> LiveTable:
     spark = receipts.sparkSession
     is_dated = F.col("payment_stamp").isNotNull()
     fresh = distinct_stream(receipts.where(is_dated)).withColumn("payment_date", day_of("payment_stamp"))
-    queries = [
-        job.start(spark, rows.writeStream.format("parquet").option("path", join_path(job.folder, name)), name)
-        for name, rows in {"receipts": fresh, "quarantine": receipts.where(~is_dated)}.items()
-    ]
-    return LiveTable(queries, lambda: spark.read.schema(fresh.schema).parquet(join_path(job.folder, "receipts")))
+
+    def append(rows: DataFrame, table: str) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").option("path", join_path(job.folder, table))
+        return job.start(spark, writer, table)
+
+    def read() -> DataFrame:
+        return spark.read.schema(fresh.schema).parquet(join_path(job.folder, "receipts"))
+
+    return LiveTable([append(fresh, "receipts"), append(receipts.where(~is_dated), "quarantine")], read)
 
 
 def daily_visits(patient: DataFrame, receipts: DataFrame, job: StreamJob) -> LiveTable:
