@@ -19,7 +19,7 @@ from wardledger.catalog import plain_sql
 from wardledger.plans.backup import run_nightly_backup
 from wardledger.plans.daily import DailyLocations, run_daily_chain
 from wardledger.plans.order_merge import merge_dumps
-from wardledger.plans.site_reports import run_site_reports, site_report_cells
+from wardledger.plans.site_reports import run_site_reports, site_report, site_report_cells
 from wardledger.plans.usage_summary import merge_load, usage_summary
 from wardledger.reports.bundle import report_cells
 from wardledger.settings import DEFAULT_SETTINGS
@@ -101,6 +101,12 @@ def test_site_reports_record_failures_and_a_rerun_leaves_nothing_behind(spark, a
     assert_matches_sql(site_report_cells(published), plain_sql("dump_to_published_report"), awkward_dir)
     assert "rejects" in open_dataset(spark, tmp_path / "work" / "working").row_counts
 
+    contents = published.table("contents").where("site_id = 5").orderBy("section_no")
+    sizes = [(title, page.count()) for title, page in site_report(published, 5).items()]
+    assert len(sizes) == 11 and rows_of(contents.select("title", "row_count")) == sizes
+    with pytest.raises(LookupError, match="incomplete_dump"):
+        site_report(published, 3)
+
 
 def test_merging_night_by_night_with_a_stop_equals_merging_at_once(spark, awkward_dir, tmp_path, monkeypatch):
     files, lines = read_backup_tables(spark, awkward_dir)
@@ -142,7 +148,7 @@ def test_quarantine_loses_no_line_and_counts_each_rule(spark, awkward_dir, tmp_p
     quarantined = stored.table("quarantined")
     assert bag(stored.table("accepted")) + bag(quarantined.drop("reasons")) == bag(tables["order_entries"])
     broken = Counter(rule for row in quarantined.collect() for rule in row.reasons.split(","))
-    assert stored.properties["counts"] == broken and len(broken) == 7
+    assert dict(rows_of(stored.table("rule_counts"))) == broken and len(broken) == 7
 
 
 def test_the_fact_table_has_a_folder_per_month_and_a_rerun_replaces_it(

@@ -1,6 +1,5 @@
 """The models: accuracy on held-out outcomes, freedom from leaks, and what they store."""
 
-import json
 import shutil
 from datetime import date, datetime, timedelta
 
@@ -41,7 +40,7 @@ def with_table(data_dir, folder, table, rows, copied):
     return str(folder)
 
 
-def assert_beats_baselines(folder, probabilities, outcomes, baseline):
+def assert_beats_baselines(run, probabilities, outcomes, baseline):
     figures = {
         "cases": len(outcomes),
         "auc": area_under_curve(probabilities, outcomes),
@@ -50,7 +49,7 @@ def assert_beats_baselines(folder, probabilities, outcomes, baseline):
         "baseline_mse": outcomes.var(ddof=0),
     }
     assert figures["auc"] >= figures["baseline_auc"] and figures["mse"] <= figures["baseline_mse"]
-    assert json.loads((folder / "_quality.json").read_text()) == pytest.approx(figures, abs=1e-6)
+    assert run.properties["quality"] == pytest.approx(figures, abs=1e-6)
 
 
 @pytest.fixture(scope="module")
@@ -67,11 +66,12 @@ def risks(spark, medium_dir, tmp_path_factory):
     return folder, found.toPandas().set_index(["patient_id", "visit_date"])
 
 
-def test_return_model_beats_recency_and_a_constant(returns, medium_dir):
+def test_return_model_beats_recency_and_a_constant(spark, returns, medium_dir):
     folder, found = returns
     _, outcomes = run_sql(plain_sql("return_outcomes"), medium_dir)
     last_seen = pd.Series({patient_id: seen for patient_id, _, seen in outcomes})
-    assert_beats_baselines(folder, found.return_probability, found.returned, last_seen[found.index])
+    run = open_dataset(spark, folder)
+    assert_beats_baselines(run, found.return_probability, found.returned, last_seen[found.index])
 
 
 def test_later_receipts_do_not_move_a_return_probability(spark, returns, medium_dir, tmp_path):
@@ -90,9 +90,9 @@ def test_the_stored_model_gives_the_stored_predictions(spark, returns, medium_di
     assert dict(again.collect()) == found.return_probability.to_dict()
 
 
-def test_risk_model_beats_the_bill_and_a_constant(risks):
+def test_risk_model_beats_the_bill_and_a_constant(spark, risks):
     folder, found = risks
-    assert_beats_baselines(folder, found.risk, found.underpaid, found.billed)
+    assert_beats_baselines(open_dataset(spark, folder), found.risk, found.underpaid, found.billed)
 
 
 def test_payments_in_the_window_do_not_move_a_risk(spark, risks, medium_dir, tmp_path):

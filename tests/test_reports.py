@@ -193,6 +193,17 @@ def test_collation_decides_whether_case_matters(spark, tmp_path, collation, coun
     assert [row.total_patients for row in groups.collect()] == counts
 
 
+def test_only_case_and_accents_are_ignored_in_service_names(spark, tmp_path):
+    names = ["Serum a", "SÉRUM A", "se\u0301rum a", "Serum\u00a0a", "Serum-a", "Serum a\0", "", None]
+    rows = {
+        "services": list(enumerate(names)),
+        "order_entries": [line(1, service_id, 1, 0, 0, "2024-02-01") for service_id in range(len(names))],
+    }
+    groups = queries.service_usage_ignoring_case(spark, write_tables(tmp_path, rows))
+    lines_per_name = dict(rows_of(groups.select("service_name", "order_lines")))
+    assert lines_per_name == {"Serum a": 3, **dict.fromkeys(names[3:], 1)}
+
+
 def test_filters_and_columns_reach_the_scan(spark, hospital_dir):
     plan = physical_plan(queries.daily_revenue(spark, hospital_dir))
     assert "GreaterThanOrEqual(created_at,2024-01-15T00:00)" in plan and "In(cashier, [1,8,9])" in plan

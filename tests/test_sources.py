@@ -20,7 +20,7 @@ from wardledger.sources.datasets import (
     newest_dataset,
     open_dataset,
     write_dataset,
-    write_routed_dataset,
+    writing_dataset,
 )
 from wardledger.sources.files import list_names
 from wardledger.sources.publishing import TransferError, publish_dataset, replicate
@@ -89,15 +89,16 @@ def test_a_table_that_no_job_wrote_is_never_replaced(spark, tmp_path):
 def test_routed_tables_keep_their_own_columns_even_when_empty(spark, tmp_path):
     rows = spark.range(5).withColumns({"kind": F.lit("some"), "twice": F.col("id") * 2})
     columns = {"some": ["id"], "none": ["twice"]}
-
-    def count_large(dataset):
-        return {"counts": {"large": dataset.table("some").where(F.col("id") > 2).count()}}
-
-    stored = write_routed_dataset(rows, "kind", columns, tmp_path, summarise=count_large)
-    assert (stored.row_counts, stored.properties["counts"]) == ({"some": 5, "none": 0}, {"large": 2})
+    with writing_dataset(spark, tmp_path) as dataset:
+        dataset.add_routed(rows, "kind", columns)
+        dataset.add("large", dataset.table("some").where(F.col("id") > 2))
+        assert find_dataset(spark, tmp_path) is None
+    stored = open_dataset(spark, tmp_path)
+    assert stored.row_counts == {"some": 5, "none": 0, "large": 2}
     assert {name: (table.columns, table.count()) for name, table in stored.tables().items()} == {
         "some": (["id"], 5),
         "none": (["twice"], 0),
+        "large": (["id"], 2),
     }
 
 

@@ -10,7 +10,7 @@ from wardledger.operators.joins import patient_demographics, service_names, with
 from wardledger.operators.skew import lookup
 from wardledger.schemas import MONEY_TOTAL
 from wardledger.settings import ReportSettings
-from wardledger.sources.datasets import write_dataset
+from wardledger.sources.datasets import writing_dataset
 from wardledger.sources.scratch import materialize, temporary_folder
 from wardledger.sources.tables import BillingTables
 
@@ -47,10 +47,11 @@ def billing_facts(tables: BillingTables, settings: ReportSettings, scratch: str
 
 def write_billing_facts(tables: BillingTables, settings: ReportSettings, folder: str) -> DataFrame:
     """Store `billing_facts` with a folder per order month, in place of an earlier table, and return it."""
-    with temporary_folder(tables["order_entries"].sparkSession, "facts") as scratch:
-        facts = {FACTS: billing_facts(tables, settings, scratch)}
-        by_month = {FACTS: ["month_start"]}
-        return write_dataset(facts, folder, {"as_of": settings.as_of}, partition_by=by_month).table(FACTS)
+    spark, properties = tables["order_entries"].sparkSession, {"as_of": settings.as_of}
+    with temporary_folder(spark, "facts") as scratch:
+        facts = billing_facts(tables, settings, scratch)
+        with writing_dataset(spark, folder, properties) as stored:
+            return stored.add(FACTS, facts, partition_by=["month_start"])
 
 
 def revenue_cube(tables: BillingTables, settings: ReportSettings) -> DataFrame:

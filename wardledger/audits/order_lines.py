@@ -12,8 +12,8 @@ from wardledger.operators.ordered import histogram_percentile, with_cumulative_c
 from wardledger.operators.skew import lookup
 from wardledger.schemas import MONEY_TOTAL
 from wardledger.settings import ReportSettings
-from wardledger.sources.datasets import Dataset, write_routed_dataset
-from wardledger.sources.scratch import materialize
+from wardledger.sources.datasets import Dataset, open_dataset, writing_dataset
+from wardledger.sources.scratch import materialize, temporary_folder
 from wardledger.sources.tables import BillingTables
 
 
@@ -31,18 +31,21 @@ def _rules(settings: ReportSettings) -> dict[str, Column]:
     }
 
 
-def validate_order_lines(tables: BillingTables, settings: ReportSettings) -> DataFrame:
+def validate_order_lines(
+    tables: BillingTables, settings: ReportSettings, scratch: str | None = None
+) -> DataFrame:
     """Every order line, voided ones too, with the ``reasons`` against it; null if it breaks no rule.
 
     Lines are checked against the unknown patient ids rather than against all known ones. These come
     from a pass over a single column and are normally few, so the lines themselves need no shuffle.
+    The result reads them from ``scratch``, or from the shared folder if that is not given.
     """
     lines = tables["order_entries"]
     strangers = lines.select("patient_id").distinct().join(tables["patient"], "patient_id", "anti")
-    strangers = materialize(strangers.withColumn("_is_stranger", F.lit(True)), "strangers")
+    strangers = materialize(strangers.withColumn("_is_stranger", F.lit(True)), "strangers", scratch)
     tariff_counts = live_tariffs(tables).groupBy("service_id").agg(F.count("*").alias("_live_tariffs"))
     services = tables["services"].select("service_id").join(tariff_counts, "service_id", "left")
-    services = materialize(services.fillna({"_live_tariffs": 0}), "services")
+    services = materialize(services.fillna({"_live_tariffs": 0}), "services", scratch)
 
     checked = lookup(lookup(lines, services, ["service_id"]), strangers, ["patient_id"])
     reasons = F.concat_ws(",", *[F.when(broken, rule) for rule, broken in _rules(settings).items()])
@@ -52,24 +55,19 @@ def validate_order_lines(tables: BillingTables, settings: ReportSettings) -> Dat
 def quarantine_order_lines(tables: BillingTables, settings: ReportSettings, folder: str) -> Dataset:
     """Split the order lines into the tables ``accepted`` and ``quarantined`` in one pass.
 
-    The manifest records, under ``counts``, how many lines break each rule.
+    A third table, ``rule_counts``, has the number of ``lines`` that break each ``rule``.
     """
-    columns = tables["order_entries"].columns
+    lines = tables["order_entries"]
+    spark, properties = lines.sparkSession, {"as_of": settings.as_of}
     verdict = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantined")
-
-    def count_rules(stored: Dataset) -> dict[str, dict[str, int]]:
-        reasons = F.split("reasons", ",")
-        counts = [F.count_if(F.array_contains(reasons, rule)).alias(rule) for rule in _rules(settings)]
-        return {"counts": stored.table("quarantined").agg(*counts).first().asDict()}
-
-    return write_routed_dataset(
-        validate_order_lines(tables, settings).withColumn("verdict", verdict),
-        "verdict",
-        {"accepted": columns, "quarantined": [*columns, "reasons"]},
-        folder,
-        {"as_of": settings.as_of},
-        summarise=count_rules,
-    )
+    columns = {"accepted": lines.columns, "quarantined": [*lines.columns, "reasons"]}
+    counts = [F.count_if(F.find_in_set(F.lit(rule), "reasons") > 0).alias(rule) for rule in _rules(settings)]
+
+    with temporary_folder(spark, "rules") as scratch, writing_dataset(spark, folder, properties) as stored:
+        checked = validate_order_lines(tables, settings, scratch)
+        stored.add_routed(checked.withColumn("verdict", verdict), "verdict", columns)
+        stored.add("rule_counts", stored.table("quarantined").agg(*counts).unpivot([], None, "rule", "lines"))
+    return open_dataset(spark, folder)
 
 
 def repeated_order_lines(order_entries: DataFrame) -> DataFrame:

@@ -1,26 +1,28 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 
-def run_together(job: Callable[[str], Result], names: Iterable[str], limit: int = 12) -> dict[str, Result]:
-    """``job(name)`` for every name, at most ``limit`` at a time, in the caller's job group.
+def run_together(job: Callable[[Item], Result], items: Iterable[Item], limit: int = 12) -> dict[Item, Result]:
+    """``job(item)`` for every item, at most ``limit`` at a time, in the caller's job group.
 
     On a failure, jobs that have not begun are dropped, running ones end, and the error is raised.
     """
-    if limit <= 1:
-        return {name: job(name) for name in names}
+    items = list(items)
+    if min(limit, len(items)) <= 1:
+        return {item: job(item) for item in items}
     spark = SparkSession.active()
     with ThreadPoolExecutor(limit) as pool:
-        # Wrapped once per name, so that every thread gets its own copy of the caller's properties.
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        # Wrapped once per item, so that every thread gets its own copy of the caller's properties.
+        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
         wait(futures.values(), return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
-    return {name: future.result() for name, future in futures.items()}
+    return {item: future.result() for item, future in futures.items()}

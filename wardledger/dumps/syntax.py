@@ -36,7 +36,6 @@ _BEFORE_TUPLE = rf"(?:,|\AINSERT INTO `[^`]+` (?:\({_NAMES}\) )?VALUES )"
 _AFTER_TUPLE = r"(?:(?=,)|;\z)"
 _TUPLE_OR_REST = rf"(?s){_BEFORE_TUPLE}\(({_FIELD}(?:,{_FIELD})*+)\){_AFTER_TUPLE}|.+"
 _FIELD_OF_CHECKED_TUPLE = rf"(?s)[^',]+|{_STRING}"
-_ESCAPE_IN_NUMBER = r"\\([1-9 .:-])"
 
 # What a letter after a backslash stands for. Any other character stands for itself.
 ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "0": "\0", "Z": "\x1a"}
@@ -84,22 +83,20 @@ def field_text(field: Column) -> Column:
     # Cutting at escaped backslashes first leaves pieces in which every backslash begins an escape.
     pieces = F.transform(F.split(content, r"\\\\"), replace_escapes)
     return (
-        F.when(field.contains("\\"), F.array_join(pieces, "\\"))
-        .when(field.startswith("'"), content)
-        .when(field != "NULL", field)
+        F.when(~field.startswith("'"), F.when(field != "NULL", field))
+        .when(field.contains("\\"), F.array_join(pieces, "\\"))
+        .otherwise(content)
     )
 
 
-def typed_value(field: Column, data_type: DataType) -> Column:
-    """A field in a declared type; null for a bare NULL and for a value that does not fit.
+def typed_value(text: Column, data_type: DataType) -> Column:
+    """A field's text in a declared type, or null where it does not fit, as with a zero date.
 
     Spark's cast is lenient (it trims, drops digits and completes dates), so the shape is checked first.
     """
     if isinstance(data_type, StringType):
-        return field_text(field)
-    plain = F.when(field.contains("\\"), F.regexp_replace(field, _ESCAPE_IN_NUMBER, "$1")).otherwise(field)
-    has_shape = plain.rlike(rf"\A'?{_shape(data_type)}'?\z")
-    return F.when(has_shape, F.replace(plain, F.lit("'")).try_cast(data_type))
+        return text
+    return F.when(text.rlike(rf"\A{_shape(data_type)}\z"), text.try_cast(data_type))
 
 
 def _shape(data_type: DataType) -> str:
@@ -115,7 +112,7 @@ def _shape(data_type: DataType) -> str:
 
 
 def written_field(value: ColumnOrName, data_type: DataType) -> Column:
-    """A value as a field of a tuple; `typed_value` turns it back."""
+    """A value as a field of a tuple; `field_text` and `typed_value` turn it back."""
     text = as_text(as_column(value), data_type)
     if isinstance(data_type, StringType):
         for character, letter in WRITTEN_ESCAPES.items():

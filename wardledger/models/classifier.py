@@ -1,5 +1,6 @@
 """Training, storing and judging a model of a yes-or-no outcome."""
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
@@ -11,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.concurrency import run_together
-from wardledger.sources.datasets import open_dataset, write_dataset
-from wardledger.sources.files import join_path, write_record
+from wardledger.sources.datasets import open_dataset, writing_dataset
 from wardledger.sources.scratch import materialize, temporary_folder
 
-QUALITY_RECORD = "_quality.json"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -87,11 +87,12 @@ def train(examples: DataFrame, features: Mapping[str, Column], outcome: str) ->
 
 
 def store_run(model: LogisticModel, predictions: Predictions, folder: str) -> DataFrame:
-    """Store the model, its predictions and their quality in ``folder``; return the stored predictions."""
-    run = write_dataset({"predictions": predictions.rows}, folder, {"model": asdict(model)})
-    stored = replace(predictions, rows=run.table("predictions"))
-    write_record(run.spark, join_path(folder, QUALITY_RECORD), stored.quality())
-    return stored.rows
+    """Store the predictions and return them. The manifest holds the ``model`` and its ``quality``."""
+    with writing_dataset(predictions.rows.sparkSession, folder, {"model": asdict(model)}) as run:
+        stored = run.add("predictions", predictions.rows)
+        run.properties["quality"] = replace(predictions, rows=stored).quality()
+    log.info("quality of the model in %s: %s", folder, run.properties["quality"])
+    return stored
 
 
 def load_model(spark: SparkSession, folder: str) -> LogisticModel:

@@ -17,7 +17,7 @@ from wardledger.audits.order_lines import with_tariff_gap
 from wardledger.functions.billing import is_live, line_balance
 from wardledger.operators.joins import with_service
 from wardledger.schemas import MONEY_TOTAL
-from wardledger.sources.datasets import Dataset, write_dataset
+from wardledger.sources.datasets import Dataset, open_dataset, writing_dataset
 from wardledger.sources.scratch import materialize, temporary_folder
 from wardledger.sources.tables import BillingTables
 
@@ -126,8 +126,9 @@ def worklist(tables: BillingTables, scores: DataFrame, top: int) -> DataFrame:
 
 def audit_billing(tables: BillingTables, folder: str, top: int = 1000) -> Dataset:
     """Score all live lines, and store the learned ``norms`` and the auditor's ``worklist``."""
-    with temporary_folder(tables["order_entries"].sparkSession, "audit") as scratch:
+    spark = tables["order_entries"].sparkSession
+    with temporary_folder(spark, "audit") as scratch, writing_dataset(spark, folder) as audit:
         patterns = materialize(billing_patterns(tables), "patterns", scratch)
-        norms = materialize(learn_norms(patterns), "norms", scratch)
-        listed = worklist(tables, score_patterns(patterns, norms), top)
-        return write_dataset({"norms": norms, "worklist": listed}, folder)
+        norms = audit.add("norms", learn_norms(patterns))
+        audit.add("worklist", worklist(tables, score_patterns(patterns, norms), top))
+    return open_dataset(spark, folder)

@@ -124,6 +124,5 @@ def write_report_bundle(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Write the report, and return the title, headers and row count of each stored section."""
-    folder = output_dir or new_folder(spark, "report")
-    written = bundle.write_report_bundle(read_billing_tables(spark, data_dir), settings, folder, file_format)
-    return bundle.report_contents(written)
+    tables, folder = read_billing_tables(spark, data_dir), output_dir or new_folder(spark, "report")
+    return bundle.report_contents(bundle.write_report_bundle(tables, settings, folder, file_format), tables)

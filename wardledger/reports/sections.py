@@ -44,7 +44,10 @@ class Section:
         return self.compute(tables, settings).orderBy(tables.by(*self.order())).drop(*self.sort_only)
 
     def page(self, tables: BillingTables, settings: ReportSettings) -> DataFrame:
-        """The rows as they are printed: numbered by ``row_no`` within each site, with money written out."""
+        """The rows as they are printed: numbered by ``row_no`` within each site, with money written out.
+
+        One task numbers a site's page, whose size depends on the catalogue and the calendar only.
+        """
         figures = self.compute(tables, settings)
         position = F.row_number().over(Window.partitionBy(*tables.site_keys).orderBy(*self.order()))
         numbered = figures.withColumn("row_no", position.cast("long"))

@@ -126,15 +126,18 @@ def monthly_service_usage(tables: BillingTables) -> DataFrame:
 
 def service_usage_ignoring_case(tables: BillingTables, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """Use per service name, merging spellings that differ only in case or accents under the smallest."""
+    letters = F.collate("service_name", collation).alias("_letters")
+    # A collation alone would also overlook control characters, and take any kind of space for another.
+    other_characters = F.regexp_replace("service_name", r"[\p{L}\p{M}]", "").alias("_others")
     return (
         service_usage(tables)
         .join(weighted_services(tables), tables.by("service_id"))
-        .groupBy(tables.by(F.collate("service_name", collation).alias("_name")))
+        .groupBy(tables.by(letters, other_characters))
         .agg(
             F.min("service_name").alias("service_name"),
             F.count_distinct("service_name").alias("spellings"),
             F.sum(weighted("order_lines")).alias("order_lines"),
             *_usage_totals(),
         )
-        .drop("_name")
+        .drop("_letters", "_others")
     )

@@ -6,7 +6,8 @@ folder's earlier tables of the same names and deletes nothing else.
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -86,18 +87,22 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """Read one table."""
-        file_format, schema = self.manifest["format"], self.schema(name)
-        reader = self.spark.read.format(file_format).schema(schema).options(**FORMAT_OPTIONS[file_format])
-        if file_format == "csv":
-            # Null is an empty field and empty text is "". The default null marker would merge them.
-            reader = reader.option("nullValue", uuid.uuid4().hex)
-        rows = reader.load(self.path(name))
-        return rows.select(schema.names) if self.manifest["tables"][name]["partition_by"] else rows
+        entry, schema = self.manifest["tables"][name], self.schema(name)
+        rows = self._load(entry["path"], schema)
+        return rows.select(schema.names) if entry["partition_by"] else rows
 
     def tables(self) -> dict[str, DataFrame]:
         """Read all tables, in the order in which they were given."""
         return {name: self.table(name) for name in self.manifest["tables"]}
 
+    def _load(self, path: str, schema: StructType) -> DataFrame:
+        file_format = self.manifest["format"]
+        reader = self.spark.read.format(file_format).schema(schema).options(**FORMAT_OPTIONS[file_format])
+        if file_format == "csv":
+            # Null is an empty field and empty text is "". The default null marker would merge them.
+            reader = reader.option("nullValue", uuid.uuid4().hex)
+        return reader.load(join_path(self.folder, path))
+
 
 def find_dataset(spark: SparkSession, folder: str) -> Dataset | None:
     """The data set in a folder, or None unless it is complete."""
@@ -128,43 +133,89 @@ def newest_dataset(spark: SparkSession, root: str) -> Dataset:
     return datasets[-1]
 
 
+class DatasetWriter(Dataset):
+    """A data set that is being written. A table can be read back as soon as it has been added."""
+
+    def add(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store one table, with its columns even if it is empty, and return it as it was stored."""
+        self.add_all({name: rows}, {name: partition_by})
+        return self.table(name)
+
+    def add_all(
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, Sequence[str]] | None = None,
+        control: WriteControl = WriteControl(),
+    ) -> None:
+        """Store several tables side by side. ``partition_by`` names the folder columns of any of them."""
+        paths = {name: f"{_checked_name(name)}.{self.manifest['format']}" for name in tables}
+
+        def store(name: str) -> dict[str, Any]:
+            folder_columns = (partition_by or {}).get(name, ())
+            written = Observation()
+            self._save(tables[name].observe(written, F.count("*").alias("rows")), paths[name], folder_columns)
+            row_count = written.get["rows"]
+            log.info("stored %d rows of %s in %s", row_count, name, self.folder)
+            control.on_stored(name)
+            return _entry(paths[name], tables[name], row_count, folder_columns)
+
+        self.manifest["tables"].update(run_together(store, tables, control.concurrency))
+
+    def add_routed(self, rows: DataFrame, route: str, columns: Mapping[str, Sequence[str]]) -> None:
+        """Store several tables in one pass over ``rows``, for input that is too costly to compute twice.
+
+        The column ``route`` names each row's table, and ``columns`` gives every table's own columns.
+        """
+        root = f"by_{route}.{self.manifest['format']}"
+        paths = {name: f"{root}/{route}={_checked_name(name)}" for name in columns}
+        self._save(rows, root, [route])
+        # One row per table. Parquet answers this from its footers.
+        row_counts = dict(self._load(root, rows.schema).groupBy(route).count().collect())
+        for name, path in paths.items():
+            no_rows = rows.select(*columns[name]).limit(0)
+            if name not in row_counts:
+                self._save(no_rows, path)
+            self.manifest["tables"][name] = _entry(path, no_rows, row_counts.get(name, 0))
+            log.info("stored %d rows of %s in %s", self.row_counts[name], name, self.folder)
+
+    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        file_format = self.manifest["format"]
+        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        if partition_by:
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").save(join_path(self.folder, path))
+
+
+@contextmanager
+def writing_dataset(
+    spark: SparkSession,
+    folder: str,
+    properties: Mapping[str, Any] | None = None,
+    file_format: str = "parquet",
+) -> Iterator[DatasetWriter]:
+    """Write a data set in place of the folder's earlier one. It is complete when the block ends well."""
+    if file_format not in FORMAT_OPTIONS:
+        raise ValueError(f"file_format must be one of {sorted(FORMAT_OPTIONS)}, got {file_format!r}")
+    with manifest_last(spark, folder, [f"*.{suffix}" for suffix in FORMAT_OPTIONS], properties) as manifest:
+        manifest.update(format=file_format, tables={})
+        yield DatasetWriter(spark, str(folder), manifest)
+
+
 def write_dataset(
     tables: Mapping[str, DataFrame],
     folder: str,
     properties: Mapping[str, Any] | None = None,
     *,
     file_format: str = "parquet",
-    partition_by: Mapping[str, Sequence[str]] | None = None,
-    expected_rows: Mapping[str, int] | None = None,
     control: WriteControl = WriteControl(),
 ) -> Dataset:
-    """Store each table in place of the earlier one of its name, and the manifest last.
-
-    An empty table is stored with its columns. ``partition_by`` names the folder columns of the
-    tables that have any. With ``expected_rows``, a table of any other size fails the write.
-    """
+    """Write ``tables`` as a data set. All are opened before the earlier data set is touched."""
     tables = dict(tables)
-    if file_format not in FORMAT_OPTIONS:
-        raise ValueError(f"file_format must be one of {sorted(FORMAT_OPTIONS)}, got {file_format!r}")
     if not tables:
         raise ValueError("a data set needs at least one table")
     spark = next(iter(tables.values())).sparkSession
-    paths = {name: f"{_checked_name(name)}.{file_format}" for name in tables}
-
-    def store(name: str) -> dict[str, Any]:
-        folder_columns = list((partition_by or {}).get(name, ()))
-        written = Observation()
-        counted = tables[name].observe(written, F.count("*").alias("rows"))
-        _save(counted, join_path(folder, paths[name]), file_format, folder_columns)
-        row_count = written.get["rows"]
-        if expected_rows and row_count != expected_rows[name]:
-            raise OSError(f"{name} has {row_count} rows instead of {expected_rows[name]}")
-        log.info("stored %d rows of %s in %s", row_count, name, folder)
-        control.on_stored(name)
-        return _entry(paths[name], tables[name], row_count, folder_columns)
-
-    with manifest_last(spark, folder, paths.values(), properties) as manifest:
-        manifest.update(format=file_format, tables=run_together(store, tables, control.concurrency))
+    with writing_dataset(spark, folder, properties, file_format) as dataset:
+        dataset.add_all(tables, control=control)
     return open_dataset(spark, folder)
 
 
@@ -173,36 +224,6 @@ def store_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     return write_dataset({name: rows}, folder).table(name)
 
 
-def write_routed_dataset(
-    rows: DataFrame,
-    route: str,
-    columns: Mapping[str, Sequence[str]],
-    folder: str,
-    properties: Mapping[str, Any] | None = None,
-    summarise: Callable[[Dataset], Mapping[str, Any]] | None = None,
-) -> Dataset:
-    """Store several tables in one pass over ``rows``, for input that is too costly to compute twice.
-
-    The column ``route`` names each row's table, and ``columns`` gives every table's own columns.
-    ``summarise`` can read the stored tables and return further properties for the manifest.
-    """
-    spark, root = rows.sparkSession, join_path(folder, "tables")
-    paths = {name: f"tables/{route}={_checked_name(name)}" for name in columns}
-    with manifest_last(spark, folder, ["tables"], properties) as manifest:
-        _save(rows, root, "parquet", [route])
-        # One row per table, counted from the files' footers.
-        row_counts = dict(spark.read.schema(rows.schema).parquet(root).groupBy(route).count().collect())
-        manifest.update(format="parquet", tables={})
-        for name, path in paths.items():
-            no_rows = rows.select(*columns[name]).limit(0)
-            if name not in row_counts:
-                _save(no_rows, join_path(folder, path), "parquet", [])
-            manifest["tables"][name] = _entry(path, no_rows, row_counts.get(name, 0), [])
-        if summarise:
-            manifest["properties"].update(summarise(Dataset(spark, str(folder), manifest)))
-    return open_dataset(spark, folder)
-
-
 def _checked_name(name: str) -> str:
     """Names can come from a database's catalogue, and must never lead outside the data set's folder."""
     if not name or name.startswith(".") or any(character in name for character in "/\\:*?[]{}"):
@@ -210,12 +231,6 @@ def _checked_name(name: str) -> str:
     return name
 
 
-def _save(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str]) -> None:
-    writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").save(path)
-
-
-def _entry(path: str, rows: DataFrame, row_count: int, partition_by: list[str]) -> dict[str, Any]:
-    return {"path": path, "rows": row_count, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
+def _entry(path: str, rows: DataFrame, row_count: int, partition_by: Sequence[str] = ()) -> dict[str, Any]:
+    schema = rows.schema.jsonValue()
+    return {"path": path, "rows": row_count, "partition_by": list(partition_by), "schema": schema}

@@ -4,6 +4,7 @@ A writer first marks it as ``writing``, then stores its data, and sets it to ``c
 Readers go by the manifest alone, so they see neither half-written data nor leftovers of earlier data.
 """
 
+import fnmatch
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from typing import Any
@@ -11,7 +12,7 @@ from typing import Any
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
-from wardledger.sources.files import exists, join_path, read_record, write_record
+from wardledger.sources.files import join_path, list_names, read_record, write_record
 
 MANIFEST = "_manifest.json"
 
@@ -28,14 +29,13 @@ def manifest_last(
 ) -> Iterator[dict[str, Any]]:
     """Withdraw the folder's manifest, let the block fill in a new one, and record how that ended.
 
-    ``replacing`` names what the block will write in the folder. If one of those is already there
+    ``replacing`` has patterns for the names that the block may write. If such a name is in the folder
     without a manifest, it is somebody else's, and `FileExistsError` is raised before anything changes.
     """
-    path = join_path(folder, MANIFEST)
-    if not exists(spark, path):
-        foreign = [name for name in replacing if exists(spark, join_path(folder, name))]
-        if foreign:
-            raise FileExistsError(f"{folder} already holds {', '.join(foreign)}, which no job here wrote")
+    path, present = join_path(folder, MANIFEST), list_names(spark, folder)
+    at_risk = [name for pattern in replacing for name in fnmatch.filter(present, pattern)]
+    if at_risk and MANIFEST not in present:
+        raise FileExistsError(f"{folder} already holds {', '.join(at_risk)}, which no job here wrote")
 
     manifest = {"properties": dict(properties or {})}
     write_record(spark, path, {"state": "writing", **manifest})
