@@ -66,5 +66,10 @@ def test_a_query_takes_its_settings_from_the_arguments(spark, awkward_dir, tmp_p
     assert rows_of(spark.read.parquet(str(tmp_path / "lines")).select("cashier").distinct()) == [("08",)]
 
 
+def test_site_reports_fail_when_no_site_has_a_dump(spark, empty_dir, tmp_path, caplog):
+    assert run("site-reports", empty_dir, tmp_path / "work", tmp_path / "sent") == 1
+    assert "has a dump to report on" in caplog.text
+
+
 def test_a_failure_gives_exit_status_one(spark, tmp_path):
     assert run("backup", tmp_path / "nowhere", tmp_path / "here", tmp_path / "there") == 1

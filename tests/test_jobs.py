@@ -8,7 +8,6 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_tables, bag, rows_of
@@ -24,7 +23,7 @@ from wardledger.plans.usage_summary import merge_load, usage_summary
 from wardledger.reports.bundle import report_cells
 from wardledger.settings import DEFAULT_SETTINGS
 from wardledger.sources.datasets import WriteControl, newest_dataset, open_dataset
-from wardledger.sources.tables import read_backup_tables
+from wardledger.sources.tables import SchemaError, read_backup_tables
 from wardledger.sources.upserts import UpsertTable
 
 NOON = DEFAULT_SETTINGS.as_of
@@ -54,7 +53,7 @@ def test_nightly_backup_checks_source_and_folders_before_it_touches_the_slot(spa
     last_week = datetime(2024, 2, 7, 12)
     run_nightly_backup({"numbers": spark.range(3)}, tmp_path / "here", tmp_path / "there", last_week)
     (tmp_path / "file").touch()
-    with pytest.raises(AnalysisException):
+    with pytest.raises(SchemaError, match="table patient is missing"):
         run_nightly_backup(
             read_billing_tables(spark, tmp_path / "nowhere"), tmp_path / "here", tmp_path / "there", NOON
         )

@@ -117,6 +117,17 @@ def test_a_running_job_takes_in_new_files_in_bounded_batches(spark, tmp_path):
         query.processAllAvailable()
         assert rows_of(live.read()) == [(date(2024, 2, 1), 2, 20)]
         assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [1, 1]
+        (state,) = query.lastProgress.stateOperators
+        assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     finally:
         live.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_job_chooses_its_number_of_state_stores_and_leaves_the_session_as_it_was(spark, tmp_path):
+    deliver(tmp_path, "order_entries", "first", [line(8)])
+    job = StreamJob(str(tmp_path / "job"), state_partitions=3)
+    live = billing.patient_accounts(read_stream(spark, tmp_path, "order_entries"), DEFAULT_SETTINGS, job)
+    assert live.result().count() == 1
+    assert live.queries[0].lastProgress.stateOperators[0].numStateStoreInstances == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.billing import is_live
 from wardledger.functions.periods import day_of
-from wardledger.sources.scratch import materialize
+from wardledger.sources.scratch import materialize, temporary_folder
 
 
 def frequent_service_bundles(
@@ -26,20 +26,25 @@ def frequent_service_bundles(
         .groupBy("patient_id", day_of("order_date"))
         .agg(F.collect_set("service_id").alias("items"))
     )
-    baskets = materialize(baskets.select("items"), "baskets")
-    is_bundle = F.size("items") > 1
-    all_visits, mixed_visits = baskets.agg(F.count("*"), F.count_if(is_bundle)).first()
-    needed = max(math.ceil(min_support * all_visits), min_visits)
-
-    if needed > mixed_visits:
-        item_sets = baskets.withColumn("freq", F.lit(0).cast("long")).limit(0)
-    else:
-        # Half a visit below the bar, so that floating point cannot move the count that results.
-        miner = FPGrowth(minSupport=(needed - 0.5) / mixed_visits)
-        item_sets = miner.fit(baskets.where(is_bundle)).freqItemsets
-    return item_sets.where(is_bundle).select(
+    with temporary_folder(order_entries.sparkSession, "baskets") as scratch:
+        baskets = materialize(baskets.select("items"), "baskets", scratch)
+        all_visits = baskets.count()
+        bundles = _frequent_sets(baskets, needed=max(math.ceil(min_support * all_visits), min_visits))
+        bundles = materialize(bundles, "bundles")
+    return bundles.select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("service_ids"),
         F.size("items").alias("bundle_size"),
         F.col("freq").alias("visits"),
         F.try_divide("freq", F.lit(all_visits)).alias("support"),
     )
+
+
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """The sets of two or more ``items`` that at least ``needed`` baskets hold, with that ``freq``."""
+    has_several = F.size("items") > 1
+    mixed = baskets.where(has_several)
+    mixed_count = mixed.count()
+    if mixed_count < needed:
+        return mixed.withColumn("freq", F.lit(0).cast("long")).limit(0)
+    # Half a basket below the bar, so that floating point cannot move the count that results.
+    return FPGrowth(minSupport=(needed - 0.5) / mixed_count).fit(mixed).freqItemsets.where(has_several)

@@ -7,7 +7,7 @@ from wardledger.functions.billing import clean_receipt_number
 from wardledger.operators.components import connected_components
 from wardledger.operators.ordered import missing_runs
 from wardledger.operators.skew import lookup
-from wardledger.sources.scratch import materialize
+from wardledger.sources.scratch import materialize, temporary_folder
 
 BOOK_AND_SERIAL = r"\A[A-Z]++-[0-9]{1,18}\z"
 
@@ -66,9 +66,11 @@ def linked_patient_accounts(receipts: DataFrame) -> DataFrame:
         .agg(F.min("patient_id").alias("first_holder"), F.max("patient_id").alias("last_holder"))
         .where(F.col("first_holder") < F.col("last_holder"))
     )
-    links = lookup(holders, materialize(shared, "shared-numbers"), ["number"], "inner")
-    roots = connected_components(links, "patient_id", "first_holder")
-    members = roots.toDF("patient_id", "group_id")
+    with temporary_folder(receipts.sparkSession, "links") as scratch:
+        links = lookup(holders, materialize(shared, "shared-numbers", scratch), ["number"], "inner")
+        members = connected_components(links, "patient_id", "first_holder").toDF("patient_id", "group_id")
+
+    # The account that gives a group its id is not among the members.
     groups = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     founders = groups.withColumn("patient_id", F.col("group_id"))
     linked = lookup(members, groups, ["group_id"]).unionByName(founders)

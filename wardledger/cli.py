@@ -18,7 +18,7 @@ from wardledger.dumps.folders import land_backup_folders
 from wardledger.plans.backup import run_nightly_backup
 from wardledger.plans.daily import DailyLocations, run_daily_chain
 from wardledger.plans.report import run_report
-from wardledger.plans.site_reports import run_folder_reports, run_site_reports
+from wardledger.plans.site_reports import CONTENTS, run_folder_reports, run_site_reports
 from wardledger.session import build_session
 from wardledger.settings import ReportSettings
 from wardledger.sources.database import Database, read_database
@@ -75,12 +75,14 @@ def _land_dumps(spark: SparkSession, arguments: Namespace, settings: ReportSetti
 
 
 def _site_reports(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
-    """Restore one dump per site and publish every site's report."""
+    """Restore one dump per site and publish the reports. It fails only if no site gets one."""
     job = (arguments.work, arguments.replica, settings, arguments.pick, arguments.format)
     if arguments.from_folders:
-        run_folder_reports(spark, arguments.dumps, *job)
+        copies = run_folder_reports(spark, arguments.dumps, *job)
     else:
-        run_site_reports(*read_backup_tables(spark, arguments.dumps), *job)
+        copies = run_site_reports(*read_backup_tables(spark, arguments.dumps), *job)
+    if copies.replica.row_counts[CONTENTS] == 0:
+        raise FileNotFoundError(f"no site in {arguments.dumps} has a dump to report on")
 
 
 def _export_dump(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-# A key with more than this share of the rows is hot, so there are at most about 200 hot keys.
-HOT_SHARE = 0.005
+# A key with less than this share of the rows is never salted, which bounds the hot keys at about 1000.
+MIN_HOT_SHARE = 0.001
 # Pieces much smaller than a task's fair share even out, although hashing puts several in one task.
 PIECES_PER_TASK = 16
 # Sketches are merged in this many groups first, since a large scan makes too many for one task.
@@ -74,10 +74,10 @@ class Salting:
 def plan_salting(rows: DataFrame, keys: Sequence[str]) -> Salting:
     """Find the hot keys of ``rows``, null among them, in one pass over the key columns."""
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot_keys = frequent_values(rows, key_hash, HOT_SHARE).collect()
+    all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = frequent_values(rows, key_hash, max(1 / all_pieces, MIN_HOT_SHARE)).collect()
     if not hot_keys:
         return Salting(F.lit(1))
-    all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = [key.value for key in hot_keys]
     pieces = [math.ceil(all_pieces * key.estimate / key.total) for key in hot_keys]
     pieces_by_hash = F.map_from_arrays(F.lit(hashes), F.lit(pieces))

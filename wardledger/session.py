@@ -26,13 +26,6 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("wardledger").config(map={**STARTUP_SETTINGS, **(overrides or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_where_unset(spark, RECOMMENDED_SETTINGS)
+    for key, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
-
-
-def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings for which the session has no value of its own, and return their keys."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset

@@ -10,11 +10,11 @@ from pyspark.sql.types import DataType, NumericType, StringType, StructField, Ti
 
 from wardledger.functions.periods import utc_wall_clock
 from wardledger.schemas import BILLING_SCHEMAS, SCHEMAS
-from wardledger.sources.files import join_path
+from wardledger.sources.files import exists, join_path
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column, or holds it in a type that cannot be converted."""
+    """A declared table or column is missing, or a column has a type that cannot be converted."""
 
 
 class BillingTables(Mapping[str, DataFrame]):
@@ -64,14 +64,12 @@ class BillingTables(Mapping[str, DataFrame]):
         return self.padded(rows).groupBy(self.site_keys).agg(*aggregates)
 
 
-def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
-    """Where a folder keeps a table, be it one file or a folder of files."""
-    return join_path(folder, f"{name}.{file_format}")
-
-
 def read_table(spark: SparkSession, folder: str, name: str, collation: str | None = None) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared columns. No row is filtered."""
-    return conform(spark.read.parquet(table_path(folder, name)), name, collation)
+    """Read the file or folder ``<folder>/<name>.parquet`` with its declared columns. No row is filtered."""
+    path = join_path(folder, f"{name}.parquet")
+    if not exists(spark, path):
+        raise SchemaError(f"the table {name} is missing from {folder}")
+    return conform(spark.read.parquet(path), name, collation)
 
 
 def read_billing_tables(spark: SparkSession, folder: str, collation: str | None = None) -> BillingTables:

@@ -1,5 +1,6 @@
 """Money figures from the stream of order lines."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from wardledger.streaming.runtime import LiveTable, StreamJob
 
 def daily_revenue(order_entries: DataFrame, settings: ReportSettings, job: StreamJob) -> LiveTable:
     """The listed cashiers' lines and billing per day of entry."""
+    # The state is one row per day however large the data, so a few stores are plenty.
+    job = replace(job, state_partitions=job.state_partitions or 8)
     return job.upsert(billed_per_day(order_entries, settings), "daily_revenue", ["transaction_date"])
 
 

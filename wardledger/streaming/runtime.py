@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardledger.schemas import SCHEMAS
-from wardledger.session import set_where_unset
 from wardledger.sources.files import join_path
 from wardledger.sources.upserts import UpsertTable
 
+# Without a watermark, state grows with the patients and would not fit on the executors' heaps.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,10 +41,13 @@ class StreamJob:
     Attributes:
         folder: Starting a job again with the same folder resumes it.
         interval: Such as ``"1 minute"`` to keep running; None takes in what has arrived and stops.
+        state_partitions: How many stores hold the job's state, for life; by default the session's
+            number of shuffle partitions. Every batch has to commit every store, however little it holds.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def table(self, spark: SparkSession, name: str, keys: Sequence[str]) -> UpsertTable:
         """One of the job's stored tables."""
@@ -54,7 +57,7 @@ class StreamJob:
         """Start one query of the job."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoints", name))
-        with _STARTING, _state_on_disk(spark):
+        with _STARTING, _state_settings(spark, self.state_partitions):
             return writer.trigger(**trigger).start()
 
     def for_each_change(self, changes: DataFrame, apply: Callable[[DataFrame, str], bool]) -> StreamingQuery:
@@ -103,14 +106,22 @@ class LiveTable:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries that start in this block keep state in RocksDB, unless the session says otherwise.
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Lend the session the settings for a query's state; a query copies them as it starts.
 
-    Without a watermark, state grows with the patients and would not fit on the executors' heaps.
+    State is kept in RocksDB unless the session has made a choice of its own.
     """
-    borrowed = set_where_unset(spark, STATE_STORE_SETTINGS)
+    lent = {key: spark.conf.get(key, value) for key, value in STATE_STORE_SETTINGS.items()}
+    if partitions:
+        lent["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in lent}
+    for key, value in lent.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in borrowed:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
