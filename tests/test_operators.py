@@ -77,9 +77,8 @@ def test_join_next_finds_the_first_event_in_reach(spark, questions, events):
 
 def test_missing_runs_across_every_block_boundary(spark):
     rng = random.Random(5)
-    serials = [
-        edge + rng.randint(-4, 4) for edge in (4, 2**21, 2**22, 2**42, 2**43, 2**63 - 5) for _ in range(6)
-    ]
+    edges = [4, *[2**bits for bits in (12, 13, 21, 22, 29, 30, 42, 43, 46, 47)], 2**63 - 5]
+    serials = [edge + rng.randint(-4, 4) for edge in edges for _ in range(6)]
     rows = spark.createDataFrame(
         [("A", serial) for serial in serials] + [("B", 7)], "book string, serial long"
     )

@@ -11,6 +11,7 @@ from tests.awkward_data import all_tables, write_rows
 from tests.comparison import assert_matches_sql, rows_of
 from wardledger.catalog import named_queries, plain_sql
 from wardledger.settings import DEFAULT_SETTINGS
+from wardledger.sources.tables import SchemaError
 from wardledger.sources.upserts import UpsertTable
 from wardledger.streaming import billing, queries
 from wardledger.streaming.runtime import StreamJob, read_stream
@@ -105,6 +106,11 @@ def test_a_resent_receipt_is_stored_once_and_an_undated_one_is_quarantined(spark
     assert sorted(rows_of(quarantined)) == [(0, "A-1", None), (1, "A-1", None)]
 
 
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(SchemaError, match="receipts is missing"):
+        read_stream(spark, tmp_path, "receipts")
+
+
 def test_a_running_job_takes_in_new_files_in_bounded_batches(spark, tmp_path):
     for name in ("first", "second"):
         deliver(tmp_path, "order_entries", name, [line(8)])

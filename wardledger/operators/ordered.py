@@ -84,12 +84,12 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, amounts:
 def missing_runs(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:
     """The runs (``gap_start``, ``gap_end``) missing between a key's non-negative 64-bit serials.
 
-    Neighbours are compared inside blocks of 2**21 serials, then the blocks' ends inside blocks of
-    blocks, and once more. Three levels cover 63 bits, and no window holds over 2**21 rows.
+    Neighbours are compared inside blocks of 4096 serials, then the blocks' ends inside blocks of
+    blocks, and so on. Four levels cover 63 bits, and no window holds over 2**17 rows.
     """
     covered = rows.select(*keys, F.col(serial).alias("low")).distinct().withColumn("high", F.col("low"))
     gaps = []
-    for bits in (21, 42, 63):
+    for bits in (12, 29, 46, 63):
         blocked = covered.withColumn("_block", F.shiftright("low", bits))
         previous = F.lag("high").over(Window.partitionBy(*keys, "_block").orderBy("low"))
         between = [(previous + 1).alias("gap_start"), (F.col("low") - 1).alias("gap_end")]

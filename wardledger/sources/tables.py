@@ -64,12 +64,17 @@ class BillingTables(Mapping[str, DataFrame]):
         return self.padded(rows).groupBy(self.site_keys).agg(*aggregates)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, collation: str | None = None) -> DataFrame:
-    """Read the file or folder ``<folder>/<name>.parquet`` with its declared columns. No row is filtered."""
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The file or folder ``<folder>/<name>.parquet``; raises `SchemaError` if there is none."""
     path = join_path(folder, f"{name}.parquet")
     if not exists(spark, path):
         raise SchemaError(f"the table {name} is missing from {folder}")
-    return conform(spark.read.parquet(path), name, collation)
+    return path
+
+
+def read_table(spark: SparkSession, folder: str, name: str, collation: str | None = None) -> DataFrame:
+    """Read one of a folder's tables with its declared columns. No row is filtered."""
+    return conform(spark.read.parquet(table_path(spark, folder, name)), name, collation)
 
 
 def read_billing_tables(spark: SparkSession, folder: str, collation: str | None = None) -> BillingTables:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardledger.schemas import SCHEMAS
 from wardledger.sources.files import join_path
+from wardledger.sources.tables import table_path
 from wardledger.sources.upserts import UpsertTable
 
 # Without a watermark, state grows with the patients and would not fit on the executors' heaps.
@@ -30,8 +31,9 @@ def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int =
     A backlog is worked off in batches of about ``batch_bytes``.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    parent, _, last_name = table_path(spark, folder, name).rpartition("/")
     # Given as a pattern, the table may be a single file as well as a folder.
-    return reader.parquet(join_path(folder, f"{{{name}.parquet}}"))
+    return reader.parquet(f"{parent}/{{{last_name}}}")
 
 
 @dataclass(frozen=True)
