@@ -7,5 +7,6 @@ WITH segments AS (
 )
 SELECT now.month_start, now.segment, coalesce(later.segment, 'absent') AS next_segment, count(*) AS patients
 FROM segments now
-LEFT JOIN segments later ON later.patient_id = now.patient_id AND later.month_start = now.month_start + INTERVAL 1 MONTH
+LEFT JOIN segments later
+    ON later.patient_id = now.patient_id AND later.month_start = now.month_start + INTERVAL 1 MONTH
 GROUP BY ALL

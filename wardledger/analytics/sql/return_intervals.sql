@@ -1,5 +1,6 @@
 WITH intervals AS (
-    SELECT patient_id, (day - lag(day) OVER (PARTITION BY patient_id ORDER BY day))::INT AS gap FROM ${visit_days}
+    SELECT patient_id, (day - lag(day) OVER (PARTITION BY patient_id ORDER BY day))::INT AS gap
+    FROM ${visit_days}
 )
 SELECT age_category, gender, count(DISTINCT patient_id) AS patients, count(*) AS gaps, avg(gap) AS mean_days,
        list(gap ORDER BY gap)[(count(*) + 1) // 2] AS median_days,

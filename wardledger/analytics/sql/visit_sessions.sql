@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT patient_id, order_date AS moment, true AS is_line, full_price, amount_paid FROM order_entries WHERE voided = 0
+    SELECT patient_id, order_date AS moment, true AS is_line, full_price, amount_paid
+    FROM order_entries WHERE voided = 0
     UNION ALL
     SELECT patient_id, payment_stamp, false, NULL, NULL FROM receipts
 ), marked AS (

@@ -7,7 +7,8 @@ links AS (
     SELECT DISTINCT patient_id, patient_id FROM receipts WHERE patient_id IS NOT NULL
     UNION ALL
     SELECT there, min(changed.group_id)
-    FROM labels changed JOIN links ON here = changed.patient_id JOIN recurring.labels held ON there = held.patient_id
+    FROM labels changed JOIN links ON here = changed.patient_id
+    JOIN recurring.labels held ON there = held.patient_id
     WHERE changed.group_id < held.group_id
     GROUP BY there
 )

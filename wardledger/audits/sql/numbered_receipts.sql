@@ -1,5 +1,6 @@
 -- The receipts that have a number, with that number cleaned.
 SELECT patient_id, payment_stamp,
-       translate(trim(receipt_number, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS number
+       translate(trim(receipt_number, ' '), 'abcdefghijklmnopqrstuvwxyz',
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS number
 FROM receipts
 WHERE number <> ''

@@ -1,13 +1,16 @@
 WITH children (relation, key, has_parent) AS (
     SELECT 'patient_person', patient_id, patient_id IN (SELECT person_id FROM person) FROM patient
     UNION ALL
-    SELECT 'order_entries_patient', patient_id, patient_id IN (SELECT patient_id FROM patient) FROM order_entries
+    SELECT 'order_entries_patient', patient_id, patient_id IN (SELECT patient_id FROM patient)
+    FROM order_entries
     UNION ALL
     SELECT 'receipts_patient', patient_id, patient_id IN (SELECT patient_id FROM patient) FROM receipts
     UNION ALL
-    SELECT 'order_entries_services', service_id, service_id IN (SELECT service_id FROM services) FROM order_entries
+    SELECT 'order_entries_services', service_id, service_id IN (SELECT service_id FROM services)
+    FROM order_entries
     UNION ALL
-    SELECT 'service_prices_services', service_id, service_id IN (SELECT service_id FROM services) FROM service_prices
+    SELECT 'service_prices_services', service_id, service_id IN (SELECT service_id FROM services)
+    FROM service_prices
     UNION ALL
     SELECT 'order_entries_live_tariff', service_id,
            service_id IN (SELECT service_id FROM service_prices WHERE voided = 0)

@@ -1 +1,2 @@
-SELECT band || ' (' || coalesce(gender, 'None') || ')' AS distribution, patients FROM ${patients_by_child_or_adult}
+SELECT band || ' (' || coalesce(gender, 'None') || ')' AS distribution, patients
+FROM ${patients_by_child_or_adult}

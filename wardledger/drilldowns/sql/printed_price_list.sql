@@ -1,4 +1,5 @@
 SELECT service_id, price, price_type,
-       'MWK ' || if(price < 0, '-', '') || format('{:,}', trunc(abs(price))::BIGINT) || right(price::TEXT, 3) AS printed_price
+       'MWK ' || if(price < 0, '-', '') || format('{:,}', trunc(abs(price))::BIGINT)
+           || right(price::TEXT, 3) AS printed_price
 FROM service_prices
 WHERE voided = 0

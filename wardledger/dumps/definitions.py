@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardledger.dumps.catalog import in_sequence, usable_dumps
 from wardledger.dumps.syntax import COLUMN_LINE, DEFINITION_START
 
-LINES_PER_BLOCK = 256
+# A data line can be a megabyte long, so a block is about as much as one task should have to parse.
+LINES_PER_BLOCK = 64
 
 
 def line_block(line_no: str = "line_no") -> Column:

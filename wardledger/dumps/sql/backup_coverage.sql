@@ -1,4 +1,5 @@
-SELECT site_id, count(*) FILTER (is_complete) AS usable_dumps, count(*) FILTER (NOT is_complete) AS broken_dumps,
+SELECT site_id, count(*) FILTER (is_complete) AS usable_dumps,
+       count(*) FILTER (NOT is_complete) AS broken_dumps,
        7 - count(DISTINCT modified_at::DATE)
            FILTER (is_complete AND modified_at::DATE BETWEEN '2024-02-07' AND '2024-02-13') AS nights_missed,
        max(modified_at) FILTER (is_complete AND modified_at <= '2024-02-14 12:00:00') AS newest_usable_at,

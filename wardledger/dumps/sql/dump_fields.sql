@@ -10,7 +10,8 @@ WITH fields AS (
                 WHEN NOT contains(raw_value, '\') THEN raw_value[2:-2]
                 ELSE array_to_string(list_transform(
                     regexp_extract_all(raw_value[2:-2], '(?s)\\.|[^\\]+'),
-                    lambda piece: CASE piece WHEN '\n' THEN chr(10) WHEN '\r' THEN chr(13) WHEN '\t' THEN chr(9)
+                    lambda piece: CASE piece WHEN '\n' THEN chr(10) WHEN '\r' THEN chr(13)
+                                             WHEN '\t' THEN chr(9)
                                              WHEN '\0' THEN chr(0) WHEN '\Z' THEN chr(26)
                                              ELSE if(starts_with(piece, '\'), piece[2:], piece) END), '')
            END AS value_text
@@ -24,7 +25,8 @@ SELECT decoded.*, kind,
                              AND try_cast(value_text AS DECIMAL(18, 2)) IS NOT NULL
            WHEN 'date' THEN regexp_full_match(value_text, '\d{4}-\d\d-\d\d')
                             AND (year(try_cast(value_text AS DATE)) > 0) IS TRUE
-           WHEN 'time' THEN regexp_full_match(value_text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+           WHEN 'time' THEN regexp_full_match(value_text,
+               '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
                             AND (year(try_cast(value_text AS TIMESTAMP)) > 0) IS TRUE
            ELSE regexp_full_match(value_text, '-?\d+') AND try_cast(value_text AS BIGINT) IS NOT NULL
        END AS fits

@@ -12,7 +12,8 @@ SELECT site_id, file_id, previous_file_id, table_name, column_name,
        CASE WHEN older.position IS NULL THEN 'added' WHEN newer.position IS NULL THEN 'dropped'
             WHEN older.type <> newer.type THEN 'retyped' WHEN older.position <> newer.position THEN 'moved'
        END AS change_kind,
-       older.type AS old_type, newer.type AS new_type, older.position AS old_position, newer.position AS new_position
+       older.type AS old_type, newer.type AS new_type, older.position AS old_position,
+       newer.position AS new_position
 FROM (SELECT * FROM pairs JOIN defined ON in_file = previous_file_id) older
 FULL JOIN (SELECT * FROM pairs JOIN defined ON in_file = file_id) newer
 USING (site_id, file_id, previous_file_id, table_name, column_name)

@@ -10,7 +10,8 @@ SELECT site_id, file_id, previous_file_id, table_name,
        count(old_content) FILTER (new_content IS NULL) AS deleted,
        count(*) FILTER (old_content <> new_content) AS changed,
        count(*) FILTER (old_content = new_content) AS unchanged
-FROM (SELECT *, unnest(['patient', 'person', 'services', 'service_prices', 'order_entries', 'receipts']) AS table_name
+FROM (SELECT *, unnest(['patient', 'person', 'services', 'service_prices', 'order_entries', 'receipts'])
+                AS table_name
       FROM pairs)
 LEFT JOIN compared USING (file_id, table_name)
 GROUP BY ALL

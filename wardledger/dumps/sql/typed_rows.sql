@@ -1,9 +1,11 @@
 -- The restored rows of the billing tables, each with its row id.
 WITH texts AS (
     SELECT file_id, line_no, tuple_no, table_name,
-           map_from_entries(list((column_name, value_text)) FILTER (is_first AND fits AND kind IS NOT NULL)) AS text,
+           map_from_entries(list((column_name, value_text))
+               FILTER (is_first AND fits AND kind IS NOT NULL)) AS text,
            any_value(value_text) FILTER (is_first AND fits AND column_name = MAP {
-               'patient': 'patient_id', 'person': 'person_id', 'services': 'service_id', 'service_prices': 'price_id',
+               'patient': 'patient_id', 'person': 'person_id', 'services': 'service_id',
+               'service_prices': 'price_id',
                'order_entries': 'order_entry_id', 'receipts': 'receipt_id'}[table_name]) AS row_id
     FROM ${dump_fields}
     WHERE table_name IN (SELECT table_name FROM ${declared_columns})

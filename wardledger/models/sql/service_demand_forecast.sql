@@ -1,6 +1,7 @@
 -- The common slope is that of a plain regression once each weekday's means are taken out.
 WITH daily AS (
-    SELECT service_id, order_date::DATE - DATE '2023-02-15' AS day, count(*) AS lines, sum(full_price) AS billed
+    SELECT service_id, order_date::DATE - DATE '2023-02-15' AS day, count(*) AS lines,
+           sum(full_price) AS billed
     FROM ${named_lines} WHERE day BETWEEN 0 AND 363 GROUP BY ALL
 ), series AS (
     SELECT service_id, day, day % 7 AS weekday, coalesce(lines, 0) AS lines, coalesce(billed, 0) AS billed

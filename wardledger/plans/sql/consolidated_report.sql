@@ -8,11 +8,14 @@ WITH report_rows (sheet_no, section, row_no, cells) AS (
     SELECT 1, 'payer_segments', position,
            MAP {'metric': ['Total Patients', 'Exclusively Paying Patients', 'Exclusively Non-Paying Patients',
                            'Patients in Both Categories'][position],
-                'count': [total_patients, exclusively_paying, exclusively_non_paying, both_categories][position]::TEXT}
+                'count': [total_patients, exclusively_paying, exclusively_non_paying,
+                both_categories][position]::TEXT}
     FROM (SELECT *, unnest([1, 2, 3, 4]) AS position FROM ${payer_segments})
     UNION ALL
-    SELECT 2, 'reconciliation_totals', row_number() OVER (ORDER BY service_id NULLS LAST, service_name NULLS FIRST),
-           MAP {'service_id': service_id::TEXT, 'service_name': service_name, 'total_quantity': total_quantity::TEXT,
+    SELECT 2, 'reconciliation_totals',
+           row_number() OVER (ORDER BY service_id NULLS LAST, service_name NULLS FIRST),
+           MAP {'service_id': service_id::TEXT, 'service_name': service_name,
+                'total_quantity': total_quantity::TEXT,
                 'total_amount_paid': total_amount_paid::TEXT,
                 'expected_total_amount_paid': expected_total_amount_paid::TEXT,
                 'patients_with_balance': patients_with_balance::TEXT,
@@ -36,8 +39,10 @@ WITH report_rows (sheet_no, section, row_no, cells) AS (
     FROM ${registrations_by_age_gender}
     UNION ALL
     SELECT 4, 'revenue_by_age_service',
-           row_number() OVER (ORDER BY total_amount_paid DESC NULLS LAST, age_group, service_name NULLS FIRST),
-           MAP {'age_group': age_group, 'service_name': service_name, 'total_amount_paid': total_amount_paid::TEXT}
+           row_number() OVER (ORDER BY total_amount_paid DESC NULLS LAST, age_group,
+               service_name NULLS FIRST),
+           MAP {'age_group': age_group, 'service_name': service_name,
+                'total_amount_paid': total_amount_paid::TEXT}
     FROM ${revenue_by_age_service}
     UNION ALL
     SELECT 5, 'popular_services',
@@ -49,7 +54,8 @@ WITH report_rows (sheet_no, section, row_no, cells) AS (
     FROM ${popular_services}
     UNION ALL
     SELECT 6, 'monthly_service_usage',
-           row_number() OVER (ORDER BY year DESC NULLS LAST, strptime(month, '%B') DESC, service_name NULLS FIRST),
+           row_number() OVER (ORDER BY year DESC NULLS LAST, strptime(month, '%B') DESC,
+               service_name NULLS FIRST),
            MAP {'service_name': service_name, 'year': year::TEXT, 'month': month,
                 'services_used_per_month': services_used_per_month::TEXT}
     FROM ${monthly_service_usage}
@@ -59,15 +65,19 @@ WITH report_rows (sheet_no, section, row_no, cells) AS (
     FROM ${daily_revenue}
     UNION ALL
     SELECT 8, 'daily_visits', row_number() OVER (ORDER BY registration_date),
-           MAP {'registration_date': registration_date::TEXT, 'total_registrations': total_registrations::TEXT,
-                'total_returning_patients': total_returning_patients::TEXT, 'total_visits': total_visits::TEXT}
+           MAP {'registration_date': registration_date::TEXT,
+                'total_registrations': total_registrations::TEXT,
+                'total_returning_patients': total_returning_patients::TEXT,
+                'total_visits': total_visits::TEXT}
     FROM ${daily_visits}
 ), report_cells AS (
-    SELECT sheet_no, section, row_no, unnest(map_keys(cells)) AS column_name, unnest(map_values(cells)) AS plain
+    SELECT sheet_no, section, row_no, unnest(map_keys(cells)) AS column_name,
+           unnest(map_values(cells)) AS plain
     FROM report_rows
 )
 SELECT sheet_no, section, row_no, column_name,
        CASE WHEN section <> 'popular_services' AND regexp_matches(column_name, 'amount|collected')
-            THEN 'MWK ' || if(plain LIKE '-%', '-', '') || format('{:,}', ltrim(plain[:-4], '-')::HUGEINT) || plain[-3:]
+            THEN 'MWK ' || if(plain LIKE '-%', '-', '') || format('{:,}', ltrim(plain[:-4], '-')::HUGEINT)
+                || plain[-3:]
             ELSE plain END AS cell_text
 FROM report_cells

@@ -8,11 +8,14 @@ WITH layout (section, section_no, title, headers) AS (
             'Distribution|Count|Total Patients'),
            ('visit_frequency_total', 5, 'Frequency of The Returning Patients',
             'Number of Visits|Number of Patients|Patients With More Visits'),
-           ('registrations_by_age_gender', 6, 'Registered Patient Age Groups', 'Age Group|Gender|Total Patients'),
-           ('revenue_by_age_service', 7, 'Service Profits By Age Group', 'Age Group|Service Name|Total Amount Paid'),
+           ('registrations_by_age_gender', 6, 'Registered Patient Age Groups',
+               'Age Group|Gender|Total Patients'),
+           ('revenue_by_age_service', 7, 'Service Profits By Age Group',
+               'Age Group|Service Name|Total Amount Paid'),
            ('popular_services', 8, 'Popular Services',
             'Service Name|Total Quantity|Total Amount Paid|Service Price|Price Type'),
-           ('monthly_service_usage', 9, 'Services Used Per Month', 'Service Name|Year|Month|Services Used Per Month'),
+           ('monthly_service_usage', 9, 'Services Used Per Month',
+               'Service Name|Year|Month|Services Used Per Month'),
            ('daily_revenue', 10, 'Daily Money Trend', 'Transaction Date|Total Collected'),
            ('daily_visits', 11, 'Daily Hospital Patient Visits',
             'Registration Date|Total Registrations|Total Returning Patients|Total Visits')

@@ -3,7 +3,8 @@ WITH declarations (table_name, kinds) AS (
     VALUES ('patient', MAP {'patient_id': 'bigint', 'voided': 'int', 'date_created': 'time'}),
            ('person', MAP {'person_id': 'bigint', 'birthdate': 'date', 'gender': 'text'}),
            ('services', MAP {'service_id': 'bigint', 'name': 'text'}),
-           ('service_prices', MAP {'service_id': 'bigint', 'price': 'money', 'price_type': 'text', 'voided': 'int'}),
+           ('service_prices', MAP {'service_id': 'bigint', 'price': 'money', 'price_type': 'text',
+               'voided': 'int'}),
            ('order_entries', MAP {'patient_id': 'bigint', 'service_id': 'bigint', 'quantity': 'int',
                                   'full_price': 'money', 'amount_paid': 'money', 'order_date': 'time',
                                   'created_at': 'time', 'cashier': 'text', 'voided': 'int'}),
