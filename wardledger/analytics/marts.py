@@ -1,6 +1,9 @@
 """Billing data laid out for further analysis: a fact table, a cube and the work of the tills."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardledger.functions.ages import LIFE_STAGES
@@ -57,9 +60,10 @@ def write_billing_facts(tables: BillingTables, settings: ReportSettings, folder:
 def revenue_cube(tables: BillingTables, settings: ReportSettings) -> DataFrame:
     """Lines, exact distinct patients and money for all 16 subsets of year, service, age band and gender.
 
-    ``rolled_up`` adds 8, 4, 2 and 1 for each of those four that is left out. A patient has one age
-    band and one gender, so distinct counts add up along these two. Patients therefore have to be
-    told apart in only 4 of the 16 subsets, and the rest is rolled up from the small result.
+    ``rolled_up`` adds 8, 4, 2 and 1 for each of those four that is left out. A distinct count inside
+    the cube would shuffle every row 16 times. Instead, each patient is marked once per year and
+    service, per year, per service and overall, and the cube adds up marks. That is enough, since a
+    patient has only one age band and one gender.
     """
     sums = [F.sum(name).alias(name) for name in ("order_lines", "full_price", "amount_paid")]
     per_patient = (
@@ -69,31 +73,43 @@ def revenue_cube(tables: BillingTables, settings: ReportSettings) -> DataFrame:
         .groupBy("patient_id", "service_id", F.year(day_of("order_date")).alias("order_year"))
         .agg(*sums)
     )
-    named = lookup(per_patient, service_names(tables), ["service_id"], "inner")
-    described = with_demographics(named, tables, settings.today)
-    patient = ["patient_id", "age_group", "gender"]
-    subsets = [["order_year", "service_name"], ["order_year"], ["service_name"], []]
-    cell = ["rolled_up", "order_year", "service_name"]
+    # Until the cells are summed, the least id among the services of one name stands in for that name.
+    name_id = F.min("service_id").over(Window.partitionBy("service_name"))
+    names = service_names(tables).withColumn("name_id", name_id)
+    named = lookup(per_patient, names.drop("service_name"), ["service_id"], "inner")
+    marks = _patient_marks()
     cells = (
-        described.withColumn("age_group", LIFE_STAGES.label("age"))
-        .groupingSets([patient + subset for subset in subsets], *patient, "order_year", "service_name")
-        .agg((F.grouping_id() * 4).alias("rolled_up"), *sums)
-        .groupBy(*cell, "age_group", "gender")
-        .agg(F.count("*").alias("patients"), *sums)
+        with_demographics(named.withColumns(marks), tables, settings.today)
+        .groupBy("order_year", "name_id", LIFE_STAGES.label("age").alias("age_group"), "gender")
+        .agg(*sums, *[F.count_if(name).alias(name) for name in marks])
+        .join(names.where(F.col("service_id") == F.col("name_id")), "name_id")
     )
-    subsets = [["age_group", "gender"], ["age_group"], ["gender"], []]
-    return (
-        cells.groupingSets([cell + subset for subset in subsets], *cell, "age_group", "gender")
-        .agg(
-            F.grouping_id().alias("left_out"),
-            F.sum("order_lines").alias("order_lines"),
-            F.sum("patients").alias("patients"),
-            money_total("full_price").alias("total_billed"),
-            money_total("amount_paid").alias("total_paid"),
-        )
-        .withColumn("rolled_up", (F.col("rolled_up") + F.col("left_out")).cast("int"))
-        .drop("left_out")
+    rolled_up = F.grouping_id().cast("int")
+    cube = cells.cube("order_year", "service_name", "age_group", "gender").agg(
+        rolled_up.alias("rolled_up"),
+        F.sum("order_lines").alias("order_lines"),
+        F.get(F.array(*map(F.sum, marks)), F.shiftright(rolled_up, 2)).alias("patients"),
+        money_total("full_price").alias("total_billed"),
+        money_total("amount_paid").alias("total_paid"),
     )
+    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
+
+
+def _patient_marks() -> dict[str, Column]:
+    """Whether a row is its patient's first at each grain, in the order in which the cube numbers grains."""
+    by_year = Window.partitionBy("patient_id").orderBy("order_year", "name_id")
+    by_service = Window.partitionBy("patient_id").orderBy("name_id")
+
+    def is_first(in_order: WindowSpec, *grain: str) -> Column:
+        changes = [~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("patient_id", *grain)]
+        return reduce(or_, changes)
+
+    return {
+        "first_of_year_and_service": is_first(by_year, "order_year", "name_id"),
+        "first_of_year": is_first(by_year, "order_year"),
+        "first_of_service": is_first(by_service, "name_id"),
+        "first_of_all": is_first(by_year),
+    }
 
 
 def cashier_daily_takings(order_entries: DataFrame) -> DataFrame:

@@ -139,9 +139,14 @@ def registration_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def printed_price_list(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The live tariffs with their prices written out as the report writes money."""
-    tariffs = joins.live_tariffs(read_billing_tables(spark, data_dir))
-    return tariffs.withColumn("printed_price", display.format_money("price", settings.currency))
+    """The live tariffs and the payments for their services, written out as the report writes money."""
+    tables = read_billing_tables(spark, data_dir)
+    tariffs = joins.live_tariffs(tables)
+    return tariffs.join(services.service_usage(tables), "service_id", "left").select(
+        *tariffs.columns,
+        display.format_money("price", settings.currency).alias("printed_price"),
+        display.format_money("amount_paid", settings.currency).alias("printed_payments"),
+    )
 
 
 # Figures per patient, service and day.

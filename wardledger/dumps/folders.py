@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.periods import utc_wall_clock
 from wardledger.operators.skew import lookup
+from wardledger.session import lent_settings, unless_chosen
 from wardledger.sources.datasets import Dataset, write_dataset
 from wardledger.sources.files import modified_millis
 from wardledger.sources.scratch import materialize, temporary_folder
 
+LISTING_TASKS_PER_CORE = 4
+
 
 def list_backup_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``backup_files`` table for the site folders below ``root``. No file is opened.
 
     ``modified_at`` is on the UTC clock. Files that are not in a folder named by a number are ignored.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(root))
+    files = _read_tree(spark, root, "binaryFile")
     scanned = files.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
     # Paths are percent-encoded, but unlike in a web form, a plus sign stands for itself.
     name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
@@ -58,8 +61,8 @@ def read_dump_lines(
     sizes of the splits, without sorting any text. A file that cannot be read to its end fails the
     job, or with ``stop_at_damage`` just ends there.
     """
-    reader = spark.read.option("ignoreCorruptFiles", stop_at_damage)
-    text = reader.text(str(root), lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    options = {"lineSep": "\n", "pathGlobFilter": name_pattern, "ignoreCorruptFiles": stop_at_damage}
+    text = _read_tree(spark, root, "text", **options)
     unnumbered = text.select(
         _file_id("_metadata.file_path", "_metadata.file_modification_time"),
         F.col("_metadata.file_path").alias("file_path"),
@@ -100,6 +103,14 @@ def land_backup_folders(
         return write_dataset(tables, folder, properties)
 
 
+def _read_tree(spark: SparkSession, root: str, file_format: str, **options: str | bool) -> DataFrame:
+    """The files below ``root``. Left to itself, Spark would start a task to list each small folder."""
+    tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+    with lent_settings(spark, unless_chosen(spark, listing)):
+        return spark.read.load(str(root), file_format, recursiveFileLookup=True, **options)
+
+
 def _file_id(path: str, modified: str) -> Column:
     """An id for a file as last written, so that a weekday slot gets a new one every week."""
     return F.xxhash64(path, modified).alias("file_id")

@@ -5,9 +5,9 @@ import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +72,9 @@ class Predictions:
 def train(examples: DataFrame, features: Mapping[str, Column], outcome: str) -> LogisticModel:
     """Fit the boolean ``outcome`` on ``features``, which are never null.
 
-    A history too short to hold both outcomes gives a model that says the same for everyone.
+    Reweighted least squares reaches the optimum itself in a handful of passes, so the model does not
+    depend on how the examples are partitioned. A history too short to hold both outcomes gives a
+    model that says the same for everyone.
     """
     columns = {**features, "label": F.col(outcome).cast("double")}
     with temporary_folder(examples.sparkSession, "training") as scratch:
@@ -80,9 +82,9 @@ def train(examples: DataFrame, features: Mapping[str, Column], outcome: str) ->
         rows, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, rows):
             return LogisticModel(math.log((positives + 1) / (rows - positives + 1)), {})
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
+        vectors = labelled.select(array_to_vector(F.array(*features)).alias("features"), "label")
         # The penalty is a fixed prior on the weights, so it fades as the examples grow.
-        fitted = LogisticRegression(regParam=4 / rows, maxIter=50, family="binomial").fit(vectors)
+        fitted = GeneralizedLinearRegression(family="binomial", regParam=4 / rows).fit(vectors)
     return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 

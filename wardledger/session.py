@@ -1,6 +1,8 @@
 """A Spark session with settings that suit these jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     # Parsing a dump takes far longer per byte than reading it, so even small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
+_LENDING = threading.RLock()
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,6 +29,28 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("wardledger").config(map={**STARTUP_SETTINGS, **(overrides or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
+    for key, value in unless_chosen(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session some settings for a block. Threads take turns, so each restores what it found."""
+    with _LENDING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -1,14 +1,13 @@
 """Reading tables as streams, and running a stream into a stored table."""
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardledger.schemas import SCHEMAS
+from wardledger.session import lent_settings, unless_chosen
 from wardledger.sources.files import join_path
 from wardledger.sources.tables import table_path
 from wardledger.sources.upserts import UpsertTable
@@ -22,7 +21,6 @@ STATE_STORE_SETTINGS = {
     # Counting the rows in the store costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = 32 * 1024**3) -> DataFrame:
@@ -56,10 +54,14 @@ class StreamJob:
         return UpsertTable(spark, join_path(self.folder, name), keys)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
-        """Start one query of the job."""
+        """Start one query of the job, with its state in RocksDB unless the session has chosen otherwise."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoints", name))
-        with _STARTING, _state_settings(spark, self.state_partitions):
+        settings = unless_chosen(spark, STATE_STORE_SETTINGS)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings as it starts.
+        with lent_settings(spark, settings):
             return writer.trigger(**trigger).start()
 
     def for_each_change(self, changes: DataFrame, apply: Callable[[DataFrame, str], bool]) -> StreamingQuery:
@@ -105,25 +107,3 @@ class LiveTable:
         """Stop the queries. The job can be resumed later."""
         for query in self.queries:
             query.stop()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Lend the session the settings for a query's state; a query copies them as it starts.
-
-    State is kept in RocksDB unless the session has made a choice of its own.
-    """
-    lent = {key: spark.conf.get(key, value) for key, value in STATE_STORE_SETTINGS.items()}
-    if partitions:
-        lent["spark.sql.shuffle.partitions"] = str(partitions)
-    before = {key: spark.conf.get(key, None) for key in lent}
-    for key, value in lent.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
