@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import rows_of
 from wardledger.cli import main
-from wardledger.sources.datasets import newest_dataset, open_dataset
+from wardledger.sources.datasets import newest_dataset, open_dataset, write_dataset
 
 AS_OF = ["--as-of", "2024-02-14 12:00:00"]
 
@@ -71,5 +71,21 @@ def test_site_reports_fail_when_no_site_has_a_dump(spark, empty_dir, tmp_path, c
     assert "has a dump to report on" in caplog.text
 
 
+def test_verify_tells_a_true_copy_from_one_with_as_many_other_rows(spark, tmp_path, caplog):
+    write_dataset({"numbers": spark.range(3)}, tmp_path / "stored")
+    write_dataset({"numbers": spark.range(3)}, tmp_path / "true", file_format="csv")
+    write_dataset({"numbers": spark.range(1, 4)}, tmp_path / "other")
+    assert run("verify", tmp_path / "stored", tmp_path / "true") == 0
+    assert run("verify", tmp_path / "stored", tmp_path / "other") == 1
+    assert "numbers (other_rows)" in caplog.text
+
+
+def test_a_job_does_not_write_over_its_own_input(spark, tmp_path, caplog):
+    slot = write_dataset({"numbers": spark.range(3)}, tmp_path / "backups" / "Wednesday").folder
+    assert run("backup", slot, tmp_path / "elsewhere" / ".." / "backups", tmp_path / "copy") == 1
+    assert "which this job writes" in caplog.text
+    assert run("publish", slot, tmp_path / "backups" / "Wed") == 0
+
+
 def test_a_failure_gives_exit_status_one(spark, tmp_path):
     assert run("backup", tmp_path / "nowhere", tmp_path / "here", tmp_path / "there") == 1

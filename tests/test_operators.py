@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import bag, rows_of, session_settings
 from wardledger.concurrency import run_together
 from wardledger.operators.asof import join_next
+from wardledger.operators.checksums import compare_copies
 from wardledger.operators.components import connected_components
 from wardledger.operators.ordered import merge_spans, missing_runs, running_total, time_spans
 from wardledger.operators.skew import lookup
@@ -101,6 +102,34 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     assert sorted(rows_of(found)) == sorted(expected.items())
 
 
+def test_copies_are_identical_only_with_the_same_rows_equally_often(spark):
+    def table(*rows, columns="one int, other int"):
+        return spark.createDataFrame(list(rows), columns).coalesce(1)
+
+    pairs = {
+        "reordered": (table((1, 2), (3, None)), table((3, None), (1, 2))),
+        "empty": (table(), table()),
+        "emptied": (table((1, 2)), table()),
+        "null moved": (table((1, None)), table((None, 1))),
+        "values swapped": (table((1, 2), (3, 4)), table((1, 4), (3, 2))),
+        "other twins": (table((1, 2), (1, 2)), table((3, 4), (3, 4))),
+        "retyped": (table((1, 2)), table((1, 2), columns="one int, other long")),
+    }
+    original = {name: pair[0] for name, pair in pairs.items()} | {"lost": table()}
+    copy = {name: pair[1] for name, pair in pairs.items()} | {"stray": table()}
+    assert {row[0]: row[1:] for row in rows_of(compare_copies(original, copy))} == {
+        "reordered": (2, 2, "identical"),
+        "empty": (0, 0, "identical"),
+        "emptied": (1, 0, "other_rows"),
+        "null moved": (1, 1, "other_rows"),
+        "values swapped": (2, 2, "other_rows"),
+        "other twins": (2, 2, "other_rows"),
+        "retyped": (1, 1, "other_columns"),
+        "lost": (0, None, "missing"),
+        "stray": (None, 0, "unexpected"),
+    }
+
+
 @pytest.fixture
 def skewed_rows(spark):
     """Half of the rows are exact copies with key 1, and a tenth have no key."""

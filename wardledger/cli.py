@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,24 @@ from wardledger.catalog import named_queries
 from wardledger.dumps.catalog import PICK_RULES
 from wardledger.dumps.export import export_dump
 from wardledger.dumps.folders import land_backup_folders
-from wardledger.plans.backup import run_nightly_backup
+from wardledger.plans.backup import run_nightly_backup, run_recovery
 from wardledger.plans.daily import DailyLocations, run_daily_chain
 from wardledger.plans.report import run_report
 from wardledger.plans.site_reports import CONTENTS, run_folder_reports, run_site_reports
 from wardledger.session import build_session
 from wardledger.settings import ReportSettings
 from wardledger.sources.database import Database, read_database
-from wardledger.sources.datasets import FORMAT_OPTIONS, open_dataset
-from wardledger.sources.publishing import replicate
+from wardledger.sources.datasets import FORMAT_OPTIONS, find_dataset, newest_dataset, open_dataset
+from wardledger.sources.files import lies_within
+from wardledger.sources.publishing import replicate, verify_copy
 from wardledger.sources.tables import read_backup_tables, read_billing_tables
 
 log = logging.getLogger(__name__)
 
 SOURCE_HELP = "folder of billing tables, or a jdbc: address"
+# The arguments that name what a command reads, and those that name where it replaces tables.
+INPUTS = ("source", "tables", "folders", "dumps", "stored")
+OUTPUTS = ("backups", "backup_replica", "output", "output_dir", "published", "replica", "work")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,18 +48,39 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wardledger").setLevel(logging.INFO)
     try:
         settings = _settings(arguments)
-        arguments.run(build_session(arguments.master), arguments, settings)
+        spark = build_session(arguments.master)
+        _check_locations(spark, arguments)
+        arguments.run(spark, arguments, settings)
     except Exception:
         log.exception("%s failed", arguments.command)
         return 1
     return 0
 
 
+def _check_locations(spark: SparkSession, arguments: Namespace) -> None:
+    """Refuse a run that could replace its own input."""
+    given = {name: value for name, value in vars(arguments).items() if value}
+    for read, written in product(given.keys() & INPUTS, given.keys() & OUTPUTS):
+        if not given[read].startswith("jdbc:") and lies_within(spark, given[read], given[written]):
+            raise ValueError(f"the input {given[read]} lies in {given[written]}, which this job writes")
+
+
 def _backup(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
     """Store a database in today's weekday slot and copy the slot to a second location."""
     run_nightly_backup(_source(spark, arguments), arguments.backups, arguments.replica, settings.as_of)
 
 
+def _recover(spark: SparkSession, arguments: Namespace, _: ReportSettings) -> None:
+    """Load a backup into an empty database, and check that every value arrived."""
+    backup = find_dataset(spark, arguments.stored) or newest_dataset(spark, arguments.stored)
+    run_recovery(backup, _database(arguments.database, arguments))
+
+
+def _verify(spark: SparkSession, arguments: Namespace, _: ReportSettings) -> None:
+    """Check that a copy still holds exactly the rows of a backup or report."""
+    verify_copy(open_dataset(spark, arguments.stored).tables(), open_dataset(spark, arguments.copy).tables())
+
+
 def _report(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
     """Write the management report on a folder of billing tables and copy it to a second location."""
     tables = read_billing_tables(spark, arguments.tables, arguments.collation)
@@ -71,7 +97,7 @@ def _daily(spark: SparkSession, arguments: Namespace, settings: ReportSettings)
 
 def _land_dumps(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
     """Turn the sites' backup folders into the tables backup_files and dump_lines."""
-    land_backup_folders(spark, arguments.folders, arguments.tables, {"as_of": settings.as_of})
+    land_backup_folders(spark, arguments.folders, arguments.output, {"as_of": settings.as_of})
 
 
 def _site_reports(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
@@ -110,8 +136,12 @@ def _query(spark: SparkSession, arguments: Namespace, settings: ReportSettings)
 def _source(spark: SparkSession, arguments: Namespace) -> Mapping[str, DataFrame]:
     if not arguments.source.startswith("jdbc:"):
         return read_billing_tables(spark, arguments.source)
+    return read_database(spark, _database(arguments.source, arguments))
+
+
+def _database(url: str, arguments: Namespace) -> Database:
     properties = json.loads(arguments.connection_file.read_text()) if arguments.connection_file else {}
-    return read_database(spark, Database(arguments.source, properties, arguments.connections))
+    return Database(url, properties, arguments.connections)
 
 
 def _settings(arguments: Namespace) -> ReportSettings:
@@ -152,8 +182,10 @@ def _parser() -> ArgumentParser:
     slots, work, copy = "folder of the weekday slots", "folder for working tables", "second location"
     backup = command("backup", _backup, source=SOURCE_HELP, backups=slots, replica=copy)
     export = command("export-dump", _export_dump, source=SOURCE_HELP, output="folder for the dump")
+    recover = command("recover", _recover, stored=f"one slot, or the {slots}", database="jdbc: address")
     command("publish", _publish, stored="folder of a backup or report", replica=copy)
-    command("land-dumps", _land_dumps, folders="holds <site_id>/<file>", tables="folder for the two tables")
+    command("verify", _verify, stored="folder of a backup or report", copy="folder of its copy")
+    command("land-dumps", _land_dumps, folders="holds <site_id>/<file>", output="folder for the two tables")
 
     report = command("report", _report, tables="billing tables", output="folder for the report", replica=copy)
     report.add_argument("--collation", help="such as UNICODE_CI_AI, to ignore case and accents")
@@ -171,9 +203,9 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output-dir", help="where a query that stores tables keeps them")
     query.add_argument("--save", help="new folder for the result, as Parquet")
 
-    for reader in (backup, export, daily):
-        reader.add_argument("--connection-file", type=Path, help="JSON file with user, password, ...")
-        reader.add_argument("--connections", type=int, default=Database.slices, help="per database table")
+    for client in (backup, export, daily, recover):
+        client.add_argument("--connection-file", type=Path, help="JSON file with user, password, ...")
+        client.add_argument("--connections", type=int, default=Database.slices, help="per database table")
     for reporter in (report, daily, sites):
         reporter.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the report")
     return parser

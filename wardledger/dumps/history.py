@@ -13,12 +13,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from wardledger.dumps.catalog import in_sequence, lines_of, picked_dump, usable_dumps
 from wardledger.dumps.restore import restored_rows
 from wardledger.functions.billing import money_total, zero_if_null
-from wardledger.functions.periods import calendar_window
+from wardledger.functions.periods import calendar_window, day_of
 from wardledger.reports.revenue import billed_per_day
 from wardledger.schemas import BILLING_SCHEMAS, ROW_IDS, some_columns
 from wardledger.settings import ReportSettings
 from wardledger.sources.scratch import materialize
 
+# All that has to be restored for the daily revenue.
+REVENUE_COLUMNS = some_columns("order_entries", "cashier", "created_at", "full_price")
+
 
 def dump_sequence(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
     """The usable dumps `in_sequence`, worked out once and stored."""
@@ -156,8 +159,7 @@ def stale_dump_revenue_gap(
     picks = usable_dumps(backup_files, dump_lines).groupBy("site_id").agg(*picked)
     picks = materialize(picks.unpivot("site_id", ["name", "time"], "rule", "file_id"), "picks")
 
-    needed = some_columns("order_entries", "cashier", "created_at", "full_price")
-    lines = restored_rows(lines_of(picks.select("file_id").distinct(), dump_lines), needed)
+    lines = restored_rows(lines_of(picks.select("file_id").distinct(), dump_lines), REVENUE_COLUMNS)
     return (
         billed_per_day(lines.where(calendar_window("created_at", settings)), settings, "file_id")
         .join(picks, "file_id")
@@ -168,3 +170,38 @@ def stale_dump_revenue_gap(
         )
         .withColumn("difference", F.col("newest_total") - F.col("by_name_total"))
     )
+
+
+def revenue_restatements(
+    backup_files: DataFrame, dump_lines: DataFrame, settings: ReportSettings
+) -> DataFrame:
+    """The days that were over when a dump was taken, and whose revenue the site's next dump changes.
+
+    Each is a figure that managers were given as final. A day without lines has a total of 0.
+    """
+    dumps, place = dump_sequence(backup_files, dump_lines), ["site_id", "dump_no"]
+    lines = restored_rows(lines_of(dumps.select("file_id", *place), dump_lines), REVENUE_COLUMNS, keep=place)
+    reported, restated, dumps_back = F.col("reported_total"), F.col("restated_total"), F.col("dumps_back")
+    return (
+        billed_per_day(lines, settings, *place)
+        # A total is what its own dump reports, and restates what the dump before did.
+        .withColumn("dumps_back", F.explode(F.lit([0, 1])))
+        .groupBy("site_id", (F.col("dump_no") - dumps_back).alias("dump_no"), "transaction_date")
+        .agg(
+            money_total("total_collected", where=dumps_back == 0).alias("reported_total"),
+            money_total("total_collected", where=dumps_back == 1).alias("restated_total"),
+        )
+        .where(reported != restated)
+        .join(dumps.where(F.col("next_modified_at").isNotNull()), place)
+        .where(F.col("transaction_date") < day_of("modified_at"))
+        .select(
+            "site_id",
+            "file_id",
+            "transaction_date",
+            F.col("modified_at").alias("reported_at"),
+            F.col("next_modified_at").alias("restated_at"),
+            reported,
+            restated,
+            (restated - reported).alias("difference"),
+        )
+    )

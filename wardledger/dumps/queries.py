@@ -83,6 +83,18 @@ def site_collection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.site_collection_rates(*read_backup_tables(spark, data_dir))
 
 
+def site_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest, median and highest price that the sites ask for a service, and who asks them."""
+    return sites.site_price_spread(*read_backup_tables(spark, data_dir))
+
+
+def revenue_restatements(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The closed days whose revenue changed from one dump of a site to the next."""
+    return history.revenue_restatements(*read_backup_tables(spark, data_dir), settings)
+
+
 def stale_dump_revenue_gap(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,12 +1,14 @@
-"""The sites side by side: how well each is backed up, and how well it collects what it bills."""
+"""The sites side by side: how well each is backed up, what it charges and how well it collects."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.dumps.catalog import is_dump, lines_of, picked_dump, usable_dumps, with_line_summary
+from wardledger.dumps.history import identified_rows
 from wardledger.dumps.restore import restored_rows
 from wardledger.functions.billing import is_free, is_live, money_total
 from wardledger.functions.periods import day_of, on_dates, seconds_between, wall_clock
+from wardledger.operators.ordered import histogram_percentile, with_cumulative_counts
 from wardledger.schemas import some_columns
 from wardledger.settings import ReportSettings
 from wardledger.sources.scratch import materialize
@@ -43,8 +45,7 @@ def site_collection_rates(backup_files: DataFrame, dump_lines: DataFrame) -> Dat
 
     ``collection_rate`` is what was paid on live lines divided by what they bill, null if that is 0.
     """
-    sites = usable_dumps(backup_files, dump_lines).groupBy("site_id")
-    newest = materialize(sites.agg(picked_dump("time").file_id.alias("file_id")), "picks")
+    newest = _newest_dumps(backup_files, dump_lines)
     needed = some_columns("order_entries", "full_price", "amount_paid", "voided")
     return (
         restored_rows(lines_of(newest, dump_lines), needed, keep=["site_id"])
@@ -58,3 +59,42 @@ def site_collection_rates(backup_files: DataFrame, dump_lines: DataFrame) -> Dat
         )
         .withColumn("collection_rate", F.try_divide(F.col("paid").cast("double"), "billed"))
     )
+
+
+def site_price_spread(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """Per service name and price type: how far the live prices in the sites' newest dumps lie apart.
+
+    Ids are local to a site, so services are matched by their exact name. A site with several such
+    tariffs counts with its lowest. Of sites with the same price, the one with the least id is named.
+    """
+    tables, offer = ["services", "service_prices"], ["service_name", "price_type"]
+    newest = _newest_dumps(backup_files, dump_lines)
+    rows = materialize(identified_rows(newest, dump_lines, tables), "price-lists").select("*", "content.*")
+    services, tariffs = (rows.where(F.col("table_name") == table) for table in tables)
+    names = services.select("site_id", "service_id", F.col("name").alias("service_name")).dropna()
+    histogram = (
+        tariffs.where(is_live() & F.col("price").isNotNull())
+        .join(names, ["site_id", "service_id"])
+        .groupBy("site_id", *offer)
+        .agg(F.min("price").alias("price"))
+        .groupBy(*offer, "price")
+        .agg(F.count("*").alias("sites"), F.min("site_id").alias("site_id"))
+    )
+    return (
+        with_cumulative_counts(histogram, offer, "price", "sites")
+        .groupBy(offer)
+        .agg(
+            F.sum("sites").alias("sites"),
+            F.min("price").alias("lowest_price"),
+            histogram_percentile("price", 50).alias("median_price"),
+            F.max("price").alias("highest_price"),
+            F.min_by("site_id", "price").alias("cheapest_site_id"),
+            F.max_by("site_id", "price").alias("dearest_site_id"),
+        )
+    )
+
+
+def _newest_dumps(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """``site_id`` and the ``file_id`` of its newest usable dump, worked out once and stored."""
+    sites = usable_dumps(backup_files, dump_lines).groupBy("site_id")
+    return materialize(sites.agg(picked_dump("time").file_id.alias("file_id")), "picks")

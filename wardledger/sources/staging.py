@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.sources.datasets import Dataset, write_dataset
-from wardledger.sources.files import locate
+from wardledger.sources.files import absolute_path
 
 
 def replace_staging(
@@ -36,7 +36,7 @@ def clear_database(spark: SparkSession, database: str, folder: str) -> None:
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
-    location = _absolute(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    location = absolute_path(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     earlier = [_qualified(database, name) for name in _table_names(spark, database)]
     foreign = [name for name in earlier if spark.catalog.getTable(name).tableType != "EXTERNAL"]
@@ -50,7 +50,8 @@ def register_tables(dataset: Dataset, database: str) -> Dataset:
     """Enter a data set's tables into a working database that was just cleared."""
     spark = dataset.spark
     for name in dataset.row_counts:
-        path = _absolute(spark, dataset.path(name))
+        # The catalogue would resolve a relative path against the warehouse, unlike readers and writers.
+        path = absolute_path(spark, dataset.path(name))
         spark.catalog.createTable(_qualified(database, name), path, "parquet", dataset.schema(name))
     return dataset
 
@@ -62,9 +63,3 @@ def _table_names(spark: SparkSession, database: str) -> list[str]:
 
 def _qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table.replace('`', '``')}`"
-
-
-def _absolute(spark: SparkSession, path: str) -> str:
-    """The catalogue would resolve a relative path against the warehouse, unlike readers and writers."""
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString()
