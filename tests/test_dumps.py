@@ -15,7 +15,7 @@ from tests.awkward_data import definition, written
 from tests.comparison import assert_same_tables, bag, rows_of, session_settings
 from wardledger import read_billing_tables
 from wardledger.dumps.catalog import pick_snapshots
-from wardledger.dumps.definitions import LINES_PER_BLOCK
+from wardledger.dumps.definitions import LINES_PER_BLOCK, LINES_PER_OUTLINE_BLOCK
 from wardledger.dumps.export import export_dump, exported_parts
 from wardledger.dumps.folders import land_backup_folders, read_dump_lines
 from wardledger.dumps.restore import PLACE, REJECTS, restore_dumps, restored_rows
@@ -67,8 +67,9 @@ def test_very_long_lines_and_strings_are_read_whole(spark):
     assert restored_services(spark, [*SERVICES, line, line[:-500_000]]) == services
 
 
-def test_a_line_uses_the_latest_earlier_definition_however_far_back(spark):
-    filler = ["-- filler"] * (LINES_PER_BLOCK - 4)
+@pytest.mark.parametrize("block_lines", [LINES_PER_BLOCK, LINES_PER_OUTLINE_BLOCK])
+def test_a_line_uses_the_latest_earlier_definition_however_far_back(spark, block_lines):
+    filler = ["-- filler"] * (block_lines - 4)
     row = "INSERT INTO `services` VALUES (1,2);"
     lines = [row, *filler, *SERVICES, *filler * 3, row, *definition("services", ["name", "service_id"]), row]
     assert restored_services(spark, lines) == [(1, "2"), (2, "1")]

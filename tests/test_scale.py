@@ -15,7 +15,7 @@ from wardledger.concurrency import run_together
 from wardledger.dumps.tuples import data_lines
 from wardledger.operators.asof import join_next
 from wardledger.operators.ordered import running_total
-from wardledger.operators.skew import SALT, lookup
+from wardledger.operators.skew import SALT, lookup, plan_salting
 from wardledger.reports import registrations, revenue, services
 from wardledger.reports.sections import SECTIONS
 from wardledger.settings import DEFAULT_SETTINGS
@@ -66,9 +66,8 @@ def test_folding_copies_changes_no_section(spark, tmp_path):
     paired = read_billing_tables(spark, write_tables(tmp_path, rows))
     folded = BillingTables(paired.get, unique_ids=False)
     for section in SECTIONS:
-        assert bag(
-            section.compute(folded, DEFAULT_SETTINGS)
-        ) == bag(section.compute(paired, DEFAULT_SETTINGS))
+        found, expected = (bag(section.compute(tables, DEFAULT_SETTINGS)) for tables in (folded, paired))
+        assert found == expected, section.name
 
 
 def test_queries_give_the_same_rows_when_no_table_can_be_broadcast(spark, awkward_dir, without_broadcasts):
@@ -96,6 +95,27 @@ def test_lookup_broadcasts_only_within_the_threshold(spark):
     assert "Broadcast" not in plan
 
 
+def test_lookup_spreads_copies_that_all_come_from_one_file(spark, without_broadcasts):
+    copies = spark.range(ROWS, numPartitions=1).select((F.col("id") * 0).alias("id"))
+    joined = lookup(copies, spark.range(9).withColumn("value", -F.col("id")), ["id"])
+    assert largest_task_share(joined) < 0.25
+    # Both sides of the join, and the one that makes the salting repeatable.
+    assert physical_plan(joined).count(") Sort ") == 3
+
+
+def test_a_repeated_task_salts_its_rows_alike_in_whatever_order_they_arrive(spark):
+    lines = [(1, number % 5 or None, number % 3 or None) for number in range(900)]
+    lines += [(key, 1, None) for key in range(2, 300)]
+
+    def salted(arrival):
+        rows = spark.createDataFrame(arrival, "key int, one int, other int").coalesce(1)
+        return bag(plan_salting(rows, ["key"]).spread(rows))
+
+    first_attempt = salted(lines)
+    assert len({row[-1] for row in first_attempt}) > 50
+    assert salted(lines[::-1]) == first_attempt
+
+
 def test_a_running_total_spreads_a_single_account(spark, without_broadcasts):
     entries = spark.range(ROWS).withColumn("account", F.lit(1))
     totals = running_total(entries, ["account"], "id", F.floor(F.col("id") / 50), F.col("id"), "total")

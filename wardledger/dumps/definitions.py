@@ -10,6 +10,8 @@ from wardledger.dumps.syntax import COLUMN_LINE, DEFINITION_START
 
 # A data line can be a megabyte long, so a block is about as much as one task should have to parse.
 LINES_PER_BLOCK = 64
+# The lines of definitions are short, and the longer their blocks, the fewer definitions lie across two.
+LINES_PER_OUTLINE_BLOCK = 2048
 
 
 def line_block(line_no: str = "line_no") -> Column:
@@ -45,7 +47,7 @@ def _outline(dump_lines: DataFrame) -> DataFrame:
     return dump_lines.where(opens | declares | closes).select(
         "file_id",
         "line_no",
-        line_block().alias("block"),
+        F.floor(F.col("line_no") / LINES_PER_OUTLINE_BLOCK).alias("block"),
         F.when(opens, F.regexp_extract(text, DEFINITION_START, 1)).alias("table_name"),
         F.when(declares, F.regexp_extract(text, COLUMN_LINE, 1)).alias("name"),
         F.when(declares, F.regexp_extract(text, COLUMN_LINE, 2)).alias("type"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.reshape import union_all
@@ -10,6 +10,13 @@ from wardledger.operators.reshape import union_all
 IDENTICAL = "identical"
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of a whole row."""
+    values = [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+    # The hash skips nulls, so without the flags (1, null) would pass for (null, 1).
+    return F.xxhash64(*values, *[value.isNull() for value in values])
+
+
 def compare_copies(original: Mapping[str, DataFrame], copy: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``table_name``: its ``original_rows``, its ``copied_rows`` and a ``status``.
 
@@ -37,12 +44,9 @@ def compare_copies(original: Mapping[str, DataFrame], copy: Mapping[str, DataFra
 
 def _summary(rows: DataFrame, name: str) -> DataFrame:
     """One row with one struct: the table's columns, its number of rows and the sum of their hashes."""
-    values = [rows[position] for position in range(len(rows.columns))]
-    # The hash skips nulls, so without the flags (1, null) would pass for (null, 1).
-    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
     summary = F.struct(
         F.lit(rows.schema.simpleString()).alias("columns"),
         F.count("*").alias("rows"),
-        F.sum(row_hash.cast("decimal(20,0)")).alias("checksum"),
+        F.sum(row_hash(rows).cast("decimal(20,0)")).alias("checksum"),
     )
     return rows.agg(summary.alias(name))

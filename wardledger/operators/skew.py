@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.operators.checksums import row_hash
+
 SALT = "_salt"
 # A key with less than this share of the rows is never salted, which bounds the hot keys at about 1000.
 MIN_HOT_SHARE = 0.001
@@ -56,15 +58,25 @@ class Salting:
 
     Attributes:
         pieces: How many pieces a row's key is cut into; 1 unless the key is hot.
+        has_hot_keys: Whether any key is.
     """
 
     pieces: Column
+    has_hot_keys: bool = True
 
     def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Assign every row to one piece. ``by`` names columns that tell a key's rows apart, if any do."""
-        # No random numbers: a task that is run again must send every row where it sent it before.
-        row_hash = F.hash(*by) if by else F.hash(*rows.columns, F.spark_partition_id())
-        return rows.withColumn(SALT, F.pmod(row_hash, self.pieces))
+        """Assign every row to one piece. ``by`` names columns that tell a key's rows apart, if any do.
+
+        Without such columns, rows are dealt out by position, which parts even exact copies. A task
+        that is run again must fill each piece as it did before, although its rows may arrive in
+        another order, so it sorts its hot rows first.
+        """
+        if not self.has_hot_keys:
+            return rows.withColumn(SALT, F.lit(0))
+        if by:
+            return rows.withColumn(SALT, F.pmod(F.hash(*by), self.pieces))
+        in_fixed_order = rows.sortWithinPartitions(F.when(self.pieces > 1, row_hash(rows)))
+        return in_fixed_order.withColumn(SALT, F.pmod(F.hash(F.monotonically_increasing_id()), self.pieces))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat every row for each piece of its key."""
@@ -77,7 +89,7 @@ def plan_salting(rows: DataFrame, keys: Sequence[str]) -> Salting:
     all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = frequent_values(rows, key_hash, max(1 / all_pieces, MIN_HOT_SHARE)).collect()
     if not hot_keys:
-        return Salting(F.lit(1))
+        return Salting(F.lit(1), has_hot_keys=False)
     hashes = [key.value for key in hot_keys]
     pieces = [math.ceil(all_pieces * key.estimate / key.total) for key in hot_keys]
     pieces_by_hash = F.map_from_arrays(F.lit(hashes), F.lit(pieces))
