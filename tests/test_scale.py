@@ -96,7 +96,7 @@ def test_lookup_broadcasts_only_within_the_threshold(spark):
 
 
 def test_lookup_spreads_copies_that_all_come_from_one_file(spark, without_broadcasts):
-    copies = spark.range(ROWS, numPartitions=1).select((F.col("id") * 0).alias("id"))
+    copies = spark.range(ROWS, numPartitions=1).select(F.floor(F.col("id") / ROWS).alias("id"))
     joined = lookup(copies, spark.range(9).withColumn("value", -F.col("id")), ["id"])
     assert largest_task_share(joined) < 0.25
     # Both sides of the join, and the one that makes the salting repeatable.
