@@ -4,7 +4,8 @@ WITH events AS (
     UNION ALL
     SELECT patient_id, payment_stamp, false, NULL, NULL FROM receipts
 ), marked AS (
-    SELECT *, (moment <= lag(moment) OVER (PARTITION BY patient_id ORDER BY moment) + INTERVAL 6 HOUR) IS NOT TRUE AS opens
+    SELECT *, (moment <= lag(moment) OVER (PARTITION BY patient_id ORDER BY moment) + INTERVAL 6 HOUR)
+           IS NOT TRUE AS opens
     FROM events WHERE patient_id IS NOT NULL AND moment IS NOT NULL
 ), numbered AS (
     SELECT *, (sum(opens::INT) OVER (PARTITION BY patient_id ORDER BY moment))::INT AS visit_no FROM marked

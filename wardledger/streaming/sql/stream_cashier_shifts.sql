@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, (created_at <= lag(created_at) OVER (PARTITION BY cashier ORDER BY created_at) + INTERVAL 2 HOUR)
+    SELECT *,
+        (created_at <= lag(created_at) OVER (PARTITION BY cashier ORDER BY created_at) + INTERVAL 2 HOUR)
               IS NOT TRUE AS opens
     FROM order_entries WHERE cashier IS NOT NULL AND created_at IS NOT NULL
 )
