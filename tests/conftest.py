@@ -9,9 +9,18 @@ from tests import awkward_data
 from wardledger import build_session
 
 
+def sample_folder(name: str) -> str:
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight-saving gaps at midnight, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -25,12 +34,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -63,16 +63,21 @@ def modified_millis(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Store a small JSON record. Dates and times are stored as ISO text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(record, indent=1, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Store a small JSON record. Dates and times are stored as ISO text."""
+    write_bytes(spark, path, json.dumps(record, indent=1, default=str).encode())
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """A record stored by `write_record`, or None if it is missing or its writer was cut short."""
     file_system, location = locate(spark, path)

@@ -3,7 +3,6 @@
 Whatever a job must not recompute is kept there, so it outlives the loss of any executor.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,15 +13,14 @@ from wardledger.sources.files import join_path, locate, make_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder. A single-machine session without one uses its SQL warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardledger-"))
-    return context.getCheckpointDir()
+    return join_path(spark.conf.get("spark.sql.warehouse.dir"), "wardledger-scratch")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
