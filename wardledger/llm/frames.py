@@ -16,6 +16,8 @@ from wardledger.sources.tables import table_path
 
 # Once a step's result is written, its shuffle files can go without waiting for a garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Ids are marked in a bitmap of this many bits, which bounds its broadcast at about a million rows.
+ID_BITS = 1 << 26
 
 Store = Callable[[DataFrame, str], DataFrame]
 
@@ -58,6 +60,18 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return lookup(rows, repeated, [key], "anti").unionByName(merged)
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``key`` may be among those of ``ids``, and the rows whose key surely is not.
+
+    A bitmap of fixed size decides, so the second part is not shuffled by the exact join that follows.
+    """
+    slot = F.pmod(F.coalesce(F.col(key).cast("long"), F.lit(0)), F.lit(ID_BITS))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot.cast("int"))
+    bitmap = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, marked, "semi"), rows.join(bitmap, marked, "anti")
+
+
 def per_text(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm.arrays import as_numpy, list_array, struct_array
-from wardledger.llm.frames import Store, one_row_per_id, per_text, stored, working_tables
+from wardledger.llm.frames import Store, one_row_per_id, per_text, split_by_ids, stored, working_tables
 from wardledger.llm.shingles import ShingleSets, count_differences
 from wardledger.llm.tiles import compare_in_tiles, mixed_buckets
 from wardledger.operators.components import connected_components
@@ -96,10 +96,9 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
     """The documents that `near_duplicate_groups` keeps, with all their columns and each id once."""
     groups = near_duplicate_groups(documents, settings)
     whole_rows = documents.select("doc_id", F.struct("text", F.struct("*").alias("row")).alias("content"))
-    kept = one_row_per_id(whole_rows, "doc_id", "content").join(
-        stored(groups.where("NOT kept").select("doc_id"), "dropped"), "doc_id", "anti"
-    )
-    return kept.select("content.row.*")
+    dropped = stored(groups.where("NOT kept").select("doc_id"), "dropped")
+    suspects, others = split_by_ids(one_row_per_id(whole_rows, "doc_id", "content"), dropped, "doc_id")
+    return suspects.join(dropped, "doc_id", "anti").union(others).select("content.row.*")
 
 
 def _sketch(settings: MinHashSettings, texts: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.frames import Store, stored, working_tables
+from wardledger.llm.frames import Store, split_by_ids, stored, working_tables
 from wardledger.llm.pii_spans import FORMATS, SPANS_TYPE, formatted_spans, let, located_matches, masked
 from wardledger.operators.skew import lookup
 
@@ -87,12 +87,12 @@ def mask_personal_data(
 ) -> DataFrame:
     """All rows and columns of ``documents``, with what `find_personal_data` finds masked in ``text``."""
     found = find_personal_data(documents, known, settings).where(F.size("spans") > 0)
-    spans = stored(found.select("row_key", "spans").dropDuplicates(["row_key"]), "personal-spans")
-    rows = lookup(
-        documents.select(_row_key().alias("row_key"), F.struct("*").alias("row")), spans, ["row_key"]
-    )
+    spans = stored(found.dropDuplicates(["row_key"]), "personal-spans")
+    suspects, clean = split_by_ids(documents.select("doc_id", F.struct("*").alias("row")), spans, "doc_id")
+    keyed = suspects.select("doc_id", "row.text", "row").select(_row_key().alias("row_key"), "row")
     changed = F.col("row").withField("text", masked(F.col("row.text"), F.col("spans")))
-    return rows.select(changed.alias("row")).select("row.*")
+    rows = lookup(keyed, spans, ["row_key"]).select(changed.alias("row"))
+    return rows.union(clean.select("row")).select("row.*")
 
 
 def _row_key() -> Column:
