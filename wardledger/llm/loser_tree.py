@@ -6,6 +6,8 @@ smaller, so most matches look at no string at all. A tie is decided from the fir
 After Bingmann, Eberle and Sanders, "Engineering Parallel String Sorting" (Algorithmica, 2017).
 """
 
+from array import array
+
 import numpy as np
 
 from wardledger.llm.arrays import offsets_of
@@ -38,22 +40,25 @@ def merge_runs(
     heads = offsets_of(run_lengths)[:-1]
     opening = list(zip(heads.tolist(), standings[heads].tolist()))
     standings[heads] = EXHAUSTED
-    rows = tagged.view(f"V{tagged.shape[1]}").ravel().tolist()
-    order, merged = _tournament(rows, [*standings.tolist(), EXHAUSTED], runs.tolist(), opening)
-    return np.array(order), np.minimum(np.array(merged) >> 8, width).astype(shared.dtype)
+    order, merged = _tournament(
+        tagged.tobytes(), tagged.shape[1], memoryview(
+            np.append(standings, EXHAUSTED)
+        ), memoryview(runs), opening
+    )
+    return np.asarray(order), np.minimum(np.asarray(merged) >> 8, width).astype(shared.dtype)
 
 
 def _tournament(
-    rows: list[bytes], standings: list[int], runs: list[int], opening: list[tuple[int, int]]
-) -> tuple[list[int], list[int]]:
+    rows: bytes, width: int, standings: memoryview, runs: memoryview, opening: list[tuple[int, int]]
+) -> tuple[array, array]:
     """Play until every row has won once. Returns the winners and their standings when they did."""
     leaves = len(opening)
     paths = [[leaf >> up for up in range(1, leaf.bit_length())] for leaf in range(leaves, 2 * leaves)]
     # The tree starts full of placeholders that beat any string, and each run's first row pushes one out.
     losers, loser_standings = [None] * leaves, [(1 << 24) + node for node in range(leaves)]
-    order, merged = [], []
+    order, merged = array("q"), array("q")
     winner = None
-    for _ in range(len(rows) + leaves - 1):
+    for _ in range(len(runs) + leaves - 1):
         if winner is None:
             winner, standing = opening.pop()
             path = paths[runs[winner]]
@@ -69,13 +74,13 @@ def _tournament(
                 winner, losers[node] = losers[node], winner
                 standing, loser_standings[node] = rival_standing, standing
             elif standing != EXHAUSTED:
-                own, rival = rows[winner], rows[losers[node]]
+                own, rival = winner * width, losers[node] * width
                 at = (standing >> 8) + 1
-                while own[at] == rival[at]:
+                while rows[own + at] == rows[rival + at]:
                     at += 1
-                if rival[at] < own[at]:
+                if rows[rival + at] < rows[own + at]:
                     winner, losers[node], rival = losers[node], winner, own
-                loser_standings[node] = at * 256 + 255 - rival[at]
+                loser_standings[node] = at * 256 + 255 - rows[rival + at]
         if winner is not None:
             order.append(winner)
             merged.append(standing)

@@ -41,6 +41,7 @@ from wardledger.llm.suffixes import (
     repeated_spans,
     restore_prefixes,
 )
+from wardledger.session import lent_settings
 from wardledger.shipping import ship_package
 
 # Suffixes are drawn from this many bytes at a time, so that the work stays in the processor's cache.
@@ -49,6 +50,8 @@ SLAB_BYTES = 1 << 17
 SAMPLES_PER_RANGE = 256
 # Crowded anchors are marked in a table of this many slots, which bounds what is collected and broadcast.
 CROWDED_SLOTS = 1 << 22
+# A task needs its memory for the suffixes, so it takes in their texts and runs a little at a time.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 RUN_SCHEMA = "range long, run binary, spans binary"
 
 
@@ -58,7 +61,7 @@ class SuffixSettings:
 
     Attributes:
         min_bytes: The length from which a repeated string is removed.
-        task_suffixes: About how many suffixes a task sorts or merges at a time, at some 500 bytes each.
+        task_suffixes: About how many suffixes a task sorts or merges at a time, at some 300 bytes each.
         fan_out: The most ranges that one sorted run is cut into. A corpus with more ranges than this
             is merged in several passes, so that runs stay long.
     """
@@ -95,7 +98,7 @@ class Layout:
             return suffixes
         return suffixes.detach(np.isin(_slots(suffixes), self.crowded))
 
-    def runs(self, suffixes: Suffixes, parent: int, pass_no: int, spans: np.ndarray) -> pa.RecordBatch:
+    def runs(self, suffixes: Suffixes, spans: np.ndarray, parent: int, pass_no: int) -> pa.RecordBatch:
         """Cut sorted suffixes of the range ``parent`` into front-coded runs. Known ``spans`` ride along."""
         ranges = (mix64(suffixes.route_hashes() + np.uint64(pass_no)) % self.fan_out).astype(np.int64)
         if pass_no == 0:
@@ -134,9 +137,11 @@ def remove_repeated_bytes(documents: DataFrame, settings: SuffixSettings = Suffi
         .groupBy("doc_id")
         .agg(F.collect_list("span").alias("found"))
     )
+    with lent_settings(documents.sparkSession, SMALL_BATCHES):
+        found = stored(found, "repeated-bytes")
     cut = F.arrow_udf(_cut, "spans array<struct<start: long, end: long>>, kept binary")
     return (
-        texts.join(stored(found, "repeated-bytes"), "doc_id", "left")
+        texts.join(found, "doc_id", "left")
         .select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), cut("bytes", "found").alias("cut"))
         .select("doc_id", "n_bytes", "cut.*")
     )
@@ -231,9 +236,7 @@ def _first_runs(shared_layout: Broadcast, batches: Iterator[pa.RecordBatch]) ->
             size += len(slab)
         return Suffixes.joined(parts)
 
-    for first in slabs:
-        suffixes, spans = fill(first).sorted_once()
-        yield layout.runs(suffixes, 0, 0, spans)
+    return (layout.runs(*fill(first).sorted_once(), parent=0, pass_no=0) for first in slabs)
 
 
 def _merged(group: pa.RecordBatch, window: int) -> tuple[Suffixes, np.ndarray, np.ndarray]:
@@ -249,15 +252,17 @@ def _narrower_runs(
     for group in groups_of(batches, "merge"):
         run, shared, spans = _merged(group, layout.settings.min_bytes)
         suffixes, repeats = restore_prefixes(run, shared).sorted_once()
-        yield layout.runs(suffixes, group["range"][0].as_py(), pass_no, np.concatenate([spans, repeats]))
+        yield layout.runs(suffixes, np.concatenate([spans, repeats]), group["range"][0].as_py(), pass_no)
 
 
 def _final_spans(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in groups_of(batches, "merge"):
+    def resolve(group: pa.RecordBatch) -> pa.RecordBatch:
         run, shared, known = _merged(group, window)
         spans = np.concatenate([known, repeated_spans(run, shared)])
         packed = spans["start"].astype(np.int64) << 32 | spans["end"]
-        yield pa.record_batch({"doc_id": spans["doc_id"].copy(), "span": packed})
+        return pa.record_batch({"doc_id": spans["doc_id"].copy(), "span": packed})
+
+    return map(resolve, groups_of(batches, "merge"))
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:

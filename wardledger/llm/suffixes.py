@@ -22,6 +22,7 @@ from wardledger.llm.loser_tree import merge_runs
 PLACE = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("back", "u1"), ("forward", "u1"), ("detached", "?")])
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("end", "<u4")])
 MAX_WINDOW = 250
+COMPARED_AT_ONCE = 1 << 14
 
 
 def anchor_length(window: int) -> int:
@@ -115,14 +116,21 @@ class Suffixes:
 
         All windows of the latter are known to be repeats, and their spans are returned beside.
         """
-        strings = _as_strings(
-            np.column_stack([self.keys, self.contexts, self.places["back"], self.places["forward"]])
-        )
-        order = strings.argsort(kind="stable")
-        later = _after_first_document(run_bounds(strings[order]), self.places["doc_id"][order])
+        order, bounds = self._order_and_copies()
+        later = _after_first_document(bounds, self.places["doc_id"][order])
         repeats = self.places[order[later]]
         return self.take(order[~later]), _spans(repeats, repeats["back"], repeats["forward"])
 
+    def _order_and_copies(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted order, and the bounds of the runs of equal suffixes in it."""
+        reach = self.places["back"], self.places["forward"]
+        strings = _as_strings(np.column_stack([self.keys, self.contexts, *reach]))
+        order, differs = strings.argsort(kind="stable"), np.ones(len(self) + 1, bool)
+        for start in range(0, len(self), COMPARED_AT_ONCE):
+            block = strings[order[start : start + COMPARED_AT_ONCE + 1]]
+            differs[start + 1 : start + len(block)] = block[1:] != block[:-1]
+        return order, np.flatnonzero(differs)
+
 
 def front_code(run: Suffixes) -> bytes:
     """Compress a sorted run, leaving out of each key the prefix that it shares with the key before."""
