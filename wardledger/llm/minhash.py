@@ -132,9 +132,8 @@ def _linked_roots(
             texts, settings.shingle_words
         ).to_binary(), "binary"
     )
-    candidates = documents.join(
-        stars.select(F.explode(F.array("centre", "leaf")).alias("doc_id")).distinct(), "doc_id", "semi"
-    )
+    ends = stars.select(F.explode(F.array("centre", "leaf")).alias("doc_id"))
+    candidates = split_by_ids(documents, ends, "doc_id")[0].join(ends.distinct(), "doc_id", "semi")
     sets = store(candidates.select(F.col("doc_id").alias("id"), shingles("text").alias("shingles")), "sets")
     roots = connected_components(_confirmed(stars, sets, settings), "centre", "leaf")
 
