@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.arrays import as_numpy, list_array
+from wardledger.llm.arrays import as_numpy, list_array, text_slices
 from wardledger.llm.examples import lot, usable_labels
 from wardledger.llm.frames import per_text, working_tables
 from wardledger.llm.logistic import fit_logistic, sigmoid, step_sums, take_step, with_intercept
@@ -27,6 +27,7 @@ from wardledger.llm.quality_features import (
     page_metadata,
     text_features,
 )
+from wardledger.shipping import ship_package
 
 # One labelled document in this many is kept for calibrating and combining the views.
 CALIBRATION_EVERY = 4
@@ -100,13 +101,15 @@ class QualityModel:
         """
 
         @F.arrow_udf("array<double>")
-        def probabilities(text: pa.Array, page: pa.Array) -> pa.Array:
-            logits = _logits(self.views, _features(text, page))
+        def probabilities(texts: pa.Array, page: pa.Array) -> pa.Array:
+            content = pa.concat_arrays([text_features(texts[rows]) for rows in text_slices(texts)])
+            logits = _logits(self.views, _features(content, page))
             scores = sigmoid(np.column_stack([with_intercept(logits) @ self.blend, logits]))
-            return list_array(scores.ravel(), np.full(len(text), 3))
+            return list_array(scores.ravel(), np.full(len(texts), 3))
 
-        found, has_words = probabilities(*_raw_features(documents)), F.col("text").rlike(r"\S")
-        score = F.when(has_words, found[0]).otherwise(0.0)
+        ship_package(documents.sparkSession)
+        found = probabilities("text", page_metadata(documents.columns))
+        score = F.when(F.col("text").rlike(r"\S"), found[0]).otherwise(0.0)
         return F.struct(score.alias("score"), found[1].alias("text_score"), found[2].alias("page_score"))
 
     def keep_good(self, documents: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -122,8 +125,10 @@ def fit_quality_model(
     A document whose labels are null or contradict each other counts as unlabelled. Without any
     labelled document every text scores 0.5, so that nothing is rejected without evidence.
     """
+    content = per_text(documents.sparkSession, text_features, "array<float>")("text")
+    page = page_metadata(documents.columns)
     with working_tables(documents.sparkSession, "quality") as store:
-        features = store(documents.select("doc_id", *_raw_features(documents)), "features")
+        features = store(documents.select("doc_id", content.alias("content"), page.alias("page")), "features")
         features = store(
             features.join(usable_labels(labels, "quality", features), "doc_id", "left"), "labelled"
         )
@@ -165,11 +170,6 @@ def fit_quality_model(
     return QualityModel(tuple(views), blend, tuple(history))
 
 
-def _raw_features(documents: DataFrame) -> list[Column]:
-    text = per_text(documents.sparkSession, text_features, "array<float>")("text")
-    return [text.alias("content"), page_metadata(documents.columns).alias("page")]
-
-
 def _features(text: pa.Array, page: pa.Array) -> list[np.ndarray]:
     metadata = as_numpy(page.flatten()).reshape(-1, PAGE_MEASURES + len(CATEGORY_SLOTS))
     return [as_numpy(text.flatten()).reshape(-1, TEXT_FEATURES).astype(float), page_features(metadata)]
