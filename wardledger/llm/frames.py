@@ -14,8 +14,13 @@ from wardledger.shipping import ship_package
 from wardledger.sources.scratch import materialize, temporary_folder
 from wardledger.sources.tables import table_path
 
-# Once a step's result is written, its shuffle files can go without waiting for a garbage collection.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = {
+    # Once a step's result is written, its shuffle files can go without waiting for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers go through texts in slices anyway, so a larger batch would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 # Ids are marked in a bitmap of this many bits, which bounds its broadcast at about a million rows.
 ID_BITS = 1 << 26
 
@@ -29,7 +34,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stored(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and go on from there."""
-    with lent_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with lent_settings(rows.sparkSession, STEP_SETTINGS):
         return materialize(rows, name, folder)
 
 

@@ -7,7 +7,7 @@ the same ids about six times as fast. Texts on which the two could disagree go t
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -42,13 +42,17 @@ class Encoder:
     """Encodes whole texts as the file's tokenizer does, adding no special tokens."""
 
     def __init__(self, definition: str):
-        self._exact = Tokenizer.from_str(definition)
-        self._exact.no_truncation()
-        self._exact.no_padding()
-        parsed = json.loads(definition)
+        self._definition, parsed = definition, json.loads(definition)
         self._added = [token["content"] for token in parsed["added_tokens"]]
         self._fast = _as_tiktoken(parsed)
 
+    @cached_property
+    def _exact(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The unsigned 32-bit ids of each text. A null text has none."""
         texts = texts.fill_null("")
