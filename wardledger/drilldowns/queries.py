@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions import ages, billing, display, periods
-from wardledger.operators import joins
+from wardledger.operators import joins, totals
 from wardledger.operators.reshape import union_all, with_display_headers
 from wardledger.operators.skew import lookup
-from wardledger.operators.totals import column_totals
 from wardledger.reports import revenue, services, visits
 from wardledger.schemas import MONEY_TOTAL
 from wardledger.settings import DEFAULT_SETTINGS, ReportSettings
@@ -16,26 +15,26 @@ from wardledger.sources.tables import read_billing_tables, read_table
 # The rows that a figure is made from.
 
 
-def live_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that the service reports use."""
     return read_table(spark, data_dir, "order_entries").where(billing.is_live())
 
 
-def window_receipts(
+def calendar_window(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The receipts that the visit reports use."""
     return visits.recent_receipts(read_billing_tables(spark, data_dir), settings)
 
 
-def recent_registrations(
+def rolling_window(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The registrations of the rolling window, which the age breakdown uses."""
     return read_table(spark, data_dir, "patient").where(periods.rolling_window("date_created", settings))
 
 
-def registrations_this_month(
+def since_period_start(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The live registrations that count for this month, those dated in the future included."""
@@ -43,7 +42,7 @@ def registrations_this_month(
     return read_table(spark, data_dir, "patient").where(billing.is_live() & this_month)
 
 
-def registrations_today(
+def same_day(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The live registrations of the report date."""
@@ -51,7 +50,7 @@ def registrations_today(
     return read_table(spark, data_dir, "patient").where(billing.is_live() & today)
 
 
-def listed_cashier_lines(
+def in_list(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The order lines of the cashiers who make up the money trend."""
@@ -62,11 +61,11 @@ def receipts_of_returners(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The window's receipts of the identified patients who have more than one."""
-    recent = window_receipts(spark, data_dir, settings)
+    recent = calendar_window(spark, data_dir, settings)
     return lookup(recent, visits.repeat_visitors(recent), ["patient_id"], "semi")
 
 
-def patient_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations and payments, the two things that count as visits, in one list."""
     tables = read_billing_tables(spark, data_dir)
     sources = {"registration": ("patient", "date_created"), "payment": ("receipts", "payment_stamp")}
@@ -79,7 +78,7 @@ def patient_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # Rows with what the report adds to them.
 
 
-def flagged_order_lines(
+def payment_flags(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every order line with whether it is paying, free and underpaid."""
@@ -87,23 +86,23 @@ def flagged_order_lines(
     return read_table(spark, data_dir, "order_entries").withColumns(flags)
 
 
-def lines_with_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines of known services, with the service's name."""
     tables = read_billing_tables(spark, data_dir)
     return lookup(tables["order_entries"], joins.service_names(tables), ["service_id"], "inner")
 
 
-def lines_with_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_live_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live line once per live tariff of its service, which is how the reconciliation counts it."""
-    lines = live_order_lines(spark, data_dir).select("service_id", "patient_id", "quantity", "amount_paid")
+    lines = live_rows(spark, data_dir).select("service_id", "patient_id", "quantity", "amount_paid")
     return lookup(lines, joins.live_tariffs(read_billing_tables(spark, data_dir)), ["service_id"], "inner")
 
 
-def expected_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """`lines_with_tariffs` with the amount that each tariff expects, and the shortfall against it."""
     expected = (F.col("quantity") * F.col("price")).cast(MONEY_TOTAL)
     amounts = {"expected": expected, "shortfall": expected - F.col("amount_paid")}
-    return lines_with_tariffs(spark, data_dir).withColumns(amounts)
+    return with_live_tariffs(spark, data_dir).withColumns(amounts)
 
 
 def patient_demographics(
@@ -113,22 +112,22 @@ def patient_demographics(
     return joins.patient_demographics(read_billing_tables(spark, data_dir), settings.today)
 
 
-def lines_with_demographics(
+def with_demographics(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The live lines that reach the revenue by age, with the patient's gender and age."""
-    lines = live_order_lines(spark, data_dir).select("patient_id", "service_id", "order_date", "amount_paid")
+    lines = live_rows(spark, data_dir).select("patient_id", "service_id", "order_date", "amount_paid")
     patients = patient_demographics(spark, data_dir, settings).drop("date_created")
     return lookup(lines, patients, ["patient_id"], "inner")
 
 
-def person_ages(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def age_years(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every person with their completed years on the report date."""
     age = ages.age_years("birthdate", settings.today)
     return read_table(spark, data_dir, "person").withColumn("age", age)
 
 
-def registration_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registration with the first date of its year, month and week."""
     starts = {
         f"{unit}_start": periods.period_start("date_created", unit) for unit in ("year", "month", "week")
@@ -136,7 +135,7 @@ def registration_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patient").withColumns(starts)
 
 
-def printed_price_list(
+def format_money(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The live tariffs and the payments for their services, written out as the report writes money."""
@@ -152,7 +151,7 @@ def printed_price_list(
 # Figures per patient, service and day.
 
 
-def line_kind_counts(
+def scalar_counts(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One row with the number of all, live, paying, free and underpaid order lines."""
@@ -167,15 +166,15 @@ def line_kind_counts(
     return read_table(spark, data_dir, "order_entries").agg(*counts)
 
 
-def line_kind_metrics(
+def metrics_to_rows(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """`line_kind_counts` as labelled rows."""
-    counts = line_kind_counts(spark, data_dir, settings)
+    counts = scalar_counts(spark, data_dir, settings)
     return with_display_headers(counts).unpivot([], None, "metric", "count")
 
 
-def line_kinds_per_patient(
+def conditional_sum(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each patient's paying and free lines, which decide the payer segment."""
@@ -186,83 +185,83 @@ def line_kinds_per_patient(
     )
 
 
-def receipts_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's receipt rows and numbered receipts; the returning-patient figures differ by these."""
     per_patient = read_table(spark, data_dir, "receipts").groupBy("patient_id")
     return per_patient.agg(F.count("*").alias("receipt_rows"), F.count("receipt_number").alias("numbered"))
 
 
-def same_day_returners(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients and days with two or more receipts."""
     day = periods.day_of("payment_stamp").alias("day")
     return visits.repeat_visitors(read_table(spark, data_dir, "receipts"), day)
 
 
-def returners_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_level_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same-day returners of every day, including the days that the visit trend leaves out."""
     return visits.returners_per_day(read_table(spark, data_dir, "receipts"))
 
 
-def registrations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registrations of every day."""
     return visits.registrations_per_day(read_table(spark, data_dir, "patient"))
 
 
-def registrations_and_returners(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both daily series side by side for the days with a registration; null where nobody returned."""
-    return registrations_per_day(spark, data_dir).join(returners_per_day(spark, data_dir), "day", "left")
+    return grouped_count(spark, data_dir).join(two_level_aggregate(spark, data_dir), "day", "left")
 
 
-def billing_by_order_and_entry_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was billed per day of service and day of entry; reports dated by each of them differ by this."""
     days = [periods.day_of("order_date").alias("order_day"), periods.day_of("created_at").alias("entry_day")]
     lines = read_table(spark, data_dir, "order_entries")
     return lines.groupBy(days).agg(billing.money_sum("full_price").alias("billed"))
 
 
-def usage_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service id's live lines, quantity and payments, before tariffs multiply them."""
     usage = services.service_usage(read_billing_tables(spark, data_dir))
     return usage.withColumn("amount_paid", F.col("amount_paid").cast(MONEY_TOTAL))
 
 
-def catalogue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_if_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every service with its live lines, 0 for those that no report shows since nobody ordered them."""
     catalogue = read_table(spark, data_dir, "services")
-    used = catalogue.join(usage_per_service(spark, data_dir), "service_id", "left")
+    used = catalogue.join(grouped_sum(spark, data_dir), "service_id", "left")
     return used.select("service_id", "name", billing.zero_if_null("order_lines").alias("order_lines"))
 
 
-def patients_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of patients with a live line of each service."""
-    per_service = live_order_lines(spark, data_dir).groupBy("service_id")
+    per_service = live_rows(spark, data_dir).groupBy("service_id")
     return per_service.agg(F.count_distinct("patient_id").alias("patients"))
 
 
-def debtors_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def conditional_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients who underpaid each service, whether or not it has a tariff."""
-    per_service = live_order_lines(spark, data_dir).groupBy("service_id")
+    per_service = live_rows(spark, data_dir).groupBy("service_id")
     return per_service.agg(F.count_distinct(billing.debtor_id()).alias("debtors"))
 
 
-def reconciliation_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing row of the reconciliation by itself."""
     tables = read_billing_tables(spark, data_dir)
-    totals = {name: name for name in services.TOTALLED_COLUMNS}
-    return column_totals(services.service_reconciliation(tables), tables, totals)
+    summed = {name: name for name in services.TOTALLED_COLUMNS}
+    return totals.column_totals(services.service_reconciliation(tables), tables, summed)
 
 
-def headed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def display_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciliation under its display headers, with the amounts still numbers."""
     return with_display_headers(services.service_reconciliation(read_billing_tables(spark, data_dir)))
 
 
-def payments_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """`usage_per_service` with the best-paid service first."""
-    return usage_per_service(spark, data_dir).orderBy(F.desc("amount_paid"), "service_id")
+    return grouped_sum(spark, data_dir).orderBy(F.desc("amount_paid"), "service_id")
 
 
-def billing_per_cashier(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and billing per spelling of a cashier and per void flag, in that order with nulls first."""
     keys = ["cashier", "voided"]
     figures = [F.count("*").alias("order_lines"), billing.money_sum("full_price").alias("billed")]
@@ -272,7 +271,7 @@ def billing_per_cashier(spark: SparkSession, data_dir: str) -> DataFrame:
 # Figures on the calendar.
 
 
-def rows_after_report_time(
+def report_clock(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per dated table: the report time, its latest row, and how many rows lie after the report time."""
@@ -289,7 +288,7 @@ def rows_after_report_time(
     )
 
 
-def receipts_per_look_back(
+def minus_days(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The receipts of the 1, 7, 30 and 90 days before the report time, to judge the window's length by."""
@@ -299,7 +298,7 @@ def receipts_per_look_back(
     return read_table(spark, data_dir, "receipts").where(windows[90]).agg(*counts)
 
 
-def registrations_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per year and month number."""
     day = periods.day_of("date_created")
     return (
@@ -309,10 +308,10 @@ def registrations_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lines_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_months_descending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live lines per year and named month, newest first and undated ones last."""
     return (
-        live_order_lines(spark, data_dir)
+        live_rows(spark, data_dir)
         .groupBy(periods.period_start("order_date", "month").alias("start"))
         .agg(F.count("*").alias("order_lines"))
         .orderBy(F.desc("start"))
@@ -320,21 +319,21 @@ def lines_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def receipts_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts per named month, over all years."""
     month = periods.month_name("payment_stamp").alias("month")
     return read_table(spark, data_dir, "receipts").groupBy(month).agg(F.count("*").alias("receipt_rows"))
 
 
-def receipts_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts per named weekday, which is what each backup slot adds to the one before it."""
     weekday = periods.weekday_name("payment_stamp").alias("weekday")
     return read_table(spark, data_dir, "receipts").groupBy(weekday).agg(F.count("*").alias("receipt_rows"))
 
 
-def printed_registration_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """`registrations_per_day` with the date as the report prints it."""
-    return registrations_per_day(spark, data_dir).withColumn("day", F.col("day").cast("string"))
+    return grouped_count(spark, data_dir).withColumn("day", F.col("day").cast("string"))
 
 
 # All patients by age, to set the report's recent patients against.
@@ -350,39 +349,39 @@ def _patients_by_band(
     )
 
 
-def patients_by_five_year_band(
+def age_band_five_year(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """All known patients by gender and the bands of the registration breakdown."""
     return _patients_by_band(spark, data_dir, settings, ages.FIVE_YEAR_BANDS)
 
 
-def patients_by_life_stage(
+def age_band_life_stage(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """All known patients by gender and the bands of the revenue breakdown."""
     return _patients_by_band(spark, data_dir, settings, ages.LIFE_STAGES)
 
 
-def patients_by_child_or_adult(
+def age_band_child_adult(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """All known patients by gender and the bands of the returning-patient breakdown."""
     return _patients_by_band(spark, data_dir, settings, ages.CHILD_OR_ADULT)
 
 
-def patient_pyramid(
+def sort_by_category(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """`patients_by_life_stage` from the youngest band to the oldest."""
     youngest_first = display.label_position("band", ages.LIFE_STAGES.labels)
-    patients = patients_by_life_stage(spark, data_dir, settings)
+    patients = age_band_life_stage(spark, data_dir, settings)
     return patients.orderBy(youngest_first, F.asc_nulls_last("gender"))
 
 
-def patient_distribution(
+def compose_label(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """All known patients under the labels of the returning-patient distribution."""
     label = display.compose_label("band", "gender").alias("distribution")
-    return patients_by_child_or_adult(spark, data_dir, settings).select(label, "patients")
+    return age_band_child_adult(spark, data_dir, settings).select(label, "patients")

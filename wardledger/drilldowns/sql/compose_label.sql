@@ -1,2 +1,2 @@
 SELECT band || ' (' || coalesce(gender, 'None') || ')' AS distribution, patients
-FROM ${patients_by_child_or_adult}
+FROM ${age_band_child_adult}

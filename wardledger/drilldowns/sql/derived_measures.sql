@@ -1,2 +1,2 @@
 SELECT *, price::DECIMAL(38, 2) * quantity AS expected, expected - amount_paid AS shortfall
-FROM ${lines_with_tariffs}
+FROM ${with_live_tariffs}

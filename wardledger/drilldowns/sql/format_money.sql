@@ -3,5 +3,5 @@ SELECT service_id, price, price_type,
            || right(price::TEXT, 3) AS printed_price,
        'MWK ' || if(amount_paid < 0, '-', '') || format('{:,}', trunc(abs(amount_paid))::BIGINT)
            || right(amount_paid::TEXT, 3) AS printed_payments
-FROM service_prices LEFT JOIN ${usage_per_service} USING (service_id)
+FROM service_prices LEFT JOIN ${grouped_sum} USING (service_id)
 WHERE voided = 0

@@ -1,3 +1,3 @@
 SELECT service_id, count(*) AS order_lines, sum(quantity)::BIGINT AS quantity, sum(amount_paid) AS amount_paid
-FROM ${live_order_lines}
+FROM ${live_rows}
 GROUP BY service_id

@@ -1,3 +1,3 @@
 SELECT unnest(['All Lines', 'Live Lines', 'Paying Lines', 'Free Lines', 'Underpaid Lines']) AS metric,
        unnest([all_lines, live_lines, paying_lines, free_lines, underpaid_lines]) AS count
-FROM ${line_kind_counts}
+FROM ${scalar_counts}

@@ -1,2 +1,2 @@
-SELECT * FROM ${usage_per_service}
+SELECT * FROM ${grouped_sum}
 ORDER BY amount_paid DESC NULLS LAST, service_id NULLS FIRST

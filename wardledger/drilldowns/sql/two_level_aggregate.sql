@@ -1 +1 @@
-SELECT day, count(patient_id) AS total_returning_patients FROM ${same_day_returners} GROUP BY ALL
+SELECT day, count(patient_id) AS total_returning_patients FROM ${repeat_keys} GROUP BY ALL

@@ -1,3 +1,3 @@
 SELECT service_id, name, count(voided) AS order_lines
-FROM services LEFT JOIN ${live_order_lines} USING (service_id)
+FROM services LEFT JOIN ${live_rows} USING (service_id)
 GROUP BY ALL
