@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import write_rows, write_tables
-from tests.comparison import assert_matches_sql, run_sql
+from tests.comparison import assert_matches_sql, run_sql, session_settings
 from wardledger import read_billing_tables
 from wardledger.catalog import expand_sql, plain_sql
 from wardledger.models import queries
@@ -190,3 +190,19 @@ def test_the_worklist_holds_only_real_live_lines(spark, request, data):
     worklist = queries.unusual_billing_lines(spark, data_dir).collect()
     assert bool(worklist) == bool(live)
     assert all(tuple(row[1:9]) in live and row.reasons and np.isfinite(row.score) for row in worklist)
+
+
+def test_the_worklist_has_every_mistake_however_many_there_are(spark, medium_dir, tmp_path):
+    # Made up for the test: 1,500 payments with three zeros too many, a third of them copies of one line.
+    usual = [(1, 1, 1, 100, 100, CUT_OFF, CUT_OFF, "1", 0)] * 150_000
+    mistakes = [(-max(number, 500), 1, 1, 100, 100_000, CUT_OFF, CUT_OFF, "1", 0) for number in range(1500)]
+    folder = with_table(
+        medium_dir, tmp_path, "order_entries", usual + mistakes, ["services", "service_prices"]
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        worklist = queries.unusual_billing_lines(spark, folder).collect()
+    assert (
+        [
+            (row.audit_rank, row.patient_id) for row in worklist
+        ] == list(enumerate(sorted(line[0] for line in mistakes), 1))
+    )

@@ -1,11 +1,13 @@
 """Each patient's account: lifetime figures, debts and the running balance."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.ages import CHILD_OR_ADULT, FIVE_YEAR_BANDS, LIFE_STAGES
 from wardledger.functions.billing import is_live, is_underpaid, line_balance, money_total, zero_if_null
-from wardledger.functions.periods import day_of
+from wardledger.functions.periods import day_of, time_slot
 from wardledger.operators.joins import patient_demographics, with_service
 from wardledger.operators.ordered import running_total
 from wardledger.settings import ReportSettings
@@ -111,5 +113,5 @@ def running_balance(order_entries: DataFrame) -> DataFrame:
         money_total("billed").alias("billed"),
         money_total("paid").alias("paid"),
     )
-    day, change = day_of("order_date"), F.col("billed") - F.col("paid")
-    return running_total(entries, ["patient_id"], "order_date", day, change, "balance", summed_from=lines)
+    hour, change = time_slot("order_date", timedelta(hours=1)), F.col("billed") - F.col("paid")
+    return running_total(entries, ["patient_id"], "order_date", hour, change, "balance", summed_from=lines)

@@ -7,7 +7,7 @@ of the same cashier. Counts are exact and cannot be dragged along by the outlier
 means and variances can.
 
 Most lines repeat the same few amounts, so learning and scoring work on distinct billing patterns.
-Single lines are looked at again only for the patterns that make the list.
+Single lines are looked at again only for the patterns that are given a reason.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from wardledger.audits.order_lines import with_tariff_gap
 from wardledger.functions.billing import is_live, line_balance
 from wardledger.operators.joins import with_service
+from wardledger.operators.ordered import with_rank
+from wardledger.operators.skew import lookup
 from wardledger.schemas import MONEY_TOTAL
 from wardledger.sources.datasets import Dataset, open_dataset, writing_dataset
 from wardledger.sources.scratch import materialize, temporary_folder
@@ -106,29 +108,21 @@ def score_patterns(patterns: DataFrame, norms: DataFrame) -> DataFrame:
     )
 
 
-def worklist(tables: BillingTables, scores: DataFrame, top: int) -> DataFrame:
-    """The ``top`` live lines by `score_patterns` among those with a reason, numbered by ``audit_rank``."""
+def worklist(tables: BillingTables, scores: DataFrame, scratch: str) -> DataFrame:
+    """Every live line that `score_patterns` gives a reason, numbered by ``audit_rank``."""
     lines = tables["order_entries"].where(is_live()).drop("voided")
-    best_first = [F.desc("score"), "pattern"]
-    # Every pattern has a line, so the first lines all belong to as many patterns at most.
-    leading = scores.where(F.col("reasons") != "").orderBy(best_first).limit(top)
-    listed = (
-        lines.withColumn("pattern", F.struct(*PATTERN))
-        .join(F.broadcast(leading), "pattern")
-        .orderBy(*best_first, *lines.columns)
-        .limit(top)
-        .withColumn("audit_rank", F.row_number().over(Window.orderBy(*best_first, *lines.columns)))
-    )
-    findings = scores.drop("pattern").columns
-    named = with_service(listed, tables, "left")
-    return named.select("audit_rank", *lines.columns, "service_name", *findings)
+    flagged = scores.where(F.col("reasons") != "").withColumn("service_id", F.col("pattern.service_id"))
+    flagged = materialize(with_service(flagged, tables, "left").drop("service_id"), "flagged", scratch)
+    listed = lookup(lines.withColumn("pattern", F.struct(*PATTERN)), flagged, ["pattern"], "inner")
+    ranked = with_rank(listed, [F.desc("score"), "pattern", *lines.columns], "audit_rank", scratch)
+    return ranked.select("audit_rank", *lines.columns, "service_name", *scores.drop("pattern").columns)
 
 
-def audit_billing(tables: BillingTables, folder: str, top: int = 1000) -> Dataset:
+def audit_billing(tables: BillingTables, folder: str) -> Dataset:
     """Score all live lines, and store the learned ``norms`` and the auditor's ``worklist``."""
     spark = tables["order_entries"].sparkSession
     with temporary_folder(spark, "audit") as scratch, writing_dataset(spark, folder) as audit:
         patterns = materialize(billing_patterns(tables), "patterns", scratch)
         norms = audit.add("norms", learn_norms(patterns))
-        audit.add("worklist", worklist(tables, score_patterns(patterns, norms), top))
+        audit.add("worklist", worklist(tables, score_patterns(patterns, norms), scratch))
     return open_dataset(spark, folder)

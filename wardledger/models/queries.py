@@ -48,6 +48,6 @@ def patient_usage_clusters(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def unusual_billing_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """An auditor's worklist: the thousand lines furthest from their service's and cashier's habits."""
+    """An auditor's worklist: all lines that depart from their service's or cashier's habits, worst first."""
     folder = output_dir or new_folder(spark, "worklist")
     return audit_billing(read_billing_tables(spark, data_dir), folder).table("worklist").orderBy("audit_rank")

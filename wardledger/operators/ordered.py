@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.billing import zero_if_null
 from wardledger.functions.periods import time_slot
 from wardledger.operators.reshape import union_all
+from wardledger.sources.scratch import materialize
 
 
 def running_total(
@@ -45,6 +48,29 @@ def running_total(
     )
 
 
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, scratch: str) -> DataFrame:
+    """Number all rows from 1 in the given order, by sorting ranges of them side by side.
+
+    The result reads tables in ``scratch``. Equal rows get consecutive numbers and may part ways.
+    """
+    # Taken straight from a scan, this tells copies apart in the same way on every attempt.
+    distinct = materialize(rows, "unranked", scratch).withColumn("_copy", F.monotonically_increasing_id())
+    ranges = distinct.repartitionByRange(*order, "_copy").sortWithinPartitions(*order, "_copy")
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = materialize(ranges.withColumns(places), "ranges", scratch)
+    # One row per shuffle partition.
+    sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
+    ends = accumulate(size for _, size, _ in sizes)
+    shifts = pa.table(
+        {
+            "_range": pa.array([number for number, _, _ in sizes], pa.int32()),
+            "_shift": pa.array([end - last for end, (_, _, last) in zip(ends, sizes)], pa.int64()),
+        }
+    )
+    shifted = ranges.join(rows.sparkSession.createDataFrame(shifts), "_range")
+    return shifted.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
+
+
 def time_spans(
     events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, amounts: Mapping[str, Column]
 ) -> DataFrame:
