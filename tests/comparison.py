@@ -5,9 +5,12 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from wardledger.sources.upserts import UpsertTable
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -41,6 +44,35 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every DataFrame that is written during a block."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        create(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
+@contextmanager
+def partitions_used(folder: Path) -> Iterator[tuple[list[set[str]], set[str]]]:
+    """The partitions that each read of a keyed table opens during a block, and those that gain files."""
+    read, written, stored = [], set(), UpsertTable._stored
+
+    def record(table: UpsertTable, step: dict, versions: dict) -> DataFrame:
+        if table.folder == str(folder):
+            read.append(set(versions))
+        return stored(table, step, versions)
+
+    before = set(folder.glob("rows/*/*/*.parquet"))
+    with patch.object(UpsertTable, "_stored", record):
+        yield read, written
+    written.update(path.parts[-3].split("=")[1] for path in set(folder.glob("rows/*/*/*.parquet")) - before)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for a block."""

@@ -4,7 +4,9 @@ import json
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_tables, bag, rows_of
 from wardledger import read_billing_tables
+from wardledger.reports.bundle import write_report_bundle
 from wardledger.schemas import BILLING_SCHEMAS
+from wardledger.settings import DEFAULT_SETTINGS
 from wardledger.sources.datasets import (
     IncompleteDataset,
     find_dataset,
@@ -27,7 +31,7 @@ from wardledger.sources.publishing import TransferError, publish_dataset, replic
 from wardledger.sources.scratch import shared_folder, temporary_folder
 from wardledger.sources.snapshots import rotate_snapshot
 from wardledger.sources.staging import replace_staging, working_tables
-from wardledger.sources.tables import SchemaError, conform
+from wardledger.sources.tables import SchemaError, conform, read_table
 from wardledger.sources.upserts import UpsertTable
 
 WEDNESDAY = datetime(2024, 2, 7, 12)
@@ -174,6 +178,31 @@ def test_the_working_database_holds_only_the_latest_load(spark, awkward_dir, tmp
     assert bag(spark.sql("SELECT * FROM refreshed.receipts")) == bag(tables["receipts"])
 
 
+@pytest.mark.parametrize("job", ["staging", "slot", "copy"])
+def test_a_smaller_load_shows_no_table_of_the_earlier_one(spark, empty_dir, tmp_path, job):
+    tables = dict(read_billing_tables(spark, empty_dir))
+    store = {
+        "staging": lambda load: replace_staging(load, tmp_path / "out", "shrinking"),
+        "slot": lambda load: rotate_snapshot(load, tmp_path, WEDNESDAY),
+        "copy": lambda load: replicate(write_dataset(load, tmp_path / "source"), tmp_path / "out"),
+    }[job]
+    notes = Path(store(tables).folder, "notes.txt")
+    notes.write_text("keep me")
+    current = store({"patient": tables["patient"]})
+    assert list_names(spark, current.load_folder) == ["patient.parquet"] and notes.read_text() == "keep me"
+    assert read_table(spark, current.folder, "patient").count() == 0
+    with pytest.raises(SchemaError, match="receipts is missing"):
+        read_table(spark, current.folder, "receipts")
+
+
+def test_a_bundle_in_another_format_has_no_section_of_the_earlier_one(spark, empty_dir, tmp_path):
+    for file_format in ("parquet", "csv"):
+        bundle = write_report_bundle(
+            read_billing_tables(spark, empty_dir), DEFAULT_SETTINGS, tmp_path, file_format
+        )
+    assert list_names(spark, bundle.load_folder) == sorted(f"{name}.csv" for name in bundle.row_counts)
+
+
 def test_a_database_with_managed_tables_is_not_cleared(spark, tmp_path):
     spark.sql(f"CREATE DATABASE precious LOCATION '{tmp_path / 'precious'}'")
     spark.range(3).write.saveAsTable("precious.numbers")
@@ -192,7 +221,18 @@ def test_upserts_follow_a_dictionary_through_several_generations(spark, tmp_path
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert bag(table.read()) == Counter(expected.items())
     assert rows_of(table.read(matching=spark.createDataFrame([(None,), (1,)], "key int"))) == [(None, 6)]
-    assert len(list(tmp_path.glob("step-*"))) == 4
+    assert len(list(tmp_path.glob("rows/*/_turn=*"))) == 4
+
+
+def test_a_step_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], steps_per_copy=2, partition=F.col("id") % 3)
+    table.upsert(spark.range(9).withColumn("value", F.lit(0)), "all")
+    others = set(tmp_path.glob("rows/_part=[12]/*/*"))
+    for value in range(1, 6):
+        table.upsert(spark.range(1).withColumn("value", F.lit(value)), f"step-{value}")
+    assert set(tmp_path.glob("rows/_part=[12]/*/*")) == others != set()
+    assert all("_part=0" in unquote(path) for path in table.read(matching=spark.range(1)).inputFiles())
+    assert sorted(rows_of(table.read())) == [(0, 5), *[(key, 0) for key in range(1, 9)]]
 
 
 def test_an_upsert_that_fails_changes_nothing(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import all_tables, write_rows
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, partitions_used, rows_of
 from wardledger.catalog import named_queries, plain_sql
 from wardledger.settings import DEFAULT_SETTINGS
 from wardledger.sources.tables import SchemaError
@@ -44,6 +44,10 @@ def run_in_three_deliveries(spark, name, folder):
                 query(spark, source, output_dir=output)
         else:
             result = query(spark, source, output_dir=output)
+        if delivery == 1 and name == "stream_receipt_ingest":
+            # Its sink is Spark's own. This is what a stop between storing a batch and noting that leaves.
+            for commit in folder.glob("job/checkpoints/*/commits/*1*"):
+                commit.unlink()
     assert_matches_sql(result, plain_sql(name), source)
 
 
@@ -111,6 +115,31 @@ def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path
         read_stream(spark, tmp_path, "receipts")
 
 
+def test_a_missing_column_is_an_error_rather_than_a_column_of_nulls(spark, tmp_path):
+    spark.range(1).toDF("patient_id").write.parquet(str(tmp_path / "receipts.parquet"))
+    with pytest.raises(SchemaError, match=r"receipts\.receipt_number is missing"):
+        read_stream(spark, tmp_path, "receipts")
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [
+        ("stream_cashier_shifts", "cashier_shifts"), ("stream_daily_visits", "daily_visit_parts")
+    ]
+)
+def test_a_batch_of_one_day_touches_only_its_month(spark, tmp_path, name, table):
+    def run(delivery, moments):
+        deliver(tmp_path, "order_entries", delivery, [(1, 1, 1, 10, 10, at, at, "1", 0) for at in moments])
+        deliver(tmp_path, "patient", delivery, [(1, 0, at) for at in moments])
+        deliver(tmp_path, "receipts", delivery, [])
+        return named_queries()[name](spark, tmp_path, output_dir=str(tmp_path / "job"))
+
+    run("first", [datetime(2023, 12, 5), datetime(2024, 1, 31, 23), datetime(2024, 2, 1, 2)])
+    with partitions_used(tmp_path / "job" / table) as (read, written):
+        result = run("second", [datetime(2024, 2, 1, 0, 30)])
+    assert read[0] == written == {"202402"}
+    assert_matches_sql(result, plain_sql(name), tmp_path)
+
+
 def test_a_running_job_takes_in_new_files_in_bounded_batches(spark, tmp_path):
     for name in ("first", "second"):
         deliver(tmp_path, "order_entries", name, [line(8)])

@@ -1,12 +1,15 @@
 """Data sets: a folder of named tables that counts as written only once its manifest says so.
 
-Backups, working tables, reports and their copies are all data sets. Writing one replaces the
-folder's earlier tables of the same names and deletes nothing else.
+Backups, working tables, reports and their copies are all data sets. The tables lie in a subfolder
+that is named after their names and format. A load of the same tables replaces them there, and any
+other load gets a subfolder of its own, so the current one never holds a table of an earlier load.
+Nothing else in the folder is touched.
 """
 
+import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -18,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from wardledger.concurrency import run_together
 from wardledger.sources.files import join_path, list_names
-from wardledger.sources.manifests import manifest_last, read_manifest
+from wardledger.sources.manifests import IncompleteDataset, manifest_last, read_manifest
+from wardledger.sources.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +41,6 @@ FORMAT_OPTIONS = {
 }
 
 
-class IncompleteDataset(FileNotFoundError):
-    """No data set was written to the end at the place asked for."""
-
-
 @dataclass(frozen=True)
 class WriteControl:
     """How a writer works through its tables.
@@ -77,6 +77,11 @@ class Dataset:
         """The rows written to each table."""
         return {name: entry["rows"] for name, entry in self.manifest["tables"].items()}
 
+    @property
+    def load_folder(self) -> str:
+        """The subfolder that holds exactly the tables of this data set."""
+        return join_path(self.folder, self.manifest["load"])
+
     def path(self, name: str) -> str:
         """Where a table's files are."""
         return join_path(self.folder, self.manifest["tables"][name]["path"])
@@ -148,7 +153,8 @@ class DatasetWriter(Dataset):
         control: WriteControl = WriteControl(),
     ) -> None:
         """Store several tables side by side. ``partition_by`` names the folder columns of any of them."""
-        paths = {name: f"{_checked_name(name)}.{self.manifest['format']}" for name in tables}
+        load, file_format = self.manifest["load"], self.manifest["format"]
+        paths = {name: f"{load}/{_checked_name(name)}.{file_format}" for name in tables}
 
         def store(name: str) -> dict[str, Any]:
             folder_columns = (partition_by or {}).get(name, ())
@@ -166,17 +172,13 @@ class DatasetWriter(Dataset):
 
         The column ``route`` names each row's table, and ``columns`` gives every table's own columns.
         """
-        root = f"by_{route}.{self.manifest['format']}"
-        paths = {name: f"{root}/{route}={_checked_name(name)}" for name in columns}
-        self._save(rows, root, [route])
-        # One row per table. Parquet answers this from its footers.
-        row_counts = dict(self._load(root, rows.schema).groupBy(route).count().collect())
-        for name, path in paths.items():
-            no_rows = rows.select(*columns[name]).limit(0)
-            if name not in row_counts:
-                self._save(no_rows, path)
-            self.manifest["tables"][name] = _entry(path, no_rows, row_counts.get(name, 0))
-            log.info("stored %d rows of %s in %s", self.row_counts[name], name, self.folder)
+        with temporary_folder(self.spark, "routed") as scratch:
+            path = join_path(scratch, "rows")
+            rows.write.partitionBy(route).parquet(path)
+            routed = self.spark.read.schema(rows.schema).parquet(path)
+            self.add_all(
+                {name: routed.where(F.col(route) == name).select(*own) for name, own in columns.items()}
+            )
 
     def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         file_format = self.manifest["format"]
@@ -192,12 +194,19 @@ def writing_dataset(
     folder: str,
     properties: Mapping[str, Any] | None = None,
     file_format: str = "parquet",
+    tables: Iterable[str] = (),
 ) -> Iterator[DatasetWriter]:
-    """Write a data set in place of the folder's earlier one. It is complete when the block ends well."""
+    """Write a data set in place of the folder's earlier one. It is complete when the block ends well.
+
+    A job whose ``tables`` can differ from run to run has to name them.
+    """
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"file_format must be one of {sorted(FORMAT_OPTIONS)}, got {file_format!r}")
-    with manifest_last(spark, folder, [f"*.{suffix}" for suffix in FORMAT_OPTIONS], properties) as manifest:
-        manifest.update(format=file_format, tables={})
+    load = f"{file_format}-{hashlib.sha256('/'.join(sorted(tables)).encode()).hexdigest()[:12]}"
+    # Plain tables in the folder would not be replaced, but a manifest would hide them from their readers.
+    at_risk = [load, *[f"*.{suffix}" for suffix in FORMAT_OPTIONS]]
+    with manifest_last(spark, folder, at_risk, properties) as manifest:
+        manifest.update(format=file_format, load=load, tables={})
         yield DatasetWriter(spark, str(folder), manifest)
 
 
@@ -214,7 +223,7 @@ def write_dataset(
     if not tables:
         raise ValueError("a data set needs at least one table")
     spark = next(iter(tables.values())).sparkSession
-    with writing_dataset(spark, folder, properties, file_format) as dataset:
+    with writing_dataset(spark, folder, properties, file_format, tables) as dataset:
         dataset.add_all(tables, control=control)
     return open_dataset(spark, folder)
 

@@ -5,7 +5,6 @@ Table data never passes through here; Spark's own readers and writers move it.
 
 import json
 from typing import Any
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -57,10 +56,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def modified_millis(spark: SparkSession, uri: str) -> int:
-    """When the file at a percent-encoded URI was last written, in milliseconds since 1970."""
-    file_system, location = locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getModificationTime()
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -1,22 +1,31 @@
 """Loading tables against their declared schemas."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from copy import copy
 from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructField, TimestampType
+from pyspark.sql.types import DataType, NumericType, StructField, TimestampType
 
 from wardledger.functions.periods import utc_wall_clock
 from wardledger.schemas import BILLING_SCHEMAS, SCHEMAS
 from wardledger.sources.files import exists, join_path
+from wardledger.sources.manifests import MANIFEST, IncompleteDataset, read_manifest
 
 
 class SchemaError(ValueError):
     """A declared table or column is missing, or a column has a type that cannot be converted."""
 
 
+def spelling_keys(text: str, collation: str) -> list[Column]:
+    """Grouping keys under which texts are equal if the collation says so of their letters alone."""
+    # A collation alone would also overlook control characters, and take any kind of space for another.
+    others = F.regexp_replace(text, r"[\p{L}\p{M}]", "")
+    return [F.collate(text, collation).alias(f"_{text}_letters"), others.alias(f"_{text}_others")]
+
+
 class BillingTables(Mapping[str, DataFrame]):
     """The six billing tables by name, each opened when it is first used.
 
@@ -27,15 +36,23 @@ class BillingTables(Mapping[str, DataFrame]):
             plan and never mix, although their ids overlap.
         unique_ids: Whether patient, person and services hold each id once, as a database makes
             sure and a dump does not. This decides how reports join, never what they return.
+        collation: Reports group names, genders and price types exactly, or under a collation such as
+            ``UNICODE_CI_AI`` as a database does that ignores case and accents.
     """
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], sites: DataFrame | None = None, unique_ids: bool = True
+        self,
+        open_table: Callable[[str], DataFrame],
+        sites: DataFrame | None = None,
+        unique_ids: bool = True,
+        collation: str | None = None,
     ):
         self._open_table = cache(open_table)
+        self._sums: dict[str, DataFrame] = {}
         self.sites = sites
         self.site_keys = [] if sites is None else sites.columns
         self.unique_ids = unique_ids
+        self.collation = collation
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in BILLING_SCHEMAS:
@@ -52,6 +69,33 @@ class BillingTables(Mapping[str, DataFrame]):
         """``keys`` preceded by the columns that tell sites apart."""
         return [*self.site_keys, *keys]
 
+    def grouped(
+        self, rows: DataFrame, keys: Sequence[str], texts: Sequence[str], *figures: Column
+    ) -> DataFrame:
+        """``figures`` per site and ``keys``. Those among ``texts`` are compared under the collation.
+
+        Spellings that it takes for equal are shown as the smallest of them.
+        """
+        if self.collation is None:
+            return rows.groupBy(self.by(*keys)).agg(*figures)
+        exact = [key for key in keys if key not in texts]
+        spellings = [key for text in texts for key in spelling_keys(text, self.collation)]
+        merged = (
+            rows.groupBy(self.by(*exact, *spellings))
+            .agg(*[F.min(text).alias(text) for text in texts], *figures)
+        )
+        return merged.select(self.by(*keys, *merged.columns[-len(figures) :]))
+
+    def with_sums(self, sums: Mapping[str, DataFrame]) -> "BillingTables":
+        """These tables with stored partial sums, from which several reports can start."""
+        tables = copy(self)
+        tables._sums = dict(sums)
+        return tables
+
+    def summed(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """The stored partial sums of that name, or else the single ``rows`` that they would stand for."""
+        return self._sums[name] if name in self._sums else rows()
+
     def padded(self, rows: DataFrame) -> DataFrame:
         """``rows`` and one more row of nulls per site, so that no site is missing from a grouping."""
         sites = rows.sparkSession.range(1, numPartitions=1).select() if self.sites is None else self.sites
@@ -65,25 +109,30 @@ class BillingTables(Mapping[str, DataFrame]):
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
-    """The file or folder ``<folder>/<name>.parquet``; raises `SchemaError` if there is none."""
+    """Where a folder's table is: where its manifest says, or without one at ``<folder>/<name>.parquet``.
+
+    Raises `IncompleteDataset` if the manifest is not complete, and `SchemaError` if there is no such table.
+    """
     path = join_path(folder, f"{name}.parquet")
-    if not exists(spark, path):
+    if exists(spark, join_path(folder, MANIFEST)):
+        manifest = read_manifest(spark, folder)
+        if manifest is None:
+            raise IncompleteDataset(f"the data set in {folder} was not written to its end")
+        listed = manifest["tables"] if manifest.get("format") == "parquet" else {}
+        path = join_path(folder, listed[name]["path"]) if name in listed else None
+    if path is None or not exists(spark, path):
         raise SchemaError(f"the table {name} is missing from {folder}")
     return path
 
 
-def read_table(spark: SparkSession, folder: str, name: str, collation: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of a folder's tables with its declared columns. No row is filtered."""
-    return conform(spark.read.parquet(table_path(spark, folder, name)), name, collation)
+    return conform(spark.read.parquet(table_path(spark, folder, name)), name)
 
 
 def read_billing_tables(spark: SparkSession, folder: str, collation: str | None = None) -> BillingTables:
-    """The billing tables of one hospital.
-
-    Text is compared exactly. A ``collation`` such as ``UNICODE_CI_AI`` makes every report group
-    text as a database that ignores case and accents does.
-    """
-    return BillingTables(lambda name: read_table(spark, folder, name, collation))
+    """The billing tables of one hospital. See `BillingTables` for the ``collation``."""
+    return BillingTables(lambda name: read_table(spark, folder, name), collation=collation)
 
 
 def read_backup_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +140,7 @@ def read_backup_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     return read_table(spark, folder, "backup_files"), read_table(spark, folder, "dump_lines")
 
 
-def conform(rows: DataFrame, table: str, collation: str | None = None) -> DataFrame:
+def conform(rows: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table`` in their declared types; other columns are ignored.
 
     A missing column or an impossible conversion raises `SchemaError` at once. A single value that
@@ -103,8 +152,6 @@ def conform(rows: DataFrame, table: str, collation: str | None = None) -> DataFr
         if field.name not in stored_types:
             raise SchemaError(f"{table}.{field.name} is missing")
         value = _converted(rows, table, field, stored_types[field.name])
-        if collation and isinstance(field.dataType, StringType):
-            value = F.collate(value, collation)
         columns.append(value.alias(field.name))
     return rows.select(columns)
 

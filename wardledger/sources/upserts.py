@@ -1,6 +1,6 @@
 """A stored table that takes inserts, updates and deletes by key, on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
@@ -9,26 +9,40 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardledger.operators.reshape import union_all
 from wardledger.sources.files import exists, join_path, read_record, write_record
 
+SITE_BUCKETS = 256
+
+
+def by_site() -> Column:
+    """The partition of a table whose changes come site by site."""
+    return F.pmod(F.col("site_id"), F.lit(SITE_BUCKETS))
+
+
+def by_month(day: str) -> Column:
+    """The partition of a table whose changes mostly concern recent days."""
+    return F.year(day) * 100 + F.month(day)
+
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table in ``folder`` that is changed in labelled steps, each of which counts once.
 
-    A step stores only the rows that changed, and is finished by entering its label in a ledger.
-    Readers take each key's latest row from the finished steps, so a step that was cut short is never
-    seen and is simply written again. Every ``steps_per_copy``-th step stores the whole table instead,
-    which bounds the work of a read. Steps take turns in a fixed set of folders, so the table never
-    occupies more than two such generations. A table keeps its ``steps_per_copy`` for life and has
-    one writer at a time.
+    A step adds the rows that changed to their partitions, and is finished by entering its label in a
+    ledger. Readers take each key's latest row from the finished steps, so a step that was cut short is
+    never seen and is simply written again. Every ``steps_per_copy``-th change of a partition stores that
+    partition whole instead, which bounds the work of a read. Its versions take turns in a fixed set of
+    folders, so it never occupies more than two such generations. Other partitions are not touched.
+
+    ``partition`` is a whole number computed from key columns, with at most some thousands of values. A
+    table keeps it and its ``steps_per_copy`` for life, and has one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     steps_per_copy: int = 16
+    partition: Column | None = None
 
     def has_applied(self, label: str) -> bool:
         """Whether a step with this label has finished."""
@@ -42,14 +56,21 @@ class UpsertTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
-        ``matching`` holds values of some or all key columns. Only rows with one of them are then
-        returned, and the others are discarded before the steps are reconciled.
+        ``matching`` holds values of some key columns, those of the partition among them. Only rows with
+        one of these values are then returned, and only their partitions are opened.
         """
-        return self._latest_rows(self._generation(), matching).drop("_deleted")
+        last = self._finished_step()
+        if matching is None:
+            return self._current(self._stored(last, last["versions"]), last["versions"])
+        parts = self._parts_of(matching)
+        versions = {part: version for part, version in last["versions"].items() if part in parts}
+        wanted = matching.select([F.col(key).alias(f"_{key}") for key in matching.columns])
+        is_wanted = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in matching.columns]
+        return self._current(self._stored(last, versions).join(wanted, is_wanted, "semi"), versions)
 
     def last_written(self) -> DataFrame:
-        """The rows stored by the latest step, which include all that it inserted or updated."""
-        return self._generation()[-1].drop("_deleted")
+        """The rows that the latest step inserted, updated or deleted."""
+        return self._changes(self._finished_step()).drop("_deleted")
 
     def upsert(self, changes: DataFrame, label: str, delete_where: Column | None = None) -> bool:
         """Store ``changes``, which has one row per key, and delete the keys that pass ``delete_where``.
@@ -58,23 +79,54 @@ class UpsertTable:
         """
         if self.has_applied(label):
             return False
-        step = self.step_count()
+        last = self._last_step() or {"step": -1, "versions": {}}
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
         rows = changes.withColumn("_deleted", deleted)
-        if step % self.steps_per_copy == 0:
-            rows = self._latest_rows([*self._generation(), rows] if step else [rows])
-
-        record = {"step": step, "label": label, "schema": rows.schema.jsonValue()}
-        write_record(self.spark, self._step_record(step), record)
-        rows.write.mode("overwrite").parquet(self._step_folder(step))
-        write_record(self.spark, self._ledger_entry(label), {"step": step})
+        record = {"step": last["step"] + 1, "label": label, "schema": rows.schema.jsonValue()}
+        rows.write.mode("overwrite").parquet(self._changes_folder(record))
+
+        touched = {part: last["versions"].get(part, -1) + 1 for part in self._parts_of(self._changes(record))}
+        if touched:
+            self._write_versions(record, touched)
+        record["versions"] = last["versions"] | touched
+        write_record(self.spark, self._step_record(record["step"]), record)
+        write_record(self.spark, self._ledger_entry(label), {"step": record["step"]})
         return True
 
-    def _step_folder(self, step: int) -> str:
-        return join_path(self.folder, f"step-{step % (2 * self.steps_per_copy):02d}")
+    def _write_versions(self, record: Mapping[str, Any], versions: Mapping[str, int]) -> None:
+        """Deal a step's changes out to their partitions, merged with the stored rows where a copy is due."""
+        turns = [version % (2 * self.steps_per_copy) for version in versions.values()]
+        turn = F.map_from_arrays(F.lit([int(part) for part in versions]), F.lit(turns))[F.col("_part")]
+        rows = self._changes(record).withColumn("_part", self._part())
+        due = {
+            part: version - 1
+            for part, version in versions.items()
+            if version and version % self.steps_per_copy == 0
+        }
+        if due:
+            newest = rows.withColumn("_turn", F.lit(2 * self.steps_per_copy))
+            is_obsolete = F.col("_deleted") & F.col("_part").isin([int(part) for part in due])
+            rows = self._latest(self._stored(record, due).unionByName(newest)).where(~is_obsolete)
+        writer = rows.withColumn("_turn", turn).hint("rebalance", "_part").write.partitionBy("_part", "_turn")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            join_path(self.folder, "rows"), "overwrite"
+        )
+
+    def _part(self) -> Column:
+        return F.lit(0) if self.partition is None else F.coalesce(self.partition.cast("int"), F.lit(-1))
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        return {str(part) for (part,) in rows.select(self._part()).distinct().collect()}
+
+    def _changes_folder(self, record: Mapping[str, Any]) -> str:
+        return join_path(self.folder, f"changes-{record['step'] % 2}")
+
+    def _changes(self, record: Mapping[str, Any]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
+        return reader.parquet(self._changes_folder(record))
 
     def _step_record(self, step: int) -> str:
-        """Two records take turns, so beginning a step never destroys that of the last finished one."""
+        """Two records take turns, so a new step never destroys that of the last finished one."""
         return join_path(self.folder, f"_begun-{step % 2}.json")
 
     def _ledger_entry(self, label: str) -> str:
@@ -85,22 +137,30 @@ class UpsertTable:
         finished = [record for record in begun if record and self.has_applied(record["label"])]
         return max(finished, key=lambda record: record["step"], default=None)
 
-    def _generation(self) -> list[DataFrame]:
-        """The last whole copy, then the changes made after it."""
+    def _finished_step(self) -> dict[str, Any]:
         last = self._last_step()
         if last is None:
             raise FileNotFoundError(f"nothing has been stored in {self.folder} yet")
-        reader = self.spark.read.schema(StructType.fromJson(last["schema"]))
-        whole_copy = last["step"] - last["step"] % self.steps_per_copy
-        return [reader.parquet(self._step_folder(step)) for step in range(whole_copy, last["step"] + 1)]
-
-    def _latest_rows(self, steps: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
-        rows = union_all(step.withColumn("_step", F.lit(number)) for number, step in enumerate(steps))
-        if matching is not None:
-            wanted = matching.select([F.col(key).alias(f"_{key}") for key in matching.columns])
-            is_wanted = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in matching.columns]
-            rows = rows.join(wanted, is_wanted, "semi")
-        if len(steps) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_step"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where(~F.col("_deleted")).drop("_step", "_age")
+        return last
+
+    def _stored(self, record: Mapping[str, Any], versions: Mapping[str, int]) -> DataFrame:
+        """Of each partition in ``versions``: its last whole copy and the changes made after it."""
+        root = join_path(self.folder, "rows")
+        folders = [
+            join_path(root, f"_part={part}", f"_turn={earlier % (2 * self.steps_per_copy)}")
+            for part, version in versions.items()
+            for earlier in range(version - version % self.steps_per_copy, version + 1)
+        ]
+        if not folders:
+            return self._changes(record).limit(0).withColumns({"_part": F.lit(0), "_turn": F.lit(0)})
+        schema = StructType.fromJson(record["schema"]).add("_part", "integer").add("_turn", "integer")
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_turn"))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _current(self, rows: DataFrame, versions: Mapping[str, int]) -> DataFrame:
+        has_changes = any(version % self.steps_per_copy for version in versions.values())
+        latest = self._latest(rows) if has_changes else rows
+        return latest.where(~F.col("_deleted")).drop("_deleted", "_part", "_turn")

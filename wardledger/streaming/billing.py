@@ -15,6 +15,7 @@ from wardledger.reports.services import reconcile
 from wardledger.schemas import MONEY_TOTAL
 from wardledger.settings import ReportSettings
 from wardledger.sources.tables import BillingTables
+from wardledger.sources.upserts import by_month
 from wardledger.streaming.runtime import LiveTable, StreamJob
 
 
@@ -74,30 +75,34 @@ def cashier_shifts(
     A late line can extend a stored shift or bridge two. Spark's session windows would need a
     watermark to emit anything, so each batch is instead condensed to spans and merged with its
     cashiers' stored shifts. Only shifts that changed are written, and their pieces are deleted.
+    Shifts are stored cut at the ends of months, so that a batch needs no month but its own.
     """
-    keys = ["cashier", "started_at"]
-    table = job.table(order_entries.sparkSession, "cashier_shifts", keys)
+    place = ["cashier", "month"]
+    keys = [*place, "started_at"]
+    table = job.table(order_entries.sparkSession, "cashier_shifts", keys, F.col("month"))
     amounts = {
         "order_lines": F.lit(1),
         "billed": zero_if_null("full_price"),
         "paid": zero_if_null("amount_paid"),
     }
 
-    def shifts(spans: DataFrame) -> DataFrame:
-        merged = merge_spans(spans, ["cashier"], gap, list(amounts)).drop("session_no")
+    def shifts(spans: DataFrame, within: list[str]) -> DataFrame:
+        merged = merge_spans(spans, within, gap, list(amounts)).drop("session_no")
         return merged.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in ("billed", "paid")})
 
     def apply(lines: DataFrame, label: str) -> bool:
-        spans = time_spans(lines, ["cashier"], "created_at", gap, amounts)
+        spans = time_spans(lines, place, "created_at", gap, amounts)
         if table.step_count() == 0:
-            return table.upsert(shifts(spans), label)
-        before = table.read(matching=lines.select("cashier").distinct())
-        after = shifts(before.unionByName(spans))
+            return table.upsert(shifts(spans, place), label)
+        before = table.read(matching=lines.select(place).distinct())
+        after = shifts(before.unionByName(spans), place)
         # A shift changes only by gaining lines, so its key and its number of lines identify a version.
         compared = after.join(before.select(*keys, F.col("order_lines").alias("lines_before")), keys, "full")
         changes = compared.where(~F.col("order_lines").eqNullSafe(F.col("lines_before"))).drop("lines_before")
         return table.upsert(changes, label, delete_where=F.col("order_lines").isNull())
 
     attributed = order_entries.dropna(subset=["cashier", "created_at"])
-    takings = attributed.select("cashier", "created_at", "full_price", "amount_paid")
-    return LiveTable([job.for_each_change(takings, apply)], table.read)
+    takings = attributed.select(
+        "cashier", by_month("created_at").alias("month"), "created_at", "full_price", "amount_paid"
+    )
+    return LiveTable([job.for_each_change(takings, apply)], lambda: shifts(table.read(), ["cashier"]))

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardledger.schemas import SCHEMAS
 from wardledger.session import lent_settings, unless_chosen
-from wardledger.sources.files import join_path
-from wardledger.sources.tables import table_path
+from wardledger.sources.files import folder_bytes, join_path
+from wardledger.sources.tables import conform, table_path
 from wardledger.sources.upserts import UpsertTable
 
 # Without a watermark, state grows with the patients and would not fit on the executors' heaps.
@@ -26,10 +26,15 @@ STATE_STORE_SETTINGS = {
 def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = 32 * 1024**3) -> DataFrame:
     """The files that arrive in ``<folder>/<name>.parquet``, as a stream with the declared schema.
 
-    A backlog is worked off in batches of about ``batch_bytes``.
+    A backlog is worked off in batches of about ``batch_bytes``. Raises `SchemaError` if the files that
+    are already there lack a declared column.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    parent, _, last_name = table_path(spark, folder, name).rpartition("/")
+    path = table_path(spark, folder, name)
+    # A declared schema would read a column that the files lack as nulls, without a word.
+    if folder_bytes(spark, path):
+        conform(spark.read.parquet(path), name)
+    parent, _, last_name = path.rpartition("/")
     # Given as a pattern, the table may be a single file as well as a folder.
     return reader.parquet(f"{parent}/{{{last_name}}}")
 
@@ -49,9 +54,11 @@ class StreamJob:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def table(self, spark: SparkSession, name: str, keys: Sequence[str]) -> UpsertTable:
+    def table(
+        self, spark: SparkSession, name: str, keys: Sequence[str], partition: Column | None = None
+    ) -> UpsertTable:
         """One of the job's stored tables."""
-        return UpsertTable(spark, join_path(self.folder, name), keys)
+        return UpsertTable(spark, join_path(self.folder, name), keys, partition=partition)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
         """Start one query of the job, with its state in RocksDB unless the session has chosen otherwise."""

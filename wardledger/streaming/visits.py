@@ -9,6 +9,7 @@ from wardledger.functions.periods import day_of
 from wardledger.operators.reshape import union_all
 from wardledger.operators.skew import distinct_stream
 from wardledger.sources.files import join_path
+from wardledger.sources.upserts import by_month
 from wardledger.streaming.runtime import LiveTable, StreamJob
 
 
@@ -48,8 +49,9 @@ def daily_visits(patient: DataFrame, receipts: DataFrame, job: StreamJob) -> Liv
     is_registration = F.col("patient_id").isNull()
     adds_to_day = is_registration | (F.col("count") > 1)
     counts = events.groupBy("registration_date", "patient_id").count().where(adds_to_day)
-    parts = job.table(spark, "daily_visit_parts", ["registration_date", "patient_id"])
-    days = job.table(spark, "daily_visits", ["registration_date"])
+    month = by_month("registration_date")
+    parts = job.table(spark, "daily_visit_parts", ["registration_date", "patient_id"], month)
+    days = job.table(spark, "daily_visits", ["registration_date"], month)
 
     def apply(changed: DataFrame, label: str) -> bool:
         is_new = parts.upsert(changed, label)
