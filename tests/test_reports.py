@@ -222,7 +222,7 @@ def test_csv_bundle_reads_back_like_parquet(spark, awkward_dir, tmp_path):
 def test_bundle_files_are_headed_ordered_and_replaced(spark, hospital_dir, empty_dir, tmp_path):
     def money_trend(data_dir):
         write_report_bundle(read_billing_tables(spark, data_dir), DEFAULT_SETTINGS, tmp_path, "csv")
-        (page,) = (tmp_path / "daily_revenue.csv").glob("part-*")
+        (page,) = tmp_path.glob("*/daily_revenue.csv/part-*")
         return page.read_text().splitlines()
 
     header = "row_no,Transaction Date,Total Collected"

@@ -1,6 +1,6 @@
-"""Closing rows of totals."""
+"""Sums, and closing rows of totals."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ from wardledger.functions.billing import zero_if_null
 from wardledger.sources.tables import BillingTables
 
 
+def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every other column added up per ``keys``, under its own name."""
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
 def column_totals(rows: DataFrame, tables: BillingTables, totals: Mapping[str, str]) -> DataFrame:
     """One row per site with each total by name: the sum of the column it maps to, 0 without values."""
     return tables.per_site(rows, *_sums(totals))

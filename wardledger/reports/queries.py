@@ -126,3 +126,14 @@ def write_report_bundle(
     """Write the report, and return the title, headers and row count of each stored section."""
     tables, folder = read_billing_tables(spark, data_dir), output_dir or new_folder(spark, "report")
     return bundle.report_contents(bundle.write_report_bundle(tables, settings, folder, file_format), tables)
+
+
+def report_column_widths(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the report with the display width of each of its columns, and return those widths."""
+    tables, folder = read_billing_tables(spark, data_dir), output_dir or new_folder(spark, "report")
+    return bundle.write_report_bundle(tables, settings, folder, with_widths=True).table(bundle.WIDTHS)

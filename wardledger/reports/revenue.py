@@ -57,7 +57,7 @@ def revenue_by_age_service(
     """All-time payments on live lines by service name and the patient's age on the report date."""
     age_group = bands.label("age").alias("age_group")
     patients = weighted_patients(tables["patient"], tables, settings.today, age_group)
-    return (
+    named = (
         tables["order_entries"]
         .where(is_live())
         .groupBy(tables.by("patient_id", "service_id"))
@@ -66,9 +66,9 @@ def revenue_by_age_service(
         .groupBy(tables.by("age_group", "service_id"))
         .agg(F.sum(weighted("amount_paid")).alias("amount_paid"))
         .join(weighted_services(tables), tables.by("service_id"))
-        .groupBy(tables.by("age_group", "service_name"))
-        .agg(money_sum(weighted("amount_paid")).alias("total_amount_paid"))
     )
+    paid = money_sum(weighted("amount_paid")).alias("total_amount_paid")
+    return tables.grouped(named, ["age_group", "service_name"], ["service_name"], paid)
 
 
 def by_listed_cashier(settings: ReportSettings) -> Column:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.billing import debtor_id, is_live, money_sum
 from wardledger.functions.periods import month_name, period_start
-from wardledger.operators.totals import with_total_row
+from wardledger.operators.totals import sum_by, with_total_row
 from wardledger.reports.weights import WEIGHT, weighted, weighted_services, weighted_tariffs
-from wardledger.sources.tables import BillingTables
+from wardledger.sources.tables import BillingTables, spelling_keys
 
+MONTHLY_USAGE = "monthly_usage"
 TOTALLED_COLUMNS = (
     "total_amount_paid",
     "expected_total_amount_paid",
@@ -89,29 +90,34 @@ def reconciliation_by_price_type(tables: BillingTables) -> DataFrame:
     return reconcile(_usage_with_debtors(tables), tables, ["service_id", "price_type"])
 
 
+def monthly_usage(tables: BillingTables) -> DataFrame:
+    """Rows whose ``order_lines``, ``quantity`` and ``amount_paid`` add up by service and ``month_start``."""
+
+    def single_lines() -> DataFrame:
+        month, one = period_start("order_date", "month").alias("month_start"), F.lit(1).alias("order_lines")
+        live = tables["order_entries"].where(is_live())
+        return live.select(tables.by("service_id", month, one, "quantity", "amount_paid"))
+
+    return tables.summed(MONTHLY_USAGE, single_lines)
+
+
 def popular_services(tables: BillingTables) -> DataFrame:
     """Quantity and amount paid per service name, shown under each of its live tariffs."""
     shown = ["service_name", "total_quantity", "total_amount_paid", "service_price", "price_type"]
-    return (
-        service_usage(tables)
-        .join(weighted_tariffs(tables), tables.by("service_id"))
-        .groupBy(tables.by("service_name", F.col("price").alias("service_price"), "price_type"))
-        .agg(*_usage_totals())
-        .select(tables.by(*shown))
+    usage = sum_by(monthly_usage(tables).drop("month_start"), tables.by("service_id"))
+    priced = usage.join(weighted_tariffs(tables), tables.by("service_id"))
+    totals = tables.grouped(
+        priced, ["service_name", "price", "price_type"], ["service_name", "price_type"], *_usage_totals()
     )
+    return totals.withColumnRenamed("price", "service_price").select(tables.by(*shown))
 
 
 def monthly_lines(tables: BillingTables) -> DataFrame:
     """Live ``order_lines`` per ``service_name`` and ``month_start``, which is null for undated lines."""
-    return (
-        tables["order_entries"]
-        .where(is_live())
-        .groupBy(tables.by("service_id", period_start("order_date", "month").alias("month_start")))
-        .count()
-        .join(weighted_services(tables), tables.by("service_id"))
-        .groupBy(tables.by("service_name", "month_start"))
-        .agg(F.sum(weighted("count")).alias("order_lines"))
-    )
+    usage = sum_by(monthly_usage(tables), tables.by("service_id", "month_start"))
+    named = usage.join(weighted_services(tables), tables.by("service_id"))
+    lines = F.sum(weighted("order_lines")).alias("order_lines")
+    return tables.grouped(named, ["service_name", "month_start"], ["service_name"], lines)
 
 
 def monthly_service_usage(tables: BillingTables) -> DataFrame:
@@ -126,18 +132,15 @@ def monthly_service_usage(tables: BillingTables) -> DataFrame:
 
 def service_usage_ignoring_case(tables: BillingTables, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """Use per service name, merging spellings that differ only in case or accents under the smallest."""
-    letters = F.collate("service_name", collation).alias("_letters")
-    # A collation alone would also overlook control characters, and take any kind of space for another.
-    other_characters = F.regexp_replace("service_name", r"[\p{L}\p{M}]", "").alias("_others")
     return (
         service_usage(tables)
         .join(weighted_services(tables), tables.by("service_id"))
-        .groupBy(tables.by(letters, other_characters))
+        .groupBy(tables.by(*spelling_keys("service_name", collation)))
         .agg(
             F.min("service_name").alias("service_name"),
             F.count_distinct("service_name").alias("spellings"),
             F.sum(weighted("order_lines")).alias("order_lines"),
             *_usage_totals(),
         )
-        .drop("_letters", "_others")
+        .drop("_service_name_letters", "_service_name_others")
     )

@@ -7,17 +7,30 @@ from wardledger.functions.ages import CHILD_OR_ADULT, AgeBands
 from wardledger.functions.billing import zero_if_null
 from wardledger.functions.display import compose_label
 from wardledger.functions.periods import calendar_window, day_of
-from wardledger.operators.totals import with_total_row
+from wardledger.operators.totals import sum_by, with_total_row
 from wardledger.reports.weights import weighted_patients
 from wardledger.settings import ReportSettings
 from wardledger.sources.tables import BillingTables
 
+WINDOW_VISITS = "window_visits"
+
 
 def recent_receipts(tables: BillingTables, settings: ReportSettings) -> DataFrame:
     """The receipts of the report window."""
     return tables["receipts"].where(calendar_window("payment_stamp", settings))
 
 
+def window_visits(tables: BillingTables, settings: ReportSettings) -> DataFrame:
+    """Rows whose ``visits`` add up to the receipts of the report window, by ``day`` and ``patient_id``."""
+    visit = tables.by(day_of("payment_stamp").alias("day"), "patient_id", F.lit(1).alias("visits"))
+    return tables.summed(WINDOW_VISITS, lambda: recent_receipts(tables, settings).select(visit))
+
+
+def _window_returners(tables: BillingTables, settings: ReportSettings, *keys: str) -> DataFrame:
+    visitor = tables.by(*keys, "patient_id")
+    return sum_by(window_visits(tables, settings).select(*visitor, "visits"), visitor).where("visits > 1")
+
+
 def repeat_visitors(receipts: DataFrame, *keys: Column | str, counted: str = "*") -> DataFrame:
     """Each ``patient_id``, null too, with two or more ``visits`` per ``keys``.
 
@@ -40,12 +53,9 @@ def returning_by_age_gender(
     """Known patients with several receipts in the window, numbered or not, by age band and gender."""
     age_category = bands.label("age").alias("age_category")
     patients = weighted_patients(tables["patient"], tables, settings.today, age_category, "gender")
-    return (
-        repeat_visitors(recent_receipts(tables, settings), *tables.site_keys)
-        .join(patients, tables.by("patient_id"))
-        .groupBy(tables.by("age_category", "gender"))
-        .agg(F.count_distinct("patient_id").alias("returning_patient_count"))
-    )
+    returning = _window_returners(tables, settings).join(patients, tables.by("patient_id"))
+    count = F.count_distinct("patient_id").alias("returning_patient_count")
+    return tables.grouped(returning, ["age_category", "gender"], ["gender"], count)
 
 
 def returning_distribution_total(tables: BillingTables, settings: ReportSettings) -> DataFrame:
@@ -64,7 +74,7 @@ def visit_frequency(tables: BillingTables, settings: ReportSettings) -> DataFram
     Receipts without a patient can make a number of visits occur, but add no patient to it.
     """
     return (
-        repeat_visitors(recent_receipts(tables, settings), *tables.site_keys)
+        _window_returners(tables, settings)
         .groupBy(tables.by(F.col("visits").alias("number_of_visits")))
         .agg(F.count("patient_id").alias("number_of_patients"))
     )
@@ -91,7 +101,8 @@ def returners_per_day(receipts: DataFrame, *keys: str) -> DataFrame:
 def daily_visits(tables: BillingTables, settings: ReportSettings) -> DataFrame:
     """Registrations plus same-day returners, for each day of the window that has a registration."""
     recent_patients = tables["patient"].where(calendar_window("date_created", settings))
-    returners = returners_per_day(recent_receipts(tables, settings), *tables.site_keys)
+    days = _window_returners(tables, settings, "day").groupBy(tables.by("day"))
+    returners = days.agg(F.count("patient_id").alias("total_returning_patients"))
     return (
         registrations_per_day(recent_patients, *tables.site_keys)
         .join(returners, tables.by("day"), "left")
