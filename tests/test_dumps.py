@@ -1,6 +1,7 @@
 """Reading and writing dump text. Every dump here is made up for the tests, and some are broken on purpose."""
 
 import gzip
+import hashlib
 import os
 import random
 from collections import Counter
@@ -15,11 +16,13 @@ from tests.awkward_data import definition, written
 from tests.comparison import assert_same_tables, bag, rows_of, session_settings
 from wardledger import read_billing_tables
 from wardledger.dumps.catalog import pick_snapshots
-from wardledger.dumps.definitions import LINES_PER_BLOCK, LINES_PER_OUTLINE_BLOCK
+from wardledger.dumps.definitions import LINES_PER_OUTLINE_BLOCK
 from wardledger.dumps.export import export_dump, exported_parts
-from wardledger.dumps.folders import land_backup_folders, read_dump_lines
+from wardledger.dumps.folders import read_dump_lines
+from wardledger.dumps.landing import LANDINGS, land_backup_folders
+from wardledger.dumps.outline import LINES_PER_BLOCK
 from wardledger.dumps.restore import PLACE, REJECTS, restore_dumps, restored_rows
-from wardledger.dumps.statements import split_statements
+from wardledger.dumps.statements import describe_statements
 from wardledger.dumps.verify import verify_dumps
 from wardledger.schemas import BILLING_SCHEMAS, SCHEMAS
 from wardledger.sources.datasets import IncompleteDataset
@@ -38,6 +41,10 @@ def insert_line(services):
     return f"INSERT INTO `services` VALUES {tuples};"
 
 
+def measured(statement):
+    return len(statement), hashlib.sha256(statement.encode()).hexdigest()
+
+
 def restored_services(spark, lines):
     return sorted(rows_of(restored_rows(dump(spark, lines)).select("service_id", "name")))
 
@@ -92,20 +99,30 @@ def test_rejects_are_stored_with_their_text_beside_the_tables(spark, tmp_path):
         (3, 0, None, "malformed_line", None, lines[2]),
     ]
     assert restored.row_counts["receipts"] == 0
+    assert spark.read.parquet(restored.path("person")).columns == [*PLACE, *BILLING_SCHEMAS["person"].names]
 
 
 def test_statements_end_only_at_the_end_of_a_line(spark):
     long_body = ["x;y"] * (2 * LINES_PER_BLOCK)
     lines = ["-- note;", "SET a;", "", "CREATE (", "-- inside", *long_body, ");", ";", "SET a;", "INSERT cut"]
-    assert sorted(rows_of(split_statements(dump(spark, lines)).drop("file_id"))) == [
-        (1, "SET a", True),
-        (2, "\n".join(["CREATE (", *long_body, ")"]), True),
-        (3, "", True),
-        (4, "SET a", True),
-        (5, "INSERT cut", False),
+    assert sorted(rows_of(describe_statements(dump(spark, lines)).drop("file_id"))) == [
+        (1, "SET", None, *measured("SET a"), True),
+        (2, "CREATE", None, *measured("\n".join(["CREATE (", *long_body, ")"])), True),
+        (3, None, None, *measured(""), True),
+        (4, "SET", None, *measured("SET a"), True),
+        (5, "INSERT", None, *measured("INSERT cut"), False),
     ]
 
 
+def test_a_file_whose_lines_end_in_carriage_returns_is_one_endless_statement(spark):
+    lines = ["LOCK `two", "lines`;\r", *[f"INSERT INTO `é` VALUES ({number});\r" for number in range(30_000)]]
+    assert (
+        rows_of(describe_statements(dump(spark, lines))) == [
+            (1, 1, "LOCK", "two\nlines", *measured("\n".join(lines)), False)
+        ]
+    )
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {number}\r{'é' * (number % 40)}" if number % 9 else "" for number in range(1, 2001)]
     text = ("\n".join(lines) + "\n").encode()
@@ -142,7 +159,9 @@ def test_backup_folders_are_landed_checked_and_picked_from(spark, tmp_path):
         (12, "time_complete", "A copy (1%).sql.gz", datetime(2024, 2, 8, 20), 2),
     ]
     statuses = Counter(row.status for row in verify_dumps(backup_files, dump_lines).collect())
-    assert statuses == {"missing_table": 2, "cut_off": 1, "empty": 1}
+    assert statuses == {"missing_table": 2, "empty": 2}
+    unreadable = backup_files.join(landed.table(LANDINGS).where("status = 'unreadable'"), "file_id")
+    assert rows_of(unreadable.select("file_name")) == [("db_backup_Friday.sql.gz",)]
 
 
 @pytest.mark.parametrize("joined", [False, True])

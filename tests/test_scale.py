@@ -1,5 +1,6 @@
 """Properties that keep the jobs fast on large and lopsided data, checked on inputs of modest size."""
 
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -8,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import all_tables, write_tables
-from tests.comparison import assert_matches_sql, bag, physical_plan, rows_of, session_settings
-from wardledger import BillingTables, read_billing_tables
+from tests.comparison import assert_matches_sql, bag, physical_plan, rows_of, session_settings, written_plans
+from wardledger import BillingTables, read_billing_tables, read_table
 from wardledger.catalog import named_queries, plain_sql
 from wardledger.concurrency import run_together
 from wardledger.dumps.tuples import data_lines
@@ -143,3 +144,40 @@ def test_a_section_scans_no_table_twice(spark, awkward_dir, section):
         plan = physical_plan(section.page(read_billing_tables(spark, awkward_dir), DEFAULT_SETTINGS))
     scans = Counter(line for line in plan.splitlines() if line.startswith("Location:"))
     assert set(scans.values()) == {1}
+
+
+def scans(plans, columns):
+    """The file scans that read a column matching the pattern."""
+    return [
+        line
+        for plan in plans
+        for line in plan.splitlines()
+        if re.search(rf"FileScan \w+ \S*({columns})#", line)
+    ]
+
+
+def test_the_sections_share_their_scans(spark, awkward_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        named_queries()["write_report_bundle"](spark, awkward_dir)
+    assert len(scans(plans, "payment_stamp")) == 1
+    assert len([scan for scan in scans(plans, "voided") if "order_entries.parquet" in scan]) == 3
+
+
+@pytest.mark.parametrize(
+    "name", ["restore_dump", "verify_dumps", "snapshot_diff", "dump_to_published_report"]
+)
+def test_dump_text_is_scanned_twice_and_shuffled_once(spark, awkward_dir, without_broadcasts, name):
+    with written_plans() as plans:
+        named_queries()[name](spark, awkward_dir).write.format("noop").mode("append").save()
+    assert len(scans(plans, "line_text")) == 2
+    assert len(re.findall(r"Exchange .*\n[\W\d]*Project \[(?:.*, )?line_text#", "".join(plans))) == 1
+
+
+def test_dump_text_in_many_files_is_not_shuffled_if_its_outline_is_small(spark, awkward_dir, tmp_path):
+    lines = read_table(spark, awkward_dir, "dump_lines")
+    lines.repartition(
+        spark.sparkContext.defaultParallelism
+    ).write.parquet(str(tmp_path / "dump_lines.parquet"))
+    found = data_lines(read_table(spark, tmp_path, "dump_lines"))
+    assert "hashpartitioning" not in physical_plan(found)
+    assert found.exceptAll(data_lines(lines)).isEmpty() and found.count() == data_lines(lines).count()

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.dumps.syntax import COMPLETION_MARK, DUMP_SUFFIX, captured
+from wardledger.dumps.outline import DumpLines, DumpText, last_mark
+from wardledger.dumps.syntax import DUMP_SUFFIX, captured
 from wardledger.functions.periods import WEEKDAY_NAMES, day_of
-from wardledger.operators.skew import lookup
 
 PICK_RULES = ("name", "time", "time_complete")
 
@@ -22,18 +22,19 @@ def recency() -> Column:
     return F.struct("modified_at", "file_name", "file_id")
 
 
-def line_summary(dump_lines: DataFrame) -> DataFrame:
+def line_summary(dump_lines: DumpLines) -> DataFrame:
     """Per file with lines: its ``line_count``, and whether it ``is_complete`` by its last line.
 
     Only line numbers are aggregated, never text. It works on a stream as well as on a table.
     """
-    marked_line = F.when(F.col("line_text").startswith(COMPLETION_MARK), F.col("line_no"))
+    if isinstance(dump_lines, DumpText):
+        return dump_lines.summary().drop("last_line")
     return dump_lines.groupBy("file_id").agg(
-        F.count("*").alias("line_count"), F.max(marked_line).eqNullSafe(F.max("line_no")).alias("is_complete")
+        F.count("*").alias("line_count"), last_mark().eqNullSafe(F.max("line_no")).alias("is_complete")
     )
 
 
-def with_line_summary(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
+def with_line_summary(backup_files: DataFrame, dump_lines: DumpLines) -> DataFrame:
     """Add ``line_count`` and ``is_complete`` to every file. One without lines is not complete."""
     summarised = backup_files.join(line_summary(dump_lines), "file_id", "left")
     return summarised.fillna({"line_count": 0, "is_complete": False})
@@ -76,7 +77,15 @@ def picked_dump(rule: str, among: Column | None = None) -> Column:
     return F.max(F.when(eligible, recency()))
 
 
-def pick_snapshots(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
+def candidate_dumps(backup_files: DataFrame, rule: str) -> DataFrame:
+    """The ``file_id`` of each dump that has to be read for a rule. Most rules pick from the listing alone."""
+    if rule == "time_complete":
+        return backup_files.where(is_dump()).select("file_id")
+    picks = backup_files.groupBy("site_id").agg(picked_dump(rule).file_id.alias("file_id"))
+    return picks.select("file_id").dropna()
+
+
+def pick_snapshots(backup_files: DataFrame, dump_lines: DumpLines) -> DataFrame:
     """Each rule's pick for each site, and by how many days it trails the site's latest dump."""
     sites = with_line_summary(backup_files, dump_lines).groupBy("site_id")
     picks = sites.agg(*[picked_dump(rule).alias(rule) for rule in PICK_RULES])
@@ -91,18 +100,13 @@ def pick_snapshots(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
     )
 
 
-def usable_dumps(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
+def usable_dumps(backup_files: DataFrame, dump_lines: DumpLines) -> DataFrame:
     """The dumps that were written to their end."""
     complete = line_summary(dump_lines).where("is_complete")
     dumps = backup_files.where(is_dump()).join(complete, "file_id", "semi")
     return dumps.select("site_id", "file_id", "file_name", "modified_at")
 
 
-def lines_of(dumps: DataFrame, dump_lines: DataFrame) -> DataFrame:
-    """The lines of the given dumps, each with its dump's columns. One dump may hold most of them."""
-    return lookup(dump_lines, dumps, ["file_id"], "inner", spread_by=["line_no"])
-
-
 def in_sequence(dumps: DataFrame) -> DataFrame:
     """Number each site's dumps in time order and link every one to its neighbours."""
     in_time = Window.partitionBy("site_id").orderBy(recency())

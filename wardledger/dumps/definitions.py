@@ -1,25 +1,16 @@
 """Table definitions in dumps, and how they change from one dump to the next."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.dumps.catalog import in_sequence, usable_dumps
-from wardledger.dumps.syntax import COLUMN_LINE, DEFINITION_START
+from wardledger.dumps.outline import LINES_PER_BLOCK, DumpLines, DumpText, outlined
 
-# A data line can be a megabyte long, so a block is about as much as one task should have to parse.
-LINES_PER_BLOCK = 64
 # The lines of definitions are short, and the longer their blocks, the fewer definitions lie across two.
 LINES_PER_OUTLINE_BLOCK = 2048
 
 
-def line_block(line_no: str = "line_no") -> Column:
-    """The stretch of its file that a line lies in. Work is spread by block, as one file can be huge."""
-    return F.floor(F.col(line_no) / LINES_PER_BLOCK)
-
-
-def table_definitions(dump_lines: DataFrame) -> DataFrame:
+def table_definitions(dump_lines: DumpLines) -> DataFrame:
     """One row per definition: ``file_id``, ``table_name``, ``defined_at``, and ``columns`` in order.
 
     A definition runs from its CREATE TABLE line, ``defined_at``, to the next line that starts with
@@ -28,7 +19,7 @@ def table_definitions(dump_lines: DataFrame) -> DataFrame:
     start = F.struct("table_name", F.col("line_no").alias("defined_at"))
     column = F.struct("line_no", "name", "type")
     return (
-        _with_next_closing_line(_outline(dump_lines))
+        _with_next_closing_line(outlined(dump_lines).structure())
         .where(F.col("closed_at").isNotNull())
         .groupBy("file_id", "lane", "closed_at")
         .agg(
@@ -40,21 +31,6 @@ def table_definitions(dump_lines: DataFrame) -> DataFrame:
     )
 
 
-def _outline(dump_lines: DataFrame) -> DataFrame:
-    """The lines that open a definition, declare a column or close one, with what they say."""
-    text = F.col("line_text")
-    opens, declares, closes = (text.startswith(prefix) for prefix in ("CREATE TABLE `", "  `", ")"))
-    return dump_lines.where(opens | declares | closes).select(
-        "file_id",
-        "line_no",
-        F.floor(F.col("line_no") / LINES_PER_OUTLINE_BLOCK).alias("block"),
-        F.when(opens, F.regexp_extract(text, DEFINITION_START, 1)).alias("table_name"),
-        F.when(declares, F.regexp_extract(text, COLUMN_LINE, 1)).alias("name"),
-        F.when(declares, F.regexp_extract(text, COLUMN_LINE, 2)).alias("type"),
-        F.when(closes, F.col("line_no")).alias("closed_at"),
-    )
-
-
 def _with_next_closing_line(outline: DataFrame) -> DataFrame:
     """Fill ``closed_at`` backwards, and put all lines of a definition into one ``lane`` of their file.
 
@@ -64,7 +40,8 @@ def _with_next_closing_line(outline: DataFrame) -> DataFrame:
     block = Window.partitionBy("file_id", "block")
     lane = Window.partitionBy("file_id", "lane")
     return (
-        outline.withColumns(
+        outline.withColumn("block", F.floor(F.col("line_no") / LINES_PER_OUTLINE_BLOCK))
+        .withColumns(
             {
                 "closed_at": F.min("closed_at").over(block.orderBy(F.desc("line_no"))),
                 "first_closed_at": F.min("closed_at").over(block),
@@ -75,33 +52,27 @@ def _with_next_closing_line(outline: DataFrame) -> DataFrame:
     )
 
 
-def definitions_by_block(dump_lines: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
-    """Each definition's ``column_names``, repeated for every ``block`` in which it is the table's latest.
+def blocks_to_read(text: DumpText) -> DataFrame:
+    """Per wanted dump, table and ``block`` of its data lines: the dump's columns and the ``definitions``.
 
-    It holds from ``defined_at`` to ``holds_until``. Data lines find theirs by an equi-join on file,
-    table and block, whose keys stay evenly filled whatever the size of a file.
+    These are the table's definitions that hold somewhere in the block, the latest first. Data lines
+    find all this by one equi-join, whose keys stay evenly filled whatever the size of a file.
     """
-    definitions = table_definitions(dump_lines)
-    if tables is not None:
-        definitions = definitions.where(F.col("table_name").isin(list(tables)))
-    of_one_table = Window.partitionBy("file_id", "table_name").orderBy("defined_at")
-    last_lines = dump_lines.groupBy("file_id").agg(F.max("line_no").alias("last_line"))
-    return (
-        definitions.withColumn("redefined_at", F.lead("defined_at").over(of_one_table))
-        .join(last_lines, "file_id")
-        .withColumn("holds_until", F.coalesce("redefined_at", "last_line"))
-        .select(
-            "file_id",
-            "table_name",
-            F.explode(F.sequence(line_block("defined_at"), line_block("holds_until"))).alias("block"),
-            "defined_at",
-            "holds_until",
-            F.col("columns.name").alias("column_names"),
-        )
-    )
+    definition = F.struct("defined_at", F.col("columns.name").alias("column_names"))
+    definitions = table_definitions(text).groupBy("file_id", "table_name")
+    definitions = definitions.agg(F.sort_array(F.collect_list(definition), asc=False).alias("definitions"))
+    first_line = F.col("block") * LINES_PER_BLOCK
+
+    def holds(found: Column, at: Column) -> Column:
+        is_superseded = F.coalesce(F.get("definitions", at - 1).defined_at < first_line, F.lit(False))
+        return (found.defined_at < first_line + LINES_PER_BLOCK) & ~is_superseded
+
+    blocks = text.data_blocks() if text.dumps is None else text.data_blocks().join(text.dumps, "file_id")
+    defined = blocks.join(definitions, ["file_id", "table_name"], "left")
+    return defined.withColumn("definitions", F.filter("definitions", holds))
 
 
-def defined_columns(dump_lines: DataFrame) -> DataFrame:
+def defined_columns(dump_lines: DumpLines) -> DataFrame:
     """Per file, table and column: the ``type`` and ``position`` in the table's last definition.
 
     Where a name comes twice, the first counts.
@@ -116,9 +87,9 @@ def defined_columns(dump_lines: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
+def schema_drift(backup_files: DataFrame, dump_lines: DumpLines) -> DataFrame:
     """The columns that were added, dropped, retyped or moved between a site's successive usable dumps."""
-    pair = ["site_id", "file_id", "previous_file_id"]
+    pair, dump_lines = ["site_id", "file_id", "previous_file_id"], outlined(dump_lines)
     sides = (
         in_sequence(usable_dumps(backup_files, dump_lines))
         .where(F.col("previous_file_id").isNotNull())

@@ -1,68 +1,29 @@
-"""Reading real backup folders, laid out as ``<root>/<site_id>/<file>``, into tables."""
+"""Reading sound dump files straight into numbered lines, with Spark's text reader."""
 
-from collections.abc import Mapping
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.periods import utc_wall_clock
 from wardledger.operators.skew import lookup
 from wardledger.session import lent_settings, unless_chosen
-from wardledger.sources.datasets import Dataset, write_dataset
-from wardledger.sources.files import modified_millis
-from wardledger.sources.scratch import materialize, temporary_folder
+from wardledger.sources.scratch import materialize
 
 LISTING_TASKS_PER_CORE = 4
 
 
-def list_backup_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``backup_files`` table for the site folders below ``root``. No file is opened.
-
-    ``modified_at`` is on the UTC clock. Files that are not in a folder named by a number are ignored.
-    """
-    files = _read_tree(spark, root, "binaryFile")
-    scanned = files.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
-    # Paths are percent-encoded, but unlike in a web form, a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
-    listed = scanned.unionByName(_files_without_bytes(files.inputFiles(), scanned)).select(
-        _file_id("file_path", "file_modification_time"),
-        F.regexp_extract("file_path", r"/([0-9]+)/[^/]+\z", 1).try_cast("long").alias("site_id"),
-        name.alias("file_name"),
-        utc_wall_clock("file_modification_time").alias("modified_at"),
-        F.col("file_size").alias("size_bytes"),
-    )
-    return listed.where(F.col("site_id").isNotNull())
-
-
-def _files_without_bytes(indexed: list[str], scanned: DataFrame) -> DataFrame:
-    """The files that Spark has indexed but leaves out of every scan. A full disk leaves such dumps."""
-    spark = scanned.sparkSession
-    uris = pa.array([uri.replace(":///", ":/", 1) for uri in indexed], pa.string())
-    skipped = spark.createDataFrame(pa.table({"file_path": uris})).join(scanned, "file_path", "anti")
-    stamps = [(uri, modified_millis(spark, uri)) for (uri,) in skipped.collect()]
-    return spark.createDataFrame(stamps, "file_path string, millis long").select(
-        "file_path", F.timestamp_millis("millis").alias("file_modification_time"), F.lit(0).alias("file_size")
-    )
-
-
 def read_dump_lines(
     spark: SparkSession,
     root: str,
     name_pattern: str = "*.{sql,sql.gz}",
     scratch: str | None = None,
-    stop_at_damage: bool = False,
 ) -> DataFrame:
     """The ``dump_lines`` table, plus each line's ``file_path``, for the matching files below ``root``.
 
     A gzip file has to be read by one task, while a plain one is read in parallel splits. Either is
     read only once, into a compressed table in ``scratch``. The lines are then numbered from the
     sizes of the splits, without sorting any text. A file that cannot be read to its end fails the
-    job, or with ``stop_at_damage`` just ends there.
+    job; `land_backup_folders` is for folders that may hold such files.
     """
-    options = {"lineSep": "\n", "pathGlobFilter": name_pattern, "ignoreCorruptFiles": stop_at_damage}
-    text = _read_tree(spark, root, "text", **options)
+    text = _read_tree(spark, root, "text", lineSep="\n", pathGlobFilter=name_pattern)
     unnumbered = text.select(
         _file_id("_metadata.file_path", "_metadata.file_modification_time"),
         F.col("_metadata.file_path").alias("file_path"),
@@ -85,24 +46,6 @@ def read_dump_lines(
     )
 
 
-def land_backup_folders(
-    spark: SparkSession, root: str, folder: str, properties: Mapping[str, Any] | None = None
-) -> Dataset:
-    """Store ``backup_files`` and ``dump_lines`` as Parquet, which later jobs can read in parallel.
-
-    A broken gzip file does not fail the other sites. It loses its closing line with the rest of its
-    tail, and so shows as a dump that is not complete.
-    """
-    with temporary_folder(spark, "landing") as scratch:
-        packed = read_dump_lines(spark, root, "*.sql.gz", scratch, stop_at_damage=True)
-        plain = read_dump_lines(spark, root, "*.sql", scratch)
-        tables = {
-            "backup_files": list_backup_files(spark, root),
-            "dump_lines": packed.unionByName(plain).drop("file_path"),
-        }
-        return write_dataset(tables, folder, properties)
-
-
 def _read_tree(spark: SparkSession, root: str, file_format: str, **options: str | bool) -> DataFrame:
     """The files below ``root``. Left to itself, Spark would start a task to list each small folder."""
     tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wardledger.dumps.catalog import in_sequence, lines_of, picked_dump, usable_dumps
+from wardledger.dumps.catalog import in_sequence, picked_dump, usable_dumps
+from wardledger.dumps.outline import DumpLines, DumpText, lines_of, outlined
 from wardledger.dumps.restore import restored_rows
+from wardledger.dumps.verify import sound_tables
 from wardledger.functions.billing import money_total, zero_if_null
 from wardledger.functions.periods import calendar_window, day_of
 from wardledger.reports.revenue import billed_per_day
@@ -23,12 +25,20 @@ from wardledger.sources.scratch import materialize
 REVENUE_COLUMNS = some_columns("order_entries", "cashier", "created_at", "full_price")
 
 
-def dump_sequence(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
+def dump_sequence(backup_files: DataFrame, dump_lines: DumpLines) -> DataFrame:
     """The usable dumps `in_sequence`, worked out once and stored."""
     return materialize(in_sequence(usable_dumps(backup_files, dump_lines)), "dumps")
 
 
-def identified_rows(dumps: DataFrame, dump_lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+def _with_order_soundness(dumps: DataFrame, text: DumpText) -> DataFrame:
+    """Add whether each dump, and the next of its site, is sound for the order lines."""
+    sound = sound_tables(lines_of(dumps.select("file_id"), text), ["order_entries"])
+    marked = dumps.join(sound, "file_id", "left").withColumn("is_sound", F.col("table_name").isNotNull())
+    next_is_sound = F.lead("is_sound").over(Window.partitionBy("site_id").orderBy("dump_no"))
+    return materialize(marked.withColumn("next_is_sound", next_is_sound).drop("table_name"), "dumps")
+
+
+def identified_rows(dumps: DataFrame, dump_lines: DumpLines, tables: Sequence[str]) -> DataFrame:
     """One row per dump, ``table_name`` and ``row_id``, with the table's declared columns in ``content``.
 
     Each row also has the columns of its dump. Rows without an id are ignored, and where a dump
@@ -72,6 +82,7 @@ def snapshot_diff(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
 
     A row only looks at its previous appearance. Deletions follow from the size of the previous dump.
     """
+    dump_lines = outlined(dump_lines)
     dumps = dump_sequence(backup_files, dump_lines)
     counts = (
         identified_rows(dumps.select("file_id", "site_id", "dump_no"), dump_lines, list(BILLING_SCHEMAS))
@@ -109,6 +120,7 @@ def tariff_history(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
     A version lasts while consecutive usable dumps hold the tariff unchanged. One that disappears
     and comes back, or returns to an earlier price, starts a new version.
     """
+    dump_lines = outlined(dump_lines)
     dumps = dump_sequence(backup_files, dump_lines).drop("file_name", "previous_file_id")
     version_no = F.sum("opens_version").over(_appearances()).cast("int")
     return (
@@ -128,14 +140,18 @@ def withdrawn_payments(backup_files: DataFrame, dump_lines: DataFrame) -> DataFr
 
     A paid live line may later be ``deleted``, ``voided`` or have its payment ``lowered``. The
     database keeps no trace of the money, so only its backups can show it. ``cashier`` is the one who
-    took the payment, and ``last_noticed_at`` the time of the latest dump with such a change.
+    took the payment, and ``last_noticed_at`` the time of the latest dump with such a change. A line
+    that is missing from a dump with damaged order lines accuses nobody, and is ``unverifiable``.
     """
-    dumps = dump_sequence(backup_files, dump_lines).drop("file_name", "modified_at", "previous_file_id")
+    text = outlined(dump_lines)
+    dumps = _with_order_soundness(dump_sequence(backup_files, text), text)
+    dumps = dumps.select("site_id", "file_id", "dump_no", "next_modified_at", "next_is_sound")
     before, after = F.col("content"), F.col("next_content")
     still_paid = zero_if_null(F.when(after.voided == 0, after.amount_paid))
-    change_kind = F.when(after.isNull(), "deleted").when(after.voided == 0, "lowered").otherwise("voided")
+    missing = F.when(F.col("next_is_sound"), "deleted").otherwise("unverifiable")
+    change_kind = F.when(after.isNull(), missing).when(after.voided == 0, "lowered").otherwise("voided")
     return (
-        identified_rows(dumps, dump_lines, ["order_entries"])
+        identified_rows(dumps, text, ["order_entries"])
         .withColumn("next_content", _content_in(1))
         .where(F.col("next_modified_at").isNotNull())
         .where((before.voided == 0) & (before.amount_paid > 0) & (before.amount_paid > still_paid))
@@ -155,6 +171,7 @@ def stale_dump_revenue_gap(
 
     Only those two dumps of a site are parsed, and only the three columns that the figure needs.
     """
+    dump_lines = outlined(dump_lines)
     picked = [picked_dump(rule).file_id.alias(rule) for rule in ("name", "time")]
     picks = usable_dumps(backup_files, dump_lines).groupBy("site_id").agg(*picked)
     picks = materialize(picks.unpivot("site_id", ["name", "time"], "rule", "file_id"), "picks")
@@ -177,9 +194,11 @@ def revenue_restatements(
 ) -> DataFrame:
     """The days that were over when a dump was taken, and whose revenue the site's next dump changes.
 
-    Each is a figure that managers were given as final. A day without lines has a total of 0.
+    Each is a figure that managers were given as final. A day without lines has a total of 0. The
+    ``cause`` is ``change``, or ``damage`` if either dump has lost order lines, which may be all that differs.
     """
-    dumps, place = dump_sequence(backup_files, dump_lines), ["site_id", "dump_no"]
+    dump_lines, place = outlined(dump_lines), ["site_id", "dump_no"]
+    dumps = _with_order_soundness(dump_sequence(backup_files, dump_lines), dump_lines)
     lines = restored_rows(lines_of(dumps.select("file_id", *place), dump_lines), REVENUE_COLUMNS, keep=place)
     reported, restated, dumps_back = F.col("reported_total"), F.col("restated_total"), F.col("dumps_back")
     return (
@@ -203,5 +222,6 @@ def revenue_restatements(
             reported,
             restated,
             (restated - reported).alias("difference"),
+            F.when(F.col("is_sound") & F.col("next_is_sound"), "change").otherwise("damage").alias("cause"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.dumps import catalog, definitions, export, history, restore, sites, verify
+from wardledger.dumps import catalog, definitions, export, history, restore, salvage, sites, verify
 from wardledger.operators.reshape import union_all
 from wardledger.schemas import BILLING_SCHEMAS
 from wardledger.settings import DEFAULT_SETTINGS, ReportSettings
@@ -102,6 +102,12 @@ def stale_dump_revenue_gap(
     return history.stale_dump_revenue_gap(*read_backup_tables(spark, data_dir), settings)
 
 
+def salvage_site_databases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each site's latest recoverable tables, filling the gaps of damaged dumps from earlier ones."""
+    folder = output_dir or new_folder(spark, "salvage")
+    return salvage.salvaged_tuples(salvage.salvage_sites(*read_backup_tables(spark, data_dir), folder))
+
+
 def export_sql_dump(
     spark: SparkSession,
     data_dir: str,

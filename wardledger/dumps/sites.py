@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.dumps.catalog import is_dump, lines_of, picked_dump, usable_dumps, with_line_summary
+from wardledger.dumps.catalog import is_dump, picked_dump, usable_dumps, with_line_summary
 from wardledger.dumps.history import identified_rows
+from wardledger.dumps.outline import lines_of
 from wardledger.dumps.restore import restored_rows
 from wardledger.functions.billing import is_free, is_live, money_total
 from wardledger.functions.periods import day_of, on_dates, seconds_between, wall_clock

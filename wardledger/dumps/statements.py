@@ -1,47 +1,76 @@
-"""Splitting dumps into SQL statements."""
+"""Splitting dumps into SQL statements.
 
+A statement can be as long as its file, so it is never put together: its lines are streamed past in order.
+"""
+
+import hashlib
+import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from wardledger.dumps.definitions import line_block
 from wardledger.dumps.folders import read_dump_lines
-from wardledger.dumps.syntax import QUOTED_NAME, captured
+from wardledger.dumps.outline import line_block
 from wardledger.operators.ordered import running_total
+from wardledger.shipping import ship_package
 from wardledger.sources.datasets import store_table
 from wardledger.sources.scratch import temporary_folder
 
+DESCRIPTION = (
+    "statement_no long, verb string, table_name string, char_count long, sha256 string, terminated boolean"
+)
+STATEMENTS_PER_BATCH = 4096
+
 
-def split_statements(dump_lines: DataFrame, file_column: str = "file_id") -> DataFrame:
-    """Per file and ``statement_no``: the ``statement`` without its last semicolon.
+def describe_statements(dump_lines: DataFrame, file_column: str = "file_id") -> DataFrame:
+    """Per file and ``statement_no``: the verb, table, length and SHA-256 of it without its last semicolon.
 
     Empty lines and ``--`` comments are skipped, and only a semicolon at the end of a line ends a
     statement. What is left at the end of a file is a statement that is not ``terminated``.
     """
-    text = F.col("line_text")
+    ship_package(dump_lines.sparkSession)
+    schema = StructType([dump_lines.schema[file_column], *StructType.fromDDL(DESCRIPTION)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+        statements = groupby(lines, key=lambda line: line[:2])
+        described = ((*key, *_folded(text for _, _, text in own)) for key, own in statements)
+        while rows := list(islice(described, STATEMENTS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*rows)), arrow_schema)
+
+    text, key = F.col("line_text"), [file_column, "statement_no"]
     ends = text.endswith(";").cast("int")
     code = dump_lines.select(file_column, "line_no", "line_text").where((text != "") & ~text.startswith("--"))
-    piece = F.struct("line_no", F.left(text, F.length(text) - ends).alias("text"))
     return (
         running_total(code, [file_column], "line_no", line_block(), ends, "ended")
-        .groupBy(file_column, (F.col("ended") - ends + 1).alias("statement_no"))
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(piece)).text, "\n").alias("statement"),
-            (F.max(ends) == 1).alias("terminated"),
-        )
+        .withColumn("statement_no", F.col("ended") - ends + 1)
+        .repartition(*key)
+        .sortWithinPartitions(*key, "line_no")
+        .select(*key, "line_text")
+        .mapInArrow(describe, schema)
     )
 
 
-def describe_statements(statements: DataFrame) -> DataFrame:
-    """Each statement's verb, table, length and SHA-256 in place of its text."""
-    text = F.col("statement")
-    return statements.select(
-        *statements.drop("statement", "terminated").columns,
-        captured(text, r"\A([A-Za-z]++)").alias("verb"),
-        F.when(text.rlike(QUOTED_NAME), F.regexp_extract(text, QUOTED_NAME, 1)).alias("table_name"),
-        F.length(text).cast("long").alias("char_count"),
-        F.sha2(text, 256).alias("sha256"),
-        "terminated",
-    )
+def _folded(lines: Iterable[str]) -> tuple[str | None, str | None, int, str, bool]:
+    """Verb, table, length, SHA-256 and whether it is terminated, for the lines of one statement."""
+    digest, length, verb, name, backquotes, terminated = hashlib.sha256(), 0, None, [], 0, False
+    for line in lines:
+        terminated = line.endswith(";")
+        piece = ("" if verb is None else "\n") + line.removesuffix(";")
+        verb = re.match("[A-Za-z]*", line)[0] if verb is None else verb
+        digest.update(piece.encode())
+        length += len(piece)
+        if backquotes < 2:
+            parts = piece.split("`", 2 - backquotes)
+            name += parts[1 - backquotes : 2 - backquotes]
+            backquotes += len(parts) - 1
+    return verb or None, "".join(name) if backquotes == 2 else None, length, digest.hexdigest(), terminated
 
 
 def index_statements(
@@ -52,5 +81,5 @@ def index_statements(
     It shows what a dump would do to a database without running it. No copy of the text is left behind.
     """
     with temporary_folder(spark, "statements") as scratch:
-        statements = split_statements(read_dump_lines(spark, root, name_pattern, scratch), "file_path")
-        return store_table(describe_statements(statements), "statements", folder)
+        lines = read_dump_lines(spark, root, name_pattern, scratch)
+        return store_table(describe_statements(lines, "file_path"), "statements", folder)

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     IntegralType,
     NumericType,
     StringType,
+    StructType,
     TimestampNTZType,
 )
 
@@ -120,3 +121,9 @@ def written_field(value: ColumnOrName, data_type: DataType) -> Column:
     if not isinstance(data_type, NumericType):
         text = F.concat(F.lit("'"), text, F.lit("'"))
     return F.coalesce(text, F.lit("NULL"))
+
+
+def written_tuple(schema: StructType) -> Column:
+    """The columns of ``schema`` as one tuple of a data line."""
+    fields = F.concat_ws(",", *[written_field(field.name, field.dataType) for field in schema])
+    return F.concat(F.lit("("), fields, F.lit(")"))

@@ -8,32 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.dumps import syntax
-from wardledger.dumps.definitions import definitions_by_block, line_block
+from wardledger.dumps.definitions import blocks_to_read
+from wardledger.dumps.outline import DumpLines, line_block, outlined, target_table
+from wardledger.sources.scratch import materialize
 
 
-def data_lines(dump_lines: DataFrame, tables: Collection[str] | None = None) -> DataFrame:
+def data_lines(dump_lines: DumpLines, tables: Collection[str] | None = None) -> DataFrame:
     """The INSERT lines, of all tables or the given ones, with ``table_name`` and ``column_names``.
 
     A line's columns are its own list, else those of its table's latest earlier definition in the
-    file, else null. Finding them shuffles the lines' text once. That also spreads the lines of a
-    gzip file, which a single task has to read, over the cluster before they are parsed.
+    file, else null. The text is shuffled once at most: if the outline is too large to broadcast, or if
+    the lines come in too few files to keep the cluster busy.
     """
-    text = F.col("line_text")
+    dumps, text = outlined(dump_lines), F.col("line_text")
     targets = [""] if tables is None else [f"`{name}` " for name in tables]
     is_wanted = reduce(or_, [text.startswith(syntax.DATA_PREFIX + target) for target in targets])
-    place = ["file_id", "table_name", "block"]
-    lines = (
-        dump_lines.where(is_wanted)
-        .withColumns({"table_name": syntax.table_of(text), "block": line_block()})
-        .repartition(*place)
-    )
-    applies = [F.col(f"line.{key}") == F.col(f"definition.{key}") for key in place]
-    applies.append(F.col("line_no").between(F.col("defined_at"), F.col("holds_until")))
+    place, blocks = ["file_id", "table_name", "block"], blocks_to_read(dumps)
+    lines = dumps.lines.where(is_wanted).withColumns({"table_name": target_table(), "block": line_block()})
+    if len(dumps.lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism:
+        lines = lines.repartition(*place)
+    else:
+        blocks = materialize(blocks, "blocks", dumps.scratch)
+    defined = F.get(F.filter("definitions", lambda found: found.defined_at < F.col("line_no")), 0)
     return (
-        lines.alias("line")
-        .join(definitions_by_block(dump_lines, tables).alias("definition"), applies, "left")
-        .select("line.*", F.coalesce(syntax.listed_columns(text), "column_names").alias("column_names"))
-        .drop("block")
+        lines.join(blocks, place)
+        .withColumn("column_names", F.coalesce(syntax.listed_columns(text), defined.column_names))
+        .withColumn("table_name", F.nullif(F.col("table_name"), F.lit("")))
+        .drop("block", "definitions")
     )
 
 

@@ -1,10 +1,13 @@
 """Whether each stored dump can be restored in full. A failed backup can look like a good one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.dumps.catalog import is_dump, with_line_summary
 from wardledger.dumps.definitions import table_definitions
+from wardledger.dumps.outline import DumpText, outlined
 from wardledger.dumps.tuples import data_lines, split_tuples
 from wardledger.schemas import BILLING_SCHEMAS
 
@@ -15,6 +18,7 @@ def verify_dumps(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
     ``status`` is the first that applies of ``empty``, ``cut_off``, ``missing_table``, ``damaged``
     and ``ok``.
     """
+    dump_lines = outlined(dump_lines)
     defined = (
         table_definitions(dump_lines)
         .where(F.col("table_name").isin(*BILLING_SCHEMAS))
@@ -47,3 +51,18 @@ def verify_dumps(backup_files: DataFrame, dump_lines: DataFrame) -> DataFrame:
         .fillna(0, counts)
         .select("file_id", "site_id", *counts, status.alias("status"))
     )
+
+
+def sound_tables(text: DumpText, tables: Sequence[str]) -> DataFrame:
+    """Each ``file_id`` and ``table_name`` that the dump defines, and of which it loses no line or tuple.
+
+    Only a dump that is sound for a table proves that a row which it lacks has been deleted.
+    """
+    place, is_asked = ["file_id", "table_name"], F.col("table_name").isin(*tables)
+    defined = table_definitions(text).where(is_asked).select(place).distinct()
+    if text.dumps is not None:
+        defined = defined.join(text.dumps.select("file_id"), "file_id", "semi")
+    faults = (
+        split_tuples(data_lines(text).where(is_asked)).groupBy(place).agg(F.count("fault").alias("faults"))
+    )
+    return defined.join(faults.where(F.col("faults") > 0), place, "anti")
