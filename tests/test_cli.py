@@ -7,6 +7,8 @@ import pytest
 from tests.comparison import rows_of
 from wardledger.cli import main
 from wardledger.sources.datasets import newest_dataset, open_dataset, write_dataset
+from wardledger.sources.files import write_record
+from wardledger.sources.tables import read_billing_tables
 
 AS_OF = ["--as-of", "2024-02-14 12:00:00"]
 
@@ -62,7 +64,7 @@ def test_a_database_is_exported_as_a_dump(spark, awkward_dir, tmp_path):
 
 def test_a_query_takes_its_settings_from_the_arguments(spark, awkward_dir, tmp_path):
     options = ["--cashiers", "08", "--save", tmp_path / "lines"]
-    assert run("query", "listed_cashier_lines", awkward_dir, *options) == 0
+    assert run("query", "in_list", awkward_dir, *options) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "lines")).select("cashier").distinct()) == [("08",)]
 
 
@@ -89,3 +91,15 @@ def test_a_job_does_not_write_over_its_own_input(spark, tmp_path, caplog):
 
 def test_a_failure_gives_exit_status_one(spark, tmp_path):
     assert run("backup", tmp_path / "nowhere", tmp_path / "here", tmp_path / "there") == 1
+
+
+@pytest.mark.parametrize("state", ["failed", "writing"])
+def test_no_command_reads_an_unfinished_slot(spark, empty_dir, tmp_path, caplog, state):
+    slot = write_dataset(read_billing_tables(spark, empty_dir), tmp_path / "slot")
+    write_record(spark, f"{slot.folder}/_manifest.json", {**slot.manifest, "state": state})
+    assert run("report", slot.folder, tmp_path / "report", tmp_path / "sent") == 1
+    assert run("query", "daily_revenue", slot.folder) == 1
+    assert run("backup", slot.folder, tmp_path / "here", tmp_path / "there") == 1
+    assert run("export-dump", slot.folder, tmp_path / "dump") == 1
+    assert caplog.text.count("was not written to its end") >= 4
+    assert [path.name for path in tmp_path.iterdir()] == ["slot"]

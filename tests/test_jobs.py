@@ -10,7 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, assert_same_tables, bag, rows_of
+from tests.comparison import assert_matches_sql, assert_same_tables, bag, partitions_used, rows_of
 from wardledger import read_billing_tables, read_table
 from wardledger.analytics.marts import write_billing_facts
 from wardledger.audits.order_lines import quarantine_order_lines
@@ -126,6 +126,21 @@ def test_merging_night_by_night_with_a_stop_equals_merging_at_once(spark, awkwar
     assert_matches_sql(merge_up_to(29), plain_sql("merge_snapshot_orders"), awkward_dir)
 
 
+def test_dumps_that_arrive_late_are_merged_in_their_place(spark, small_dir, tmp_path):
+    files, lines = read_backup_tables(spark, small_dir)
+    for held_back in ("Thursday|Friday|Saturday|Monday", "Friday|Monday", "Friday", "nothing"):
+        merged = merge_dumps(files.where(~F.col("file_name").rlike(held_back)), lines, tmp_path)
+    assert_matches_sql(merged, plain_sql("merge_snapshot_orders"), small_dir)
+
+
+def test_one_sites_dump_touches_only_its_partition(spark, awkward_dir, tmp_path):
+    files, lines = read_backup_tables(spark, awkward_dir)
+    merge_dumps(files.where("site_id != 1 OR day(modified_at) < 9"), lines, tmp_path)
+    with partitions_used(tmp_path / "orders") as (read, written):
+        merge_dumps(files, lines, tmp_path)
+    assert read[0] == written == {"1"}
+
+
 def test_loads_add_up_to_a_single_load_and_count_once(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "order_entries")
     load_no = F.pmod(F.hash("created_at"), 3)

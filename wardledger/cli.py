@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.catalog import named_queries
 from wardledger.dumps.catalog import PICK_RULES
 from wardledger.dumps.export import export_dump
-from wardledger.dumps.folders import land_backup_folders
+from wardledger.dumps.landing import land_backup_folders
 from wardledger.plans.backup import run_nightly_backup, run_recovery
 from wardledger.plans.daily import DailyLocations, run_daily_chain
+from wardledger.plans.delivery import DELIVERIES, deliver_site_reports
 from wardledger.plans.report import run_report
 from wardledger.plans.site_reports import CONTENTS, run_folder_reports, run_site_reports
 from wardledger.session import build_session
@@ -25,7 +26,7 @@ from wardledger.settings import ReportSettings
 from wardledger.sources.database import Database, read_database
 from wardledger.sources.datasets import FORMAT_OPTIONS, find_dataset, newest_dataset, open_dataset
 from wardledger.sources.files import lies_within
-from wardledger.sources.publishing import replicate, verify_copy
+from wardledger.sources.publishing import TransferError, replicate, verify_copy
 from wardledger.sources.tables import read_backup_tables, read_billing_tables
 
 log = logging.getLogger(__name__)
@@ -92,7 +93,9 @@ def _daily(spark: SparkSession, arguments: Namespace, settings: ReportSettings)
     locations = DailyLocations(
         arguments.backups, arguments.work, arguments.published, backup_replica=arguments.backup_replica
     )
-    run_daily_chain(_source(spark, arguments), locations, settings, arguments.format)
+    run_daily_chain(
+        _source(spark, arguments), locations, settings, arguments.format, collation=arguments.collation
+    )
 
 
 def _land_dumps(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
@@ -102,7 +105,7 @@ def _land_dumps(spark: SparkSession, arguments: Namespace, settings: ReportSetti
 
 def _site_reports(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
     """Restore one dump per site and publish the reports. It fails only if no site gets one."""
-    job = (arguments.work, arguments.replica, settings, arguments.pick, arguments.format)
+    job = (arguments.work, arguments.replica, settings, arguments.pick, arguments.format, arguments.collation)
     if arguments.from_folders:
         copies = run_folder_reports(spark, arguments.dumps, *job)
     else:
@@ -111,6 +114,15 @@ def _site_reports(spark: SparkSession, arguments: Namespace, settings: ReportSet
         raise FileNotFoundError(f"no site in {arguments.dumps} has a dump to report on")
 
 
+def _deliver(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
+    """Send each site, or one, a report of its own. It fails if none is sent or a destination fails."""
+    places = arguments.folders, arguments.work, arguments.destination
+    run = deliver_site_reports(spark, *places, settings, arguments.pick, arguments.site, arguments.collation)
+    outcomes = dict(run.table(DELIVERIES).groupBy("status").count().collect())
+    if "sent" not in outcomes or "undelivered" in outcomes:
+        raise TransferError(f"the sites' outcomes are {outcomes}; see {run.folder}")
+
+
 def _export_dump(spark: SparkSession, arguments: Namespace, settings: ReportSettings) -> None:
     """Write a database as a gzipped SQL dump."""
     export_dump(_source(spark, arguments), arguments.output, settings.as_of)
@@ -185,17 +197,19 @@ def _parser() -> ArgumentParser:
     recover = command("recover", _recover, stored=f"one slot, or the {slots}", database="jdbc: address")
     command("publish", _publish, stored="folder of a backup or report", replica=copy)
     command("verify", _verify, stored="folder of a backup or report", copy="folder of its copy")
-    command("land-dumps", _land_dumps, folders="holds <site_id>/<file>", output="folder for the two tables")
+    command("land-dumps", _land_dumps, folders="holds <site_id>/<file>", output="folder for the tables")
 
     report = command("report", _report, tables="billing tables", output="folder for the report", replica=copy)
-    report.add_argument("--collation", help="such as UNICODE_CI_AI, to ignore case and accents")
 
     daily = command("daily", _daily, source=SOURCE_HELP, backups=slots, work=work, published="report folder")
     daily.add_argument("--backup-replica", help="second location for the backup")
 
     sites = command("site-reports", _site_reports, dumps="tables from land-dumps", work=work, replica=copy)
     sites.add_argument("--from-folders", action="store_true", help="dumps holds <site_id>/<file> instead")
-    sites.add_argument("--pick", choices=PICK_RULES, default="time_complete", help="which dump to use")
+
+    own = "location with {site_id} in it"
+    deliver = command("deliver", _deliver, folders="holds <site_id>/<file>", work=work, destination=own)
+    deliver.add_argument("--site", type=int, help="send only this site's report")
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="as shown by the list command")
@@ -208,4 +222,8 @@ def _parser() -> ArgumentParser:
         client.add_argument("--connections", type=int, default=Database.slices, help="per database table")
     for reporter in (report, daily, sites):
         reporter.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the report")
+    for reporter in (report, daily, sites, deliver):
+        reporter.add_argument("--collation", help="such as UNICODE_CI_AI, to ignore case and accents")
+    for picker in (sites, deliver):
+        picker.add_argument("--pick", choices=PICK_RULES, default="time_complete", help="which dump to use")
     return parser

@@ -44,18 +44,21 @@ def run_daily_chain(
     settings: ReportSettings,
     file_format: str = "parquet",
     report_control: WriteControl = WriteControl(),
+    collation: str | None = None,
 ) -> Dataset:
     """Back up ``source``, restore that backup, report on it and publish the report.
 
     Each finished stage is recorded, so a run that is started again with the same settings goes on
     where it stopped. Every day's report is published into a folder of its own, which keeps the
-    earlier one readable until the new one is whole.
+    earlier one readable until the new one is whole. A ``collation`` changes how the report groups text,
+    and the backup keeps every spelling.
     """
     as_of = settings.as_of
     run_name = f"{as_of:%Y-%m-%dT%H%M%S}"
     staging_folder = join_path(locations.work, "staging")
     report_folder = join_path(locations.work, "reports", run_name)
-    stages = _Stages(join_path(locations.work, "runs", f"{run_name}.json"), settings, locations, file_format)
+    record = join_path(locations.work, "runs", f"{run_name}.json")
+    stages = _Stages(record, settings, locations, file_format, collation)
 
     with logged_run(log, f"daily run of {as_of}"):
         backup = stages.run("backup", lambda: rotate_snapshot(source, locations.backups, as_of))
@@ -65,7 +68,7 @@ def run_daily_chain(
             "restore",
             lambda: replace_staging(backup.tables(), staging_folder, locations.database, backup.properties),
         )
-        tables = BillingTables(lambda name: conform(working.table(name), name))
+        tables = BillingTables(lambda name: conform(working.table(name), name), collation=collation)
         report = stages.run(
             "report",
             lambda: write_report_bundle(tables, settings, report_folder, file_format, control=report_control),
@@ -76,9 +79,9 @@ def run_daily_chain(
 class _Stages:
     """The record of which stages of one run have finished, and where each left its output."""
 
-    def __init__(self, path: str, settings: ReportSettings, locations: DailyLocations, file_format: str):
+    def __init__(self, path: str, settings: ReportSettings, *options: object):
         self._spark, self._path, self._as_of = SparkSession.active(), path, settings.as_of
-        self._parameters = repr((settings, locations, file_format))
+        self._parameters = repr((settings, *options))
         earlier = read_record(self._spark, path) or {}
         self._resumable = earlier["outputs"] if earlier.get("parameters") == self._parameters else {}
         self._outputs: dict[str, str] = {}

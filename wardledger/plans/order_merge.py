@@ -1,111 +1,133 @@
-"""One stored order table for all sites, kept up to date from their nightly dumps."""
+"""One stored order table for all sites, kept up to date from their nightly dumps.
+
+A transfer can fail and come days late, when the dumps around it have long been overwritten. So each
+order line keeps its ``history``: the dumps at which it appeared, changed or went missing. That says
+what every merged dump held, and a late dump can be put in its place between them.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.dumps.catalog import in_sequence, recency, usable_dumps
+from wardledger.dumps.catalog import is_dump, recency, usable_dumps
 from wardledger.dumps.history import identified_rows
+from wardledger.dumps.outline import DumpText, outlined
 from wardledger.operators.skew import lookup
 from wardledger.plans.runlog import logged_run
-from wardledger.schemas import BILLING_SCHEMAS
 from wardledger.sources.files import join_path
-from wardledger.sources.upserts import UpsertTable
+from wardledger.sources.scratch import materialize, temporary_folder
+from wardledger.sources.upserts import UpsertTable, by_site
 
 log = logging.getLogger(__name__)
 
-ORDER_KEY = ("site_id", "order_entry_id")
+DUMP_KEY = ["site_id", "file_id", "modified_at"]
+ORDER_KEY = ["site_id", "order_entry_id"]
 
 
 def merge_dumps(backup_files: DataFrame, dump_lines: DataFrame, folder: str) -> DataFrame:
-    """Merge the usable dumps that are newer than each site's last merged one, and return the table.
+    """Merge the usable dumps that have not been merged yet, and return the table.
 
     The table has every order line ever seen, with its latest values, ``first_seen_at``, its number
-    of ``revisions`` and whether it ``is_deleted`` from the site's newest dump.
+    of ``revisions`` and whether it ``is_deleted`` from the site's newest dump. It is the same in
+    whatever order the dumps arrive, and only the partitions of sites with new dumps are touched.
 
     A run first enters its dumps in ``merged_dumps`` under a ``merge_no`` and then changes the orders
     in a single step. If it stops in between, the next run finishes exactly that merge first.
     """
     spark = backup_files.sparkSession
-    ledger = UpsertTable(spark, join_path(folder, "merged_dumps"), ["site_id", "file_id", "modified_at"])
-    orders = UpsertTable(spark, join_path(folder, "orders"), ORDER_KEY)
+    ledger = UpsertTable(spark, join_path(folder, "merged_dumps"), DUMP_KEY)
+    orders = UpsertTable(spark, join_path(folder, "orders"), ORDER_KEY, partition=by_site())
 
-    with logged_run(log, "order merge"):
-        this_merge = ledger.step_count()
+    with logged_run(log, "order merge"), temporary_folder(spark, "merge") as scratch:
+        this_merge, unmerged = ledger.step_count(), backup_files.where(is_dump())
         if this_merge:
-            backup_files = _newer_than_merged(backup_files, ledger.read())
-        new_dumps = in_sequence(usable_dumps(backup_files, dump_lines))
-        ledger.upsert(new_dumps.withColumn("merge_no", F.lit(this_merge)), f"merge-{this_merge}")
+            unmerged = unmerged.join(ledger.read(), DUMP_KEY, "anti")
+        text = outlined(dump_lines, scratch)
+        entered = usable_dumps(unmerged, text).withColumn("merge_no", F.lit(this_merge))
+        ledger.upsert(entered, f"merge-{this_merge}")
 
         for merge_no in range(orders.step_count(), this_merge + 1):
-            dumps = ledger.read().where(F.col("merge_no") == merge_no)
-            appearances = _dumped_appearances(dumps, dump_lines)
-            if merge_no:
-                stored = orders.read(matching=dumps.select("site_id"))
-                appearances = appearances.unionByName(_stored_appearances(stored))
-            orders.upsert(_changed_orders(appearances), f"merge-{merge_no}")
-    return orders.read()
-
-
-def _newer_than_merged(backup_files: DataFrame, merged: DataFrame) -> DataFrame:
-    latest = merged.groupBy("site_id").agg(F.max(recency()).alias("latest"))
-    is_newer = F.col("latest").isNull() | (recency() > F.col("latest"))
-    return lookup(backup_files, latest, ["site_id"]).where(is_newer).drop("latest")
-
-
-def _dumped_appearances(dumps: DataFrame, dump_lines: DataFrame) -> DataFrame:
-    """Every order line once for each of the dumps that holds it."""
-    return identified_rows(
-        dumps.select("file_id", "site_id", "dump_no", "modified_at", "next_modified_at"),
-        dump_lines,
-        ["order_entries"],
-    ).select(
+            known = ledger.read().where(F.col("merge_no") <= merge_no)
+            known = known.withColumns({"dump": recency(), "is_new": F.col("merge_no") == merge_no})
+            arrived = known.where("is_new").select("site_id", "file_id", "dump")
+            stored = orders.read(matching=arrived.select("site_id")) if merge_no else None
+            lines = materialize(_sightings(arrived, text, stored), "sightings", scratch)
+            lines = lookup(
+                lines,
+                materialize(_review_points(known), "points", scratch),
+                ["site_id"],
+                "inner",
+                ["order_entry_id"],
+            )
+            orders.upsert(_changed_histories(lines), f"merge-{merge_no}")
+    return _latest_values(orders.read())
+
+
+def _state(dump: Column, content: Column) -> Column:
+    """An entry of a history. A null ``content`` says that the dump lacks the line."""
+    return F.struct(dump.alias("dump"), content.alias("content"))
+
+
+def _sightings(arrived: DataFrame, text: DumpText, stored: DataFrame | None) -> DataFrame:
+    """Per order line: its stored ``history``, and its ``sightings`` in the dumps that have arrived."""
+    seen = F.array(_state(F.col("dump"), F.col("content")))
+    rows = identified_rows(arrived, text, ["order_entries"]).select(
         "site_id",
         F.col("row_id").alias("order_entry_id"),
-        "dump_no",
-        "content",
-        F.col("modified_at").alias("first_seen_at"),
-        F.col("next_modified_at").isNull().alias("in_newest"),
-        F.lit(0).alias("revisions"),
-        F.lit(None).cast("boolean").alias("was_deleted"),
+        seen.alias("sightings"),
+        F.slice(seen, 1, 0).alias("history"),
+    )
+    if stored is not None:
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    return (
+        rows.groupBy(ORDER_KEY)
+        .agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("sightings", "history")])
     )
 
 
-def _stored_appearances(stored: DataFrame) -> DataFrame:
-    """The stored lines, as an appearance that comes before those in the new dumps."""
-    return stored.select(
-        *ORDER_KEY,
-        F.lit(0).alias("dump_no"),
-        F.struct(*BILLING_SCHEMAS["order_entries"].names).alias("content"),
-        "first_seen_at",
-        F.lit(False).alias("in_newest"),
-        "revisions",
-        F.col("is_deleted").alias("was_deleted"),
+def _review_points(dumps: DataFrame) -> DataFrame:
+    """Per site, the ``points`` at which a history can change: each new dump, and the dump after it."""
+    follows_new = F.lag("is_new").over(Window.partitionBy("site_id").orderBy("dump"))
+    return (
+        dumps.withColumn("follows_new", follows_new)
+        .where("is_new OR follows_new")
+        .groupBy("site_id")
+        .agg(F.collect_list(F.struct("dump", "is_new")).alias("points"))
     )
 
 
-def _changed_orders(appearances: DataFrame) -> DataFrame:
-    """The order lines that were inserted, revised, deleted or brought back.
+def _without_repeats(states: str) -> Column:
+    """Those of the ordered states whose content differs from that of the one before."""
+    return F.filter(states, lambda state, at: ~state.content.eqNullSafe(F.get(states, at - 1).content))
 
-    A backlog of dumps is merged in one shuffle rather than one by one, by putting each line's
-    appearances in order and folding them.
-    """
-    previous_content = F.lag("content").over(Window.partitionBy(*ORDER_KEY).orderBy("dump_no"))
-    # A new line has no earlier flag, so it always counts as changed.
-    has_changed = (F.col("new_revisions") > 0) | ~F.col("is_deleted").eqNullSafe(F.col("was_deleted"))
+
+def _changed_histories(lines: DataFrame) -> DataFrame:
+    """The order lines whose history the new dumps add to, with that new history."""
+
+    def state_at(point: Column) -> Column:
+        sighted = F.get(F.filter("sightings", lambda state: state.dump == point.dump), 0)
+        remembered = F.try_element_at(F.filter("history", lambda state: state.dump <= point.dump), F.lit(-1))
+        return _state(point.dump, F.when(point.is_new, sighted).otherwise(remembered).content)
+
+    return (
+        lines.withColumn("states", F.sort_array(F.concat("history", F.transform("points", state_at))))
+        # As the output of a generator, the new history is not worked out again for the filter on it.
+        .withColumn("revised", F.explode(F.array(_without_repeats("states"))))
+        .where(F.col("revised") != F.col("history"))
+        .select(*ORDER_KEY, F.col("revised").alias("history"))
+    )
+
+
+def _latest_values(orders: DataFrame) -> DataFrame:
     return (
-        appearances.withColumn("is_revised", previous_content != F.col("content"))
-        .groupBy(*ORDER_KEY)
-        .agg(
-            F.max_by("content", "dump_no").alias("content"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("revisions").alias("earlier_revisions"),
-            F.count_if("is_revised").cast("int").alias("new_revisions"),
-            (~F.bool_or("in_newest")).alias("is_deleted"),
-            F.bool_or("was_deleted").alias("was_deleted"),
+        orders.withColumn("held", F.filter("history", lambda state: state.content.isNotNull()))
+        .withColumn("content", F.element_at("held", -1).content)
+        .select(
+            *ORDER_KEY,
+            "content.*",
+            F.col("held")[0].dump.modified_at.alias("first_seen_at"),
+            (F.size(_without_repeats("held")) - 1).alias("revisions"),
+            F.element_at("history", -1).content.isNull().alias("is_deleted"),
         )
-        .where(has_changed)
-        .withColumn("revisions", F.col("earlier_revisions") + F.col("new_revisions"))
-        .select(*ORDER_KEY, "content.*", "first_seen_at", "revisions", "is_deleted")
     )

@@ -1,5 +1,7 @@
 """Named queries that run a whole job and return what it stored."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from wardledger.functions.periods import wall_clock
 from wardledger.operators.profiles import table_profile
 from wardledger.operators.reshape import union_all
 from wardledger.plans.backup import run_nightly_backup
+from wardledger.plans.daily import DailyLocations, run_daily_chain
 from wardledger.plans.order_merge import merge_dumps
-from wardledger.plans.report import run_report
+from wardledger.plans.report import run_backup_and_report, run_report
 from wardledger.plans.site_reports import run_site_reports, site_report_cells
 from wardledger.reports.bundle import report_cells
 from wardledger.settings import DEFAULT_SETTINGS, ReportSettings
@@ -70,3 +73,31 @@ def dump_to_published_report(
 def merge_snapshot_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the sites' new dumps into one stored order table, and return that table."""
     return merge_dumps(*read_backup_tables(spark, data_dir), output_dir or new_folder(spark, "orders"))
+
+
+def backup_to_site_report(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Dump the billing tables as site 1, report from that dump alone, and return the published cells."""
+    folder = output_dir or new_folder(spark, "backup-report")
+    places = [join_path(folder, name) for name in ("backups", "work", "published")]
+    copies = run_backup_and_report(read_billing_tables(spark, data_dir), 1, "billing", *places, settings)
+    return site_report_cells(copies.replica, "file_name").withColumnRenamed("file_name", "dump_name")
+
+
+def daily_report_ignoring_case(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the daily chain with case and accents ignored in the report, and return the published cells."""
+    folder = output_dir or new_folder(spark, "daily")
+    places = [join_path(folder, name) for name in ("backups", "work", "published")]
+    # Runs in different folders must not clear each other's working database.
+    locations = DailyLocations(*places, database=f"billing_work_{zlib.crc32(str(folder).encode()):08x}")
+    tables = read_billing_tables(spark, data_dir)
+    return report_cells(run_daily_chain(tables, locations, settings, collation="UNICODE_CI_AI"))
