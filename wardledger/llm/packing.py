@@ -5,6 +5,7 @@ slack plans the sequences on that histogram, and every piece finds its place fro
 pieces of its length. Only the histogram and the plan, which the capacity bounds, leave the executors.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -62,7 +63,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     # A length that most pieces have, such as the full one, is ranked in many blocks side by side.
     wrapped = pieces.select("length", F.xxhash64(*pieces.columns).alias("lot"), F.struct("*").alias("piece"))
-    block = F.pmod(F.col("lot"), F.lit(4 * shuffle_partitions(pieces)))
+    block = F.pmod(F.col("lot"), F.lit(math.ceil(shuffle_partitions(pieces) / 2)))
     ranked = (
         running_total(wrapped, ["length"], "lot", block, F.lit(1), "rank")
         .withColumn("rank", F.col("rank") - 1)
