@@ -29,6 +29,10 @@ LAYOUTS = {
         "<div>{links}</div>{banner}<div><div><p>{advert}</div><div><h1>{title}</h1>{body}{links}</div></div>"
         "<div><p>{notice}</div>"
     ),
+    "boxes in the article": (
+        "<div class='page with-sidebar'><article class='post tag-social'><h2>{title}</h2>"
+        "<div class=box>{advert}</div>{body}</article><div class=side>{notice}</div></div>"
+    ),
     "table": (
         "<form id=page><table><tr><td colspan=2>{notice}<tr><td>{links}<td><h1>{title}</h1>{lines}"
         "<tr><td>{advert}</table></form>"

@@ -44,6 +44,8 @@ FURNITURE_WORDS = frozenset(
     "share sharing social cookie cookies consent gdpr notice popup modal newsletter subscribe signup login "
     "comment comments reply replies".split()
 )
+# Names like "has-sidebar" or "tag-social" say what an element has or is about, not what it is.
+MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 
 # Elements nested deeper than this keep their text but no structure, as in browsers.
 MAX_DEPTH = 96
@@ -185,7 +187,7 @@ class _TreeBuilder:
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label, and whether it is furniture. Digits are left out, since they number pages."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('id', '')} {values.get('class', '')}"
+    names = MODIFIER.sub("", f"{values.get('id', '')} {values.get('class', '')}")
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)]
     hidden = "hidden" in values or re.search(r"display:\s*none|visibility:\s*hidden", values.get("style", ""))
     named = not FURNITURE_WORDS.isdisjoint(words) or values.get("role") in FURNITURE_ROLES

@@ -130,12 +130,12 @@ def _assign(slot: Slot, outline: Outline, matchings: dict) -> None:
 
 
 def _drop_furniture(tree: Node) -> None:
-    """Remove what the markup itself sets apart, unless it wraps the headline and most of the page."""
+    """Remove what the markup itself sets apart, unless it wraps the headline and much of the page."""
     size = _size(tree)
 
     def belongs(node: Node) -> bool:
         if node.furniture:
-            return any(inner.tag in ("h1", "main") for inner in node.walk()) and 2 * _size(node) > size
+            return any(inner.tag in ("h1", "main") for inner in node.walk()) and 5 * _size(node) > size
         return node.tag != "header" or any(outer.tag in ("article", "main") for outer in node.ancestry())
 
     for node in tree.walk():
@@ -150,6 +150,14 @@ def _is_constant(run: Node, witnesses: int) -> bool:
     return run.slot.texts[run.text] >= max(witnesses, CONSTANT_SHARE * run.slot.pages)
 
 
+def _is_template(run: Node) -> bool:
+    """Whether a run inside the article is constant, or in a box that takes turns among a few texts."""
+    rotates = (
+        run.parent.label not in ("prose", "h1") and ARTICLE_WITNESSES * len(run.slot.texts) <= run.slot.pages
+    )
+    return rotates or _is_constant(run, ARTICLE_WITNESSES)
+
+
 def _weigh_containers(tree: Node) -> Counter[Node]:
     """How much new, unlinked prose each element holds directly. The heaviest one votes for its slot."""
     weights: Counter[Node] = Counter()
@@ -172,7 +180,7 @@ def _article(tree: Node, weights: Counter[Node], pages: int) -> str:
     marked = [node for node in weights if any(outer.tag in ("article", "main") for outer in node.ancestry())]
     core = max(marked or weights, key=lambda node: weights[node] + 2 * node.slot.prose / pages)
     runs = [run for part in _region(tree, core) for run in _without_link_lists(part, core)]
-    varying = [run for run in runs if not _is_constant(run, ARTICLE_WITNESSES)]
+    varying = [run for run in runs if not _is_template(run)]
     if len(varying) < len(runs) and not _holds_one_article(core):
         runs = varying
     return " ".join(run.text for run in runs)
