@@ -71,7 +71,9 @@ def test_ids_are_those_of_the_tokenizer(name):
     expected = [
         found.ids for found in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     ]
-    assert [ids.tolist() for ids in Encoder(definition).encode(pa.array(texts))] == expected
+    encoder = Encoder(definition)
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+    assert [next(encoder.encode(pa.array([text]))).tolist() for text in texts[-40:]] == expected[-40:]
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark):

@@ -1,13 +1,14 @@
 """Token ids by a tokenizer file of the ``tokenizers`` library.
 
 Where the file describes plain byte-level BPE, its vocabulary is also handed to ``tiktoken``, which gives
-the same ids about six times as fast. Texts on which the two could disagree go through ``tokenizers``.
+the same ids several times as fast. Texts on which the two could disagree go through ``tokenizers``.
 """
 
 import json
 import os
+import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from wardledger.llm.arrays import utf8_bytes
+from wardledger.llm.arrays import as_numpy, list_array, offsets_of, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How byte-level BPE cuts a text into words before merging.
@@ -53,14 +54,48 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.array(
+            [len(self._fast.decode_single_token_bytes(token)) for token in range(self._fast.n_vocab)]
+        )
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The unsigned 32-bit ids of each text. A null text has none."""
         texts = texts.fill_null("")
-        for text, is_plain in zip(texts.to_pylist(), _plain(texts)):
-            if self._fast and is_plain and not any(token in text for token in self._added):
-                yield self._fast.encode_to_numpy(text, disallowed_special=())
+        is_fast = _plain(texts, self._added) & (self._fast is not None)
+        fast = self._encode_by_word(texts.filter(is_fast))
+        for text, takes_fast_path in zip(texts, is_fast):
+            if takes_fast_path:
+                yield next(fast)
+            else:
+                yield np.array(self._exact.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
+
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Encode each distinct word once. No token reaches from a visible character over the next space."""
+        encode = partial(self._fast.encode_to_numpy, disallowed_special=())
+        data, offsets = utf8_bytes(texts)
+        cuts = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 0x7F)) + 1
+        bounds = cuts if len(cuts) else np.zeros(1, np.int64)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        words = words.dictionary_encode()
+        spellings, ends = utf8_bytes(words.dictionary)
+        ids = encode(spellings.tobytes().decode())
+        per_spelling = list_array(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), ends)))
+        per_word = per_spelling.take(words.indices)
+        ids, firsts = as_numpy(per_word.values), as_numpy(per_word.offsets)
+
+        # The words that straddle two texts are of no use, so each text's ends are encoded by themselves.
+        lows, highs = np.searchsorted(cuts, offsets[:-1], "right"), np.searchsorted(cuts, offsets[1:]) - 1
+        for start, end, low, high in zip(offsets, offsets[1:], lows, highs):
+            if low > high:
+                yield encode(data[start:end].tobytes().decode())
             else:
-                yield np.array(self._exact.encode(text, add_special_tokens=False).ids, np.uint32)
+                head, tail = (
+                    encode(part.tobytes().decode())
+                    for part in (data[start : cuts[low]], data[cuts[high] : end])
+                )
+                yield np.concatenate([head, ids[firsts[low] : firsts[high]], tail])
 
 
 @lru_cache(maxsize=1)
@@ -69,10 +104,16 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _plain(texts: pa.Array) -> np.ndarray:
-    """Whether each text has only settled characters and no endless word."""
-    plain = ~pc.match_substring_regex(texts, UNSETTLED_CHARACTER).to_numpy(zero_copy_only=False)
+def _plain(texts: pa.Array, added_tokens: list[str]) -> np.ndarray:
+    """Whether each text has only settled characters, no added token and no endless word."""
     data, offsets = utf8_bytes(texts)
+    # Most texts need no search, since their bytes encode nothing beyond Cyrillic.
+    doubtful = np.maximum.reduceat(np.append(data, np.uint8(0)), offsets[:-1]) >= "\u0500".encode()[0]
+    joined = data.tobytes()
+    doubtful |= any(token.encode() in joined for token in added_tokens)
+    unusual = "|".join([UNSETTLED_CHARACTER, *map(re.escape, added_tokens)])
+    plain = ~doubtful
+    plain[doubtful] = ~as_numpy(pc.match_substring_regex(texts.filter(doubtful), unusual))
     blocks = data[: len(data) - len(data) % BLOCK_BYTES].reshape(-1, BLOCK_BYTES)
     uniform = np.flatnonzero((blocks.min(axis=1) > ord(" ")) | (blocks.max(axis=1) <= ord(" ")))
     plain[np.searchsorted(offsets, uniform * BLOCK_BYTES, side="right") - 1] = False
