@@ -57,9 +57,8 @@ def make_site(layout, count):
             "lines": "<br>".join(paragraphs),
         }
         markup = LAYOUTS[layout].format(title=title, notice=notice, advert=rng.choice(adverts), **parts)
-        pages[
-            f"<html><head><title>{title}</title></head><body class=has-sidebar>{markup}"
-        ] = " ".join([title, *paragraphs])
+        head = f"<html><head><title>{title}</title></head><body class=has-sidebar>"
+        pages[head + markup] = " ".join([title, *paragraphs])
     return pages
 
 

@@ -29,11 +29,8 @@ def test_gradients_equal_finite_differences():
     for values, gradient in [*((weights[name], by_weights[name]) for name in weights), (inputs, by_inputs)]:
         for place in np.ndindex(values.shape):
             values[place] += 1e-7
-            assert (
-                (
-                    Pass(weights, inputs, present).logits @ by_logits - loss
-                ) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
-            )
+            slope = (Pass(weights, inputs, present).logits @ by_logits - loss) / 1e-7
+            assert slope == pytest.approx(gradient[place], abs=1e-4)
             values[place] -= 1e-7
 
 

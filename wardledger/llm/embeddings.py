@@ -55,11 +55,8 @@ def near_duplicate_vectors(
 
         visits = _visits(labelled, lattice, "label").withColumn("weight", F.lit(1))
         mixed = mixed_buckets(store(_in_contested_cells(visits, store), "visits"), tile_rows, store)
-        found = compare_in_tiles(
-            mixed.join(hashed, "id"), partial(
-                _links, lattice, min_cosine
-            ), "id long, n_links long, partner long"
-        )
+        compare = partial(_links, lattice, min_cosine)
+        found = compare_in_tiles(mixed.join(hashed, "id"), compare, "id long, n_links long, partner long")
         sizes = store(labels.groupBy("label").count().where("count > 1"), "clique-sizes")
         in_cliques = lookup(labels, sizes, ["label"], "inner", spread_by=["id"])
         links = store(found.union(in_cliques.select("id", F.col("count") - 1, "label")), "links")

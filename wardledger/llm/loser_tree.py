@@ -40,11 +40,8 @@ def merge_runs(
     heads = offsets_of(run_lengths)[:-1]
     opening = list(zip(heads.tolist(), standings[heads].tolist()))
     standings[heads] = EXHAUSTED
-    order, merged = _tournament(
-        tagged.tobytes(), tagged.shape[1], memoryview(
-            np.append(standings, EXHAUSTED)
-        ), memoryview(runs), opening
-    )
+    successors = memoryview(np.append(standings, EXHAUSTED))
+    order, merged = _tournament(tagged.tobytes(), tagged.shape[1], successors, memoryview(runs), opening)
     return np.asarray(order), np.minimum(np.asarray(merged) >> 8, width).astype(shared.dtype)
 
 

@@ -27,6 +27,7 @@ from wardledger.operators.skew import lookup
 
 # What a document weighs in a tile besides its shingles, which bounds the number of short ones there.
 DOCUMENT_WEIGHT = 256
+SKETCH_TYPE = "n_shingles long, digest binary, buckets array<long>"
 
 
 @dataclass(frozen=True)
@@ -66,13 +67,9 @@ def near_duplicate_groups(documents: DataFrame, settings: MinHashSettings = MinH
     with nothing, has a null component and is kept. Other columns are ignored.
     """
     spark, documents = documents.sparkSession, one_row_per_id(documents, "doc_id", "text")
-    sketch = per_text(
-        spark, partial(_sketch, settings), "n_shingles long, digest binary, buckets array<long>"
-    )
+    sketch = per_text(spark, partial(_sketch, settings), SKETCH_TYPE)("text").alias("sketch")
     with working_tables(spark, "minhash") as store:
-        sketches = store(
-            documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "sketches"
-        )
+        sketches = store(documents.select("doc_id", sketch).select("doc_id", "sketch.*"), "sketches")
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = store(_stars(linkable.select("doc_id", F.col("digest").alias("key")), store), "copies")
         originals = linkable.join(copies, F.col("doc_id") == F.col("leaf"), "anti")
@@ -111,6 +108,10 @@ def _sketch(settings: MinHashSettings, texts: pa.Array) -> pa.Array:
     )
 
 
+def _full_sets(settings: MinHashSettings, texts: pa.Array) -> pa.Array:
+    return ShingleSets.of_texts(texts, settings.shingle_words).to_binary()
+
+
 def _stars(members: DataFrame, store: Store) -> DataFrame:
     """An edge from the smallest ``doc_id`` of each ``key``, its ``centre``, to every other ``leaf``."""
     centres = (
@@ -127,11 +128,7 @@ def _linked_roots(
     documents: DataFrame, stars: DataFrame, settings: MinHashSettings, store: Store
 ) -> DataFrame:
     """``node`` and ``root`` for each document in ``stars`` that links join to a smaller one."""
-    shingles = per_text(
-        documents.sparkSession, lambda texts: ShingleSets.of_texts(
-            texts, settings.shingle_words
-        ).to_binary(), "binary"
-    )
+    shingles = per_text(documents.sparkSession, partial(_full_sets, settings), "binary")
     ends = stars.select(F.explode(F.array("centre", "leaf")).alias("doc_id"))
     candidates = split_by_ids(documents, ends, "doc_id")[0].join(ends.distinct(), "doc_id", "semi")
     sets = store(candidates.select(F.col("doc_id").alias("id"), shingles("text").alias("shingles")), "sets")
@@ -204,6 +201,7 @@ def _loners(sets: DataFrame, settings: MinHashSettings, store: Store) -> DataFra
 def _bridges(settings: MinHashSettings, outsiders: pa.RecordBatch, members: pa.RecordBatch) -> pa.RecordBatch:
     """Just enough pairs of labels to join all the components that have a link within a tile."""
     first, second = (ShingleSets.from_binary(side["shingles"]) for side in (outsiders, members))
+    # Bitmaps of 16 bits per shingle rule out nearly all pairs that are not links, and never one that is.
     words = 1 + (len(first.hashes) + len(second.hashes)) // (4 * (len(outsiders) + len(members)))
     first_parities, second_parities = first.parities(words), second.parities(words)
     labels = np.concatenate([as_numpy(outsiders["label"]), as_numpy(members["label"])])

@@ -44,9 +44,8 @@ def cut_into_pieces(
     ship_package(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
     return one_row_per_id(documents, "doc_id", "text").mapInArrow(
-        partial(
-            _pieces, definition, capacity, end_id
-        ), "doc_id long, start long, length long, doc_tokens long, ids binary"
+        partial(_pieces, definition, capacity, end_id),
+        "doc_id long, start long, length long, doc_tokens long, ids binary",
     )
 
 

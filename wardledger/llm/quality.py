@@ -9,6 +9,7 @@ combined, with weights learned on labelled documents that neither has seen.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,20 @@ class CoTrainingSettings:
     max_labelled: int = 20_000
 
 
+class Examples(NamedTuple):
+    """Labelled documents as one view sees them."""
+
+    features: np.ndarray
+    labels: np.ndarray
+
+
+class Lesson(NamedTuple):
+    """How many ``documents`` the other view is sure of, and their `step_sums` under its labels."""
+
+    documents: int
+    sums: np.ndarray
+
+
 @dataclass(frozen=True)
 class View:
     """A linear classifier on standardised features, with the slope and offset that calibrate it."""
@@ -72,6 +87,12 @@ class View:
     def inputs(self, features: np.ndarray) -> np.ndarray:
         return with_intercept((features - self.centre) / self.spread)
 
+    def taught(self, examples: Examples, lesson: Lesson, pseudo_weight: float) -> "View":
+        """This view after a step on its true labels and on those that the other view has passed on."""
+        weight = min(1, pseudo_weight * len(examples.labels) / max(lesson.documents, 1))
+        sums = step_sums(self.inputs(examples.features), examples.labels, self.weights)
+        return replace(self, weights=take_step(sums + weight * lesson.sums, PENALTY))
+
     def calibrated_on(self, features: np.ndarray, labels: np.ndarray) -> "View":
         """This view after Platt scaling on rows that it was not fitted to."""
         raw = with_intercept(self.inputs(features) @ self.weights)
@@ -129,47 +150,40 @@ def fit_quality_model(
     page = page_metadata(documents.columns)
     with working_tables(documents.sparkSession, "quality") as store:
         features = store(documents.select("doc_id", content.alias("content"), page.alias("page")), "features")
-        features = store(
-            features.join(usable_labels(labels, "quality", features), "doc_id", "left"), "labelled"
-        )
-        sample = (
-            features.where("label IS NOT NULL")
-            .withColumn("calibrates", F.pmod(lot("calibration"), F.lit(CALIBRATION_EVERY)) == 0)
-            .orderBy(lot("quality"))
-            .limit(settings.max_labelled)
-            .toArrow()
-        )
-        known = _features(sample["content"].combine_chunks(), sample["page"].combine_chunks())
-        truth, calibrates = sample["label"].to_numpy(), sample["calibrates"].to_numpy()
-        training, training_truth = [view[~calibrates] for view in known], truth[~calibrates]
-        checking, checking_truth = [view[calibrates] for view in known], truth[calibrates]
-
-        views = [
-            View.fit(rows, training_truth).calibrated_on(held, checking_truth)
-            for rows, held in zip(training, checking)
-        ]
-        history = []
+        labelled = features.join(usable_labels(labels, "quality", features), "doc_id", "left")
+        labelled = store(labelled, "labelled")
+        training, checking = _draw_examples(labelled, settings.max_labelled)
+        views = [View.fit(*examples).calibrated_on(*held) for examples, held in zip(training, checking)]
+
+        unlabelled, history = labelled.where("label IS NULL").select("content", "page"), []
         for _ in range(settings.exchanges):
-            lessons = _exchange(features.where("label IS NULL").select("content", "page"), views, settings)
-            for side, (taught, pseudo_sums) in enumerate(lessons):
-                view, weight = (
-                    views[side], min(1, settings.pseudo_weight * len(training_truth) / max(taught, 1))
-                )
-                sums = (
-                    step_sums(view.inputs(training[side]), training_truth, view.weights)
-                    + weight * pseudo_sums
-                )
-                views[side] = (
-                    replace(view, weights=take_step(sums, PENALTY))
-                    .calibrated_on(checking[side], checking_truth)
-                )
-            history.append(tuple(taught for taught, _ in lessons))
-    blend = fit_logistic(
-        with_intercept(_logits(views, checking)), checking_truth, PENALTY, np.array([1.0, 0, 0])
-    )
+            lessons = _exchange(unlabelled, views, settings)
+            views = [
+                view.taught(examples, lesson, settings.pseudo_weight).calibrated_on(*held)
+                for view, examples, lesson, held in zip(views, training, lessons, checking)
+            ]
+            history.append(tuple(lesson.documents for lesson in lessons))
+
+    logits = with_intercept(_logits(views, [examples.features for examples in checking]))
+    blend = fit_logistic(logits, checking[0].labels, PENALTY, prior=np.array([1.0, 0.0, 0.0]))
     return QualityModel(tuple(views), blend, tuple(history))
 
 
+def _draw_examples(labelled: DataFrame, limit: int) -> tuple[list[Examples], list[Examples]]:
+    """For each view, the labelled rows to fit it to and those to calibrate it on."""
+    sample = (
+        labelled.where("label IS NOT NULL")
+        .withColumn("calibrates", F.pmod(lot("calibration"), F.lit(CALIBRATION_EVERY)) == 0)
+        .orderBy(lot("quality"))
+        .limit(limit)
+        .toArrow()
+    )
+    features = _features(sample["content"].combine_chunks(), sample["page"].combine_chunks())
+    labels, calibrates = sample["label"].to_numpy(), sample["calibrates"].to_numpy()
+    training = [Examples(rows[~calibrates], labels[~calibrates]) for rows in features]
+    return training, [Examples(rows[calibrates], labels[calibrates]) for rows in features]
+
+
 def _features(text: pa.Array, page: pa.Array) -> list[np.ndarray]:
     metadata = as_numpy(page.flatten()).reshape(-1, PAGE_MEASURES + len(CATEGORY_SLOTS))
     return [as_numpy(text.flatten()).reshape(-1, TEXT_FEATURES).astype(float), page_features(metadata)]
@@ -181,8 +195,8 @@ def _logits(views: list[View], features: list[np.ndarray]) -> np.ndarray:
 
 def _exchange(
     unlabelled: DataFrame, views: list[View], settings: CoTrainingSettings
-) -> list[tuple[int, np.ndarray]]:
-    """For each view: how many documents the other is sure of, and their `step_sums` under its labels."""
+) -> list[Lesson]:
+    """What each view learns from the other, in one pass over all unlabelled documents."""
     partial_sums = unlabelled.mapInArrow(
         partial(_lessons, tuple(views), settings.confidence), "cell long, sum double"
     )
@@ -191,7 +205,7 @@ def _exchange(
     cells = np.zeros(sum(1 + size * (size + 1) for size in sizes))
     cells[gathered["cell"].to_numpy()] = gathered["sum"].to_numpy()
     per_view = np.split(cells, [1 + sizes[0] * (sizes[0] + 1)])
-    return [(round(part[0]), part[1:].reshape(size, -1)) for part, size in zip(per_view, sizes)]
+    return [Lesson(round(part[0]), part[1:].reshape(size, -1)) for part, size in zip(per_view, sizes)]
 
 
 def _lessons(

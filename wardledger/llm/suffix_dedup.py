@@ -170,26 +170,29 @@ def _lay_out(texts: DataFrame, settings: SuffixSettings) -> Layout:
     fan_out = math.ceil(ranges ** (1 / passes))
 
     stride = max(snippet, int(total * (snippet - window) / bytes_per_suffix / (ranges * SAMPLES_PER_RANGE)))
+    # An anchor is crowded if it fills half a range, on top of what shares its slot by chance.
+    crowded_from = SAMPLES_PER_RANGE // 2 + 2 * ranges * SAMPLES_PER_RANGE // CROWDED_SLOTS
+    with working_tables(texts.sparkSession, "suffix-sample") as store:
+        sample = store(_sample_suffixes(texts, window, snippet, stride), "sample")
+        drawn = sample.orderBy("lot").limit(fan_out * SAMPLES_PER_RANGE // 2).select("anchor").toArrow()
+        crowded = sample.groupBy("slot").count().where(F.col("count") > crowded_from).toArrow()
+    anchors = np.sort(np.array(drawn["anchor"].to_pylist() or [b""], f"S{anchor_length(window)}"))
+    splitters = anchors[np.arange(1, fan_out) * len(anchors) // fan_out]
+    return Layout(settings, passes, fan_out, splitters, crowded["slot"].to_numpy())
+
+
+def _sample_suffixes(texts: DataFrame, window: int, snippet: int, stride: int) -> DataFrame:
+    """The ``anchor``, ``slot`` and random ``lot`` of the suffixes in one snippet per ``stride`` bytes."""
     first, last = F.pmod(F.xxhash64("doc_id"), F.lit(stride)) + 1, F.length("bytes") - window + 1
     starts = F.sequence(first, last.cast("long"), F.lit(stride).cast("long"))
     snippets = F.transform(starts, lambda start: F.substring("bytes", start.cast("int"), snippet))
-    sample = texts.where(first <= last).select("doc_id", F.explode(snippets).alias("bytes"))
-    with working_tables(texts.sparkSession, "suffix-sample") as store:
+    return (
+        texts.where(first <= last)
+        .select("doc_id", F.explode(snippets).alias("bytes"))
+        .mapInArrow(partial(_sampled, window), "anchor binary, slot int, text binary")
         # Copies of a suffix are merged before they are sent, so they count once here too.
-        sample = (
-            sample.mapInArrow(partial(_sampled, window), "anchor binary, slot int, text binary").distinct()
-        )
-        sample = store(sample.select("anchor", "slot", F.xxhash64("text").alias("lot")), "sample")
-        drawn = sample.orderBy("lot").limit(fan_out * SAMPLES_PER_RANGE // 2).select("anchor").toArrow()
-        crowded = (
-            sample.groupBy("slot")
-            .count()
-            .where(F.col("count") > SAMPLES_PER_RANGE // 2 + 2 * ranges * SAMPLES_PER_RANGE // CROWDED_SLOTS)
-        )
-        crowded = crowded.select("slot").toArrow()["slot"].to_numpy()
-    anchors = np.sort(np.array(drawn["anchor"].to_pylist() or [b""], f"S{anchor_length(window)}"))
-    return Layout(
-        settings, passes, fan_out, anchors[np.arange(1, fan_out) * len(anchors) // fan_out], crowded
+        .distinct()
+        .select("anchor", "slot", F.xxhash64("text").alias("lot"))
     )
 
 
