@@ -201,8 +201,5 @@ def test_the_worklist_has_every_mistake_however_many_there_are(spark, medium_dir
     )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         worklist = queries.unusual_billing_lines(spark, folder).collect()
-    assert (
-        [
-            (row.audit_rank, row.patient_id) for row in worklist
-        ] == list(enumerate(sorted(line[0] for line in mistakes), 1))
-    )
+    expected = list(enumerate(sorted(line[0] for line in mistakes), 1))
+    assert [(row.audit_rank, row.patient_id) for row in worklist] == expected

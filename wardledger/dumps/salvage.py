@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.dumps.catalog import in_sequence, is_dump, with_line_summary
 from wardledger.dumps.history import identified_rows
-from wardledger.dumps.outline import lines_of, outlined
+from wardledger.dumps.outline import DumpText, lines_of, outlined
 from wardledger.dumps.syntax import written_tuple
 from wardledger.dumps.verify import sound_tables
 from wardledger.operators.reshape import union_all
@@ -27,32 +27,13 @@ def salvage_sites(backup_files: DataFrame, dump_lines: DataFrame, folder: str) -
     spark, tables = backup_files.sparkSession, list(BILLING_SCHEMAS)
     with temporary_folder(spark, "salvage") as scratch:
         text = outlined(dump_lines, scratch)
-        dumps = materialize(
-            in_sequence(with_line_summary(backup_files.where(is_dump()), text)), "dumps", scratch
-        )
-        sound = sound_tables(lines_of(dumps.where("is_complete").select("file_id"), text), tables)
-        bases = (
-            dumps.withColumn("table_name", F.explode(F.lit(tables)))
-            .join(sound.withColumn("is_sound", F.lit(True)), ["file_id", "table_name"], "left")
-            .groupBy("site_id", "table_name")
-            .agg(F.max(F.when(F.col("is_sound"), F.struct("dump_no", "file_id"))).alias("base"))
-            .select("site_id", "table_name", "base.*")
-        )
+        dumps = in_sequence(with_line_summary(backup_files.where(is_dump()), text))
+        dumps = materialize(dumps, "dumps", scratch)
         with writing_dataset(spark, folder, tables=[BASES, *tables]) as salvage:
-            rows = identified_rows(
-                materialize(_from_base_on(dumps, salvage.add(BASES, bases)), "needed", scratch), text, tables
-            )
-            counts = F.col("dump_no") >= F.element_at(
-                "firsts", F.array_position(F.lit(sorted(tables)), F.col("table_name")).cast("int")
-            )
-            latest = F.max_by(F.struct(*ORIGIN[1:], "content.*"), F.when(counts, F.col("dump_no")))
-            rows = (
-                rows.groupBy("site_id", "table_name", "row_id")
-                .agg(latest.alias("latest"))
-                .dropna(subset="latest")
-            )
+            bases = salvage.add(BASES, _bases(dumps, text))
+            needed = materialize(_from_base_on(dumps, bases), "needed", scratch)
             columns = {name: ["site_id", *ORIGIN, *schema.names] for name, schema in BILLING_SCHEMAS.items()}
-            salvage.add_routed(rows.select("*", "latest.*").drop("latest"), "table_name", columns)
+            salvage.add_routed(_latest(identified_rows(needed, text, tables)), "table_name", columns)
     return open_dataset(spark, folder)
 
 
@@ -66,6 +47,28 @@ def salvaged_tuples(salvage: Dataset) -> DataFrame:
     )
 
 
+def _bases(dumps: DataFrame, text: DumpText) -> DataFrame:
+    """Per site and table: the ``dump_no`` and ``file_id`` of its base, null if it has none."""
+    tables = list(BILLING_SCHEMAS)
+    sound = sound_tables(lines_of(dumps.where("is_complete").select("file_id"), text), tables)
+    return (
+        dumps.withColumn("table_name", F.explode(F.lit(tables)))
+        .join(sound.withColumn("is_sound", F.lit(True)), ["file_id", "table_name"], "left")
+        .groupBy("site_id", "table_name")
+        .agg(F.max(F.when(F.col("is_sound"), F.struct("dump_no", "file_id"))).alias("base"))
+        .select("site_id", "table_name", "base.*")
+    )
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each row from the latest dump that holds it, unless that lies before its table's base."""
+    position = F.array_position(F.lit(sorted(BILLING_SCHEMAS)), F.col("table_name")).cast("int")
+    counts = F.col("dump_no") >= F.element_at("firsts", position)
+    latest = F.max_by(F.struct(*ORIGIN[1:], "content.*"), F.when(counts, F.col("dump_no")))
+    key = ["site_id", "table_name", "row_id"]
+    return rows.groupBy(key).agg(latest.alias("latest")).dropna(subset="latest").select(*key, "latest.*")
+
+
 def _from_base_on(dumps: DataFrame, bases: DataFrame) -> DataFrame:
     """The dumps that count for any table, with ``firsts``: each table's first such dump, by table name."""
     first = F.struct("table_name", F.coalesce("dump_no", F.lit(1)).alias("dump_no"))

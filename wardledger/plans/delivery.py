@@ -66,9 +66,8 @@ def deliver_site_reports(
         )
         # A site's report grows with its catalogue and the calendar, not with its rows.
         sent = pages.groupBy("site_id").applyInArrow(
-            lambda rows: _send(
-                manifest, destination, rows
-            ), "site_id long, destination string, send_error string"
+            lambda rows: _send(manifest, destination, rows),
+            "site_id long, destination string, send_error string",
         )
         status = (
             F.when(F.col("failure") == "no_dump", "no_dump")
