@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Texts are worked on in slices of about this size, which bounds a task's temporary arrays.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def mix64(values: np.ndarray) -> np.ndarray:
@@ -54,6 +54,12 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and would keep the most that each kind needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the texts' offsets in them. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

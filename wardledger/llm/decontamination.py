@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.arrays import text_slices
+from wardledger.llm.arrays import release_memory, text_slices
 from wardledger.llm.item_index import ItemIndex
 from wardledger.shipping import ship_package
 
@@ -60,6 +60,7 @@ def leaked_items(text: Column, benchmark: DataFrame, settings: LeakSettings = Le
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         latest_index = lru_cache(maxsize=1)(index)
         for texts in batches:
+            release_memory()
             found = [[] for _ in range(len(texts))]
             for block, rows in product(blocks, text_slices(texts)):
                 for leaks, more in zip(found[rows], latest_index(block).search(texts[rows])):

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.llm.arrays import SLICE_BYTES, text_slices
+from wardledger.llm.arrays import release_memory, text_slices
 from wardledger.operators.skew import lookup
 from wardledger.session import lent_settings
 from wardledger.shipping import ship_package
@@ -78,13 +78,14 @@ def split_by_ids(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame,
 
 
 def per_text(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
-    """A column function that gives ``compute`` whole texts, about ``limit`` bytes of them at a time."""
+    """A column function that gives ``compute`` whole texts, a slice of them at a time."""
     ship_package(spark)
 
     @F.arrow_udf(result_type)
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, limit)])
+        release_memory()
+        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
     return lambda text: over_slices(F.coalesce(text, F.lit("")))

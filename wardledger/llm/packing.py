@@ -15,10 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.arrays import text_slices
+from wardledger.llm.arrays import release_memory, text_slices
 from wardledger.llm.bin_slack import plan_fillings
 from wardledger.llm.frames import one_row_per_id, shuffle_partitions, stored
-from wardledger.llm.tokens import encoder_for, read_tokenizer
+from wardledger.llm.tokens import Encoder, read_tokenizer
 from wardledger.operators.ordered import running_total
 from wardledger.shipping import ship_package
 
@@ -107,12 +107,11 @@ def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int
 def _pieces(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    ending = end_id.to_bytes(4, "little")
+    encoder, ending = Encoder(definition.value), end_id.to_bytes(4, "little")
+    release_memory()
     for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         found = []
-        for doc_id, ids in zip(
-            part["doc_id"].to_pylist(), encoder_for(definition.value).encode(part["text"])
-        ):
+        for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
             data, total = ids.astype("<u4", copy=False).tobytes() + ending, len(ids) + 1
             for start in range(0, total, capacity):
                 length = min(capacity, total - start)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.arrays import as_numpy, list_array, text_slices
+from wardledger.llm.arrays import as_numpy, list_array, release_memory, text_slices
 from wardledger.llm.examples import lot, usable_labels
 from wardledger.llm.frames import per_text, working_tables
 from wardledger.llm.logistic import fit_logistic, sigmoid, step_sums, take_step, with_intercept
@@ -123,6 +123,7 @@ class QualityModel:
 
         @F.arrow_udf("array<double>")
         def probabilities(texts: pa.Array, page: pa.Array) -> pa.Array:
+            release_memory()
             content = pa.concat_arrays([text_features(texts[rows]) for rows in text_slices(texts)])
             logits = _logits(self.views, _features(content, page))
             scores = sigmoid(np.column_stack([with_intercept(logits) @ self.blend, logits]))

@@ -8,7 +8,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -98,12 +98,6 @@ class Encoder:
                 yield np.concatenate([head, ids[firsts[low] : firsts[high]], tail])
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The encoder of a tokenizer file's content, built once per worker."""
-    return Encoder(definition)
-
-
 def _plain(texts: pa.Array, added_tokens: list[str]) -> np.ndarray:
     """Whether each text has only settled characters, no added token and no endless word."""
     data, offsets = utf8_bytes(texts)
