@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import bag, physical_plan
 from tests.llm.made_up import documents, prose
 from wardledger.llm import frames
-from wardledger.llm.pii import find_personal_data, mask_personal_data
+from wardledger.llm.pii import BootstrapSettings, find_personal_data, mask_personal_data
 from wardledger.llm.pii_spans import formatted_spans, masked
 
 
@@ -43,6 +43,10 @@ def plain_spans(text):
     ]
 
 
+def token_spans(text):
+    return [("identifier", *found.span(1)) for found in re.finditer(r'(?i)token = "(\w+)', text)]
+
+
 def test_formats_equal_plain_regular_expressions(spark):
     rng = random.Random(7)
     parts = "a@b.c x_y @ . .d - + ( ) 1 25 256 0000000000007 1.2.3.4 +1 4111111111111111 555-0100 é 😀".split()
@@ -108,6 +112,25 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_without_python(spark, mo
     )
 
 
+def test_assigned_credentials_are_seeds_that_teach_their_other_contexts(spark):
+    rng = random.Random(9)
+    keys = [f"k{rng.getrandbits(96):024x}9" for _ in range(5)]
+    forms = ['DB_PASSWORD="{}"', "'api_key': '{}'", "https://host.example/?token={}&page", "secret :\t{}"]
+    cases = [(form.format(key), form.format("[IDENTIFIER]")) for form, key in zip(forms, keys)]
+    # The last key is never assigned, so only the word before it can give it away.
+    cases += [(f"Bearer {key}", "Bearer [IDENTIFIER]") for key in keys]
+    harmless = [
+        "token = the_token_after_this_one",
+        "secret: route66",
+        "token = 10000000000000000000000",
+        "commit = 0123456789abcdef0123456789abcdef",
+        "password =" + " " * 100_000,
+    ]
+    cases += [(text, text) for text in harmless]
+    found = mask_personal_data(documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]))
+    assert [row.text for row in found.orderBy("doc_id").collect()] == [text for _, text in cases]
+
+
 def test_known_access_tokens_reveal_the_others_in_the_sample_corpus(spark, large_dir):
     corpus = frames.read_corpus_table(spark, large_dir, "documents")
     tokens = (
@@ -115,6 +138,7 @@ def test_known_access_tokens_reveal_the_others_in_the_sample_corpus(spark, large
         .where("value != ''")
     )
     leaked = tokens.where(F.pmod(F.xxhash64("value"), F.lit(4)) > 0)
-    found = find_personal_data(corpus, leaked).where(F.array_contains("spans.kind", "identifier"))
+    spans = find_personal_data(corpus, leaked, BootstrapSettings(credential_names=()))
+    found = spans.where(F.array_contains("spans.kind", "identifier"))
     assert leaked.count() < tokens.count()
     assert bag(found.select("doc_id")) == bag(tokens.select("doc_id"))

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.comparison import assert_matches_sql, rows_of
-from tests.llm.test_pii import PLAIN_FORMATS, plain_spans
+from tests.llm.test_pii import PLAIN_FORMATS, plain_spans, token_spans
 from tests.llm.test_suffix_dedup import brute_force
 from wardledger.llm import queries
 from wardledger.llm.plain_sql import EMBEDDING_DEDUP_SQL, MINHASH_DEDUP_SQL
@@ -83,14 +83,16 @@ def test_main_texts_are_the_pages_articles(spark, medium_dir):
     assert by_id(queries.main_texts(spark, medium_dir).drop("url")) == expected
 
 
-def test_personal_data_digests(spark, small_dir, texts):
-    expected = {}
+def test_personal_data_digests(spark, medium_dir):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
+    texts, expected = column_by_id(medium_dir, "documents", "text"), {}
     for doc_id, text in texts.items():
-        listed = ",".join(":".join(map(str, span)) for span in plain_spans(text))
-        expected[doc_id] = (
-            *map(listed.count, PLAIN_FORMATS), hashlib.sha256(listed.encode()).hexdigest(), listed
-        )
-    assert by_id(queries.personal_data(spark, small_dir)) == expected
+        base, every = listed(plain_spans(text)), listed(plain_spans(text) + token_spans(text))
+        expected[doc_id] = *map(base.count, PLAIN_FORMATS), hashlib.sha256(base.encode()).hexdigest(), every
+    assert any(map(token_spans, texts.values()))
+    assert by_id(queries.personal_data(spark, medium_dir)) == expected
 
 
 def test_suffix_digests(spark, small_dir, texts):

@@ -1,12 +1,13 @@
 """Personal data by bootstrapped contextual extraction, in built-in DataFrame functions only.
 
-Identifiers whose form gives them away, such as e-mail addresses, are the *seeds*. The words around a
-mention are its *patterns*. Patterns and identifier-like strings form a graph, over which trust is passed
-back and forth: a pattern is as good as the strings that it introduces, and a string as good as its
-best pattern. So "write to" is learned from addresses, finds an account name, and the account name
-teaches "logged in as". After Brin (1998) and Pantel and Pennacchiotti (2006).
+Identifiers that give themselves away, such as e-mail addresses and assigned credentials, are the *seeds*.
+The words around a mention are its *patterns*. Patterns and identifier-like strings form a graph, over
+which trust is passed back and forth: a pattern is as good as the strings that it introduces, and a string
+as good as its best pattern. So "write to" is learned from addresses, finds an account name, and the
+account name teaches "logged in as". After Brin (1998) and Pantel and Pennacchiotti (2006).
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ KINDS = (*(known.kind for known in FORMATS), LEARNED_KIND)
 GROUPED_NUMBER = r"[+(]{0,2}[0-9]++(?:[ ().-]{1,2}[0-9]++)++(?![\p{L}_@])"
 MIXED_WORD = r"(?:[A-Za-z]++[.%+-]?+)*+[0-9_@](?:[.%+-]?+[A-Za-z0-9_@]++)*+"
 CANDIDATE = rf"(?<![A-Za-z0-9_@.%+-])(?:{GROUPED_NUMBER}|{MIXED_WORD})"
+# What stands between a name and its value in source code, JSON, YAML and query strings.
+ASSIGNMENT = r"""["']?[ \t]*+[=:][ \t]*+["']?"""
 WORD_BREAK = r"[^a-zA-Z\p{L}]+"
 # The characters on each side of a mention in which its neighbouring words are looked for.
 CONTEXT_CHARS = 80
@@ -32,7 +35,7 @@ PATTERN_SLOTS = 1 << 20
 
 @dataclass(frozen=True)
 class BootstrapSettings:
-    """When a pattern is trusted.
+    """Which strings are seeds, and when a pattern is trusted.
 
     Attributes:
         iterations: How often trust goes from strings to patterns and back, at most.
@@ -41,6 +44,9 @@ class BootstrapSettings:
         min_specificity: The share of a pattern's uses in the whole corpus that introduce something
             like an identifier. It keeps out words like "the", which stand before anything.
         min_length: The characters of the shortest identifier that can be learned.
+        credential_names: A string of letters and digits is a seed if it is assigned to a name that ends
+            in one of these, in any case.
+        min_credential_length: Shorter assigned strings may be the names of variables, and are no seeds.
     """
 
     iterations: int = 4
@@ -48,6 +54,8 @@ class BootstrapSettings:
     min_confidence: float = 0.5
     min_specificity: float = 0.2
     min_length: int = 6
+    credential_names: tuple[str, ...] = ("password", "secret", "token", "apikey", "api_key", "access_key")
+    min_credential_length: int = 16
 
 
 def find_personal_data(
@@ -66,10 +74,14 @@ def find_personal_data(
         found = [
             formatted_spans(F.col("text")).alias("spans"),
             _mentions(F.col("text"), settings).alias("mentions"),
+            _credentials(F.col("text"), settings).alias("credentials"),
         ]
         scanned = store(texts.select("doc_id", "row_key", *found), "scanned")
         mentions = scanned.select("row_key", F.inline("mentions"))
-        learned = _learn_identifiers(texts, mentions, known, settings, store)
+        given = scanned.select(F.explode("credentials").alias("value"))
+        if known is not None:
+            given = given.union(known.select("value"))
+        learned = _learn_identifiers(texts, mentions, given.distinct(), settings, store)
 
         span = F.struct(F.lit(LEARNED_KIND).alias("kind"), "start", "end")
         added = (
@@ -78,7 +90,7 @@ def find_personal_data(
             .agg(F.sort_array(F.collect_set(span)).alias("added"))
         )
         spans = F.concat("spans", F.coalesce("added", F.array().cast(SPANS_TYPE)))
-        joined = lookup(scanned.drop("mentions"), store(added, "added"), ["row_key"])
+        joined = lookup(scanned.select("doc_id", "row_key", "spans"), store(added, "added"), ["row_key"])
         return stored(joined.select("doc_id", "row_key", spans.alias("spans")), "personal-data")
 
 
@@ -133,22 +145,41 @@ def _mentions(text: Column, settings: BootstrapSettings) -> Column:
     )
 
 
+def _credentials(text: Column, settings: BootstrapSettings) -> Column:
+    """The long strings of letters and digits that a text assigns to a name like ``password``."""
+    if not settings.credential_names:
+        return F.array().cast("array<string>")
+
+    def is_generated(value: Column) -> Column:
+        is_long = F.length(value) >= settings.min_credential_length
+        return is_long & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+
+    names = "|".join(map(re.escape, settings.credential_names))
+    with_assignments = F.when(text.contains("=") | text.contains(":"), text).otherwise("")
+    assigned = F.regexp_extract_all(with_assignments, F.lit(f"(?i:{names}){ASSIGNMENT}({MIXED_WORD})"), 1)
+    return F.filter(assigned, is_generated)
+
+
 def _learn_identifiers(
-    texts: DataFrame, mentions: DataFrame, known: DataFrame | None, settings: BootstrapSettings, store: Store
+    texts: DataFrame, mentions: DataFrame, given: DataFrame, settings: BootstrapSettings, store: Store
 ) -> DataFrame:
-    """The ``value`` of each trusted string that no format recognises."""
+    """The ``value`` of each trusted string that no format recognises, the ``given`` seeds among them."""
     values = (
         mentions.select("value")
         .distinct()
         .withColumn("formatted", F.size(formatted_spans(F.col("value"))) > 0)
     )
     values = store(values, "values")
-    seeds = values.where("formatted")
-    if known is not None:
-        seeds = seeds.union(values.where("NOT formatted").join(known.select("value"), "value", "semi"))
-    trusted = seeds.select("value", F.lit(1.0).alias("trust"))
-
+    unformatted = values.where("NOT formatted")
+    seeds = values.where("formatted").union(unformatted.join(given, "value", "semi"))
     edges = store(_specific_edges(texts, mentions, settings, store), "edges")
+    trusted = _spread_trust(seeds.select("value", F.lit(1.0).alias("trust")), edges, settings, store)
+    return store(unformatted.join(trusted, "value", "semi").select("value"), "learned")
+
+
+def _spread_trust(seeds: DataFrame, edges: DataFrame, settings: BootstrapSettings, store: Store) -> DataFrame:
+    """Pass ``trust`` from strings to their patterns and back, until no further ``value`` gains any."""
+    trusted = store(seeds, "seeds")
     size = trusted.count()
     for _ in range(0 if edges.isEmpty() else settings.iterations):
         patterns = (
@@ -167,9 +198,10 @@ def _learn_identifiers(
             .agg(F.max("trust").alias("trust"))
         )
         trusted = store(best, "trusted")
-        if size == (size := trusted.count()):
+        size_before, size = size, trusted.count()
+        if size == size_before:
             break
-    return store(values.where("NOT formatted").join(trusted, "value", "semi").select("value"), "learned")
+    return trusted
 
 
 def _specific_edges(
