@@ -65,6 +65,19 @@ def test_the_network_learns_what_no_word_list_can(toxic, clean):
     assert ((model.probabilities(texts[1500:]) >= 0.5) == truth[1500:]).mean() > 0.95
 
 
+def test_an_unseen_inflection_shares_the_embedding_of_its_stem():
+    # The insult is made up for the test, and none of its forms occurs twice.
+    rng = random.Random(17)
+    filler, truth = words(rng, 50), np.arange(100) % 4 == 0
+    insults = [f"gröbel{number}" if toxic else "" for number, toxic in enumerate(truth)]
+    texts = pa.array([" ".join([*rng.choices(filler, k=200), insult]) for insult in insults])
+    model = ToxicityModel.fit(texts, truth.astype(float), 0.25, TrainingSettings())
+    word, *stems = model.network.form_rows(split_words(pa.array(["Gröbelhaft"])).spellings).ravel()
+    assert word == 0 and all(stems)
+    rude, polite = model.probabilities(pa.array([" ".join([*filler, "Gröbelhaft"]), " ".join(filler)]))
+    assert polite < 0.5 <= rude
+
+
 def test_held_out_accuracy(spark, large_dir):
     scored = (
         toxicity_scores(spark, large_dir)

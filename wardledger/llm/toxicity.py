@@ -51,9 +51,7 @@ class ToxicityModel:
         network = train_network(
             split_words(texts.filter(~calibrates)), labels[~calibrates], settings.epochs, settings.seed
         )
-        pooling = fit_logistic(
-            _summaries(network, texts.filter(calibrates)), labels[calibrates], 1.0, WORST_WINDOW
-        )
+        pooling = _fit_pooling(_summaries(network, texts.filter(calibrates)), labels[calibrates])
         # The sample has more than its share of the rarer class, which would shift all log odds alike.
         drawn_share = (labels.sum() + 1) / (len(labels) + 2)
         pooling[-1] += np.log(toxic_share / (1 - toxic_share)) - np.log(drawn_share / (1 - drawn_share))
@@ -104,6 +102,18 @@ def fit_toxicity_model(
     )
 
 
+def _fit_pooling(summaries: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weights of the summaries, with lengths measured from that of the usual text.
+
+    If all texts were about as long, length would otherwise pass for a second intercept, and its
+    weight would outvote every window of a much longer text.
+    """
+    usual = np.zeros(summaries.shape[1])
+    usual[PEAKS] = summaries[:, PEAKS].sum() / max(len(summaries), 1)
+    pooling = fit_logistic(summaries - usual, labels, 1.0, WORST_WINDOW)
+    return np.append(pooling[:-1], pooling[-1] - pooling @ usual)
+
+
 def _summaries(network: Network, texts: pa.Array) -> np.ndarray:
     words = split_words(texts)
     windows = Windows.over(words)

@@ -1,6 +1,7 @@
 """What the toxicity network reads: overlapping windows of words, with the characters of each word."""
 
 import string
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,24 +17,37 @@ WINDOWS_AT_ONCE = 512
 # A word's characters enter as the hashed runs of this many bytes that start at each of its bytes.
 GRAM_BYTES = 5
 GRAM_BITS = 15
+# A word also enters by its first characters, so that a rare inflection counts like its relatives.
+STEM_CHARS = (4, 6)
 # How many of a text's most toxic passages decide its score.
 PEAKS = 3
 # The log odds of a passage that is certainly harmless, or absent.
 HARMLESS = -8.0
+PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def split_words(texts: pa.Array) -> Words:
     """The lower-cased words of texts, between white space and punctuation."""
     data, offsets = utf8_bytes(pc.utf8_lower(texts))
-    spaced = (
-        data.tobytes().translate(bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)))
-    )
+    spaced = data.tobytes().translate(PUNCTUATION_TO_SPACE)
     words = Words.split(
         pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))
     )
     return Words(pc.utf8_trim(words.spellings, "¡¿«»‘’‚“”„…–—"), words.codes, words.counts)
 
 
+def word_forms(spellings: pa.Array) -> list[pa.Array]:
+    """The words, and then their stems of each length.
+
+    A stem ends in a hyphen, which no word holds. A word that is too short for one has the hyphen alone.
+    """
+    forms, lengths = [spellings], as_numpy(pc.utf8_length(spellings))
+    for size in STEM_CHARS:
+        stems = pc.utf8_replace_slice(spellings, size, sys.maxsize, "-")
+        forms.append(pc.if_else(lengths >= size, stems, "-"))
+    return forms
+
+
 def character_grams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed byte runs of all words in a row, and how many each word has. Its start counts as a byte."""
     data, offsets = utf8_bytes(pc.binary_replace_slice(spellings.cast(pa.large_binary()), 0, 0, b" "))
@@ -68,9 +82,9 @@ class Windows:
 
 @dataclass(frozen=True)
 class Network:
-    """The recurrent network's weights, with one embedding per character gram and per word.
+    """The recurrent network's weights, with one embedding per character gram and per word or stem.
 
-    Word embedding 0 is that of all words outside the ``vocabulary``.
+    Word embedding 0 is that of all words and stems outside the ``vocabulary``.
     """
 
     vocabulary: pa.Array
@@ -80,14 +94,18 @@ class Network:
         """Each spelling's row among the word embeddings."""
         return as_numpy(pc.index_in(spellings, self.vocabulary).fill_null(-1)) + 1
 
+    def form_rows(self, spellings: pa.Array) -> np.ndarray:
+        """The rows of all `word_forms`, by form and spelling."""
+        return np.stack([self.word_rows(form) for form in word_forms(spellings)])
+
     def embed(self, spellings: pa.Array) -> np.ndarray:
-        """Each spelling's word embedding, followed by the mean embedding of its character grams."""
+        """Per spelling, the summed embeddings of its forms and the mean embedding of its character grams."""
         spelled = np.empty((len(spellings), self.weights["grams"].shape[1]), np.float32)
         for rows in text_slices(spellings, 1 << 16):
             grams, counts = character_grams(spellings[rows])
             sums = np.add.reduceat(self.weights["grams"].take(grams, axis=0), offsets_of(counts)[:-1])
             spelled[rows] = sums / counts[:, None]
-        return np.hstack([self.weights["words"].take(self.word_rows(spellings), axis=0), spelled])
+        return np.hstack([self.weights["words"].take(self.form_rows(spellings), axis=0).sum(axis=0), spelled])
 
     def window_logits(self, words: Words, windows: Windows) -> np.ndarray:
         """The log odds that each window is toxic."""

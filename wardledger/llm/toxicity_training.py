@@ -9,18 +9,21 @@ statistics give the network its first suspicions.
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardledger.llm.arrays import Words, changes
+from wardledger.llm.arrays import Words, as_numpy, changes
 from wardledger.llm.gru import Adam, Pass, Weights, initial_weights
 from wardledger.llm.logistic import sigmoid
-from wardledger.llm.toxicity_network import GRAM_BITS, Network, Windows, character_grams
+from wardledger.llm.toxicity_network import GRAM_BITS, Network, Windows, character_grams, word_forms
 
 WORD_FEATURES = 8
 GRAM_FEATURES = 8
 HIDDEN_UNITS = 12
 # The vocabulary has this many of the most frequent words, and as many of those that tell most.
 VOCABULARY_HALF = 2048
+# A stem is shared by many words, so it gets an embedding only on this much evidence.
+MIN_STEM_EVIDENCE = 0.5
 BATCH_WINDOWS = 128
 MIN_STEPS_PER_EPOCH = 25
 LEARNING_RATE = 0.01
@@ -61,9 +64,9 @@ def loss_gradients(
     by_spelling = _sum_rows(by_inputs[present], places[present], len(used))
     grams, counts = character_grams(spellings)
     by_gram = np.repeat(by_spelling[:, WORD_FEATURES:] / counts[:, None], counts, axis=0)
-    gradients["words"] = _sum_rows(
-        by_spelling[:, :WORD_FEATURES], network.word_rows(spellings), len(network.vocabulary) + 1
-    )
+    rows = network.form_rows(spellings)
+    by_form = np.tile(by_spelling[:, :WORD_FEATURES], (len(rows), 1))
+    gradients["words"] = _sum_rows(by_form, rows.ravel(), len(network.vocabulary) + 1)
     gradients["grams"] = _sum_rows(by_gram, grams, 1 << GRAM_BITS)
     return gradients
 
@@ -74,27 +77,43 @@ def _sum_rows(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
 
 def _initial_network(words: Words, labels: np.ndarray, random: np.random.Generator) -> Network:
     """Random weights, except for one path that carries each word's evidence from input to output."""
-    uses = np.sort(words.owners() << 32 | words.codes)
-    uses = uses[changes(uses)]
-    texts = np.bincount(uses & 0xFFFFFFFF, minlength=len(words.spellings))
-    evidence = _evidence(np.bincount(uses & 0xFFFFFFFF, labels[uses >> 32], len(texts)), texts)
-    chosen = np.union1d(
-        np.argsort(-texts, kind="stable")[:VOCABULARY_HALF],
-        np.argsort(-evidence, kind="stable")[:VOCABULARY_HALF],
-    )
-    chosen = chosen[texts[chosen] > 1]
-
+    entries, evidence = _vocabulary(words, labels)
     weights = initial_weights(WORD_FEATURES + GRAM_FEATURES, HIDDEN_UNITS, random)
-    network = Network(pc.unique(words.spellings.take(chosen)), weights)
+    network = Network(pc.unique(entries), weights)
     weights["grams"] = np.zeros((1 << GRAM_BITS, GRAM_FEATURES), np.float32)
     weights["words"] = np.zeros((len(network.vocabulary) + 1, WORD_FEATURES), np.float32)
-    np.maximum.at(weights["words"][:, 0], network.word_rows(words.spellings.take(chosen)), evidence[chosen])
+    np.maximum.at(weights["words"][:, 0], network.word_rows(entries), evidence)
     weights["input"][:, [0, 2 * HIDDEN_UNITS], 0] = 2
     weights["attention"][::HIDDEN_UNITS] = weights["output"][::HIDDEN_UNITS] = 4
     weights["output_bias"][:] = -4
     return network
 
 
+def _vocabulary(words: Words, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words and stems that get embeddings of their own, and the `_evidence` of each."""
+    uses = np.sort(words.owners() << 32 | words.codes)
+    uses = uses[changes(uses)]
+    texts = np.bincount(uses & 0xFFFFFFFF, minlength=len(words.spellings))
+    toxic = np.bincount(uses & 0xFFFFFFFF, labels[uses >> 32], len(texts))
+    evidence = _evidence(toxic, texts)
+    chosen = np.union1d(_highest(texts), _highest(evidence))
+    chosen = chosen[texts[chosen] > 1]
+    entries, strengths = [words.spellings.take(chosen)], [evidence[chosen]]
+
+    for stems in map(pc.dictionary_encode, word_forms(words.spellings)[1:]):
+        stem_of_word = as_numpy(stems.indices)
+        evidence = _evidence(np.bincount(stem_of_word, toxic), np.bincount(stem_of_word, texts).astype(int))
+        chosen = _highest(evidence)
+        chosen = chosen[evidence[chosen] >= MIN_STEM_EVIDENCE]
+        entries.append(stems.dictionary.take(chosen))
+        strengths.append(evidence[chosen])
+    return pa.concat_arrays(entries), np.concatenate(strengths)
+
+
+def _highest(values: np.ndarray) -> np.ndarray:
+    return np.argsort(-values, kind="stable")[:VOCABULARY_HALF]
+
+
 def _evidence(toxic: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """From 0 to 1, how surely each word marks toxic texts, from its ``texts`` and the ``toxic`` ones.
 
