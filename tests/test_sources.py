@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_tables, bag, rows_of
 from wardledger import read_billing_tables
+from wardledger.concurrency import run_together
 from wardledger.reports.bundle import write_report_bundle
 from wardledger.schemas import BILLING_SCHEMAS
 from wardledger.settings import DEFAULT_SETTINGS
@@ -27,8 +29,8 @@ from wardledger.sources.datasets import (
     writing_dataset,
 )
 from wardledger.sources.files import list_names
-from wardledger.sources.publishing import TransferError, publish_dataset, replicate
-from wardledger.sources.scratch import shared_folder, temporary_folder
+from wardledger.sources.publishing import TransferError, publish_dataset, replicate, verify_unchanged
+from wardledger.sources.scratch import materialize, shared_folder, temporary_folder, tidy_run
 from wardledger.sources.snapshots import rotate_snapshot
 from wardledger.sources.staging import replace_staging, working_tables
 from wardledger.sources.tables import SchemaError, conform, read_table
@@ -170,6 +172,19 @@ def test_a_copy_with_other_row_counts_is_not_completed(spark, tmp_path):
     assert find_dataset(spark, tmp_path / "copy") is None
 
 
+def test_a_backup_with_a_changed_value_is_not_copied(spark, tmp_path):
+    slot = rotate_snapshot({"numbers": spark.range(3), "none": spark.range(0)}, tmp_path / "slots", WEDNESDAY)
+    verify_unchanged(slot)
+    assert replicate(slot, tmp_path / "sound").checksums == slot.checksums and slot.checksums["none"] == 0
+
+    spark.range(1, 4).write.mode("overwrite").parquet(slot.path("numbers"))
+    with pytest.raises(TransferError, match="has changed since it was written, in numbers$"):
+        verify_unchanged(slot)
+    with pytest.raises(TransferError, match="has changed since it was written"):
+        replicate(slot, tmp_path / "copy")
+    assert find_dataset(spark, tmp_path / "copy") is None
+
+
 def test_the_working_database_holds_only_the_latest_load(spark, awkward_dir, tmp_path):
     tables, folder = read_billing_tables(spark, awkward_dir), tmp_path / "it's staging"
     replace_staging({"receipts": spark.range(2), "old_receipts": spark.range(1)}, folder, "refreshed")
@@ -264,6 +279,17 @@ def test_a_temporary_folder_lies_in_the_shared_folder_and_goes_away(spark):
     assert name not in list_names(spark, parent)
 
 
+def test_a_tidy_run_removes_the_tables_of_its_own_jobs_only(spark):
+    there_before = set(list_names(spark, shared_folder(spark)))
+    with pytest.raises(InterruptedError), tidy_run(spark), ThreadPoolExecutor(1) as other_thread:
+        own = run_together(lambda name: materialize(spark.range(2), name), ["first", "second"])
+        foreign = other_thread.submit(materialize, spark.range(3), "foreign").result()
+        assert [rows.count() for rows in own.values()] == [2, 2]
+        raise InterruptedError
+    (left,) = set(list_names(spark, shared_folder(spark))) - there_before
+    assert "foreign" in left and foreign.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(

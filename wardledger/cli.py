@@ -27,6 +27,7 @@ from wardledger.sources.database import Database, read_database
 from wardledger.sources.datasets import FORMAT_OPTIONS, find_dataset, newest_dataset, open_dataset
 from wardledger.sources.files import lies_within
 from wardledger.sources.publishing import TransferError, replicate, verify_copy
+from wardledger.sources.scratch import tidy_run
 from wardledger.sources.tables import read_backup_tables, read_billing_tables
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = _settings(arguments)
         spark = build_session(arguments.master)
         _check_locations(spark, arguments)
-        arguments.run(spark, arguments, settings)
+        with tidy_run(spark):
+            arguments.run(spark, arguments, settings)
     except Exception:
         log.exception("%s failed", arguments.command)
         return 1

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ Result = TypeVar("Result")
 
 
 def run_together(job: Callable[[Item], Result], items: Iterable[Item], limit: int = 12) -> dict[Item, Result]:
-    """``job(item)`` for every item, at most ``limit`` at a time, in the caller's job group.
+    """``job(item)`` for every item, at most ``limit`` at a time, in the caller's job group and context.
 
     On a failure, jobs that have not begun are dropped, running ones end, and the error is raised.
     """
@@ -22,7 +23,8 @@ def run_together(job: Callable[[Item], Result], items: Iterable[Item], limit: in
     spark = SparkSession.active()
     with ThreadPoolExecutor(limit) as pool:
         # Wrapped once per item, so that every thread gets its own copy of the caller's properties.
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        jobs = {item: inheritable_thread_target(spark)(job) for item in items}
+        futures = {item: pool.submit(copy_context().run, jobs[item], item) for item in items}
         wait(futures.values(), return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
     return {item: future.result() for item, future in futures.items()}

@@ -17,6 +17,11 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*values, *[value.isNull() for value in values])
 
 
+def checksum(rows: DataFrame) -> Column:
+    """Aggregate: the sum of all row hashes, which does not depend on their order. It is 0 for no rows."""
+    return F.coalesce(F.sum(row_hash(rows).cast("decimal(20,0)")), F.lit(0))
+
+
 def compare_copies(original: Mapping[str, DataFrame], copy: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``table_name``: its ``original_rows``, its ``copied_rows`` and a ``status``.
 
@@ -47,6 +52,6 @@ def _summary(rows: DataFrame, name: str) -> DataFrame:
     summary = F.struct(
         F.lit(rows.schema.simpleString()).alias("columns"),
         F.count("*").alias("rows"),
-        F.sum(row_hash(rows).cast("decimal(20,0)")).alias("checksum"),
+        checksum(rows).alias("checksum"),
     )
     return rows.agg(summary.alias(name))

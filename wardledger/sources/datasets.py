@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.concurrency import run_together
+from wardledger.operators.checksums import checksum
 from wardledger.sources.files import join_path, list_names
 from wardledger.sources.manifests import IncompleteDataset, manifest_last, read_manifest
 from wardledger.sources.scratch import temporary_folder
@@ -48,10 +49,12 @@ class WriteControl:
     Attributes:
         concurrency: Tables written at the same time; several keep a cluster busy during small ones.
         on_stored: Called with each table's name once it is stored. If it raises, the write stops.
+        checksums: Whether to record each table's checksum, which is taken as its rows pass by.
     """
 
     concurrency: int = 12
     on_stored: Callable[[str], None] = lambda name: None
+    checksums: bool = False
 
 
 @dataclass(frozen=True)
@@ -77,6 +80,12 @@ class Dataset:
         """The rows written to each table."""
         return {name: entry["rows"] for name, entry in self.manifest["tables"].items()}
 
+    @property
+    def checksums(self) -> dict[str, int]:
+        """The checksum of the rows written, for each table whose writer took one."""
+        entries = self.manifest["tables"].items()
+        return {name: int(entry["checksum"]) for name, entry in entries if "checksum" in entry}
+
     @property
     def load_folder(self) -> str:
         """The subfolder that holds exactly the tables of this data set."""
@@ -157,13 +166,15 @@ class DatasetWriter(Dataset):
         paths = {name: f"{load}/{_checked_name(name)}.{file_format}" for name in tables}
 
         def store(name: str) -> dict[str, Any]:
-            folder_columns = (partition_by or {}).get(name, ())
-            written = Observation()
-            self._save(tables[name].observe(written, F.count("*").alias("rows")), paths[name], folder_columns)
-            row_count = written.get["rows"]
-            log.info("stored %d rows of %s in %s", row_count, name, self.folder)
+            rows, folder_columns = tables[name], list((partition_by or {}).get(name, ()))
+            written, measures = Observation(), [F.count("*").alias("rows")]
+            if control.checksums:
+                measures.append(checksum(rows).cast("string").alias("checksum"))
+            self._save(rows.observe(written, *measures), paths[name], folder_columns)
+            entry = {"path": paths[name], **written.get, "partition_by": folder_columns}
+            log.info("stored %d rows of %s in %s", entry["rows"], name, self.folder)
             control.on_stored(name)
-            return _entry(paths[name], tables[name], row_count, folder_columns)
+            return {**entry, "schema": rows.schema.jsonValue()}
 
         self.manifest["tables"].update(run_together(store, tables, control.concurrency))
 
@@ -238,8 +249,3 @@ def _checked_name(name: str) -> str:
     if not name or name.startswith(".") or any(character in name for character in "/\\:*?[]{}"):
         raise ValueError(f"{name!r} cannot be used as the name of a table folder")
     return name
-
-
-def _entry(path: str, rows: DataFrame, row_count: int, partition_by: Sequence[str] = ()) -> dict[str, Any]:
-    schema = rows.schema.jsonValue()
-    return {"path": path, "rows": row_count, "partition_by": list(partition_by), "schema": schema}

@@ -6,11 +6,14 @@ Whatever a job must not recompute is kept there, so it outlives the loss of any
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.sources.files import join_path, locate, make_folder
 
+_RUN_FOLDER: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. A single-machine session without one uses its SQL warehouse."""
@@ -41,14 +44,30 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the intermediate tables that the jobs called in it have kept.
+
+    Their DataFrames read those tables, so results have to be written or collected inside the block.
+    Jobs that other threads run on the same session are not affected.
+    """
+    with temporary_folder(spark, "run") as folder:
+        token = _RUN_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _RUN_FOLDER.reset(token)
+
+
 def materialize(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a written table and go on from there, with the lineage cut.
 
     Unlike a checkpoint, the table has a known size and can be read by column, which lets Spark
-    plan the steps after it well. It goes into ``folder``, or else stays in the shared folder.
+    plan the steps after it well. It goes into ``folder``. Without one, it lasts until the enclosing
+    `tidy_run` ends, or else stays in the shared folder.
     """
     spark = rows.sparkSession
-    path = _unused_path(folder or shared_folder(spark), name)
+    path = _unused_path(folder or _RUN_FOLDER.get() or shared_folder(spark), name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
