@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.llm.decontamination import drop_contaminated
-from wardledger.llm.frames import read_corpus_table, stored, working_tables
+from wardledger.llm.frames import read_corpus_table, stored
 from wardledger.llm.minhash import drop_near_duplicates
 from wardledger.llm.packing import cut_into_pieces, place_pieces
 from wardledger.llm.pii import mask_personal_data
 from wardledger.llm.quality import fit_quality_model
+from wardledger.sources.scratch import shared_folder, temporary_folder, tidy_run
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each one's result is written as Parquet and read again."""
+    """Apply all stages to the folder's documents. Each one's result is written as Parquet and read again.
+
+    A stage's intermediate tables go as soon as it is done, and only the last result stays in the end.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *cleaning, (last_name, last_stage) = STAGES
-    with working_tables(spark, "corpus") as store:
-        for name, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir), name)
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+    with temporary_folder(spark, "corpus") as between_stages:
+        for number, (name, stage) in enumerate(STAGES, start=1):
+            folder = between_stages if number < len(STAGES) else shared_folder(spark)
+            with tidy_run(spark):
+                docs = stored(stage(spark, docs, sf_dir), name, folder)
+    return docs
