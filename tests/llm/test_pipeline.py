@@ -5,9 +5,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.test_minhash import brute_force
-from tests.llm.test_pii import plain_spans
+from tests.llm.test_pii import plain_spans, token_spans
 from tests.llm.test_queries import column_by_id
 from wardledger.llm.tokens import read_tokenizer
+from wardledger.shipping import ship_package
+from wardledger.sources.files import list_names
+from wardledger.sources.scratch import shared_folder
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, monkeypatch):
@@ -25,7 +28,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, monkeypat
     monkeypatch.setattr(
         corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES]
     )
+    ship_package(spark)
+    there_before = set(list_names(spark, shared_folder(spark)))
     pieces = corpus_pipeline.run(spark, small_dir).orderBy("start").collect()
+    assert len(set(list_names(spark, shared_folder(spark))) - there_before) == 1
     given, good, distinct, clean, masked = inputs
 
     quality = column_by_id(small_dir, "labels", "quality")
@@ -41,7 +47,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, monkeypat
         } != distinct
     )
     assert set(masked) == set(clean) and not any(map(plain_spans, masked.values()))
-    assert {i for i in clean if masked[i] != clean[i]} == {i for i in clean if plain_spans(clean[i])} != set()
+    assert not any(map(token_spans, masked.values()))
+    private = {i for i, text in clean.items() if plain_spans(text) or token_spans(text)}
+    assert {i for i in clean if masked[i] != clean[i]} == private != set()
 
     tokenizer = Tokenizer.from_str(read_tokenizer())
     packed = {
