@@ -16,9 +16,10 @@ from wardledger.catalog import named_queries
 from wardledger.dumps.catalog import PICK_RULES
 from wardledger.dumps.export import export_dump
 from wardledger.dumps.landing import land_backup_folders
-from wardledger.plans.backup import run_nightly_backup, run_recovery
+from wardledger.plans.backup import run_nightly_backup
 from wardledger.plans.daily import DailyLocations, run_daily_chain
 from wardledger.plans.delivery import DELIVERIES, deliver_site_reports
+from wardledger.plans.recovery import run_recovery
 from wardledger.plans.report import run_report
 from wardledger.plans.site_reports import CONTENTS, run_folder_reports, run_site_reports
 from wardledger.session import build_session
@@ -74,9 +75,9 @@ def _backup(spark: SparkSession, arguments: Namespace, settings: ReportSettings)
 
 
 def _recover(spark: SparkSession, arguments: Namespace, _: ReportSettings) -> None:
-    """Load a backup into an empty database, and check that every value arrived."""
+    """Load a backup into a database, and check that every value arrived."""
     backup = find_dataset(spark, arguments.stored) or newest_dataset(spark, arguments.stored)
-    run_recovery(backup, _database(arguments.database, arguments))
+    run_recovery(backup, _database(arguments.database, arguments), arguments.replace)
 
 
 def _verify(spark: SparkSession, arguments: Namespace, _: ReportSettings) -> None:
@@ -197,6 +198,7 @@ def _parser() -> ArgumentParser:
     backup = command("backup", _backup, source=SOURCE_HELP, backups=slots, replica=copy)
     export = command("export-dump", _export_dump, source=SOURCE_HELP, output="folder for the dump")
     recover = command("recover", _recover, stored=f"one slot, or the {slots}", database="jdbc: address")
+    recover.add_argument("--replace", action="store_true", help="drop all tables that the database has")
     command("publish", _publish, stored="folder of a backup or report", replica=copy)
     command("verify", _verify, stored="folder of a backup or report", copy="folder of its copy")
     command("land-dumps", _land_dumps, folders="holds <site_id>/<file>", output="folder for the tables")
