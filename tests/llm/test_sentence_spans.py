@@ -44,6 +44,20 @@ def test_cases_worked_out_by_hand(spark):
     assert bag(found) == Counter(expected)
 
 
+def test_short_sentences_after_a_long_one_go_with_their_passage(spark):
+    rng, rows, expected = random.Random(7), [], []
+    for doc_id, sizes in [(10, (5, 60, 3)), (20, (5, 60, 3, 3)), (30, (60, 3, 3))]:
+        passage, count = "".join(f"{prose(rng, size)}. " for size in sizes), len(sizes)
+        before, after = f"{prose(rng, 4)}. ", f"{prose(rng, 4)}."
+        rows += [(doc_id, passage), (doc_id + 1, passage), (doc_id + 2, before + passage + after)]
+        expected += [
+            (doc_id, passage, count, 0),
+            (doc_id + 1, "", count, count),
+            (doc_id + 2, before + after, count + 2, count),
+        ]
+    assert bag(remove_repeated_spans(documents(spark, rows))) == Counter(expected)
+
+
 def test_removed_sentences_equal_brute_force(spark):
     rng = random.Random(6)
     pool = [prose(rng, size) + "." for size in (1, 1, 2, 4, 6, 9, 20, 45)]
@@ -58,12 +72,15 @@ def test_removed_sentences_equal_brute_force(spark):
     for doc_id, sentences in enumerate(corpus):
         removed = set()
         for first in range(len(sentences)):
-            for stop in range(first + 1, len(sentences) + 1):
-                span = tuple(sentences[first:stop])
-                if sum(map(len, span)) >= (60 if len(span) >= 3 else 200):
-                    removed.update(range(first, stop) if span in seen else ())
-                    seen.add(span)
-                    break
+            spans = set()
+            for fewest, chars in [(3, 60), (1, 200)]:
+                for stop in range(first + fewest, len(sentences) + 1):
+                    if sum(map(len, sentences[first:stop])) >= chars:
+                        spans.add(tuple(sentences[first:stop]))
+                        break
+            for span in spans & seen:
+                removed.update(range(first, first + len(span)))
+            seen |= spans
         left = "".join(f"{sentence} " for at, sentence in enumerate(sentences) if at not in removed)
         expected.append((doc_id, left, len(sentences), len(removed)))
 

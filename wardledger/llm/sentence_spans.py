@@ -30,14 +30,14 @@ CUT_TYPE = pa.struct({"text": pa.string(), "n_sentences": pa.int64(), "n_removed
 
 @dataclass(frozen=True)
 class SpanSettings:
-    """How far the span that starts at a sentence reaches.
+    """How far the spans that start at a sentence reach.
 
     Attributes:
         sentences: The sentences in a span.
         min_chars: A span with fewer characters takes in further sentences, since a few very short
             ones recur by chance. If the text ends first, there is no span.
-        enough_chars: A span ends early once it has this many characters, so that a passage of one
-            or two very long sentences is found too.
+        enough_chars: Fewer sentences that have this many characters are a span too, besides the full
+            one, so that a passage of one or two very long sentences is found as well.
     """
 
     sentences: int = 3
@@ -62,9 +62,10 @@ def sentence_spans(sentences: list[str], settings: SpanSettings) -> Iterator[tup
     for first in range(len(plain)):
         long_enough = bisect_left(reached, reached[first] + settings.min_chars, first + 1)
         plenty = bisect_left(reached, reached[first] + settings.enough_chars, first + 1)
-        stop = max(long_enough, min(first + settings.sentences, plenty))
-        if stop <= len(plain):
-            yield first, stop, " ".join(plain[first:stop])
+        full = max(long_enough, first + settings.sentences)
+        for stop in (plenty, full) if plenty < full else (full,):
+            if stop <= len(plain):
+                yield first, stop, " ".join(plain[first:stop])
 
 
 def remove_repeated_spans(documents: DataFrame, settings: SpanSettings = SpanSettings()) -> DataFrame:
