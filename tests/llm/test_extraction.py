@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import bag
 from tests.llm.made_up import prose, table
-from wardledger.llm.extraction import extract_main_text
+from wardledger.llm.extraction import COHORT_BYTES, extract_main_text
 from wardledger.llm.html_tree import parse_page
 from wardledger.llm.wrappers import Slot, align, extract_articles
 
@@ -68,6 +68,13 @@ def test_the_article_and_nothing_else(layout):
     assert extract_articles(list(pages)) == list(pages.values())
 
 
+@pytest.mark.parametrize("tree_bytes", [0, 20_000])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_room_for_trees_changes_no_article(layout, tree_bytes):
+    pages = make_site(layout, 40)
+    assert extract_articles(list(pages) * 2, tree_bytes) == list(pages.values()) * 2
+
+
 def test_only_other_pages_reveal_an_unmarked_template():
     pages = make_site("meaningless classes", 10)
     assert all(extract_articles([markup]) != [article] for markup, article in pages.items())
@@ -133,3 +140,14 @@ def test_every_row_gets_its_article_from_its_own_host(spark):
         ]
     found = extract_main_text(table(spark, rows, page_id="int64", url="string", html="string"))
     assert bag(found) == Counter((page_id, url, text) for page_id, url, _, text in rows)
+
+
+def test_very_large_pages_share_the_wrapper_of_their_cohort(spark):
+    script = f"<script>{'x' * (COHORT_BYTES // 2)}</script>"
+    rows = [
+        (n, f"https://site{host}.example/{n}", markup + script, article)
+        for host, (layout, count) in enumerate([("meaningless classes", 6), ("boxes in the article", 9)])
+        for n, (markup, article) in enumerate(make_site(layout, count).items())
+    ]
+    found = extract_main_text(table(spark, rows, page_id="int64", url="string", html="string"))
+    assert bag(found) == Counter((page_id, url, text) for page_id, url, _, text in rows)

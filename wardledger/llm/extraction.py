@@ -2,7 +2,7 @@
 
 A wrapper needs a few dozen pages, while one host may have billions. So a host's pages are dealt into
 cohorts of bounded size, and each cohort induces a wrapper from all its pages and applies it on the spot.
-Every page is shuffled once and parsed once, and nothing that is learned has to be joined back.
+Every page is shuffled once, and nothing that is learned has to be joined back.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from wardledger.llm.wrappers import extract_articles
 from wardledger.operators.skew import lookup
 from wardledger.shipping import ship_package
 
-# A cohort of very large pages is worked on in parts of about this size, since trees take much memory.
+# Trees take much memory, so a cohort keeps them for this much html and parses its other pages again.
 COHORT_BYTES = 8 << 20
 
 
@@ -51,6 +51,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cohort in groups_of(batches, "cohort"):
-        for part in (cohort[rows] for rows in text_slices(cohort["html"], COHORT_BYTES)):
-            texts = extract_articles(part["html"].fill_null("").to_pylist())
-            yield part.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        texts = extract_articles((page if page.is_valid else "" for page in cohort["html"]), COHORT_BYTES)
+        for rows in text_slices(cohort["html"], COHORT_BYTES):
+            part = cohort[rows].select(["page_id", "url"])
+            yield part.append_column("text", pa.array(texts[rows], pa.string()))

@@ -6,10 +6,15 @@ is template. The slots whose text changes are candidates for content, and the ar
 text is new on each page: a rotating advert changes too, but soon repeats itself.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby, takewhile
 
+import pyarrow as pa
+import xxhash
+
 from wardledger.llm.html_tree import PROSE_TAGS, Node, parse_page
 
 # This many siblings of one kind are a list, whose length says nothing about the layout.
@@ -42,24 +47,72 @@ class Slot:
         self.texts: Counter[str] = Counter()
 
 
-def extract_articles(pages: Sequence[str]) -> list[str]:
-    """The main text of each of a site's pages, by the wrapper that they induce together."""
-    trees = {markup: parse_page(markup) for markup in pages}
+class _Page:
+    """A page that either keeps its tree, or only its nodes' slots and is parsed again when it is needed."""
+
+    def __init__(self, markup: str | pa.StringScalar, keeps_tree: bool):
+        self._markup, self._keeps_tree = markup, keeps_tree
+        self._tree: Node | None = None
+        self._slots: list[Slot] = []
+
+    @contextmanager
+    def tree(self) -> Iterator[Node]:
+        """The tree without its furniture, for use inside the block. Its nodes stay in their slots."""
+        if self._tree is None:
+            self._tree = parse_page(str(self._markup))
+            _drop_furniture(self._tree)
+            for slot, node in zip(self._slots, self._tree.walk()):
+                node.slot = slot
+        yield self._tree
+        if not self._keeps_tree:
+            self._slots = [node.slot for node in self._tree.walk()]
+            # Without its cycles, the tree is freed at once.
+            for node in self._tree.walk():
+                node.parent = None
+            self._tree = None
+
+
+def extract_articles(pages: Iterable[str | pa.StringScalar], tree_bytes: float = math.inf) -> list[str]:
+    """The main text of each of a site's pages, by the wrapper that they induce together.
+
+    Trees are kept for at most ``tree_bytes`` of markup, and the other pages are parsed once per pass.
+    That trades time for memory and never changes a result.
+    """
+    distinct, digests = {}, []
+    for markup in pages:
+        encoded = str(markup).encode()
+        digests.append(digest := xxhash.xxh3_128_digest(encoded))
+        if digest not in distinct:
+            fits = len(encoded) <= tree_bytes
+            distinct[digest] = _Page(markup, fits)
+            tree_bytes -= len(encoded) if fits else 0
+    _induce_wrapper(distinct.values())
+    for page in distinct.values():
+        with page.tree() as tree:
+            # The heaviest element votes for its slot.
+            for holder, weight in _weigh_containers(tree).most_common(1):
+                holder.slot.prose += weight
+    articles = {}
+    for digest, page in distinct.items():
+        with page.tree() as tree:
+            articles[digest] = _article(tree, _weigh_containers(tree), len(distinct))
+    return [articles[digest] for digest in digests]
+
+
+def _induce_wrapper(pages: Iterable[_Page]) -> None:
+    """Align all pages with one wrapper, and count the texts in its slots."""
     wrapper, seen = Slot("body"), set()
-    for tree in trees.values():
-        _drop_furniture(tree)
-        align(wrapper, tree)
-        runs = tree.runs()
-        # Pages with the very same text are one witness, or a page and its mirror would be all template.
-        if (texts := tuple(run.text for run in runs)) not in seen:
-            seen.add(texts)
-            for slot, text in {(run.slot, run.text) for run in runs}:
-                slot.texts[text] += 1
-            for slot in {run.slot for run in runs}:
-                slot.pages += 1
-    weights = {markup: _weigh_containers(tree) for markup, tree in trees.items()}
-    articles = {markup: _article(tree, weights[markup], len(trees)) for markup, tree in trees.items()}
-    return [articles[markup] for markup in pages]
+    for page in pages:
+        with page.tree() as tree:
+            align(wrapper, tree)
+            runs = tree.runs()
+            # Pages with the very same text are one witness, or a page and its mirror would be all template.
+            if (texts := xxhash.xxh3_128_digest("\n".join(run.text for run in runs))) not in seen:
+                seen.add(texts)
+                for slot, text in {(run.slot, run.text) for run in runs}:
+                    slot.texts[text] += 1
+                for slot in {run.slot for run in runs}:
+                    slot.pages += 1
 
 
 def align(wrapper: Slot, tree: Node) -> int:
@@ -159,7 +212,7 @@ def _is_template(run: Node) -> bool:
 
 
 def _weigh_containers(tree: Node) -> Counter[Node]:
-    """How much new, unlinked prose each element holds directly. The heaviest one votes for its slot."""
+    """How much new, unlinked prose each element holds directly."""
     weights: Counter[Node] = Counter()
     for run in tree.runs():
         holder = run.parent
@@ -168,8 +221,6 @@ def _weigh_containers(tree: Node) -> Counter[Node]:
         while holder.tag in PROSE_TAGS:
             holder = holder.parent
         weights[holder] += (len(run.text) - run.linked) / max(run.slot.texts[run.text], 1) ** 2
-    for holder, weight in weights.most_common(1):
-        holder.slot.prose += weight
     return weights
 
 
