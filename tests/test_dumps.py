@@ -123,6 +123,43 @@ def test_a_file_whose_lines_end_in_carriage_returns_is_one_endless_statement(spa
     )
 
 
+def test_only_statements_of_several_lines_pass_through_python(spark, monkeypatch):
+    lines = dump(spark, ["DROP `a`;", "CREATE `b` (", "`c` int);", "SET é;;", "INSERT `cut"])
+    passed, map_in_arrow = [], type(lines).mapInArrow
+
+    def counting(rows, *arguments):
+        passed.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(lines), "mapInArrow", counting)
+    assert sorted(rows_of(describe_statements(lines).drop("file_id"))) == [
+        (1, "DROP", "a", *measured("DROP `a`"), True),
+        (2, "CREATE", "b", *measured("CREATE `b` (\n`c` int)"), True),
+        (3, "SET", None, *measured("SET é;"), True),
+        (4, "INSERT", None, *measured("INSERT `cut"), False),
+    ]
+    assert passed == [2]
+
+
+def test_the_table_is_between_the_first_two_backquotes_in_whichever_lines(spark):
+    long_name = "\n".join(["x"] * (2 * LINES_PER_BLOCK))
+    tables = {
+        "USE\n`a` `b`\n`c`": "a",
+        "USE `` `b`": "",
+        "USE `\n`": "\n",
+        "USE\n`a\n😀\nb` `c`\n`d`": "a\n😀\nb",
+        "USE `never\nclosed": None,
+        f"USE `{long_name}`": long_name,
+    }
+    lines = [line for text in tables for line in f"{text};".split("\n")]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = sorted(rows_of(describe_statements(dump(spark, lines)).drop("file_id")))
+    assert found == [
+        (number, "USE", table, *measured(text), True)
+        for number, (text, table) in enumerate(tables.items(), start=1)
+    ]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {number}\r{'é' * (number % 40)}" if number % 9 else "" for number in range(1, 2001)]
     text = ("\n".join(lines) + "\n").encode()

@@ -1,15 +1,16 @@
 """Splitting dumps into SQL statements.
 
-A statement can be as long as its file, so it is never put together: its lines are streamed past in order.
+A statement can be as long as its file, so it is never put together. Its lines are measured wherever they
+lie, and only the hash of a statement of several lines needs them streamed past one task in order.
 """
 
 import hashlib
-import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,60 +18,130 @@ from pyspark.sql.types import StructType
 from wardledger.dumps.folders import read_dump_lines
 from wardledger.dumps.outline import line_block
 from wardledger.operators.ordered import running_total
+from wardledger.operators.skew import lookup
 from wardledger.shipping import ship_package
 from wardledger.sources.datasets import store_table
-from wardledger.sources.scratch import temporary_folder
+from wardledger.sources.scratch import materialize, temporary_folder
 
-DESCRIPTION = (
-    "statement_no long, verb string, table_name string, char_count long, sha256 string, terminated boolean"
-)
 STATEMENTS_PER_BATCH = 4096
 
 
-def describe_statements(dump_lines: DataFrame, file_column: str = "file_id") -> DataFrame:
+def describe_statements(
+    dump_lines: DataFrame, file_column: str = "file_id", scratch: str | None = None
+) -> DataFrame:
     """Per file and ``statement_no``: the verb, table, length and SHA-256 of it without its last semicolon.
 
     Empty lines and ``--`` comments are skipped, and only a semicolon at the end of a line ends a
     statement. What is left at the end of a file is a statement that is not ``terminated``.
+    The result reads tables in ``scratch``.
     """
-    ship_package(dump_lines.sparkSession)
-    schema = StructType([dump_lines.schema[file_column], *StructType.fromDDL(DESCRIPTION)])
+    key, text = [file_column, "statement_no"], F.col("text")
+    lines = materialize(_statement_lines(dump_lines, file_column), "statement-lines", scratch)
+    quoted = F.when(text.contains("`"), F.col("line_no"))
+    measured = lines.groupBy(*key).agg(
+        F.count("*").alias("lines"),
+        F.count(quoted).alias("quoted_lines"),
+        F.min(quoted).alias("name_from"),
+        F.min_by(F.regexp_extract(text, "^[A-Za-z]*", 0), "line_no").alias("verb"),
+        F.min_by(_between_backquotes(text), quoted).alias("name_in_line"),
+        (F.sum(F.length(text)) + F.count("*") - 1).alias("char_count"),
+        F.max(F.sha2(text, 256)).alias("line_sha256"),
+        F.max("ends").alias("terminated"),
+    )
+    measured = materialize(measured, "measured-statements", scratch)
+    several = materialize(measured.where("lines > 1").select(key), "long-statements", scratch)
+    hashes = _ordered_hashes(lookup(lines, several, key, "semi", spread_by=["line_no"]), key)
+    return (
+        measured.join(_names_across_lines(lines, measured, key, scratch), key, "left")
+        .join(hashes, key, "left")
+        .select(
+            *key,
+            F.nullif("verb", F.lit("")).alias("verb"),
+            F.coalesce("name_in_line", "name_across_lines").alias("table_name"),
+            "char_count",
+            F.coalesce("sha256", "line_sha256").alias("sha256"),
+            "terminated",
+        )
+    )
+
+
+def _statement_lines(dump_lines: DataFrame, file_column: str) -> DataFrame:
+    """Each line of code: its statement, whether it ``ends`` that, and its ``text`` up to that end."""
+    line = F.col("line_text")
+    ends = line.endswith(";")
+    code = dump_lines.select(file_column, "line_no", "line_text").where((line != "") & ~line.startswith("--"))
+    return running_total(code, [file_column], "line_no", line_block(), ends.cast("int"), "ended").select(
+        file_column,
+        (F.col("ended") - ends.cast("int") + 1).alias("statement_no"),
+        "line_no",
+        ends.alias("ends"),
+        F.when(ends, F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
+    )
+
+
+def _between_backquotes(text: Column) -> Column:
+    """What stands between the first two backquotes; null if there are fewer."""
+    head = F.substring_index(text, "`", 2)
+    return F.when(head != text, F.substring_index(head, "`", -1))
+
+
+def _names_across_lines(
+    lines: DataFrame, measured: DataFrame, key: list[str], scratch: str | None
+) -> DataFrame:
+    """The table names that open in one line and close in a later one. Only those lines are gathered."""
+    opened = measured.where("name_in_line IS NULL AND quoted_lines > 1").select(*key, "name_from")
+    opened = materialize(opened, "opened-names", scratch)
+    rest = lookup(lines, opened, key, "inner", spread_by=["line_no"]).where("line_no >= name_from")
+    closing = rest.where((F.col("line_no") > F.col("name_from")) & F.col("text").contains("`"))
+    closed = closing.groupBy(*key).agg(F.min("line_no").alias("name_to"))
+    closed = materialize(closed, "closed-names", scratch)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    return (
+        lookup(rest, closed, key, "inner", spread_by=["line_no"])
+        .where("line_no <= name_to")
+        .groupBy(*key)
+        .agg(_between_backquotes(F.array_join(in_order, "\n")).alias("name_across_lines"))
+    )
+
+
+def _ordered_hashes(lines: DataFrame, key: list[str]) -> DataFrame:
+    """The ``sha256`` of each statement. It cannot be made from hashes of parts, so it takes one task."""
+    ship_package(lines.sparkSession)
+    schema = StructType([lines.schema[name] for name in key]).add("sha256", "string")
     arrow_schema = to_arrow_schema(schema)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-        statements = groupby(lines, key=lambda line: line[:2])
-        described = ((*key, *_folded(text for _, _, text in own)) for key, own in statements)
-        while rows := list(islice(described, STATEMENTS_PER_BATCH)):
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = (stretch for batch in batches if len(batch) for stretch in _stretches(batch))
+        statements = groupby(in_order, key=lambda stretch: stretch[:2])
+        hashed = ((*statement, _sha256(text for _, _, text in own)) for statement, own in statements)
+        while rows := list(islice(hashed, STATEMENTS_PER_BATCH)):
             yield pa.record_batch(list(zip(*rows)), arrow_schema)
 
-    text, key = F.col("line_text"), [file_column, "statement_no"]
-    ends = text.endswith(";").cast("int")
-    code = dump_lines.select(file_column, "line_no", "line_text").where((text != "") & ~text.startswith("--"))
     return (
-        running_total(code, [file_column], "line_no", line_block(), ends, "ended")
-        .withColumn("statement_no", F.col("ended") - ends + 1)
-        .repartition(*key)
+        lines.repartition(*key)
         .sortWithinPartitions(*key, "line_no")
-        .select(*key, "line_text")
-        .mapInArrow(describe, schema)
+        .select(*key, F.col("text").cast("binary"))
+        .mapInArrow(hashes, schema)
     )
 
 
-def _folded(lines: Iterable[str]) -> tuple[str | None, str | None, int, str, bool]:
-    """Verb, table, length, SHA-256 and whether it is terminated, for the lines of one statement."""
-    digest, length, verb, name, backquotes, terminated = hashlib.sha256(), 0, None, [], 0, False
-    for line in lines:
-        terminated = line.endswith(";")
-        piece = ("" if verb is None else "\n") + line.removesuffix(";")
-        verb = re.match("[A-Za-z]*", line)[0] if verb is None else verb
-        digest.update(piece.encode())
-        length += len(piece)
-        if backquotes < 2:
-            parts = piece.split("`", 2 - backquotes)
-            name += parts[1 - backquotes : 2 - backquotes]
-            backquotes += len(parts) - 1
-    return verb or None, "".join(name) if backquotes == 2 else None, length, digest.hexdigest(), terminated
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """For each statement in a sorted batch: its file, its number and the lines it has there, joined."""
+    files, numbers, texts = batch.columns
+    changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(numbers[1:], numbers[:-1]))
+    starts = [0, *(last + 1 for last in pc.indices_nonzero(changes).to_pylist())]
+    lines = pa.ListArray.from_arrays([*starts, len(batch)], texts)
+    joined = pc.binary_join(lines, pa.scalar(b"\n", texts.type))
+    return zip(files.take(starts).to_pylist(), numbers.take(starts).to_pylist(), joined.to_pylist())
+
+
+def _sha256(stretches: Iterable[bytes]) -> str:
+    """The SHA-256 of these stretches of lines, joined by line feeds."""
+    digest = hashlib.sha256()
+    for number, stretch in enumerate(stretches):
+        digest.update(b"\n" if number else b"")
+        digest.update(stretch)
+    return digest.hexdigest()
 
 
 def index_statements(
@@ -82,4 +153,4 @@ def index_statements(
     """
     with temporary_folder(spark, "statements") as scratch:
         lines = read_dump_lines(spark, root, name_pattern, scratch)
-        return store_table(describe_statements(lines, "file_path"), "statements", folder)
+        return store_table(describe_statements(lines, "file_path", scratch), "statements", folder)
