@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from wardledger.dumps.landing import LANDINGS
 from wardledger.operators.reshape import union_all
@@ -17,15 +20,18 @@ from wardledger.plans.runlog import logged_run
 from wardledger.plans.site_reports import SITES, land_picked_dumps, write_site_reports
 from wardledger.reports.bundle import report_cells
 from wardledger.settings import ReportSettings
+from wardledger.shipping import ship_package
 from wardledger.sources.datasets import Dataset, write_dataset
 from wardledger.sources.files import absolute_path, join_path
 from wardledger.sources.manifests import MANIFEST
+from wardledger.sources.scratch import materialize
 from wardledger.sources.task_files import task_location
 
 log = logging.getLogger(__name__)
 
 DELIVERIES = "deliveries"
 SITE_MARK = "{site_id}"
+PAGE_FILE = "page.parquet"
 
 
 def deliver_site_reports(
@@ -90,15 +96,61 @@ def deliver_site_reports(
 def delivered_cells(deliveries: Dataset, destination: str) -> DataFrame:
     """Each site's outcome, beside the cells read back from its destination if it was sent a report."""
     outcomes = deliveries.table(DELIVERIES).select("site_id", "file_name", "status")
-    everywhere = Dataset(deliveries.spark, _filled_in(destination, "*"), deliveries.properties["layout"])
-    if outcomes.where(F.col("status") == "sent").isEmpty():
-        cell = "struct<sheet_no: int, section: string, row_no: long, column_name: string, cell_text: string>"
-        return outcomes.withColumn("cell", F.lit(None).cast(cell)).select(*outcomes.columns, "cell.*")
-    cells = report_cells(everywhere)
+    sites = outcomes.where(F.col("status") == "sent").select("site_id")
+    cells = report_cells(_read_back(sites, destination, deliveries.properties["layout"]))
+    # Stored pages are far smaller than their cells, which Spark would therefore take for fit to broadcast.
+    cells = cells.hint("merge")
     located = outcomes.join(cells.withColumn("status", F.lit("sent")), ["site_id", "status"], "left")
     return located.select(*outcomes.columns, *cells.drop("site_id").columns)
 
 
+@dataclass(frozen=True)
+class _SentReports(Dataset):
+    """The reports of many sites as one. A row of ``pages`` fills the struct column of its section."""
+
+    pages: DataFrame
+
+    def table(self, name: str) -> DataFrame:
+        """One section of all the sites."""
+        return self.pages.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
+def _read_back(sites: DataFrame, destination: str, manifest: dict[str, Any]) -> Dataset:
+    """The reports at the destinations of ``sites``.
+
+    Tasks open their own sites' files. Spark's reader would first gather a listing of every site's
+    every section in one process.
+    """
+    spark = sites.sparkSession
+    ship_package(spark)
+    destination = absolute_path(spark, destination)
+    layout = Dataset(spark, destination, manifest)
+    schema = StructType([StructField(name, layout.schema(name).toNullable()) for name in manifest["tables"]])
+    columns = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for site_id in batch["site_id"].to_pylist():
+                yield from _read_report(manifest, _filled_in(destination, site_id), columns).to_batches()
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pages = materialize(sites.repartition(tasks).mapInArrow(read, schema), "delivered")
+    return _SentReports(spark, destination, manifest, pages)
+
+
+def _read_report(manifest: dict[str, Any], destination: str, columns: pa.Schema) -> pa.Table:
+    """One site's sections, in the form that `_write_report` takes."""
+    files, folder = task_location(destination)
+    pages = []
+    for name, entry in manifest["tables"].items():
+        with files.open_input_file(join_path(folder, entry["path"], PAGE_FILE)) as stored:
+            page = pq.ParquetFile(stored).read(use_threads=False)
+        fields = list(columns.field(name).type)
+        values = [page[field.name].combine_chunks().cast(field.type) for field in fields]
+        pages.append(pa.table({name: pa.StructArray.from_arrays(values, fields=fields)}))
+    return pa.concat_tables(pages, promote_options="default").combine_chunks()
+
+
 def _filled_in(destination: str, site_id: int | str) -> str:
     return str(destination).replace(SITE_MARK, str(site_id))
 
@@ -132,6 +184,6 @@ def _write_report(manifest: dict[str, Any], destination: str, rows: pa.Table) ->
     for name, entry in manifest["tables"].items():
         page = pa.Table.from_struct_array(rows[name].combine_chunks().drop_null()).sort_by("row_no")
         files.create_dir(join_path(folder, entry["path"]))
-        pq.write_table(page, join_path(folder, entry["path"], "page.parquet"), filesystem=files)
+        pq.write_table(page, join_path(folder, entry["path"], PAGE_FILE), filesystem=files)
         tables[name] = {**entry, "rows": len(page)}
     record({**manifest, "tables": tables})
