@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_tables, bag, rows_of
@@ -297,3 +299,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     )
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(cluster)
+
+
+def test_routed_rows_are_written_without_being_sorted(spark, tmp_path):
+    rows = spark.range(1000).withColumn("kind", F.when(F.col("id") % 2 == 0, "even").otherwise("odd"))
+    # A write into folders sorts the rows of each task, which the plan of the DataFrame does not show.
+    with patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError("rows would be sorted")):
+        with writing_dataset(spark, tmp_path) as dataset:
+            dataset.add_routed(rows, "kind", {"even": ["id"], "odd": ["id"]})
+    for first, table in enumerate(open_dataset(spark, tmp_path).tables().values()):
+        assert sorted(row.id for row in table.collect()) == list(range(first, 1000, 2))

@@ -14,7 +14,7 @@ STARTUP_SETTINGS = {
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A restore feeds seven tables from one pass; an open file for each saves sorting the rows.
+    # Where a table is written into a few folders, an open file for each saves sorting the rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Parsing a dump takes far longer per byte than reading it, so even small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

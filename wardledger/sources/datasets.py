@@ -23,7 +23,7 @@ from wardledger.concurrency import run_together
 from wardledger.operators.checksums import checksum
 from wardledger.sources.files import join_path, list_names
 from wardledger.sources.manifests import IncompleteDataset, manifest_last, read_manifest
-from wardledger.sources.scratch import temporary_folder
+from wardledger.sources.scratch import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -182,11 +182,10 @@ class DatasetWriter(Dataset):
         """Store several tables in one pass over ``rows``, for input that is too costly to compute twice.
 
         The column ``route`` names each row's table, and ``columns`` gives every table's own columns.
+        The rows are kept in the order in which they come, since a folder per route has each task sort them.
         """
         with temporary_folder(self.spark, "routed") as scratch:
-            path = join_path(scratch, "rows")
-            rows.write.partitionBy(route).parquet(path)
-            routed = self.spark.read.schema(rows.schema).parquet(path)
+            routed = materialize(rows, "rows", scratch)
             self.add_all(
                 {name: routed.where(F.col(route) == name).select(*own) for name, own in columns.items()}
             )
