@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardledger.dumps.catalog import in_sequence, picked_dump, usable_dumps
-from wardledger.dumps.outline import DumpLines, DumpText, lines_of, outlined
+from wardledger.dumps.outline import DumpLines, DumpText, line_block, lines_of, outlined
 from wardledger.dumps.restore import restored_rows
 from wardledger.dumps.verify import sound_tables
 from wardledger.functions.billing import money_total, zero_if_null
@@ -42,21 +42,28 @@ def identified_rows(dumps: DataFrame, dump_lines: DumpLines, tables: Sequence[st
     """One row per dump, ``table_name`` and ``row_id``, with the table's declared columns in ``content``.
 
     Each row also has the columns of its dump. Rows without an id are ignored, and where a dump
-    repeats an id, its last row counts.
+    repeats an id, its last row counts. Repeats are settled block by block first, so that no id overloads
+    a task. A row's appearances in all dumps of its ``site_id`` then lie together, ready to be compared.
     """
     schemas = {table: _with_row_id(table) for table in tables}
     row_id = F.coalesce(*[F.when(F.col("table_name") == table, F.col(ROW_IDS[table])) for table in tables])
     declared = dict.fromkeys(name for table in tables for name in BILLING_SCHEMAS[table].names)
     about_dump = dumps.drop("file_id").columns
-    # A plain filter on the id would be pushed into the parsing and have every tuple decoded twice.
-    place_if_identified = F.when(F.col("row_id").isNotNull(), F.struct("line_no", "tuple_no"))
-    return (
-        restored_rows(lines_of(dumps, dump_lines), schemas, keep=about_dump)
-        .withColumn("row_id", row_id)
-        .groupBy("file_id", "table_name", "row_id", *about_dump)
-        .agg(F.max_by(F.struct(*declared), place_if_identified).alias("content"))
-        .where(F.col("content").isNotNull())
+    text, followed = lines_of(dumps, dump_lines), ["site_id", "table_name", "row_id"]
+    appearance = list(dict.fromkeys([*followed, *about_dump, "file_id"]))
+    rows = (
+        restored_rows(text, schemas, keep=about_dump)
+        .withColumns({"row_id": row_id, "block": line_block(), "place": F.struct("line_no", "tuple_no")})
+        .where(F.col("row_id").isNotNull())
+        .select(*appearance, "block", "place", F.struct(*declared).alias("content"))
+    )
+    last_content = F.max_by("content", "place").alias("content")
+    last_in_block = (
+        text.spread(rows, "file_id", "table_name", "block")
+        .groupBy(*appearance, "block")
+        .agg(last_content, F.max("place").alias("place"))
     )
+    return text.spread(last_in_block, *followed).groupBy(appearance).agg(last_content)
 
 
 def _with_row_id(table: str) -> StructType:
